@@ -61,7 +61,7 @@ def outline(kind: str, paths: str) -> str:
 
 def length(dx: str, dy: str) -> str:
     """The length of a vector. `hypot` guards against overflow, at several times the cost."""
-    return f"sqrt(({dx}) * ({dx}) + ({dy}) * ({dy}))"
+    return f"sqrt(pow({dx}, 2) + pow({dy}, 2))"
 
 
 def _side(x: str, y: str) -> str:

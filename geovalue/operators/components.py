@@ -21,8 +21,8 @@ from geovalue.session import max_group_rows
 ship_with_tasks(__name__)
 
 
-def _roots(first: np.ndarray, second: np.ndarray, node_count: int) -> np.ndarray:
-    """One representative per connected set, by hooking roots together and flattening the trees."""
+def lowest_connected(first: np.ndarray, second: np.ndarray, node_count: int) -> np.ndarray:
+    """Each numbered node's lowest connected node, by hooking roots and flattening the trees."""
     roots = np.arange(node_count)
     while len(first):
         np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
@@ -40,7 +40,7 @@ def _label_nodes(edges: pd.DataFrame) -> pd.DataFrame:
     ends, nodes = pd.factorize(np.tile(graph_codes, 2) * len(ids) + id_codes)
     starts, stops = np.split(ends, 2)
     node_ids = ids[nodes % len(ids)]
-    roots = _roots(starts, stops, len(nodes))
+    roots = lowest_connected(starts, stops, len(nodes))
     lowest = node_ids.copy()
     np.minimum.at(lowest, roots, node_ids)
     return pd.DataFrame(

@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from geovalue.functions.projection import on_plane, on_sphere, valid_position
-from geovalue.operators.skew import spread
+from geovalue.operators.skew import splittable_join, spread
 from geovalue.scratch import materialize
 
 POSITION = ("latitude", "longitude")
 
 
+def with_double_position(rows: DataFrame) -> DataFrame:
+    """Stored positions may be decimals; doubles are far cheaper to compute and group with."""
+    return rows.selectExpr(
+        *(f"double({name}) AS {name}" if name in POSITION else name for name in rows.columns)
+    )
+
+
 def with_metres(
     rows: DataFrame,
     latitude: str = "latitude",
@@ -30,9 +37,17 @@ def with_metres(
 
 
 def distinct_positions(rows: DataFrame) -> DataFrame:
-    """Each valid `latitude` and `longitude` of a table once, with its `x` and `y`.
+    """Each valid `latitude` and `longitude` of a table once, as doubles, with its `x` and `y`.
 
     Spatial work is done per position, so it costs the same however many rows share one.
     """
-    positions = rows.where(valid_position()).select(*POSITION).distinct()
+    positions = with_double_position(rows.select(*POSITION).where(valid_position())).distinct()
     return materialize(with_metres(spread(positions, *POSITION)))
+
+
+def join_on_position(rows: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
+    """Hand results for `distinct_positions` back to the rows, whose own columns stay as they are."""
+    keys = {name: f"_{name}" for name in POSITION}
+    keyed = rows.selectExpr("*", *(f"double({name}) AS {key}" for name, key in keys.items()))
+    joined = splittable_join(keyed, results.withColumnsRenamed(keys), list(keys.values()), how)
+    return joined.drop(*keys.values())

@@ -6,10 +6,10 @@ once. Cells are new join keys, which lets adaptive execution split the crowded o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from geovalue.functions.literals import double
@@ -23,13 +23,16 @@ _MAX_SPAN = 4
 class Axis:
     """One dimension: a point's `value` must lie from a box's `low` to its `high`, inclusive.
 
-    The three are SQL expressions. A good `cell` length is half that of a typical box.
+    The three are SQL expressions. A good `cell` length is half that of a typical box. Given the
+    least `low` and greatest `high` of all boxes, `scan_filter` states a condition on the stored
+    columns of the points that lets the scan skip those out of range.
     """
 
     value: str
     low: str
     high: str
     cell: float
+    scan_filter: Callable[[float, float], str] | None = None
 
     def cell_of(self, value: str, scale: str) -> str:
         return f"floor(({value}) / ({double(self.cell)} * {scale}))"
@@ -68,6 +71,30 @@ def _grid_scale(axes: Sequence[Axis]) -> str:
     return f"bigint(pow({_MAX_SPAN}, {level}))"
 
 
+def _summarise(boxes: DataFrame, axes: Sequence[Axis], keys: Sequence[str], weight: str) -> Row:
+    """The grids in use, the weighted number of box copies, and the range of each axis and key."""
+    copies = " * ".join(
+        f"({axis.cell_of(axis.high, '_scale')} - {axis.cell_of(axis.low, '_scale')} + 1)"
+        for axis in axes
+    )
+    ranges = [(axis.low, axis.high) for axis in axes if axis.scan_filter] + list(zip(keys, keys))
+    return boxes.selectExpr(
+        "bit_or(_scale) AS scales",
+        f"coalesce(sum({copies} * ({weight})), 0) AS copies",
+        f"struct({', '.join(f'array(min({low}), max({high}))' for low, high in ranges)}) AS ranges",
+    ).first()
+
+
+def _within(
+    points: DataFrame, axes: Sequence[Axis], keys: Sequence[str], ranges: Sequence[list]
+) -> DataFrame:
+    filters = [axis.scan_filter for axis in axes if axis.scan_filter]
+    filters += [F.col(key).between for key in keys]
+    for condition, (low, high) in zip(filters, ranges):
+        points = points.where("false" if low is None else condition(low, high))
+    return points
+
+
 def box_join(
     points: DataFrame,
     boxes: DataFrame,
@@ -82,21 +109,23 @@ def box_join(
     `box_weight` rows, and are broadcast only if they are few. `boxes` is therefore read twice.
     """
     boxes = boxes.selectExpr("*", f"{_grid_scale(axes)} AS _scale")
-    copies = " * ".join(
-        f"({axis.cell_of(axis.high, '_scale')} - {axis.cell_of(axis.low, '_scale')} + 1)"
-        for axis in axes
+    summary = _summarise(boxes, axes, keys, box_weight)
+    strategy = "broadcast" if summary.copies < max_broadcast_rows(boxes.sparkSession) else "merge"
+    in_use = summary.scales or 1
+    scales = ", ".join(f"{1 << bit}L" for bit in range(in_use.bit_length()) if in_use >> bit & 1)
+
+    # A point's values are worked out once, not once for each box that it is compared with.
+    values = {f"_value_{index}": axis for index, axis in enumerate(axes)}
+    points = _within(points, axes, keys, summary.ranges).selectExpr(
+        "*",
+        *(f"{axis.value} AS {name}" for name, axis in values.items()),
+        f"explode(array({scales})) AS _scale",
     )
-    scales, copy_count = boxes.selectExpr(
-        "collect_set(_scale)", f"coalesce(sum({copies} * ({box_weight})), 0)"
-    ).first()
-
-    grids = ", ".join(f"{scale}L" for scale in sorted(scales) or [1])
-    points = points.selectExpr("*", f"explode(array({grids})) AS _scale")
-    strategy = "broadcast" if copy_count < max_broadcast_rows(boxes.sparkSession) else "merge"
-    cell = ["_scale", *cell_columns(axes)]
+    axes = [replace(axis, value=name) for name, axis in values.items()]
+    cell = [*cell_columns(axes), "_scale"]
     return (
         with_point_cell(points, axes, "_scale")
         .join(with_box_cells(boxes, axes, "_scale").hint(strategy), [*cell, *keys])
         .where(point_in_box(axes))
-        .drop(*cell)
+        .drop(*cell, *values)
     )

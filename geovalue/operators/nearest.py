@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from geovalue.operators.proximity import (
     measure_pairs,
     unpack_outlines,
 )
-from geovalue.operators.skew import splittable_join
+from geovalue.operators.skew import splittable_join, spread
 from geovalue.scratch import materialize
 
 # Sides of nested square regions in metres. The first holds the whole projected globe.
@@ -27,12 +28,12 @@ def _region(x: str, y: str, side: int) -> str:
     return f"floor(({x} + {shift}) / {side}) * {2**32} + floor(({y} + {shift}) / {side})"
 
 
-def _closest(pairs: DataFrame, points: DataFrame, shape_id: str) -> DataFrame:
+def _closest(pairs: DataFrame, keys: Sequence[str], shape_id: str) -> DataFrame:
     best = F.expr(f"min(struct(distance_m, {shape_id})) AS best")
-    return pairs.groupBy(*points.columns).agg(best).select(*points.columns, "best.*")
+    return pairs.groupBy(*keys).agg(best).select(*keys, "best.*")
 
 
-def _search_regions(points: DataFrame, shapes: DataFrame, shape_id: str) -> DataFrame:
+def _search_regions(points: DataFrame, shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Measure each point against the few shapes that can be its nearest.
 
     A point descends through ever smaller regions. Any vertex seen on the way bounds the answer,
@@ -62,9 +63,9 @@ def _search_regions(points: DataFrame, shapes: DataFrame, shape_id: str) -> Data
     located = outlines.selectExpr(
         "*", f"{_region('anchor_x', 'anchor_y', _REGION_SIDES[-1])} AS _region"
     )
-    pairs = splittable_join(candidates, located, ["_region"])
+    pairs = splittable_join(spread(candidates, "x", "y"), located, ["_region"])
     pairs = pairs.where(f"{DISTANCE_TO_ENVELOPE} <= _bound")
-    return measure_pairs(pairs, [*points.columns, shape_id], "_bound")
+    return measure_pairs(pairs, keys, "_bound")
 
 
 def nearest_shape(
@@ -75,9 +76,7 @@ def nearest_shape(
     Ties go to the lowest id. One radius join answers the points with a shape within
     `usual_distance`, which affects only the speed.
     """
-    nearby = distances_within(points, shapes, usual_distance)
-    answered = materialize(_closest(nearby, points, shape_id))
-    remote = points.join(answered, points.columns, "left_anti")
-    return answered.unionByName(
-        _closest(_search_regions(remote, shapes, shape_id), points, shape_id)
-    )
+    keys = points.drop("x", "y").columns
+    answered = materialize(_closest(distances_within(points, shapes, usual_distance), keys, shape_id))
+    remote = _search_regions(points.join(answered, keys, "left_anti"), shapes, [*keys, shape_id])
+    return answered.unionByName(_closest(remote, keys, shape_id))

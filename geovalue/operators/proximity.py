@@ -1,7 +1,7 @@
 """Spatial joins of points and boxes with points, lines and polygons.
 
-A table of shapes has an `outline` column, made by `functions.geometry.outline`. The other columns
-of both sides pass through to the result, and must tell the rows of their side apart.
+Points have an `x` and a `y`, and shapes an `outline` made by `functions.geometry.outline`. All
+other columns pass through to the result, and must tell the rows of their side apart.
 
 Most pairs are settled by the shape's first vertex. Only the rest are compared edge by edge, with
 the edges exploded into rows so that the arithmetic stays in generated code.
@@ -25,7 +25,7 @@ _SLACK = 1 + 1e-9
 
 
 def _carried(rows: DataFrame, shapes: DataFrame) -> list[str]:
-    return [*rows.columns, *(name for name in shapes.columns if name != "outline")]
+    return [name for name in rows.columns + shapes.columns if name not in ("x", "y", "outline")]
 
 
 def unpack_outlines(shapes: DataFrame) -> DataFrame:
@@ -37,18 +37,19 @@ def measure_pairs(pairs: DataFrame, keys: Sequence[str], limit: str) -> DataFram
 
     The distance is to the shape's nearest point, and 0 inside a polygon.
     """
-    edges = pairs.selectExpr("*", "inline(edges)").selectExpr(
-        *keys,
-        f"{limit} AS _limit",
-        f"{geometry.DISTANCE_TO_EDGE} AS _distance",
-        f"filled AND {geometry.edge_crosses_ray('x', 'y')} AS _crosses",
-    )
-    distance = "IF(count_if(_crosses) % 2 = 1, 0D, min(IF(_distance <= _limit, _distance, NULL)))"
+    # An edge wholly north or south of the reach is neither near the point nor crosses its ray.
+    relevant = f"least(ay, by) - y <= {limit} AND y - greatest(ay, by) <= {limit}"
+    inside = f"count_if(filled AND {geometry.edge_crosses_ray('x', 'y')}) % 2 = 1"
     return (
-        edges.where("_crosses OR _distance <= _limit")
+        pairs.selectExpr("*", "inline(edges)")
+        .where(relevant)
         .groupBy(*keys)
-        .agg(F.expr(f"{distance} AS distance_m"))
-        .where("distance_m IS NOT NULL")
+        .agg(
+            F.expr(f"IF({inside}, 0D, min({geometry.DISTANCE_TO_EDGE})) AS distance_m"),
+            F.expr(f"max({limit}) AS _limit"),
+        )
+        .where("distance_m <= _limit")
+        .drop("_limit")
     )
 
 
@@ -75,15 +76,27 @@ def distances_within(points: DataFrame, shapes: DataFrame, radius: float) -> Dat
     return single.select(*columns, "distance_m").unionByName(extended)
 
 
-def shapes_within(points: DataFrame, shapes: DataFrame, radius: float) -> DataFrame:
-    """The pairs of `distances_within` without their distances, which is much less work."""
-    columns, outlines = _carried(points, shapes), unpack_outlines(shapes)
-    settled = points_within(points, outlines, radius)
-    doubtful = _envelopes_within(points, outlines, radius).where(
-        f"{DISTANCE_TO_ANCHOR} > {double(radius)}"
+def shapes_within(points: DataFrame, shapes: DataFrame, *radii: float) -> DataFrame:
+    """Pair points with the shapes within any of the `radii`, adding the least such `radius`.
+
+    This is much less work than `distances_within`. A shape's distance lies between those of its
+    envelope and its anchor, and its edges are needed only if a radius falls between the two.
+    """
+    columns, outlines, widest = _carried(points, shapes), unpack_outlines(shapes), max(radii)
+    undecided = " OR ".join(
+        f"{DISTANCE_TO_ANCHOR} > {double(r)} AND {geometry.DISTANCE_TO_ENVELOPE} <= {double(r)}"
+        for r in radii
+    )
+    settled = points_within(points, outlines, widest)
+    if len(radii) > 1:
+        settled = settled.where(f"edge_count = 1 OR NOT ({undecided})")
+    doubtful = _envelopes_within(points, outlines, widest).where(undecided)
+    least = " ".join(f"WHEN distance_m <= {double(r)} THEN {double(r)}" for r in sorted(radii))
+    return (
+        settled.select(*columns, "distance_m")
+        .unionByName(measure_pairs(doubtful, columns, double(widest)))
+        .selectExpr(*columns, f"CASE {least} END AS radius")
     )
-    confirmed = measure_pairs(doubtful, columns, double(radius))
-    return settled.select(*columns).unionByName(confirmed.select(*columns))
 
 
 def _envelopes_meeting(

@@ -43,7 +43,7 @@ def rank_by_blocks(
         *blocks, "position AS _offset", "group_size"
     )
     ranked = _window_totals(rows, blocks, order, weight).drop("group_size")
-    return ranked.join(offsets, blocks).selectExpr(
+    return ranked.join(offsets, blocks, "left").selectExpr(
         *rows.columns, "position + _offset AS position", "group_size"
     )
 
@@ -62,7 +62,7 @@ def rank_within(
     if groups.heavy is None:
         return ranked
     range_count = math.ceil(groups.heavy_row_count / max_group_rows(rows.sparkSession))
-    ranges = groups.heavy.repartitionByRange(range_count, *keys, *order)
+    ranges = groups.heavy.drop("group_size").repartitionByRange(range_count, *keys, *order)
     # Range bounds come from a sample, so the ranges are stored before anything relies on them.
     ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
     return ranked.unionByName(
@@ -70,20 +70,27 @@ def rank_within(
     )
 
 
-def _quantile(value: str, share: float) -> str:
-    place = f"{double(share)} * (group_size - 1)"
-    below = f"double(max({value}) FILTER (WHERE position <= floor({place})))"
-    above = f"double(max({value}) FILTER (WHERE position <= ceil({place})))"
-    return f"{below} + ({above} - {below}) * max({place} - floor({place}))"
+def quantiles_of_ranked(value: str, quantiles: Mapping[str, float]) -> list[Column]:
+    """Aggregates over a group ranked by `value`, one per entry of result name and share.
+
+    They are exact, and interpolate linearly between neighbouring values.
+    """
+
+    def quantile(share: float) -> str:
+        place = f"{double(share)} * (group_size - 1)"
+        below = f"double(max({value}) FILTER (WHERE position <= floor({place})))"
+        above = f"double(max({value}) FILTER (WHERE position <= ceil({place})))"
+        return f"{below} + ({above} - {below}) * max({place} - floor({place}))"
+
+    return [F.expr(f"{quantile(share)} AS {name}") for name, share in quantiles.items()]
 
 
 def describe_groups(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Per group: `group_size`, `minimum`, `maximum`, `total` and exact quantiles of `value`.
+    """Per group: `group_size`, `minimum`, `maximum`, `total` and exact `quantiles` of `value`.
 
-    `quantiles` maps result columns to shares; they interpolate linearly between neighbours, and
-    null values are ignored. Unlike `percentile`, this never holds a group's values in one buffer.
+    Null values are ignored. Unlike `percentile`, this never holds a group's values in one buffer.
     """
     histogram = materialize(rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).count())
     return (
@@ -94,6 +101,6 @@ def describe_groups(
             F.expr(f"min({value}) AS minimum"),
             F.expr(f"max({value}) AS maximum"),
             F.expr(f"sum(double({value}) * count) AS total"),
-            *(F.expr(f"{_quantile(value, share)} AS {name}") for name, share in quantiles.items()),
+            *quantiles_of_ranked(value, quantiles),
         )
     )

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from geovalue.functions.literals import double
 
 
-def _upper_triangle(start: int, stop: int) -> Iterator[tuple[int, int]]:
-    return combinations_with_replacement(range(start, stop), 2)
+def upper_triangle(size: int) -> Iterator[tuple[int, int]]:
+    """The places (i, j) with i <= j of a symmetric matrix, row by row."""
+    return combinations_with_replacement(range(size), 2)
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class Moments:
         weight = f"double({self.weight})"
         products = [
             f"sum({weight} * {terms[i]} * {terms[j]}) AS m{i}_{j}"
-            for i, j in _upper_triangle(0, len(terms))
+            for i, j in upper_triangle(len(terms))
         ]
         return [
             F.expr(f"sum({weight}) AS {self.total_weight}"),
@@ -71,7 +72,7 @@ class Moments:
         spread = " + ".join(
             f"{1 if i == j else 2} * {factors[i]} * {factors[j]}"
             f" * ({self.mean(i, j)} - {self.mean(i, constant)} * {self.mean(j, constant)})"
-            for i, j in _upper_triangle(0, label + 1)
+            for i, j in upper_triangle(label + 1)
             if constant not in (i, j)
         )
         return f"sqrt(pow({bias}, 2) + greatest({spread}, 0D))"
@@ -88,7 +89,7 @@ def solve_ridge(
     """
     penalty = alpha if isinstance(alpha, str) else double(alpha)
     steps = []
-    for i, j in _upper_triangle(0, size + 1):
+    for i, j in upper_triangle(size + 1):
         if i < size:
             entry = f"{mean(i, j)} + {penalty}" if i == j else mean(i, j)
             removed = "".join(f" - _u{k}_{i} * _u{k}_{j} / _u{k}_{k}" for k in range(i))
@@ -97,7 +98,7 @@ def solve_ridge(
         known = "".join(f" - _u{i}_{j} * _b{j}" for j in range(i + 1, size))
         steps.append(f"(_u{i}_{size}{known}) / _u{i}_{i} AS _b{i}")
     coefficients = ", ".join(f"_b{i}" for i in range(size))
-    triangle = ", ".join(f"_u{i}_{j}" for i, j in _upper_triangle(0, size))
+    triangle = ", ".join(f"_u{i}_{j}" for i, j in upper_triangle(size))
     return groups.selectExpr("*", *steps).selectExpr(
         *groups.columns,
         f"array({coefficients}) AS coefficients",
@@ -131,7 +132,7 @@ def fit_ridge_with_intercept(
     groups = terms.groupBy(*keys).agg(
         F.count("*").alias("n"),
         *(F.expr(f"avg(_t{i}) AS _mean{i}") for i in range(size + 1)),
-        *(F.expr(f"covar_pop(_t{i}, _t{j}) AS _c{i}_{j}") for i, j in _upper_triangle(0, size + 1)),
+        *(F.expr(f"covar_pop(_t{i}, _t{j}) AS _c{i}_{j}") for i, j in upper_triangle(size + 1)),
     )
     at_mean = prediction([f"_mean{i}" for i in range(size)])
     return solve_ridge(groups, size, lambda i, j: f"_c{i}_{j}", alpha).selectExpr(

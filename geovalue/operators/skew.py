@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from geovalue.scratch import materialize
@@ -23,7 +23,7 @@ def splittable_join(
     """
     key_hash = f"hash({', '.join(keys)}) AS _key_hash"
     joined = rows.selectExpr("*", key_hash).join(
-        lookup.selectExpr("*", key_hash), [*keys, "_key_hash"], how
+        lookup.selectExpr("*", key_hash), ["_key_hash", *keys], how
     )
     return joined.drop("_key_hash")
 
@@ -36,9 +36,18 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *unique_key)
 
 
+def task_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """`groupBy` for handing groups of checked size to a Python function.
+
+    Spark sorts the rows to form the groups, which is fastest if the first key tells them apart.
+    """
+    hashed = rows.selectExpr("*", f"hash({', '.join(keys)}) AS _key_hash")
+    return hashed.groupBy("_key_hash", *keys)
+
+
 @dataclass(frozen=True)
 class SizeSplit:
-    """Rows divided by whether their group fits into one task."""
+    """Rows divided by whether their group fits into one task. Heavy rows have a `group_size`."""
 
     light: DataFrame
     heavy: DataFrame | None = None
@@ -55,9 +64,9 @@ def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int | None = None
     heavy_row_count = heavy_groups.agg(F.sum("count")).first()[0]
     if not heavy_row_count:
         return SizeSplit(rows)
-    heavy_keys = materialize(heavy_groups.select(*keys))
+    sizes = materialize(heavy_groups.withColumnRenamed("count", "group_size"))
     return SizeSplit(
-        splittable_join(rows, heavy_keys, keys, "left_anti"),
-        splittable_join(rows, heavy_keys, keys, "left_semi"),
+        splittable_join(rows, sizes, keys, "left_anti"),
+        splittable_join(rows, sizes, keys),
         heavy_row_count,
     )

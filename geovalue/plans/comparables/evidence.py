@@ -15,7 +15,7 @@ from geovalue.functions.geometry import length
 from geovalue.functions.literals import double
 from geovalue.operators.coordinates import with_metres
 from geovalue.operators.grid import Axis, box_join
-from geovalue.operators.ranking import describe_groups
+from geovalue.operators.ranking import quantiles_of_ranked, rank_within
 from geovalue.plans.comparables.search import matching_sales, search_areas, search_axes
 from geovalue.scratch import materialize
 from geovalue.settings import Fit, Search
@@ -25,26 +25,22 @@ QUARTILES = {"lower_quartile": 0.25, "median_price": 0.5, "upper_quartile": 0.75
 
 def price_summary(sales: DataFrame, requests: DataFrame, search: Search = Search()) -> DataFrame:
     """The count, range, exact quartiles and mean of the comparable prices of each request."""
-    comparables = materialize(
-        matching_sales(sales, requests, search).select("request_id", "postcode", "price")
-    )
-    prices = describe_groups(comparables, ["request_id"], "price", QUARTILES)
-    postcodes = comparables.groupBy("request_id").agg(
-        F.count_distinct("postcode").alias("postcode_count")
-    )
-    return (
-        requests.select("request_id")
-        .join(prices.join(postcodes, "request_id"), "request_id", "left")
-        .selectExpr(
-            "request_id",
-            "coalesce(group_size, 0) AS n",
-            "coalesce(postcode_count, 0) AS postcode_count",
-            "minimum AS min_price",
-            *QUARTILES,
-            "maximum AS max_price",
-            "total / group_size AS mean_price",
+    order = ["price", "db_id", "postcode_id"]
+    matches = matching_sales(sales, requests, search).select("request_id", "postcode", *order)
+    summaries = (
+        rank_within(materialize(matches), ["request_id"], order)
+        .groupBy("request_id")
+        .agg(
+            F.count("*").alias("n"),
+            F.count_distinct("postcode").alias("postcode_count"),
+            F.min("price").alias("min_price"),
+            *quantiles_of_ranked("price", QUARTILES),
+            F.max("price").alias("max_price"),
+            F.avg("price").alias("mean_price"),
         )
     )
+    answered = requests.select("request_id").join(summaries, "request_id", "left")
+    return answered.fillna(0, ["n", "postcode_count"])
 
 
 def nearest_sales(

@@ -53,19 +53,33 @@ def search_areas(requests: DataFrame, search: Search) -> DataFrame:
     return with_bounds(requests, search).where("has_box").withColumnsRenamed(own_position)
 
 
+def _degrees_axis(column: str, low: str, high: str, cell: float) -> Axis:
+    def scan_filter(least: float, greatest: float) -> str:
+        """Parquet applies bounds to a decimal column only if they are decimals too."""
+        return f"{column} BETWEEN {least - 0.001:.3f} AND {greatest + 0.001:.3f}"
+
+    return Axis(f"double({column})", low, high, cell, scan_filter)
+
+
+def _dates_between(first_day: float, last_day: float) -> str:
+    first, last = f"date_from_unix_date({first_day})", f"date_from_unix_date({last_day})"
+    return f"date_of_transfer BETWEEN {first} AND {last}"
+
+
 def area_axes(search: Search, cells_per_side: int = 2) -> list[Axis]:
     """A position must lie in the padded box."""
     share = 2 / cells_per_side
     return [
-        Axis("double(latitude)", "padded_south", "padded_north", share * search.latitude_reach),
-        Axis("double(longitude)", "padded_west", "padded_east", share * search.longitude_reach),
+        _degrees_axis("latitude", "padded_south", "padded_north", share * search.latitude_reach),
+        _degrees_axis("longitude", "padded_west", "padded_east", share * search.longitude_reach),
     ]
 
 
 def search_axes(search: Search, cells_per_side: int = 2) -> list[Axis]:
     """A sale must lie in the padded box and in the date window."""
     dates = ("unix_date(date_of_transfer)", "unix_date(start_date)", "unix_date(end_date)")
-    return [*area_axes(search, cells_per_side), Axis(*dates, search.window_days / cells_per_side)]
+    time = Axis(*dates, search.window_days / cells_per_side, _dates_between)
+    return [*area_axes(search, cells_per_side), time]
 
 
 def rows_in_area(rows: DataFrame, requests: DataFrame, search: Search = Search()) -> DataFrame:

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geovalue.operators.coordinates import POSITION, distinct_positions
+from geovalue.operators.coordinates import (
+    POSITION,
+    distinct_positions,
+    join_on_position,
+    with_double_position,
+)
 from geovalue.operators.proximity import points_within
 from geovalue.operators.skew import splittable_join
 from geovalue.operators.walks import totals_within_walk
@@ -24,7 +29,7 @@ def _with_nearest_node(rows: DataFrame, projected: DataFrame, max_gap_m: float)
         .groupBy(*POSITION)
         .agg(F.expr("min(struct(distance_m, node_id)).node_id AS node"))
     )
-    return splittable_join(rows, nearest, POSITION, "left")
+    return join_on_position(rows, nearest)
 
 
 def walking_poi_counts(
@@ -40,7 +45,7 @@ def walking_poi_counts(
     Listings and POIs attach to their nearest node, if there is one within `max_gap_m`.
     """
     projected = materialize(projected_nodes(nodes))
-    homes = postcodes.selectExpr("db_id AS postcode_id", *(f"double({c}) AS {c}" for c in POSITION))
+    homes = with_double_position(postcodes.selectExpr("db_id AS postcode_id", *POSITION))
     things = homes.unionByName(point_pois(pois), allowMissingColumns=True)
     attached = materialize(_with_nearest_node(things, projected, max_gap_m))
     stops = (

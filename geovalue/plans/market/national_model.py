@@ -9,6 +9,7 @@ the country without ever being held in one place.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,22 +30,37 @@ _PRIOR_SALES = 3
 _TREND_YEARS = 3
 _MAX_YEARS_AHEAD = 5
 
-_EFFECT_KEYS = {
+_BROAD_EFFECTS = {
     "home": ("property_type", "new_build_flag", "tenure_type"),
     "district": ("county", "district", "market_year"),
-    "amenity": ("poi_band",),
-    "postcode": ("postcode",),
 }
+_EFFECTS = {**_BROAD_EFFECTS, "postcode": ("postcode",)}
 
 
 def poi_bands(postcodes: DataFrame, places: DataFrame) -> DataFrame:
     """Each postcode once, with the binary logarithm of its highest POI count as `poi_band`."""
     counted = with_poi_count(postcodes.select("postcode", *POSITION), places)
-    band = F.expr("int(log2(max(poi_count))) AS poi_band")
-    return materialize(counted.groupBy("postcode").agg(band))
+    return counted.groupBy("postcode").agg(F.expr("int(log2(max(poi_count))) AS poi_band"))
 
 
-@dataclass(frozen=True)
+def _residuals(estimated: DataFrame, keys: Sequence[str]) -> DataFrame:
+    residual = f"greatest(-{_MAX_RESIDUAL}, least({_MAX_RESIDUAL}, {_LOG_PRICE} - estimate))"
+    return estimated.groupBy(*keys).agg(F.expr(f"sum({residual}) AS total"), F.expr("count(*) AS n"))
+
+
+def _postcode_effects(residuals: DataFrame, bands: DataFrame) -> DataFrame:
+    """A postcode is pulled towards the postcodes with as many POIs, even if it has no sales."""
+    postcodes = residuals.join(bands, "postcode", "full")
+    postcodes = materialize(postcodes.fillna({"total": 0, "n": 0, "poi_band": -1}))
+    alike = postcodes.groupBy("poi_band").agg(
+        F.expr(f"sum(total) DIV (sum(n) + {_PRIOR_SALES}) AS usual")
+    )
+    return splittable_join(postcodes, alike, ["poi_band"], "left").selectExpr(
+        "postcode", f"(total + {_PRIOR_SALES} * usual) DIV (n + {_PRIOR_SALES}) AS effect"
+    )
+
+
+@dataclass
 class NationalModel:
     """A trained model: the price level of each year, and the table of each effect."""
 
@@ -64,44 +80,44 @@ class NationalModel:
             F.expr(f"sum({_LOG_PRICE}) DIV count(*) AS level")
         )
         model = cls(dict(save("levels", yearly).collect()), {})
-        residual = f"greatest(-{_MAX_RESIDUAL}, least({_MAX_RESIDUAL}, {_LOG_PRICE} - estimate))"
-        effect = F.expr(f"sum({residual}) DIV (count(*) + {_PRIOR_SALES}) AS effect")
-        for name, keys in _EFFECT_KEYS.items():
-            fitted = model._with_estimate(sales, bands).groupBy(*keys).agg(effect)
-            model = cls(model.levels, {**model.effects, name: save(name, fitted)})
+        for name, keys in _BROAD_EFFECTS.items():
+            effects = _residuals(model._with_estimate(sales), keys).selectExpr(
+                *keys, f"total DIV (n + {_PRIOR_SALES}) AS effect"
+            )
+            model.effects[name] = save(name, effects)
+        local = _residuals(model._with_estimate(sales), ["postcode"])
+        model.effects["postcode"] = save("postcode", _postcode_effects(local, bands))
         return model
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NationalModel:
         levels = dict(spark.read.parquet(f"{path}/levels").collect())
-        return cls(levels, {name: spark.read.parquet(f"{path}/{name}") for name in _EFFECT_KEYS})
+        return cls(levels, {name: spark.read.parquet(f"{path}/{name}") for name in _EFFECTS})
 
-    def score(self, sales: DataFrame, bands: DataFrame) -> DataFrame:
+    def score(self, sales: DataFrame) -> DataFrame:
         """Add a positive `predicted_price` to every sale. Their own prices are not read."""
-        return self._with_estimate(sales, bands).selectExpr(
+        return self._with_estimate(sales).selectExpr(
             *sales.columns, f"exp(estimate / {_UNIT}) AS predicted_price"
         )
 
-    def _with_estimate(self, sales: DataFrame, bands: DataFrame) -> DataFrame:
+    def _with_estimate(self, sales: DataFrame) -> DataFrame:
         """A sale after the training years is placed in the last, and its recent growth goes on."""
         levels = dict(sorted(self.levels.items())) or {0: 0}
         first, last = list(levels)[-_TREND_YEARS:][0], max(levels)
         growth = (levels[last] - levels[first]) // max(last - first, 1)
         level = " ".join(f"WHEN market_year <= {year} THEN {v}L" for year, v in levels.items())
         years_ahead = f"least(year(date_of_transfer) - market_year, {_MAX_YEARS_AHEAD})"
-        rows = (
-            splittable_join(sales, bands, ["postcode"], "left")
-            .fillna({"poi_band": -1})
-            .selectExpr(
-                "*",
-                f"least(year(date_of_transfer), {last}) AS market_year",
-                f"CASE {level} END + {growth} * {years_ahead} AS estimate",
-            )
+        rows = sales.selectExpr(
+            "*",
+            f"least(year(date_of_transfer), {last}) AS market_year",
+            f"CASE {level} END + {growth} * {years_ahead} AS estimate",
         )
         for name, effects in self.effects.items():
-            rows = splittable_join(rows, effects, _EFFECT_KEYS[name], "left")
-            rows = rows.withColumn("estimate", F.expr("estimate + coalesce(effect, 0)"))
-            rows = rows.drop("effect")
+            rows = (
+                splittable_join(rows, effects, _EFFECTS[name], "left")
+                .withColumn("estimate", F.expr("estimate + coalesce(effect, 0)"))
+                .drop("effect")
+            )
         return rows
 
 
@@ -115,7 +131,7 @@ def train_and_score(sales: DataFrame, bands: DataFrame, test_year: int, path: st
     later = sales.where(date >= datetime.date(test_year, 1, 1))
     last_year = earlier.where(date >= datetime.date(test_year - 1, 1, 1))
     baselines = describe_groups(last_year, ["property_type"], "price", {"baseline_price": 0.5})
-    scored = NationalModel.train(earlier, bands, path).score(later, bands)
+    scored = NationalModel.train(earlier, bands, path).score(later)
     return splittable_join(scored, baselines, ["property_type"], "left").select(
         "db_id", "price", "baseline_price", "predicted_price"
     )

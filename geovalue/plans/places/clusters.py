@@ -24,4 +24,4 @@ def cluster_pois(pois: DataFrame, reach_m: float = 100.0) -> DataFrame:
         F.avg("y").alias("centre_y"),
     )
     memberships = members.select("feature_id", "cluster")
-    return splittable_join(memberships, clusters, ["cluster"]).drop("cluster")
+    return splittable_join(memberships, clusters, ["cluster"], "left").drop("cluster")

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from geovalue.functions.geometry import length, outline
 from geovalue.functions.literals import double, string
-from geovalue.operators.coordinates import POSITION, distinct_positions
+from geovalue.operators.coordinates import POSITION, distinct_positions, join_on_position
 from geovalue.operators.nearest import nearest_shape
-from geovalue.operators.proximity import distances_within, shapes_within
+from geovalue.operators.proximity import shapes_within
 from geovalue.operators.skew import splittable_join
 from geovalue.plans.comparables.geocoding import listings
 from geovalue.plans.places.features import distinct_places
@@ -33,8 +33,7 @@ def _with_totals(
         .groupBy(*POSITION)
         .agg(*(F.sum(weight).alias(weight) for weight in weights))
     )
-    joined = splittable_join(rows, totals, POSITION, "left").fillna(0, list(weights))
-    return joined.select(*rows.columns, *weights)
+    return join_on_position(rows, totals).fillna(0, list(weights))
 
 
 def with_poi_count(
@@ -81,14 +80,14 @@ def with_counts_by_radius(
 ) -> DataFrame:
     """Repeat each row per `radius_m` with its `poi_total`, from one join at the widest radius."""
     shapes = places.select("feature_id", "copies", "outline")
-    sums = ", ".join(f"sum(IF(distance_m <= {radius}, copies, 0))" for radius in radii_m)
+    sums = ", ".join(f"sum(IF(radius <= {radius}, copies, 0))" for radius in radii_m)
     totals = (
-        distances_within(distinct_positions(rows), shapes, max(radii_m))
+        shapes_within(distinct_positions(rows), shapes, *radii_m)
         .groupBy(*POSITION)
         .agg(F.expr(f"array({sums}) AS _totals"))
     )
     by_radius = ", ".join(f"{r}, coalesce(_totals[{i}], 0)" for i, r in enumerate(radii_m))
-    return splittable_join(rows, totals, POSITION, "left").selectExpr(
+    return join_on_position(rows, totals).selectExpr(
         *rows.columns, f"stack({len(radii_m)}, {by_radius}) AS (radius_m, poi_total)"
     )
 
@@ -96,9 +95,8 @@ def with_counts_by_radius(
 def with_nearest_poi(rows: DataFrame, places: DataFrame) -> DataFrame:
     """Add the `feature_id` and `distance_m` of the nearest POI, at any distance."""
     shapes = places.select("feature_id", "outline")
-    nearest = nearest_shape(distinct_positions(rows), shapes, "feature_id").drop("x", "y")
-    joined = splittable_join(rows, nearest, POSITION, "left")
-    return joined.select(*rows.columns, "feature_id", "distance_m")
+    nearest = nearest_shape(distinct_positions(rows), shapes, "feature_id")
+    return join_on_position(rows, nearest).select(*rows.columns, "feature_id", "distance_m")
 
 
 def blurred_places(places: DataFrame, blur_m: float = 100.0) -> DataFrame:

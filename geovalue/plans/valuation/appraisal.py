@@ -14,81 +14,64 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geovalue.functions.literals import double, strings
+from geovalue.functions.literals import strings
 from geovalue.functions.projection import valid_position
-from geovalue.operators.coordinates import POSITION
-from geovalue.operators.grid import Axis, box_join
-from geovalue.operators.ridge import Moments, fit_ridge
-from geovalue.operators.skew import splittable_join, spread
+from geovalue.operators.coordinates import POSITION, with_double_position
+from geovalue.operators.local_ridge import LocalModel, Span, fit_local_ridge
+from geovalue.operators.ridge import prediction
+from geovalue.operators.skew import splittable_join
 from geovalue.plans.places.counts import with_poi_count
-from geovalue.plans.valuation.predict import PREDICTED_PRICE
-from geovalue.plans.valuation.study import QUESTION, Market
+from geovalue.plans.valuation.study import Market
 from geovalue.scratch import materialize
 from geovalue.settings import PROPERTY_TYPES, Fit, Search
 
-_MOMENTS = Moments(
-    features=(
-        "sale_latitude - latitude",
-        "sale_longitude - longitude",
-        "sale_poi_count",
-        "sale_day - unix_date(valuation_date)",
-        "1",
-    ),
-    label="mean_price",
-    weight="sale_count",
-)
+_SPOT = ("property_type", *POSITION, "day")
+_WINDOWS_PER_TILE = 32
+# The offsets in latitude, longitude and time come first, and are 0 for the home itself.
+_OWN_PRICE = prediction(["0", "0", "0", "poi_count", "1"])
 
 
 def _counted_listings(market: Market, search: Search) -> DataFrame:
-    positions = market.postcodes.selectExpr(
-        "db_id AS postcode_id", "status", *(f"double({name}) AS {name}" for name in POSITION)
-    )
-    return materialize(
-        with_poi_count(positions, market.places, search.poi_radius_m, search.min_poi_count)
-    )
-
+    positions = market.postcodes.selectExpr("db_id AS postcode_id", "status", *POSITION)
+    counted = with_poi_count(positions, market.places, search.poi_radius_m, search.min_poi_count)
+    return materialize(with_double_position(counted))
 
-def _with_listing_count(sales: DataFrame, listings: DataFrame) -> DataFrame:
-    return splittable_join(sales, listings.select("postcode_id", "poi_count"), ["postcode_id"])
 
+def _counted_sales(sales: DataFrame, listings: DataFrame) -> DataFrame:
+    counts = listings.select("postcode_id", "poi_count")
+    counted = splittable_join(with_double_position(sales), counts, ["postcode_id"], "left")
+    return counted.withColumn("day", F.unix_date("date_of_transfer")).drop("date_of_transfer")
 
-def appraise(homes: DataFrame, sales: DataFrame, search: Search, fit: Fit) -> DataFrame:
-    """Add `n` and `predicted_price` to homes, training on all their comparables among `sales`.
 
-    Homes have the columns of a question, and both tables a `poi_count`. It is the sales that are
-    copied to neighbouring cells: a home then meets all its comparables in one task and is summed
-    up there, so no pair is ever stored or shuffled.
-    """
-    daily = (
-        sales.where(valid_position())
-        .groupBy(
-            "property_type",
-            F.expr("unix_date(date_of_transfer) AS sale_day"),
-            *(F.col(name).alias(f"sale_{name}") for name in (*POSITION, "poi_count")),
-        )
+def _daily_sales(counted: DataFrame) -> DataFrame:
+    return materialize(
+        counted.where(valid_position())
+        .groupBy(*_SPOT, "poi_count")
         .agg(F.count("*").alias("sale_count"), F.avg("price").alias("mean_price"))
     )
-    axes = [
-        Axis(name, f"sale_{name} - {double(reach)}", f"sale_{name} + {double(reach)}", 2 * reach)
-        for name, reach in zip(POSITION, (search.latitude_reach, search.longitude_reach))
-    ]
-    first_day, last_day = f"sale_day - ({search.days_after})", f"sale_day + ({search.days_before})"
-    axes.append(Axis("unix_date(valuation_date)", first_day, last_day, search.window_days))
 
-    key = [*QUESTION, "poi_count"]
-    questions = spread(homes.where(valid_position()).select(*key).distinct(), *QUESTION)
-    pairs = box_join(questions, materialize(daily), axes, ["property_type"])
-    models = fit_ridge(pairs, key, _MOMENTS, fit.alpha, F.sum("sale_count").alias("n"))
-    prices = models.selectExpr(*QUESTION, "n", PREDICTED_PRICE)
-    return splittable_join(homes, prices, QUESTION, "left").fillna({"n": 0})
+
+def _appraise(
+    homes: DataFrame, spots: DataFrame, daily: DataFrame, search: Search, fit: Fit
+) -> DataFrame:
+    """Add `n` and `predicted_price` to homes, from a model at each of their distinct `spots`."""
+    spans = [
+        Span("latitude", -search.latitude_reach, search.latitude_reach, 2 * search.latitude_reach),
+        Span("longitude", -search.longitude_reach, search.longitude_reach, 2 * search.longitude_reach),
+        Span("day", -search.days_before, search.days_after, _WINDOWS_PER_TILE * search.window_days),
+    ]
+    model = LocalModel(spans, ["poi_count"], "mean_price", "sale_count", fit.alpha)
+    models = fit_local_ridge(spots, daily, ["property_type"], model)
+    return splittable_join(homes, models, _SPOT, "left").selectExpr(
+        "*", "coalesce(bigint(total_weight), 0) AS n", f"{_OWN_PRICE} AS predicted_price"
+    )
 
 
 def backtest(market: Market, search: Search = Search(), fit: Fit = Fit()) -> DataFrame:
     """Value every distinct geocoded sale from the comparables sold on the days before it."""
-    listings = _counted_listings(market, search)
-    sales = materialize(_with_listing_count(market.distinct_sales, listings))
-    homes = sales.withColumnRenamed("date_of_transfer", "valuation_date")
-    return appraise(homes, sales, replace(search, days_after=-1), fit).select(
+    sales = materialize(_counted_sales(market.distinct_sales, _counted_listings(market, search)))
+    daily = _daily_sales(sales)
+    return _appraise(sales, daily, daily, replace(search, days_after=-1), fit).select(
         "db_id", "postcode_id", "price", "n", "predicted_price"
     )
 
@@ -101,14 +84,17 @@ def value_postcodes(
     fit: Fit = Fit(),
 ) -> DataFrame:
     """Price each property type at every live postcode listing with a valid position."""
+
+    def as_homes(positions: DataFrame) -> DataFrame:
+        types = f"explode(array({strings(property_types)})) AS property_type"
+        return positions.selectExpr("*", f"unix_date(DATE '{date}') AS day", types)
+
     first, last = (date + datetime.timedelta(d) for d in (-search.days_before, search.days_after))
     in_window = market.distinct_sales.where(F.col("date_of_transfer").between(first, last))
     listings = _counted_listings(market, search)
-    homes = listings.where(f"status = 'live' AND {valid_position()}").select(
-        "*",
-        F.lit(date).alias("valuation_date"),
-        F.expr(f"explode(array({strings(property_types)})) AS property_type"),
-    )
-    return appraise(homes, _with_listing_count(in_window, listings), search, fit).select(
+    live = listings.where(f"status = 'live' AND {valid_position()}")
+    spots = as_homes(live.select(*POSITION).distinct())
+    daily = _daily_sales(_counted_sales(in_window, listings))
+    return _appraise(as_homes(live), spots, daily, search, fit).select(
         "postcode_id", "property_type", "n", "poi_count", "predicted_price"
     )

@@ -116,7 +116,7 @@ def leave_one_out(study: Study, fit: Fit = Fit()) -> DataFrame:
     penalty = f"{double(fit.alpha)} * nullif(n - 1, 0) / n"
     models = fit_ridge(study.labelled, ["question_id"], moments, penalty, F.count("*").alias("n"))
     errors = (
-        with_leverage(splittable_join(study.labelled, models, ["question_id"]), moments)
+        with_leverage(splittable_join(study.labelled, models, ["question_id"], "left"), moments)
         .selectExpr("question_id", f"(price - {prediction(FEATURES)}) / (1 - leverage) AS error")
         .groupBy("question_id")
         .agg(

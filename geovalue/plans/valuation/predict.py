@@ -114,7 +114,7 @@ def value_home(
 def with_residuals(split_rows: DataFrame, models: DataFrame) -> DataFrame:
     """Add to labelled rows the `fitted_price` and `residual` under their question's model."""
     coefficients = models.select("question_id", "coefficients")
-    return splittable_join(split_rows, coefficients, ["question_id"]).selectExpr(
+    return splittable_join(split_rows, coefficients, ["question_id"], "left").selectExpr(
         "*", f"{prediction(FEATURES)} AS fitted_price", "price - fitted_price AS residual"
     )
 

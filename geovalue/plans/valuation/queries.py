@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geovalue.plans.valuation import appraisal, diagnostics, predict, variants
 from geovalue.plans.valuation.folds import forward_folds, random_folds
 from geovalue.plans.valuation.study import FEATURES, Market, Study
+from geovalue.scratch import materialize
 from geovalue.settings import Search
 from geovalue.sources.tables import Tables
 
@@ -43,7 +44,7 @@ def predict_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models of `predict_prices` by feature name, with each feature's part of the price."""
-    return predict.price_breakdown(predict_prices(spark, data_dir))
+    return predict.price_breakdown(materialize(predict_prices(spark, data_dir)))
 
 
 def scored_comparables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geovalue.functions.projection import valid_position
-from geovalue.operators.coordinates import POSITION
+from geovalue.operators.coordinates import POSITION, with_double_position
 from geovalue.operators.skew import splittable_join
 from geovalue.plans.comparables.geocoding import distinct_geocoded
 from geovalue.plans.comparables.search import BOUNDS, matching_sales, search_boxes
+from geovalue.plans.places.boxed_counts import BoxedPoiCounts
 from geovalue.plans.places.features import distinct_places, select_pois
-from geovalue.plans.places.pairs import boxed_poi_counts
 from geovalue.scratch import materialize
 from geovalue.settings import POI_KEYS, Search
 from geovalue.sources.tables import Tables
@@ -49,13 +49,8 @@ class Market:
 
     @cached_property
     def distinct_sales(self) -> DataFrame:
-        return distinct_geocoded(self.sales, self.postcodes).selectExpr(
-            "db_id",
-            "postcode_id",
-            "price",
-            "date_of_transfer",
-            "property_type",
-            *(f"double({name}) AS {name}" for name in POSITION),
+        return distinct_geocoded(self.sales, self.postcodes).select(
+            "db_id", "postcode_id", "price", "date_of_transfer", "property_type", *POSITION
         )
 
     @cached_property
@@ -93,7 +88,7 @@ class Study:
         """Each question's comparables, stored, with their offsets from it in place and time."""
         matches = matching_sales(self.market.distinct_sales, self.questions, self.search)
         # The offsets are derived after storing, as their inputs repeat and compress far better.
-        return materialize(matches.drop(*BOUNDS)).selectExpr(
+        return materialize(with_double_position(matches.drop(*BOUNDS))).selectExpr(
             "*",
             "latitude - request_latitude AS d_lat",
             "longitude - request_longitude AS d_lon",
@@ -101,17 +96,15 @@ class Study:
         )
 
     @cached_property
-    def _poi_counts(self) -> DataFrame:
+    def _poi_counts(self) -> BoxedPoiCounts:
         site = ["question_id", *POSITION]
-        sites = self.comparables.select(*site).union(self.questions.select(*site)).distinct()
+        sites = self.comparables.select(*site).union(self.questions.select(*site))
         boxes = search_boxes(self.questions, self.search, "question_id")
-        return materialize(
-            boxed_poi_counts(sites, boxes, "question_id", self.market.places, self.search)
-        )
+        return BoxedPoiCounts(sites, boxes, "question_id", self.market.places, self.search)
 
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Complete the `FEATURES` of comparables; the true POI counts are added as well."""
-        return splittable_join(rows, self._poi_counts, ["question_id", *POSITION]).selectExpr(
+        return self._poi_counts.attach(rows).selectExpr(
             "*", f"greatest(boxed_count, {self.search.min_poi_count}) AS poi_count", "1 AS one"
         )
 

@@ -12,6 +12,8 @@ MAX_BROADCAST_ROWS = "spark.geovalue.maxBroadcastRows"
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A valuation compiles more than the default 100 classes, and streams repeat it every batch.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.session.timeZone": "UTC",
     # The streams accept data however late it is, so their state has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (

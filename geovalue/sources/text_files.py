@@ -45,7 +45,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         .withColumn("file_name", F.expr(f"IF({last} IN ({names}), {last}, {parent})"))
         .withColumn("last_line", F.sum("size").over(so_far))
     )
-    return lines.join(blocks, ["path", "block"]).selectExpr(
+    return lines.join(blocks, ["path", "block"], "left").selectExpr(
         "last_line - (last_counter - counter) AS line_id", "file_name", "line_text"
     )
 
