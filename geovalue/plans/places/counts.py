@@ -6,13 +6,13 @@ Every row is kept. The spatial work is done once per distinct position and joine
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geovalue.functions.geometry import length, outline
-from geovalue.functions.literals import double, string
+from geovalue.functions.literals import double
 from geovalue.operators.coordinates import POSITION, distinct_positions, join_on_position
 from geovalue.operators.nearest import nearest_shape
 from geovalue.operators.proximity import shapes_within
@@ -24,16 +24,16 @@ from geovalue.settings import POI_KEYS, Search
 
 
 def _with_totals(
-    rows: DataFrame, places: DataFrame, radius_m: float, weights: Sequence[str]
+    rows: DataFrame, places: DataFrame, radius_m: float, weights: Mapping[str, str]
 ) -> DataFrame:
-    """Add the sum of each of the `weights` over the places in range, or 0."""
-    shapes = places.select("feature_id", *weights, "outline")
+    """Add, under each name in `weights`, the sum of that column over the places in range."""
+    shapes = places.select("feature_id", *weights.values(), "outline")
     totals = (
         shapes_within(distinct_positions(rows), shapes, radius_m)
         .groupBy(*POSITION)
-        .agg(*(F.sum(weight).alias(weight) for weight in weights))
+        .agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
     )
-    return join_on_position(rows, totals).fillna(0, list(weights))
+    return join_on_position(rows.drop(*weights), totals).fillna(0, list(weights))
 
 
 def with_poi_count(
@@ -43,9 +43,8 @@ def with_poi_count(
     min_count: int = Search.min_poi_count,
 ) -> DataFrame:
     """Add `poi_count`: the POIs that come within `radius_m` metres, but at least `min_count`."""
-    return _with_totals(rows, places, radius_m, ["copies"]).select(
-        *rows.columns, F.greatest("copies", F.lit(min_count)).alias("poi_count")
-    )
+    counted = _with_totals(rows, places, radius_m, {"poi_count": "copies"})
+    return counted.withColumn("poi_count", F.greatest("poi_count", F.lit(min_count)))
 
 
 def locate_sales(
@@ -66,13 +65,13 @@ def with_counts_by_tag(
     keys: Sequence[str] = POI_KEYS,
 ) -> DataFrame:
     """Add `poi_total` and a `<key>_count` per tag key. A POI can count under several keys."""
-    weights = {f"_tagged_{index}": key for index, key in enumerate(keys)}
-    places = distinct_places(
-        pois,
-        *(F.expr(f"count_if(map_contains_key(tags, {string(k)})) AS {w}") for w, k in weights.items()),
+    weights = {f"{key}_count": f"_tagged_{index}" for index, key in enumerate(keys)}
+    tagged = (
+        F.count_if(F.map_contains_key("tags", key)).alias(weight)
+        for key, weight in zip(keys, weights.values())
     )
-    names = {"copies": "poi_total"} | {weight: f"{key}_count" for weight, key in weights.items()}
-    return _with_totals(rows, places, radius_m, list(names)).withColumnsRenamed(names)
+    places = distinct_places(pois, *tagged)
+    return _with_totals(rows, places, radius_m, {"poi_total": "copies", **weights})
 
 
 def with_counts_by_radius(
@@ -87,16 +86,15 @@ def with_counts_by_radius(
         .agg(F.expr(f"array({sums}) AS _totals"))
     )
     by_radius = ", ".join(f"{r}, coalesce(_totals[{i}], 0)" for i, r in enumerate(radii_m))
-    return join_on_position(rows, totals).selectExpr(
-        *rows.columns, f"stack({len(radii_m)}, {by_radius}) AS (radius_m, poi_total)"
-    )
+    repeated = f"stack({len(radii_m)}, {by_radius}) AS (radius_m, poi_total)"
+    return join_on_position(rows, totals).selectExpr("*", repeated).drop("_totals")
 
 
 def with_nearest_poi(rows: DataFrame, places: DataFrame) -> DataFrame:
     """Add the `feature_id` and `distance_m` of the nearest POI, at any distance."""
     shapes = places.select("feature_id", "outline")
     nearest = nearest_shape(distinct_positions(rows), shapes, "feature_id")
-    return join_on_position(rows, nearest).select(*rows.columns, "feature_id", "distance_m")
+    return join_on_position(rows, nearest.select(*POSITION, "feature_id", "distance_m"))
 
 
 def blurred_places(places: DataFrame, blur_m: float = 100.0) -> DataFrame:

@@ -11,6 +11,7 @@ import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -116,7 +117,7 @@ class Warehouse:
         spark, root = self.spark, qualified(self.spark, self.root)
         table, location = f"{_checked(self.database)}.{name}", string(self._current(name))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {string(root)}")
-        if qualified(spark, spark.catalog.getDatabase(self.database).locationUri) != root:
+        if qualified(spark, unquote(spark.catalog.getDatabase(self.database).locationUri)) != root:
             raise ValueError(f"Database {self.database} is not stored in {self.root}.")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION {location}")
         known = spark.table(table).columns

@@ -17,6 +17,7 @@ _FOR_TINY_DATA = {
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.default.parallelism": "2",
+    "spark.sql.maxMetadataStringLength": "2000",
     "spark.sql.shuffle.partitions": "2",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
