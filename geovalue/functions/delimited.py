@@ -17,26 +17,21 @@ def split_line(line: str, field_count: int, enclosure: str = "") -> str:
     """The fields of a line as an array, or null if it is not `field_count` well-formed fields.
 
     Without an enclosure every comma separates. With one, a field is either enclosed, with inner
-    enclosures doubled, or free of enclosures and commas. Read the fields with `field_value`.
+    enclosures doubled, or free of enclosures and commas. A field that is `NULL_MARKER` is null.
     """
     if len(enclosure) > 1 or enclosure == ",":
         raise ValueError("The enclosure must be one character other than a comma, or empty.")
     if enclosure:
         quote = re.escape(enclosure)
+        # Possessive quantifiers keep the matcher from recursing on very long fields.
         enclosed = f"[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+"
         bare = f"[^{quote},]*+"
         field = f"(?:{quote}{enclosed}{quote}|{bare})"
         content = f"{quote}?+((?<={quote}){enclosed}|{bare}){quote}?,"
-        fields = f"regexp_extract_all(concat({line}, ','), {string(content)}, 1)"
+        texts = f"regexp_extract_all(concat({line}, ','), {string(content)}, 1)"
+        value = f"replace(text, {string(enclosure * 2)}, {string(enclosure)})"
     else:
-        field = "[^,]*+"
-        fields = f"split({line}, ',')"
+        field, texts, value = "[^,]*+", f"split({line}, ',')", "text"
     whole_line = rf"\A{field}(?:,{field}){{{field_count - 1}}}\z"
-    return f"IF({line} RLIKE {string(whole_line)}, {fields}, NULL)"
-
-
-def field_value(fields: str, index: int, enclosure: str = "") -> str:
-    """One field of `split_line`: doubled enclosures become single and the null marker null."""
-    text = f"{fields}[{index}]"
-    value = f"replace({text}, {string(enclosure * 2)}, {string(enclosure)})" if enclosure else text
-    return f"IF({text} = {string(NULL_MARKER)}, NULL, {value})"
+    values = f"transform({texts}, text -> IF(text = {string(NULL_MARKER)}, NULL, {value}))"
+    return f"IF({line} RLIKE {string(whole_line)}, {values}, NULL)"

@@ -15,6 +15,7 @@ from geovalue.functions.projection import valid_position
 
 ENVELOPE = ("min_x", "min_y", "max_x", "max_y")
 BOX = ("west", "south", "east", "north")
+BOX_CENTRE = ("(west + east) / 2", "(south + north) / 2")
 
 
 def is_sound(geom: str = "geom") -> str:

@@ -46,7 +46,7 @@ def distinct_positions(rows: DataFrame) -> DataFrame:
 
 
 def join_on_position(rows: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
-    """Hand results for `distinct_positions` back to the rows, whose own columns stay as they are."""
+    """Hand results for `distinct_positions` back to the rows, leaving their columns as they are."""
     keys = {name: f"_{name}" for name in POSITION}
     keyed = rows.selectExpr("*", *(f"double({name}) AS {key}" for name, key in keys.items()))
     joined = splittable_join(keyed, results.withColumnsRenamed(keys), list(keys.values()), how)

@@ -17,15 +17,17 @@ from geovalue.functions.literals import double
 _HISTOGRAM_CELLS = 40_000
 _HISTOGRAM_REACH = 4.0
 _MAX_PASSES = 300
-# Means are cut to this many decimals, so that the order of summation does not show in them.
-_DECIMALS = 9
+
+
+def _stable(aggregate: str) -> str:
+    """Without the last digits, in which the order of summation shows."""
+    return f"round({aggregate}, 9)"
 
 
 def _standardise(rows: DataFrame, columns: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Add each column scaled to mean 0 and variance 1; a constant column becomes 0."""
-    statistics = rows.selectExpr(
-        *(f"array(round(avg({c}), {_DECIMALS}), round(stddev_pop({c}), {_DECIMALS}))" for c in columns)
-    ).first()
+    pairs = (f"array({_stable(f'avg({c})')}, {_stable(f'stddev_pop({c})')})" for c in columns)
+    statistics = rows.selectExpr(*pairs).first()
     scaled = [
         f"({column} - {double(mean)}) / {double(deviation)}" if deviation else "0D"
         for column, (mean, deviation) in zip(columns, statistics)
@@ -47,7 +49,7 @@ def _nearest(axes: Sequence[str], centres: np.ndarray) -> str:
 
 
 def _mean(axes: Sequence[str]) -> str:
-    return f"array({', '.join(f'round(avg({axis}), {_DECIMALS})' for axis in axes)})"
+    return f"array({', '.join(_stable(f'avg({axis})') for axis in axes)})"
 
 
 def _first_centres(points: DataFrame, axes: Sequence[str], k: int) -> np.ndarray:

@@ -34,9 +34,8 @@ def with_linked_cluster(points: DataFrame, reach: float) -> DataFrame:
     extents = located.groupBy(F.col("node").alias("dst")).agg(
         *(F.expr(f"{f}({c}) AS {f}_{c}") for f in ("min", "max") for c in "xy")
     )
-    probes = located.selectExpr(
-        "x", "y", "node AS src", f"explode(array({', '.join(f'node + {s}' for s in _STEPS)})) AS dst"
-    )
+    nearby_cells = ", ".join(f"node + {step}" for step in _STEPS)
+    probes = located.selectExpr("x", "y", "node AS src", f"explode(array({nearby_cells})) AS dst")
     probes = splittable_join(probes, extents, ["dst"]).where(
         f"{DISTANCE_TO_ENVELOPE} <= {double(reach)}"
     )

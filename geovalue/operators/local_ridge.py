@@ -7,7 +7,7 @@ of a tile by matrix multiplication. The sums are additive, so a crowded tile is
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -73,40 +73,59 @@ def _matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
 
 
 def _window_sums(
-    at: np.ndarray, values: np.ndarray, lows: np.ndarray, highs: np.ndarray
+    places: np.ndarray, values: np.ndarray, centres: np.ndarray, spans: Sequence[Span]
 ) -> np.ndarray:
-    """Per window, the sum of the `values` that lie `at` places inside; both sorted by last axis."""
-    sums = np.zeros((lows.shape[1], values.shape[1]))
+    """Per centre, the sum of the rows of `values` whose place is in its window.
+
+    `places` and `centres` have one line per span and are sorted by the last.
+    """
+    lows = centres + [[span.low] for span in spans]
+    highs = centres + [[span.high] for span in spans]
+    sums = np.zeros((centres.shape[1], values.shape[1]))
     for offset in range(0, len(sums), _TARGETS_AT_ONCE):
         some = slice(offset, offset + _TARGETS_AT_ONCE)
         low, high = lows[:, some, None], highs[:, some, None]
-        near = slice(at[-1].searchsorted(low[-1].min()), at[-1].searchsorted(high[-1].max(), "right"))
-        inside = ((at[:, None, near] >= low) & (at[:, None, near] <= high)).all(axis=0)
-        sums[some] = inside.astype(float) @ values[near]
+        first = places[-1].searchsorted(low[-1].min(), "left")
+        last = places[-1].searchsorted(high[-1].max(), "right")
+        near = places[:, None, first:last]
+        sums[some] = ((near >= low) & (near <= high)).all(axis=0).astype(float) @ values[first:last]
     return sums
 
 
 def _tile_sums(
-    tile: pa.Table, keys: Sequence[str], model: LocalModel, pairs: Sequence[tuple[int, int]]
+    tile: pa.Table, keys: Sequence[str], model: LocalModel, names: Mapping[tuple[int, int], str]
 ) -> pa.Table:
+    """The targets of a tile with their weighted sums of products, one column per pair of terms."""
     tile = tile.sort_by(model.coordinates[-1])
-    targets = tile.filter(tile[model.weight].is_null()).select([*keys, *model.coordinates])
+    targets = tile.filter(tile[model.weight].is_null())
     rows = tile.filter(tile[model.weight].is_valid())
-    centres, at = _matrix(targets, model.coordinates), _matrix(rows, model.coordinates)
-    # Products are taken about a point of the tile, so that moving them to a target loses no digits.
+    centres, places = _matrix(targets, model.coordinates), _matrix(rows, model.coordinates)
+
+    # Offsets are first taken from one point of the tile, which all targets can share.
     origin = _matrix(tile[:1], model.coordinates)
     label, weight = _matrix(rows, [model.label, model.weight])
-    terms = [*(at - origin), *_matrix(rows, model.features), 1.0, label]
-    products = np.column_stack([weight * terms[i] * terms[j] for i, j in pairs])
-    low, high = np.array([[[span.low], [span.high]] for span in model.spans]).swapaxes(0, 1)
-    sums = dict(zip(pairs, _window_sums(at, products, centres + low, centres + high).T))
+    terms = [*(places - origin), *_matrix(rows, model.features), 1.0, label]
+    products = np.column_stack([weight * terms[i] * terms[j] for i, j in names])
+    sums = dict(zip(names, _window_sums(places, products, centres, model.spans).T))
 
+    # Then they move to each target: sum (a - s)(b - t) = sum ab - s sum b - t sum (a - s).
     shift = [*(centres - origin), *[0.0] * (len(terms) - len(centres))]
     total = [sums[min(i, model.constant), max(i, model.constant)] for i in range(len(terms))]
-    for i, j in pairs:
-        moved = shift[i] * total[j] + shift[j] * (total[i] - shift[i] * total[model.constant])
-        targets = targets.append_column(f"_m{i}_{j}", pa.array(sums[i, j] - moved))
-    return targets
+    moved_total = [own - step * total[model.constant] for own, step in zip(total, shift)]
+    moved = {
+        name: sums[i, j] - shift[i] * total[j] - shift[j] * moved_total[i]
+        for (i, j), name in names.items()
+    }
+    return pa.table({name: targets[name] for name in (*keys, *model.coordinates)} | moved)
+
+
+def _in_blocks(crowded: DataFrame, model: LocalModel, limit: int) -> DataFrame:
+    """In a square of blocks, a target fills one line and a row one column, so they meet once."""
+    side = f"ceil(group_size / {limit})"
+    own = f"pmod(hash({', '.join(model.coordinates)}), {side})"
+    block = f"IF({model.weight} IS NULL, array({own}, _other), array(_other, {own}))"
+    copies = crowded.selectExpr("*", f"explode(sequence(0, {side} - 1)) AS _other")
+    return copies.selectExpr("*", f"{block} AS _block")
 
 
 def fit_local_ridge(
@@ -116,34 +135,31 @@ def fit_local_ridge(
 
     Both tables are read more than once, so they should be stored or cheap to compute.
     """
-    target, pairs = [*keys, *model.coordinates], list(upper_triangle(model.constant + 2))
-    moments = [f"_m{i}_{j}" for i, j in pairs]
-    targets, axes = targets.select(*target), [_axis(span) for span in model.spans]
-    schema = ", ".join([*(f"{c} {kind}" for c, kind in targets.dtypes), *(f"{m} double" for m in moments)])
+    targets = targets.select(*keys, *model.coordinates)
+    rows = rows.select(*targets.columns, *model.features, model.label, model.weight)
+    names = {(i, j): f"_m{i}_{j}" for i, j in upper_triangle(model.constant + 2)}
+    columns = [*targets.dtypes, *((name, "double") for name in names.values())]
+    axes = [_axis(span) for span in model.spans]
     tile = [*keys, *cell_columns(axes)]
 
-    def sum_up(tiled: DataFrame, *block: str) -> DataFrame:
-        groups = task_groups(tiled, [*tile, *block])
-        return groups.applyInArrow(lambda group: _tile_sums(group, keys, model, pairs), schema)
+    def sum_up(tiled: DataFrame, group: Sequence[str]) -> DataFrame:
+        return task_groups(tiled, group).applyInArrow(
+            lambda table: _tile_sums(table, keys, model, names), ", ".join(map(" ".join, columns))
+        )
 
-    rows = with_box_cells(rows.select(*target, *model.features, model.label, model.weight), axes)
-    tiled = with_point_cell(targets, axes).unionByName(rows, allowMissingColumns=True)
+    tiled = with_point_cell(targets, axes).unionByName(
+        with_box_cells(rows, axes), allowMissingColumns=True
+    )
     limit = min(_MAX_TILE_ROWS, max_group_rows(rows.sparkSession))
     tiles = split_by_size(tiled, tile, limit)
-    sums = sum_up(tiles.light)
+    sums = sum_up(tiles.light, tile)
     if tiles.heavy is not None:
-        # In a square of blocks, a target fills one column and a row one line, so they meet once.
-        side, is_target = f"ceil(group_size / {limit})", f"{model.weight} IS NULL"
-        own = f"pmod(hash({', '.join(model.coordinates)}), {side})"
-        blocks = tiles.heavy.selectExpr("*", f"explode(sequence(0, {side} - 1)) AS _other")
-        blocks = blocks.selectExpr(
-            "*", f"IF({is_target}, array({own}, _other), array(_other, {own})) AS _block"
-        )
-        totals = (F.sum(name).alias(name) for name in moments)
-        sums = sums.unionByName(sum_up(blocks, "_block").groupBy(*target).agg(*totals))
+        parts = sum_up(_in_blocks(tiles.heavy, model, limit), [*tile, "_block"])
+        totals = (F.sum(name).alias(name) for name in names.values())
+        sums = sums.unionByName(parts.groupBy(*targets.columns).agg(*totals))
 
-    weight = f"_m{model.constant}_{model.constant}"
+    weight = names[model.constant, model.constant]
     models = solve_ridge(
-        sums, model.constant + 1, lambda i, j: f"try_divide(_m{i}_{j}, {weight})", model.alpha
+        sums, model.constant + 1, lambda i, j: f"try_divide({names[i, j]}, {weight})", model.alpha
     )
-    return models.selectExpr(*target, f"{weight} AS total_weight", "coefficients")
+    return models.selectExpr(*targets.columns, f"{weight} AS total_weight", "coefficients")

@@ -77,6 +77,7 @@ def nearest_shape(
     `usual_distance`, which affects only the speed.
     """
     keys = points.drop("x", "y").columns
-    answered = materialize(_closest(distances_within(points, shapes, usual_distance), keys, shape_id))
+    nearby = distances_within(points, shapes, usual_distance)
+    answered = materialize(_closest(nearby, keys, shape_id))
     remote = _search_regions(points.join(answered, keys, "left_anti"), shapes, [*keys, shape_id])
     return answered.unionByName(_closest(remote, keys, shape_id))

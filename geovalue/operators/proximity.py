@@ -104,7 +104,7 @@ def _envelopes_meeting(
 ) -> DataFrame:
     """An envelope meets a box if, grown by half the box, it contains the box's centre."""
     axes = []
-    for c, centre, side in ("x", "(west + east) / 2", width), ("y", "(south + north) / 2", height):
+    for c, centre, side in zip("xy", geometry.BOX_CENTRE, (width, height)):
         reach = double(side / 2 * _SLACK)
         axes.append(Axis(centre, f"min_{c} - {reach}", f"max_{c} + {reach}", side))
     return box_join(boxes, outlines, axes, box_weight=weight).where(geometry.ENVELOPE_MEETS_BOX)

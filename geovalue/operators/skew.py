@@ -9,7 +9,11 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from geovalue.scratch import materialize
-from geovalue.session import max_group_rows
+from geovalue.session import max_group_rows, task_count
+
+
+def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.selectExpr("*", f"hash({', '.join(keys)}) AS _key_hash")
 
 
 def splittable_join(
@@ -21,11 +25,8 @@ def splittable_join(
     as when per-group results are joined back to their rows. Joining on a hash of the keys as well
     gives the join a partitioning of its own. A side that proves small is still broadcast.
     """
-    key_hash = f"hash({', '.join(keys)}) AS _key_hash"
-    joined = rows.selectExpr("*", key_hash).join(
-        lookup.selectExpr("*", key_hash), ["_key_hash", *keys], how
-    )
-    return joined.drop("_key_hash")
+    rows, lookup = _with_key_hash(rows, keys), _with_key_hash(lookup, keys)
+    return rows.join(lookup, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
@@ -33,16 +34,17 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
 
     Spark sizes tasks by the bytes they read, which says nothing about the work that follows.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *unique_key)
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*unique_key))
 
 
 def task_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """`groupBy` for handing groups of checked size to a Python function.
 
-    Spark sorts the rows to form the groups, which is fastest if the first key tells them apart.
+    The groups are dealt out to every core however few bytes they have. Spark sorts the rows to form
+    the groups, which is fastest if the first key, here a hash, tells them apart.
     """
-    hashed = rows.selectExpr("*", f"hash({', '.join(keys)}) AS _key_hash")
-    return hashed.groupBy("_key_hash", *keys)
+    dealt = _with_key_hash(rows, keys).repartition(task_count(rows.sparkSession), "_key_hash")
+    return dealt.groupBy("_key_hash", *keys)
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from geovalue.functions.literals import double
 from geovalue.operators.grid import Axis, cell_columns, with_box_cells
 from geovalue.operators.shipping import ship_with_tasks
-from geovalue.operators.skew import split_by_size, splittable_join, spread
+from geovalue.operators.skew import split_by_size, splittable_join, task_groups
 from geovalue.scratch import materialize
 from geovalue.session import max_group_rows
 
@@ -109,10 +109,8 @@ def totals_within_walk(edges: DataFrame, stops: DataFrame, reach: float) -> Data
     tiled = with_box_cells(network, axes).withColumn("is_start", F.expr(f"is_start AND {at_home}"))
     tiles = split_by_size(tiled, tile, min(_MAX_TILE_ROWS, max_group_rows(edges.sparkSession)))
 
-    totals = (
-        spread(tiles.light, *tile)
-        .groupBy(*tile)
-        .applyInPandas(lambda rows: _tile_totals(rows, reach), "node bigint, total bigint")
+    totals = task_groups(tiles.light, tile).applyInPandas(
+        lambda rows: _tile_totals(rows, reach), "node bigint, total bigint"
     )
     if tiles.heavy is None:
         return totals

@@ -25,19 +25,28 @@ def _box_edges(search: Search) -> list[str]:
     return [f"IF({valid_position()}, {edge}, NULL) AS {name}" for edge, name in zip(edges, EDGES)]
 
 
-def with_bounds(requests: DataFrame, search: Search = Search()) -> DataFrame:
-    """Add the `BOUNDS` of each request. Without a valid position its edges are null."""
+def with_padding(boxes: DataFrame, search: Search) -> DataFrame:
+    """Add the `PADDED_EDGES`, within which comparables are sought."""
     padding = double(search.padding)
-    boxed = requests.selectExpr("*", f"{valid_position()} AS has_box", *_box_edges(search))
-    return boxed.selectExpr(
+    return boxes.selectExpr(
         "*",
         f"north + {padding} AS padded_north",
         f"south - {padding} AS padded_south",
         f"east + {padding} AS padded_east",
         f"west - {padding} AS padded_west",
+    )
+
+
+def with_bounds(requests: DataFrame, search: Search = Search()) -> DataFrame:
+    """Add the `BOUNDS` of each request. Without a valid position its edges are null."""
+    bounded = requests.selectExpr(
+        "*",
+        f"{valid_position()} AS has_box",
+        *_box_edges(search),
         f"date_sub(valuation_date, {search.days_before}) AS start_date",
         f"date_add(valuation_date, {search.days_after}) AS end_date",
     )
+    return with_padding(bounded, search)
 
 
 def search_boxes(

@@ -20,7 +20,7 @@ REGISTER_TABLES = (SALES_TABLE, POSTCODE_TABLE, COORDINATES_TABLE)
 
 
 def set_up_register(warehouse: Warehouse, sales: DataFrame, postcodes: DataFrame) -> None:
-    """Create whichever of the `REGISTER_TABLES` are missing; the one of coordinates starts empty."""
+    """Create whichever of the `REGISTER_TABLES` are missing; the coordinates start empty."""
     warehouse.ensure(SALES_TABLE, lambda: sales, SALES_LAYOUT)
     warehouse.ensure(POSTCODE_TABLE, lambda: postcodes, POSTCODE_LAYOUT)
     warehouse.ensure(COORDINATES_TABLE, lambda: empty_table(warehouse.spark, SALE_COORDINATES))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geovalue.functions.literals import double
+from geovalue.operators.grid import Axis, box_join
 from geovalue.operators.ranking import describe_groups
-from geovalue.operators.skew import splittable_join
+from geovalue.operators.skew import splittable_join, spread
 from geovalue.settings import Search
 from geovalue.sources.schemas import HOME
 
@@ -22,33 +23,30 @@ def with_sale_year(sales: DataFrame) -> DataFrame:
 def period_market(sales: DataFrame, requests: DataFrame, search: Search = Search()) -> DataFrame:
     """The nationwide sales of each request's type in its date window, as a yardstick.
 
-    Sales and requests are reduced to one calendar per type, with at most a row a day, and a window
-    slides over that. No request is ever paired with a sale.
+    Both sides are first reduced to one row per type and day, so the calendar bounds the join.
     """
     day = ["property_type", "day"]
     asked = requests.selectExpr("request_id", "property_type", "unix_date(valuation_date) AS day")
-    sold = sales.selectExpr("property_type", "unix_date(date_of_transfer) AS day", "price")
-    calendar = (
-        sold.unionByName(asked.select(*day).dropna(), allowMissingColumns=True)
+    daily = sales.groupBy("property_type", F.unix_date("date_of_transfer").alias("sale_day")).agg(
+        F.expr("count(*) AS sales"),
+        F.expr("sum(double(price)) AS total"),
+        F.expr("min(price) AS lowest"),
+        F.expr("max(price) AS highest"),
+    )
+    first, last = f"day - ({search.days_before})", f"day + ({search.days_after})"
+    window = Axis("sale_day", first, last, search.window_days / 2)
+    periods = asked.select(*day).distinct()
+    markets = (
+        box_join(spread(daily, "sale_day"), periods, [window], ["property_type"])
         .groupBy(*day)
         .agg(
-            F.expr("count(price) AS sales"),
-            F.expr("sum(double(price)) AS total"),
-            F.expr("min(price) AS lowest"),
-            F.expr("max(price) AS highest"),
+            F.expr("sum(sales) AS sale_count"),
+            F.expr("sum(IF(sale_day < day, sales, 0)) AS earlier_count"),
+            F.expr("sum(total) / sum(sales) AS mean_price"),
+            F.expr("min(lowest) AS min_price"),
+            F.expr("max(highest) AS max_price"),
         )
     )
-    by_day = Window.partitionBy("property_type").orderBy("day")
-    period = by_day.rangeBetween(-search.days_before, search.days_after)
-    earlier = by_day.rangeBetween(-search.days_before, min(-1, search.days_after))
-    markets = calendar.select(
-        *day,
-        F.sum("sales").over(period).alias("sale_count"),
-        F.sum("sales").over(earlier).alias("earlier_count"),
-        F.try_divide(F.sum("total").over(period), F.sum("sales").over(period)).alias("mean_price"),
-        F.min("lowest").over(period).alias("min_price"),
-        F.max("highest").over(period).alias("max_price"),
-    )
     answered = splittable_join(asked, markets, day, "left").drop(*day)
     return answered.fillna(0, ["sale_count", "earlier_count"])
 
@@ -83,7 +81,7 @@ def outliers(sales: DataFrame, factor: float = 10.0) -> DataFrame:
     direction = f"""CASE WHEN price * {double(factor)} < median_price THEN 'low'
                          WHEN price > median_price * {double(factor)} THEN 'high' END"""
     return (
-        splittable_join(sales, medians, market)
+        splittable_join(sales, medians, market, "left")
         .selectExpr("db_id", "price", "median_price", "group_size", f"{direction} AS direction")
         .where("direction IS NOT NULL")
     )

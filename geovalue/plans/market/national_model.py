@@ -45,7 +45,8 @@ def poi_bands(postcodes: DataFrame, places: DataFrame) -> DataFrame:
 
 def _residuals(estimated: DataFrame, keys: Sequence[str]) -> DataFrame:
     residual = f"greatest(-{_MAX_RESIDUAL}, least({_MAX_RESIDUAL}, {_LOG_PRICE} - estimate))"
-    return estimated.groupBy(*keys).agg(F.expr(f"sum({residual}) AS total"), F.expr("count(*) AS n"))
+    sums = F.expr(f"sum({residual}) AS total"), F.expr("count(*) AS n")
+    return estimated.groupBy(*keys).agg(*sums)
 
 
 def _postcode_effects(residuals: DataFrame, bands: DataFrame) -> DataFrame:

@@ -6,70 +6,102 @@ what it leaves out, which for most of its positions is nothing.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geovalue.functions.geometry import BOX, ENVELOPE, ENVELOPE_MEETS_BOX
-from geovalue.functions.literals import double
 from geovalue.operators.coordinates import POSITION, distinct_positions
+from geovalue.operators.grid import cell_columns, point_in_box, with_box_cells, with_point_cell
 from geovalue.operators.proximity import near_misses, shapes_within
 from geovalue.operators.skew import splittable_join
+from geovalue.plans.comparables.search import area_axes, with_padding
 from geovalue.scratch import materialize
 from geovalue.settings import Search
 
 
-class BoxedPoiCounts:
-    """The counts at `sites`: positions, as doubles, each in the padded box named by `key`.
+def _places_in_range(sites: DataFrame, places: DataFrame, radius_m: float) -> DataFrame:
+    """Each position with the places around it and their envelopes in degrees."""
+    renamed = {f"degrees_{name}": name for name in ENVELOPE}
+    envelope = (f"outline_degrees.{name} AS {alias}" for alias, name in renamed.items())
+    shapes = places.selectExpr("feature_id", "copies", *envelope, "outline")
+    pairs = shapes_within(distinct_positions(sites), shapes, radius_m)
+    return pairs.drop("radius").withColumnsRenamed(renamed)
+
+
+def _totals(in_range: DataFrame) -> DataFrame:
+    """Each position's count and innermost bounds: a box that meets those meets every envelope."""
+    return in_range.groupBy(*POSITION).agg(
+        F.expr("sum(copies) AS full_count"),
+        *(F.expr(f"max(min_{c}) AS min_{c}") for c in "xy"),
+        *(F.expr(f"min(max_{c}) AS max_{c}") for c in "xy"),
+    )
+
+
+def _beyond_box(
+    sites: DataFrame, boxes: DataFrame, key: str, totals: DataFrame, in_range: DataFrame
+) -> DataFrame:
+    """The places in range of a site whose envelope lies outside its box."""
+    near_edge = (
+        splittable_join(splittable_join(sites, boxes, [key]), totals, POSITION)
+        .where(f"NOT {ENVELOPE_MEETS_BOX}")
+        .select(key, *POSITION, *BOX)
+        .distinct()
+    )
+    # These pairs compress so well that their stored size must not invite a broadcast.
+    pairs = splittable_join(near_edge, in_range.hint("merge"), POSITION)
+    return pairs.where(f"NOT {ENVELOPE_MEETS_BOX}")
+
+
+def _missing_box(
+    boxes: DataFrame, places: DataFrame, in_range: DataFrame, search: Search
+) -> DataFrame:
+    """The places in range of a padded box that miss the box although their envelope meets it.
 
-    `places` is a result of `features.distinct_places`.
+    The join is on grid cells too, as one large place can have many positions and many misses.
     """
+    in_degrees = places.selectExpr("feature_id", "outline_degrees AS outline")
+    misses = near_misses(boxes, in_degrees, search.box_width, search.box_height)
+    axes = area_axes(search, cells_per_side=1)
+    pairs = splittable_join(
+        with_point_cell(in_range.where("min_x < max_x OR min_y < max_y"), axes).hint("merge"),
+        with_box_cells(with_padding(misses, search), axes),
+        ["feature_id", *cell_columns(axes)],
+    )
+    return pairs.where(point_in_box(axes)).select(*in_range.columns, *boxes.columns)
 
-    def __init__(
-        self, sites: DataFrame, boxes: DataFrame, key: str, places: DataFrame, search: Search
-    ) -> None:
-        self._site = [key, *POSITION]
-        renamed = {f"degrees_{name}": name for name in ENVELOPE}
-        envelope = (f"outline_degrees.{name} AS {alias}" for alias, name in renamed.items())
-        shapes = places.selectExpr("feature_id", "copies", *envelope, "outline")
-        in_range = shapes_within(distinct_positions(sites), shapes, search.poi_radius_m)
-        in_range = materialize(in_range.drop("radius").withColumnsRenamed(renamed))
-
-        # A box meets all envelopes in range if it meets their innermost bounds.
-        self._totals = materialize(
-            in_range.groupBy(*POSITION).agg(
-                F.expr("sum(copies) AS full_count"),
-                *(F.expr(f"max(min_{c}) AS min_{c}") for c in "xy"),
-                *(F.expr(f"min(max_{c}) AS max_{c}") for c in "xy"),
-            )
-        )
-        near_edge = (
-            splittable_join(splittable_join(sites, boxes, [key]), self._totals, POSITION)
-            .where(f"NOT {ENVELOPE_MEETS_BOX}")
-            .select(*self._site, *BOX)
-            .distinct()
-        )
-        beyond = splittable_join(near_edge, in_range.hint("merge"), POSITION)
-        beyond = beyond.where(f"NOT {ENVELOPE_MEETS_BOX}")
-
-        padding = double(search.padding)
-        in_degrees = places.selectExpr("feature_id", "outline_degrees AS outline")
-        misses = near_misses(boxes, in_degrees, search.box_width, search.box_height)
-        missed = splittable_join(in_range, materialize(misses), ["feature_id"]).where(
-            f"latitude BETWEEN south - {padding} AND north + {padding}"
-            f" AND longitude BETWEEN west - {padding} AND east + {padding}"
-        )
 
-        columns = (*self._site, "copies")
-        left_out = beyond.select(*columns).union(missed.select(*columns))
-        self._left_out = materialize(
-            left_out.groupBy(*self._site).agg(F.expr("sum(copies) AS left_out"))
+@dataclass(frozen=True)
+class BoxedPoiCounts:
+    """The count of every position, and what the box named by `key` leaves out of it."""
+
+    key: str
+    totals: DataFrame
+    left_out: DataFrame
+
+    @classmethod
+    def at(
+        cls, sites: DataFrame, boxes: DataFrame, key: str, places: DataFrame, search: Search
+    ) -> BoxedPoiCounts:
+        """Count at `sites`: positions, as doubles, each within the padding of its box.
+
+        `places` is a result of `features.distinct_places`.
+        """
+        in_range = materialize(_places_in_range(sites, places, search.poi_radius_m))
+        totals = materialize(_totals(in_range))
+        left_out = (
+            _beyond_box(sites, boxes, key, totals, in_range)
+            .unionByName(_missing_box(boxes, places, in_range, search))
+            .groupBy(key, *POSITION)
+            .agg(F.expr("sum(copies) AS left_out"))
         )
+        return cls(key, totals.drop(*ENVELOPE), materialize(left_out))
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Add to rows at the sites all POIs in range, `full_count`, and the box's, `boxed_count`."""
-        totals = self._totals.select(*POSITION, "full_count")
-        counted = splittable_join(rows, totals, POSITION, "left")
-        return splittable_join(counted, self._left_out, self._site, "left").selectExpr(
+        """Add to rows at the sites the `full_count` of POIs in range and the `boxed_count`."""
+        counted = splittable_join(rows, self.totals, POSITION, "left")
+        return splittable_join(counted, self.left_out, [self.key, *POSITION], "left").selectExpr(
             *rows.columns,
             "coalesce(full_count, 0) AS full_count",
             "coalesce(full_count, 0) - coalesce(left_out, 0) AS boxed_count",

@@ -63,7 +63,7 @@ def request_pois(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_poi_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every postcode listing with each point POI within 1 km, or once with nulls."""
     points = _pois(spark, data_dir).where("geom.kind = 'point'")
-    found = pairs.nearby_pois(_postcodes(spark, data_dir), points, how="left")
+    found = pairs.nearby_pois(_postcodes(spark, data_dir), points, keep_all=True)
     return found.select("postcode_id", "feature_id", "distance_m")
 
 

@@ -58,7 +58,8 @@ class SalesLedger:
         the log can give it its old key back if it is added again.
         """
         keyed = materialize(self._keyed_winners())
-        self.warehouse.add_batch(self.log, uuid.uuid4().hex, keyed.where("record_status = 'D'"))
+        leaving = keyed.where("record_status = 'D' AND stored_id IS NOT NULL").drop("stored_id")
+        self.warehouse.add_batch(self.log, uuid.uuid4().hex, leaving)
         return self.warehouse.replace(self.table, self._applied(keyed), SALES_LAYOUT)
 
     def merge(self, messages: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ class SalesLedger:
             winners(logged, F.min("db_id").alias("logged_id"))
             .join(keys, IDENTIFIER, "left")
             .withColumn("db_id", F.least("logged_id", "stored_id"))
-            .drop("logged_id", "stored_id")
+            .drop("logged_id")
         )
 
     def _applied(self, keyed: DataFrame) -> DataFrame:

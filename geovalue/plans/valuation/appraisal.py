@@ -44,20 +44,17 @@ def _counted_sales(sales: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def _daily_sales(counted: DataFrame) -> DataFrame:
-    return materialize(
-        counted.where(valid_position())
-        .groupBy(*_SPOT, "poi_count")
-        .agg(F.count("*").alias("sale_count"), F.avg("price").alias("mean_price"))
-    )
+    totals = F.count("*").alias("sale_count"), F.avg("price").alias("mean_price")
+    return materialize(counted.groupBy(*_SPOT, "poi_count").agg(*totals))
 
 
 def _appraise(
     homes: DataFrame, spots: DataFrame, daily: DataFrame, search: Search, fit: Fit
 ) -> DataFrame:
     """Add `n` and `predicted_price` to homes, from a model at each of their distinct `spots`."""
+    reaches = zip(POSITION, (search.latitude_reach, search.longitude_reach))
     spans = [
-        Span("latitude", -search.latitude_reach, search.latitude_reach, 2 * search.latitude_reach),
-        Span("longitude", -search.longitude_reach, search.longitude_reach, 2 * search.longitude_reach),
+        *(Span(column, -reach, reach, 2 * reach) for column, reach in reaches),
         Span("day", -search.days_before, search.days_after, _WINDOWS_PER_TILE * search.window_days),
     ]
     model = LocalModel(spans, ["poi_count"], "mean_price", "sale_count", fit.alpha)
@@ -71,7 +68,8 @@ def backtest(market: Market, search: Search = Search(), fit: Fit = Fit()) -> Dat
     """Value every distinct geocoded sale from the comparables sold on the days before it."""
     sales = materialize(_counted_sales(market.distinct_sales, _counted_listings(market, search)))
     daily = _daily_sales(sales)
-    return _appraise(sales, daily, daily, replace(search, days_after=-1), fit).select(
+    spots = daily.where(valid_position())
+    return _appraise(sales, spots, daily, replace(search, days_after=-1), fit).select(
         "db_id", "postcode_id", "price", "n", "predicted_price"
     )
 

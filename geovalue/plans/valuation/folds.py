@@ -28,7 +28,9 @@ def random_folds(comparables: DataFrame, fit: Fit = Fit()) -> DataFrame:
     the layout of the input nor any other request can change it.
     """
     question = "request_latitude, request_longitude, valuation_date"
-    draw = f"xxhash64({fit.seed}L, {question}, db_id, postcode_id) AS draw"
+    # A sale that came from an update message has no key.
+    sale = "coalesce(db_id, xxhash64(price, days))"
+    draw = f"xxhash64({fit.seed}L, {question}, {sale}, postcode_id) AS draw"
     return _split(comparables.selectExpr("*", draw), "draw", fit).drop("draw")
 
 

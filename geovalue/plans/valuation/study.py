@@ -100,7 +100,7 @@ class Study:
         site = ["question_id", *POSITION]
         sites = self.comparables.select(*site).union(self.questions.select(*site))
         boxes = search_boxes(self.questions, self.search, "question_id")
-        return BoxedPoiCounts(sites, boxes, "question_id", self.market.places, self.search)
+        return BoxedPoiCounts.at(sites, boxes, "question_id", self.market.places, self.search)
 
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Complete the `FEATURES` of comparables; the true POI counts are added as well."""

@@ -19,7 +19,7 @@ from geovalue.plans.valuation import queries as valuation
 from geovalue.streaming import queries as streaming
 
 
-def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+def public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     return {
         name: function
         for module in modules
@@ -28,7 +28,7 @@ def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame
     }
 
 
-STREAMS = _public_functions(streaming)
-QUERIES = _public_functions(
+STREAMS = public_functions(streaming)
+QUERIES = public_functions(
     loading, updates, quality, comparables, places, valuation, market, maps, streaming
 )

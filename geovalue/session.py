@@ -34,6 +34,14 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to use every core. A cluster may still be growing, so its setting counts too."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may hold; larger groups are split."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "500000"))

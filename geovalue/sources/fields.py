@@ -26,10 +26,13 @@ def _matches(text: str, pattern: str) -> str:
     return f"{text} RLIKE {whole}"
 
 
-def _number(name: str, data_type: str, pattern: str) -> Field:
-    return Field(
-        name, data_type, lambda raw: f"try_cast(IF({_matches(raw, pattern)}, {raw}, NULL) AS {data_type})"
-    )
+def _written_as(name: str, data_type: str, pattern: str) -> Field:
+    """Spark's casts accept many spellings, so the text must match `pattern` as well."""
+
+    def parse(raw: str) -> str:
+        return f"try_cast(IF({_matches(raw, pattern)}, {raw}, NULL) AS {data_type})"
+
+    return Field(name, data_type, parse)
 
 
 def free_text(name: str) -> Field:
@@ -51,12 +54,12 @@ def one_of(name: str, *values: str) -> Field:
 
 
 def integer(name: str) -> Field:
-    return _number(name, "int", "-?[0-9]+")
+    return _written_as(name, "int", "-?[0-9]+")
 
 
 def decimal(name: str, precision: int, scale: int) -> Field:
     """Further decimals are rounded, halves away from zero."""
-    return _number(name, f"decimal({precision},{scale})", r"-?[0-9]+(\.[0-9]+)?")
+    return _written_as(name, f"decimal({precision},{scale})", r"-?[0-9]+(\.[0-9]+)?")
 
 
 def unsigned(name: str, nullable: bool = False) -> Field:
@@ -70,6 +73,4 @@ def unsigned(name: str, nullable: bool = False) -> Field:
 def day(name: str) -> Field:
     """A calendar date as yyyy-MM-dd. A time of day may follow as HH:mm and is dropped."""
     pattern = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9])?"
-    return Field(
-        name, "date", lambda raw: f"try_cast(IF({_matches(raw, pattern)}, {raw}, NULL) AS date)"
-    )
+    return _written_as(name, "date", pattern)

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geovalue.filesystem import escape_glob
-from geovalue.functions.delimited import field_value, split_line
+from geovalue.functions.delimited import split_line
 from geovalue.functions.literals import strings
 from geovalue.scratch import materialize
+from geovalue.sources.fields import Field
 from geovalue.sources.schemas import FILE_LINES, FileFormat
 from geovalue.sources.tables import empty_table
 
@@ -51,15 +52,20 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def split_lines(lines: DataFrame, columns: Sequence[str], enclosure: str = "") -> DataFrame:
-    """Add the fields of each line as text `columns`, by position, and whether it is `well_formed`."""
+    """Add each line's fields as text `columns`, by position, and whether it is `well_formed`."""
     fields = split_line("line_text", len(columns), enclosure)
     return lines.selectExpr("*", f"{fields} AS _fields").selectExpr(
         *lines.columns,
         "_fields IS NOT NULL AS well_formed",
-        *(f"{field_value('_fields', i, enclosure)} AS `{name}`" for i, name in enumerate(columns)),
+        *(f"_fields[{index}] AS `{name}`" for index, name in enumerate(columns)),
     )
 
 
+def _is_broken(field: Field, raw: str) -> str:
+    unparsed = f"{field.name} IS NULL"
+    return f"{unparsed} AND {raw} IS NOT NULL" if field.nullable else unparsed
+
+
 def parse_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
     """Add the typed fields of each line, and the `reason` to reject it, if there is one.
 
@@ -67,11 +73,7 @@ def parse_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
     before filtering it, or the filter will split each line once per field.
     """
     raw = {field: f"_raw_{field.name}" for field in file_format.fields}
-    checks = " ".join(
-        f"WHEN {field.name} IS NULL AND {f'{text} IS NOT NULL' if field.nullable else 'true'}"
-        f" THEN '{field.name}'"
-        for field, text in raw.items()
-    )
+    checks = " ".join(f"WHEN {_is_broken(f, text)} THEN '{f.name}'" for f, text in raw.items())
     return (
         split_lines(lines, list(raw.values()), file_format.enclosure)
         .selectExpr("*", *(f"{field.parse(text)} AS {field.name}" for field, text in raw.items()))

@@ -326,7 +326,7 @@ def repeat_sales_index(data_dir: str) -> list[dict]:
     results = []
     for county, rows in pairs.query("start != end").groupby("county"):
         years = sorted({*rows.start, *rows.end})
-        design = np.column_stack([1.0 * (rows.end == year) - (rows.start == year) for year in years])
+        design = np.column_stack([1.0 * (rows.end == y) - (rows.start == y) for y in years])
         levels = np.r_[0, np.linalg.lstsq(design[:, 1:], np.log(rows.price_ratio))[0]]
         piece = components(years, zip(rows.start, rows.end))
         results += [

@@ -66,6 +66,6 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def cluster_limits(spark: SparkSession) -> Iterator[None]:
-    """Make small data take the paths of large data: no broadcasts, and groups too big for a task."""
+    """Make small data take the paths of large data: no broadcasts, and oversized groups."""
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, MAX_GROUP_ROWS: 40}):
         yield

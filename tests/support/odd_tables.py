@@ -94,8 +94,8 @@ def request(latitude, longitude, date=MID_2020, property_type="F", at=NEW_YEAR)
 
 def feature(kind: str | None, *paths: list, tags: dict | None = None) -> dict:
     """Paths are lists of (latitude, longitude)."""
-    stored = [[{"x": x, "y": y} for y, x in path] for path in paths]
-    return {"tags": {"shop": "yes"} if tags is None else tags, "geom": {"kind": kind, "paths": stored}}
+    geom = {"kind": kind, "paths": [[{"x": x, "y": y} for y, x in path] for path in paths]}
+    return {"tags": {"shop": "yes"} if tags is None else tags, "geom": geom}
 
 
 def square(latitude: float, longitude: float, half: float) -> list:
@@ -254,7 +254,7 @@ def _streets(random: Random) -> tuple[list[dict], list[dict]]:
 
 def _price_lines(random: Random, postcodes: list[dict]) -> list[dict]:
     prices = ("0042", "0" * 30 + "7", "4294967295", "4294967296", "9" * 30, "-1", "+1", " 1", "1.0")
-    dates = ("2020-02-29", "2019-02-29", "0000-01-01", "1500-03-01", "2020-1-01", "31/01/2020 00:00")
+    dates = ("2020-02-29", "2019-02-29", "0000-01-01", "1500-03-01", "2020-1-01", "31/01/2020")
     times = ("2020-01-31 23:59", "2020-01-31 24:00", "2020-01-31 00:00:00", "2020-01-31 ", "")
     names = ("03-May", "03-may", 'THE "OLD", INN', '"', "a\\b", "é" * 127, "é" * 128, "x" * 20_000)
     damaged = [

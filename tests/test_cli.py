@@ -44,5 +44,5 @@ def test_load_maintain_and_value(warehouse, odd_dir, tmp_path, capsys):
     assert "reason" in run("show", "--table", "property_sales_rejects")
 
     home = ("--home", "52.2", "-0.001", "2020-07-01", "F")
-    answer = run("value", "--features", f"{odd_dir}/map_features.parquet", *home, "--max-nrmse", "0")
-    assert "low_confidence" in answer
+    features = ("--features", f"{odd_dir}/map_features.parquet")
+    assert "low_confidence" in run("value", *features, *home, "--max-nrmse", "0")

@@ -14,6 +14,7 @@ from geovalue.operators.proximity import distances_within, near_misses, shapes_m
 from geovalue.plans.places.counts import with_poi_count
 from geovalue.plans.places.features import distinct_places
 from geovalue.session import MAX_BROADCAST_ROWS
+from tests.support.compare import assert_same_rows
 from tests.support.fixtures import session_settings
 from tests.support.odd_tables import as_arrow, feature, keyed, square
 from tests.support.plans import executed_plan
@@ -49,9 +50,9 @@ def test_distance_is_to_the_nearest_point_of_a_shape(spark):
         "island": feature("polygon", *(square(0, 0, half) for half in (2500, 2000, 1500))),
     }
     origin = spark.sql("SELECT 1 AS id, 0D AS x, 0D AS y")
-    found = distances_within(origin, planar_shapes(spark, shapes), 1000).select("name", "distance_m")
+    found = distances_within(origin, planar_shapes(spark, shapes), 1000)
     expected = {"on the circle": 1000, "long road": 300, "park": 0, "small hole": 700, "island": 0}
-    assert dict(found.collect()) == expected
+    assert dict(found.select("name", "distance_m").collect()) == expected
 
 
 def test_a_shape_meets_a_box_only_if_they_share_a_point(spark):
@@ -101,7 +102,7 @@ def test_box_join_with_boxes_of_every_size(spark, limit, join):
     with session_settings(spark, {MAX_BROADCAST_ROWS: limit}):
         pairs = box_join(spark.createDataFrame(points), spark.createDataFrame(boxes), axes)
     assert join in executed_plan(pairs)
-    assert sorted(pairs.select("index", "box").collect()) == list(zip(expected["index"], expected.box))
+    assert_same_rows(pairs.toArrow(), expected)
 
 
 def test_diameters_equal_the_greatest_of_all_distances(spark):

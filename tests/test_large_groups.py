@@ -101,8 +101,8 @@ def test_walks_in_a_crowded_tile_beside_a_quiet_one(spark):
         arcs[a].append((b, length))
         arcs[b].append((a, length))
     totals = totals_within_walk(
-        spark.createDataFrame(edges, "src long, dst long, length_m double, x double, y double"),
-        spark.createDataFrame(stops, "node long, x double, y double, weight long, is_start boolean"),
+        spark.createDataFrame(edges, ["src", "dst", "length_m", "x", "y"]),
+        spark.createDataFrame(stops, ["node", "x", "y", "weight", "is_start"]),
         reach=100,
     )
     assert sorted(totals.collect()) == [
@@ -117,13 +117,9 @@ def test_huber_fits_in_and_across_tasks(spark):
     rows = pd.DataFrame({"key": keys, "a": random.normal(0, 100, len(keys)), "one": 1})
     rows["price"] = np.abs(2e5 + 50 * rows.a + 3e4 * random.standard_cauchy(len(keys))).round()
     fits = fit_huber(spark.createDataFrame(rows), "key", Huber(["a", "one"], "price", 0.01))
-    expected = [
-        {
-            "key": key,
-            "n": len(group),
-            "cutoff": group.price.median() / 4,
-            "coefficients": brute_force.huber(group[["a", "one"]], group.price, group.price.median() / 4),
-        }
-        for key, group in rows.groupby("key")
-    ]
+    expected = []
+    for key, group in rows.groupby("key"):
+        cutoff = group.price.median() / 4
+        fitted = brute_force.huber(group[["a", "one"]], group.price, cutoff)
+        expected.append({"key": key, "n": len(group), "cutoff": cutoff, "coefficients": fitted})
     assert_same_rows(fits.toArrow(), expected, rtol=1e-7)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -74,8 +72,8 @@ def test_a_stopped_sales_load_carries_on_without_reading_a_file_twice(
     assert_same_rows(table.toArrow(), deliveries.loaded_sales(odd_dir))
 
     rejects = sql_frame("sales_rejects", odd_dir).query("file_name in @PRICE_FILES")
-    quarantined = warehouse.read("property_sales_rejects").drop("line_id").collect()
-    assert Counter(quarantined) == Counter(zip(rejects.file_name, rejects.line_text, rejects.reason))
+    quarantined = warehouse.read("property_sales_rejects").drop("line_id")
+    assert_same_rows(quarantined.toArrow(), rejects)
 
     report = load_report(warehouse).toPandas()
     assert sorted(report.file_name) == sorted(PRICE_FILES)
@@ -94,7 +92,8 @@ def test_a_missing_folder_is_not_taken_for_an_empty_delivery(warehouse, tmp_path
 def test_the_postcode_file_is_loaded_once(warehouse, odd_dir, tmp_path):
     table = load_postcodes(warehouse, deliveries.deliver_postcodes(tmp_path))
     assert_same_rows(table.toArrow(), deliveries.loaded_postcodes(odd_dir))
-    assert warehouse.read("postcodes_rejects").count() == len(sql_frame("postcode_rejects", odd_dir))
+    quarantined = warehouse.read("postcodes_rejects").select("line_text", "reason")
+    assert_same_rows(quarantined.toArrow(), sql_frame("postcode_rejects", odd_dir))
     assert sorted(load_postcodes(warehouse, "gone").inputFiles()) == sorted(table.inputFiles())
 
 

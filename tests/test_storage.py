@@ -85,7 +85,8 @@ def test_a_refresh_keeps_nothing_of_the_old_contents(spark, warehouse, odd_dir):
     tables = Tables(spark, odd_dir)
     for requests in tables.requests, single_request(spark, 52.2, 0, "2020-07-01", "O"):
         refresh_request_sales(warehouse, tables.sales, tables.postcodes, requests)
-    assert warehouse.read("request_sales").select("request_id", "property_type").collect() == [(0, "O")]
+    stored = warehouse.read("request_sales")
+    assert stored.select("request_id", "property_type").collect() == [(0, "O")]
 
 
 @pytest.mark.parametrize(
@@ -153,7 +154,7 @@ def test_a_database_table_is_read_in_slices_without_loss(spark, embedded_url):
     connection = Connection(f"{embedded_url};create=true", "reader", "not-a-real-password")
     rows = spark.sql(
         """SELECT * FROM VALUES (-5L, 0.00000001, ''), (1L, NULL, ' a '), (2L, 52.12345678, 'é'),
-                                (9000000000L, 1.0, 'far'), (NULL, 2.0, 'no key') AS t(ID, X, TEXT)"""
+                                (9000000000L, 1.0, 'far'), (NULL, 2.0, 'none') AS t(ID, X, TEXT)"""
     )
     options = {"dbtable": "things", "createTableColumnTypes": "TEXT VARCHAR(9)"}
     rows.write.format("jdbc").options(**connection.options, **options).save()

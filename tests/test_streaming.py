@@ -82,8 +82,8 @@ def test_every_streamed_line_is_stored_or_quarantined_once(spark, warehouse, odd
         stored = STREAMS["stream_price_file_ingest"](spark, odd_dir, Sink(warehouse, "sales"))
     seen = stored.select("line_id").union(warehouse.read_batches("sales_rejects").select("line_id"))
     ignored = ("pp-2020-1.csv.bak", "pp-2020-3.csv", "../pp-2020-1.csv")
-    lines = (line for line in TABLES["price_file_lines"] if line["file_name"] not in ignored)
-    assert sorted(row.line_id for row in seen.collect()) == sorted(line["line_id"] for line in lines)
+    lines = [line for line in TABLES["price_file_lines"] if line["file_name"] not in ignored]
+    assert_same_rows(seen.toArrow(), lines)
 
 
 def test_upserts_that_publish_every_batch(spark, warehouse, odd_dir, tmp_path):

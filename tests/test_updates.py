@@ -24,8 +24,9 @@ def ledger(warehouse, tables) -> SalesLedger:
 
 def test_separate_and_repeated_merges_equal_one(ledger, tables, odd_dir):
     ledger.merge(tables.updates.where("update_id < 300"))
+    expected = sql_result("sale_updates_merge", odd_dir)
     for messages in tables.updates.where("update_id >= 300"), tables.updates:
-        assert_same_rows(ledger.merge(messages).toArrow(), sql_result("sale_updates_merge", odd_dir))
+        assert_same_rows(ledger.merge(messages).toArrow(), expected)
 
 
 def test_a_stopped_merge_leaves_the_old_table(ledger, tables, odd_dir, monkeypatch):
@@ -38,7 +39,8 @@ def test_a_stopped_merge_leaves_the_old_table(ledger, tables, odd_dir, monkeypat
 
 def test_unusable_messages_are_set_aside_with_a_reason(ledger, tables):
     ledger.record(tables.updates.distinct(), batch=0)
-    reasons = dict(ledger.warehouse.read_batches(ledger.quarantine).groupBy("reason").count().collect())
+    quarantined = ledger.warehouse.read_batches(ledger.quarantine)
+    reasons = dict(quarantined.groupBy("reason").count().collect())
     assert reasons.pop("transaction_unique_identifier") == 2
     assert reasons.pop("record_status") == 3
     assert reasons == dict.fromkeys(tables.sales.columns[2:-1], 1)

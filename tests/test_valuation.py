@@ -49,6 +49,8 @@ def test_every_sale_has_the_same_chance_of_each_position(spark):
         "DATE '2020-01-01' AS valuation_date",
         "id % 5 AS db_id",
         "1L AS postcode_id",
+        "db_id AS price",
+        "db_id AS days",
     )
     first, second = (random_folds(comparables, Fit(seed=seed)).toPandas() for seed in (1, 2))
     counts = np.array(list(Counter(zip(first.db_id, first.position)).values()))
@@ -98,7 +100,8 @@ def test_one_home_gets_the_answer_it_gets_in_a_batch(spark, predictions, odd_dir
     market = Market.of(Tables(spark, odd_dir))
     alone = value_home(market, *odd.CENTRE, "2020-07-01", "F").drop("request_id").toArrow()
     same = odd.request(*odd.CENTRE).items()
-    asked_by = [row["request_id"] for row in odd.TABLES["valuation_requests"] if same <= row.items()]
+    requests = odd.TABLES["valuation_requests"]
+    asked_by = [row["request_id"] for row in requests if same <= row.items()]
     assert len(asked_by) == 3
     for key in asked_by:
         in_batch = predictions.filter(pc.field("request_id") == key).drop_columns("request_id")
