@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geovalue.filesystem import find
 from geovalue.plans.loading.catalog import preview
+from geovalue.plans.loading.lines import append_by_position
 from geovalue.plans.loading.postcodes import POSTCODE_TABLE, load_postcodes
 from geovalue.plans.loading.sales import SALES_TABLE, append_sales, load_sales, price_file_names
 from geovalue.plans.updates.ledger import SalesLedger
@@ -73,6 +74,12 @@ def _load_postcodes(spark: SparkSession, args: Namespace) -> DataFrame:
     return load_postcodes(_warehouse(spark, args), args.postcodes, args.table)
 
 
+def _append_text(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Append any headerless comma-separated files to a table of text, by column position."""
+    lines, warehouse = read_lines(spark, args.files), _warehouse(spark, args)
+    return append_by_position(warehouse, lines, args.table, args.columns, args.enclosure)
+
+
 def _import_table(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy a table out of a SQL database into the warehouse."""
     connection = Connection(args.url, args.user, os.environ.get(PASSWORD_VARIABLE))
@@ -155,6 +162,11 @@ def build_parser() -> ArgumentParser:
     table_command("merge-release", _merge_release, POSTCODE_TABLE, "postcodes")
     table_command("show", _show, None)
 
+    text = table_command("append-text", _append_text, None)
+    text.add_argument("--files", nargs="+", required=True, metavar="PATH")
+    text.add_argument("--columns", nargs="+", required=True, metavar="NAME")
+    text.add_argument("--enclosure", default="", help="the quote character, if there is one")
+
     source = table_command("import-table", _import_table, None)
     source.add_argument("--url", required=True, help="the JDBC address")
     source.add_argument("--user", help=f"the password is read from ${PASSWORD_VARIABLE}")

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geovalue.functions.literals import double
-from geovalue.operators.skew import split_by_size, splittable_join
+from geovalue.operators.skew import split_by_size
 from geovalue.scratch import materialize
 from geovalue.session import max_group_rows
 
+# Beyond this many ranges they grow longer instead; their windows spill to disk if they must.
+_MAX_RANGES = 100_000
+
 
 def _window_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str
@@ -61,8 +64,9 @@ def rank_within(
     ranked = _window_totals(groups.light, keys, order, weight)
     if groups.heavy is None:
         return ranked
-    range_count = math.ceil(groups.heavy_row_count / max_group_rows(rows.sparkSession))
-    ranges = groups.heavy.drop("group_size").repartitionByRange(range_count, *keys, *order)
+    wanted = math.ceil(groups.heavy_row_count / max_group_rows(rows.sparkSession))
+    heavy = groups.heavy.drop("group_size")
+    ranges = heavy.repartitionByRange(min(wanted, _MAX_RANGES), *keys, *order)
     # Range bounds come from a sample, so the ranges are stored before anything relies on them.
     ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
     return ranked.unionByName(

@@ -102,8 +102,8 @@ def totals_within_walk(edges: DataFrame, stops: DataFrame, reach: float) -> Data
     )
     network = materialize(usable.distinct().unionByName(stops_as_loops))
 
-    margin = double(reach * 1.001)
-    axes = [Axis(c, f"{c} - {margin}", f"{c} + {margin}", reach * _WALKS_PER_TILE_SIDE) for c in "xy"]
+    margin, side = double(reach * 1.001), reach * _WALKS_PER_TILE_SIDE
+    axes = [Axis(c, f"{c} - {margin}", f"{c} + {margin}", side) for c in "xy"]
     tile = cell_columns(axes)
     at_home = " AND ".join(f"{a.cell_of(a.value, '1')} = {name}" for a, name in zip(axes, tile))
     tiled = with_box_cells(network, axes).withColumn("is_start", F.expr(f"is_start AND {at_home}"))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from geovalue.plans.comparables.geocoding import GEOCODED_COLUMNS, geocode
+from geovalue.plans.comparables.geocoding import geocode
 from geovalue.plans.comparables.search import matching_sales
 from geovalue.settings import Search
+from geovalue.sources.schemas import REQUEST_SALES
 from geovalue.sources.warehouse import Warehouse
 
 
@@ -20,7 +22,8 @@ def refresh_request_sales(
 ) -> DataFrame:
     """Create or wholly replace `table` with every geocoded sale that matches a request.
 
-    Nothing is deduplicated. Readers see the old contents until the new ones are complete.
+    The table has the schema `REQUEST_SALES`, and nothing is deduplicated. Readers see the old
+    contents until the new ones are complete.
     """
     matches = matching_sales(geocode(sales, postcodes), requests, search)
-    return warehouse.replace(table, matches.select("request_id", *GEOCODED_COLUMNS))
+    return warehouse.replace(table, matches.to(StructType.fromDDL(REQUEST_SALES)))

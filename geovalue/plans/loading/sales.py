@@ -68,7 +68,10 @@ def _stage_files(
 
     pending = [name for name in files if name in paths and name not in staged]
     steps = [pending[i : i + files_per_step] for i in range(0, len(pending), files_per_step)]
-    for step in steps if steps or staged else [[]]:
+    if not steps and not staged:
+        # A delivery without any expected file still gives a table, an empty one.
+        steps = [[]]
+    for step in steps:
         lines = read_lines(spark, [paths[name] for name in step])
         warehouse.add_batch(staging, uuid.uuid4().hex, parse_lines(lines, PRICE_FILE))
         if on_step:
@@ -136,14 +139,15 @@ def load_report(
             F.max("db_id").alias("last_db_id"),
         )
     )
-    read = staged.groupBy("file_name").agg(
-        F.count("*").alias("line_count"), F.count("reason").alias("rejected_rows")
-    )
+    quarantined = warehouse.read(quarantine_name(table))
+    read = staged.groupBy("file_name").agg(F.count("*").alias("line_count"))
+    rejected = quarantined.groupBy("file_name").agg(F.count("*").alias("rejected_rows"))
     counts = ("line_count", "loaded_rows", "rejected_rows", "price_total")
     return (
         warehouse.spark.sql(f"SELECT explode(array({strings(files)})) AS file_name")
         .join(read, "file_name", "left")
         .join(loaded, "file_name", "left")
+        .join(rejected, "file_name", "left")
         .fillna(0, counts)
         .select("file_name", *counts, "first_db_id", "last_db_id")
     )

@@ -86,7 +86,8 @@ class BoxedPoiCounts:
     ) -> BoxedPoiCounts:
         """Count at `sites`: positions, as doubles, each within the padding of its box.
 
-        `places` is a result of `features.distinct_places`.
+        A site whose box is not given loses nothing. `places` is a result of
+        `features.distinct_places`.
         """
         in_range = materialize(_places_in_range(sites, places, search.poi_radius_m))
         totals = materialize(_totals(in_range))

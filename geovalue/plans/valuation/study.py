@@ -100,6 +100,8 @@ class Study:
         site = ["question_id", *POSITION]
         sites = self.comparables.select(*site).union(self.questions.select(*site))
         boxes = search_boxes(self.questions, self.search, "question_id")
+        if self.search.poi_scope == "all":
+            boxes = boxes.limit(0)
         return BoxedPoiCounts.at(sites, boxes, "question_id", self.market.places, self.search)
 
     def with_features(self, rows: DataFrame) -> DataFrame:

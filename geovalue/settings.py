@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Literal
 
 # Tag keys that make a map feature a point of interest (POI). The plural "buildings" is
 # deliberate: the common key "building" would turn every house into a POI.
@@ -19,12 +20,14 @@ class Search:
     """Where and when to look for the comparables and POIs of a request.
 
     The box is centred on the request and measured in degrees. The date window includes both
-    ends; a negative `days_after` ends it before the valuation date.
+    ends; a negative `days_after` ends it before the valuation date. With the `poi_scope` "box" only
+    POIs that meet the request's box are counted, and with "all" every POI within the radius.
     """
 
     box_height: float = 0.1
     box_width: float = 0.1
     poi_radius_m: float = 1000.0
+    poi_scope: Literal["box", "all"] = "box"
     min_poi_count: int = 1
     days_before: int = 182
     days_after: int = 182
@@ -32,6 +35,8 @@ class Search:
     def __post_init__(self) -> None:
         if not (self.box_height > 0 and self.box_width > 0 and self.poi_radius_m > 0):
             raise ValueError("The box sides and the POI radius must be positive.")
+        if self.poi_scope not in ("box", "all"):
+            raise ValueError('The POI scope must be "box" or "all".')
         if self.window_days < 1:
             raise ValueError("The date window must not end before it starts.")
 

@@ -106,9 +106,9 @@ SALE_FACTS = (
 LOCATION = ("country", "latitude", "longitude")
 
 _TYPES = {field.name: field.data_type for field in PRICE_FILE.fields + POSTCODE_FILE.fields}
-SALE_COORDINATES = ", ".join(
-    [*(f"{name} {_TYPES[name]}" for name in SALE_FACTS + LOCATION), "db_id bigint"]
-)
+_GEOCODED_FACTS = ", ".join(f"{name} {_TYPES[name]}" for name in SALE_FACTS + LOCATION)
+SALE_COORDINATES = f"{_GEOCODED_FACTS}, db_id bigint"
+REQUEST_SALES = f"request_id bigint, db_id bigint, postcode_id bigint, {_GEOCODED_FACTS}"
 
 FILE_LINES = "line_id bigint, file_name string, line_text string"
 GEOMETRY = "struct<kind: string, paths: array<array<struct<x: double, y: double>>>>"

@@ -12,7 +12,7 @@ import pytest
 from geovalue.plans.valuation import queries
 from geovalue.plans.valuation.folds import random_folds
 from geovalue.plans.valuation.predict import value_home, value_requests
-from geovalue.plans.valuation.study import Market
+from geovalue.plans.valuation.study import Market, Study
 from geovalue.settings import Fit, Search
 from geovalue.sources.tables import Tables
 from tests.support import brute_force
@@ -140,11 +140,20 @@ def test_the_date_window_is_a_parameter(spark, odd_dir):
             assert request.latest_sale <= request.valuation_date.date() - dt.timedelta(10)
 
 
+def test_true_counts_of_all_pois_can_be_asked_for(spark, odd_dir):
+    tables = Tables(spark, odd_dir)
+    study = Study(Market.of(tables), tables.requests, Search(poi_scope="all", min_poi_count=0))
+    counts = study.for_requests(study.labelled).selectExpr(*KEY, "poi_count AS poi_total")
+    expected = sql_frame("comparable_sales", odd_dir).merge(sql_frame("poi_counts_by_tag", odd_dir))
+    assert_same_rows(counts.toArrow(), expected)
+
+
 @pytest.mark.parametrize(
     ("kind", "values"),
     [
         (Search, {"box_width": 0}),
         (Search, {"days_before": 5, "days_after": -6}),
+        (Search, {"poi_scope": "near"}),
         (Fit, {"alpha": 0}),
         (Fit, {"train_share": 1.5}),
     ],
