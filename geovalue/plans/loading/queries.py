@@ -67,15 +67,15 @@ def postcode_lookup_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_table_scan(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
-    """Set up the register in a new database and describe its tables, reading each by name.
+    """Set up the register in a database and describe its tables, reading each by name.
 
     The setup runs twice, so the counts also show that repeating it adds nothing.
     """
-    tables = Tables(spark, data_dir)
-    warehouse = Warehouse.temporary(spark, database or f"register_{uuid.uuid4().hex}")
+    tables, database = Tables(spark, data_dir), database or f"register_{uuid.uuid4().hex}"
+    warehouse = Warehouse.of_database(spark, database, root_if_new=scratch_path(spark))
     for _ in range(2):
         catalog.set_up_register(warehouse, tables.sales, tables.postcodes)
-    return catalog.describe_tables(spark, warehouse.database, catalog.REGISTER_TABLES)
+    return catalog.describe_tables(spark, database, catalog.REGISTER_TABLES)
 
 
 def table_preview(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,14 +44,15 @@ def score_comparables(study: Study, fit: Fit = Fit()) -> DataFrame:
 
 def edge_undercount(study: Study) -> DataFrame:
     """Per request, the POIs that its comparables miss because only those in its box count."""
-    gaps = study.labelled.groupBy("question_id").agg(
-        F.expr("count(*) AS n"),
-        F.expr("sum(boxed_count) AS boxed_total"),
-        F.expr("sum(full_count) AS full_total"),
-        F.expr("count_if(boxed_count < full_count) AS undercounted"),
+    pooled = replace(study, pooled=True)
+    gaps = pooled.labelled.groupBy("question_id").agg(
+        F.expr("sum(sale_count) AS n"),
+        F.expr("sum(sale_count * boxed_count) AS boxed_total"),
+        F.expr("sum(sale_count * full_count) AS full_total"),
+        F.expr("sum(IF(boxed_count < full_count, sale_count, 0)) AS undercounted"),
         F.expr("max(full_count - boxed_count) AS worst_gap"),
     )
-    return study.for_requests(gaps).drop("question_id")
+    return pooled.for_requests(gaps).drop("question_id")
 
 
 def _testable_sums(study: Study, fit: Fit) -> DataFrame:

@@ -53,6 +53,12 @@ class Market:
             "db_id", "postcode_id", "price", "date_of_transfer", "property_type", *POSITION
         )
 
+    @cached_property
+    def daily_sales(self) -> DataFrame:
+        return self.distinct_sales.groupBy("property_type", *POSITION, "date_of_transfer").agg(
+            F.count("*").alias("sale_count"), F.avg("price").alias("price")
+        )
+
     @cached_property
     def places(self) -> DataFrame:
         return distinct_places(select_pois(self.features, self.poi_keys))
@@ -64,11 +70,16 @@ class Study:
 
     Requests that agree in position, date and type are one question. All work is keyed by
     `question_id` and is handed back to the requests at the end, so repeats cost nothing.
+
+    If `pooled`, the sales of one type, position and day form one comparable with their mean `price`
+    and their `sale_count`. A fit on all of them comes out the same, and a busy postcode then adds
+    at most a row a day to each question.
     """
 
     market: Market
     requests: DataFrame
     search: Search = Search()
+    pooled: bool = False
 
     @cached_property
     def _asked(self) -> DataFrame:
@@ -86,7 +97,8 @@ class Study:
     @cached_property
     def comparables(self) -> DataFrame:
         """Each question's comparables, stored, with their offsets from it in place and time."""
-        matches = matching_sales(self.market.distinct_sales, self.questions, self.search)
+        sales = self.market.daily_sales if self.pooled else self.market.distinct_sales
+        matches = matching_sales(sales, self.questions, self.search)
         # The offsets are derived after storing, as their inputs repeat and compress far better.
         return materialize(with_double_position(matches.drop(*BOUNDS))).selectExpr(
             "*",

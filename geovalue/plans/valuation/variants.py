@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,28 +17,28 @@ from geovalue.plans.valuation.study import FEATURES, Study
 from geovalue.settings import Fit
 
 
-def _value(study: Study, rows: DataFrame, weight: str, fit: Fit, *extra: Column) -> DataFrame:
-    moments = Moments(FEATURES, "price", weight)
-    models = fit_ridge(rows, ["question_id"], moments, fit.alpha, F.count("*").alias("n"), *extra)
-    return study.answers(models).selectExpr("*", PREDICTED_PRICE)
+def _value(pooled: Study, rows: DataFrame, weight: str, fit: Fit, *extra: Column) -> DataFrame:
+    moments, count = Moments(FEATURES, "price", weight), F.sum("sale_count").alias("n")
+    models = fit_ridge(rows, ["question_id"], moments, fit.alpha, count, *extra)
+    return pooled.answers(models).selectExpr("*", PREDICTED_PRICE)
 
 
 def full_fit(study: Study, fit: Fit = Fit()) -> DataFrame:
     """Each request's `coefficients` and `predicted_price`, and the `latest_sale` used."""
-    latest = F.max("date_of_transfer").alias("latest_sale")
-    return _value(study, study.labelled, "1", fit, latest).select(
+    pooled, latest = replace(study, pooled=True), F.max("date_of_transfer").alias("latest_sale")
+    return _value(pooled, pooled.labelled, "sale_count", fit, latest).select(
         "request_id", "n", "latest_sale", "coefficients", "predicted_price"
     )
 
 
 def distance_weighted(study: Study, half_weight_m: float = 1000.0, fit: Fit = Fit()) -> DataFrame:
     """Prices from a fit that weighs a comparable d metres away 1 / (1 + (d / half_weight_m)²)."""
-    distance = length("x - home_x", "y - home_y")
-    rows = with_metres(study.labelled, "request_latitude", "request_longitude", "home_x", "home_y")
+    pooled, distance = replace(study, pooled=True), length("x - home_x", "y - home_y")
+    rows = with_metres(pooled.labelled, "request_latitude", "request_longitude", "home_x", "home_y")
     rows = with_metres(rows).selectExpr(
-        "*", f"1 / (1 + pow({distance} / {double(half_weight_m)}, 2)) AS weight"
+        "*", f"sale_count / (1 + pow({distance} / {double(half_weight_m)}, 2)) AS weight"
     )
-    return _value(study, rows, "weight", fit, F.sum("weight").alias("weight_total")).select(
+    return _value(pooled, rows, "weight", fit, F.sum("weight").alias("weight_total")).select(
         "request_id", "n", "weight_total", "predicted_price"
     )
 

@@ -12,6 +12,8 @@ MAX_BROADCAST_ROWS = "spark.geovalue.maxBroadcastRows"
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spatial joins multiply their input, so a partition is worth splitting well below the default.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Hash instead of sort wherever every partition of one side of a join proves this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A valuation compiles more than the default 100 classes, and streams repeat it every batch.

@@ -27,6 +27,12 @@ def _checked(name: str) -> str:
     return name
 
 
+def _database_folder(spark: SparkSession, database: str) -> str | None:
+    if not spark.catalog.databaseExists(_checked(database)):
+        return None
+    return qualified(spark, unquote(spark.catalog.getDatabase(database).locationUri))
+
+
 def _writer(rows: DataFrame, layout: Layout | None) -> DataFrameWriter:
     writer = layout.writer(rows) if layout else rows.write
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -46,9 +52,14 @@ class Warehouse:
     database: str | None = None
 
     @classmethod
-    def temporary(cls, spark: SparkSession, database: str | None = None) -> Warehouse:
+    def temporary(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse on shared storage that lasts as long as the application."""
-        return cls(spark, scratch_path(spark), database)
+        return cls(spark, scratch_path(spark))
+
+    @classmethod
+    def of_database(cls, spark: SparkSession, database: str, root_if_new: str) -> Warehouse:
+        """The warehouse in the folder of a catalog database."""
+        return cls(spark, _database_folder(spark, database) or root_if_new, database)
 
     def folder(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{_checked(name)}"
@@ -115,10 +126,11 @@ class Warehouse:
         if self.database is None:
             return
         spark, root = self.spark, qualified(self.spark, self.root)
-        table, location = f"{_checked(self.database)}.{name}", string(self._current(name))
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {string(root)}")
-        if qualified(spark, unquote(spark.catalog.getDatabase(self.database).locationUri)) != root:
-            raise ValueError(f"Database {self.database} is not stored in {self.root}.")
+        if (folder := _database_folder(spark, self.database)) is None:
+            spark.sql(f"CREATE DATABASE {self.database} LOCATION {string(root)}")
+        elif folder != root:
+            raise ValueError(f"Database {self.database} is stored in {folder}, not in {root}.")
+        table, location = f"{self.database}.{name}", string(self._current(name))
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION {location}")
         known = spark.table(table).columns
         if added := [f"`{c}` {kind}" for c, kind in self.read(name).dtypes if c not in known]:

@@ -239,6 +239,7 @@ def _streets(random: Random) -> tuple[list[dict], list[dict]]:
     spots |= {("road", i): (52.2, 0.025 + 0.004 * i) for i in range(80)}
     spots |= {("ring", i): (52.23 + 0.001 * math.sin(i), 0.001 * math.cos(i)) for i in range(5)}
     spots |= {"twin": CENTRE, "alone": (52.19, 0.04), "loop": (52.16, 0.0), "invalid": (99.0, 0.0)}
+    spots |= {"nowhere": (math.nan, 0.0), "endless": (52.2, math.inf)}
     ids = dict(zip([*spots, "missing"], random.sample(range(-5, 10_000), len(spots) + 1)))
     steps = [((r, c), other) for r, c in grid for other in ((r + 1, c), (r, c + 1))]
     pairs = [(a, b) for a, b in steps if b in spots and random.random() < 0.6]
@@ -246,6 +247,7 @@ def _streets(random: Random) -> tuple[list[dict], list[dict]]:
     pairs += [(("ring", i), ("ring", (i + 1) % 5)) for i in range(5)]
     pairs += [pairs[0], pairs[9][::-1], ("loop", "loop"), ((1, 1), (1, 1)), ("twin", (3, 3))]
     pairs += [((2, 2), "missing"), ("missing", "alone"), ((4, 4), "invalid")]
+    pairs += [("nowhere", (5, 5)), ((5, 6), "nowhere"), ("endless", (6, 6))]
     random.shuffle(pairs)
     nodes = [dict(zip(SCHEMAS["street_nodes"], (ids[name], *spot))) for name, spot in spots.items()]
     street = {"way_id": 1, "highway": "residential", "street_name": None}

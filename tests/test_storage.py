@@ -72,6 +72,7 @@ def test_sql_sees_the_current_version(spark, tmp_path):
     assert ids(spark.table(f"{name}.numbers")) == [0, 1, 5]
     warehouse.replace("numbers", spark.sql("SELECT 7L AS id, 'x' AS note"))
     assert spark.sql(f"SELECT * FROM {name}.numbers").collect() == [(7, "x")]
+    assert ids(Warehouse.of_database(spark, name, root_if_new="unused").read("numbers")) == [7]
     with pytest.raises(ValueError):
         replace(warehouse, root=str(tmp_path / "other")).replace("numbers", spark.range(1))
 
