@@ -1,13 +1,15 @@
 """One ridge regression with Huber loss per group.
 
 The loss is piecewise quadratic, so Newton's method lands on the exact minimum once every row is on
-its final side of the cutoff. A step that does not lower the objective is halved. Groups that fit
-into a task are solved there, and larger ones by one distributed aggregation per step.
+its final side of the cutoff. Groups that fit into a task are solved there, with an exact search
+along each step. Larger ones take one distributed aggregation per trial, and halve a step unless it
+lowers the objective or ends on a slope that still falls.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +27,9 @@ from geovalue.scratch import materialize
 ship_with_tasks(__name__)
 
 _MAX_STEPS = 2000
-# A fit has converged when a full step promises to lower the objective by less than this share.
-_TOLERANCE = 1e-13
+# A fit has converged when a full step promises to gain less than this share of the squared cutoff
+# plus the penalty. The objective itself is no yardstick, as one freak label can make it any size.
+_TOLERANCE = 1e-17
 _NOT_CONVERGED = f"A Huber fit did not converge in {_MAX_STEPS} steps."
 
 
@@ -45,31 +48,40 @@ class Huber:
     min_cutoff: float = 1.0
 
 
-def _fit_in_task(group: pa.Table, key: str, model: Huber) -> pa.Table:
-    x = np.column_stack([group[name].to_numpy() for name in model.features]).astype(float)
-    y = group[model.label].to_numpy().astype(float)
-    median = np.median(y)
-    cutoff = max(model.cutoff_share * median, model.min_cutoff)
+def _best_length(descent_at: Callable[[float], float], kinks: np.ndarray) -> float:
+    """The zero of a falling function that is positive at 0 and straight between its `kinks`."""
+    lengths = np.unique(np.r_[0.0, kinks[kinks > 0], 2 * kinks.max(initial=1.0)])
+    index = bisect_left(lengths, 0, 1, len(lengths) - 1, key=lambda length: -descent_at(length))
+    short, long = lengths[index - 1 : index + 1]
+    return short + (long - short) * descent_at(short) / (descent_at(short) - descent_at(long))
+
+
+def _minimise(x: np.ndarray, y: np.ndarray, cutoff: float, alpha: float) -> np.ndarray:
+    def descent(coefficients: np.ndarray) -> np.ndarray:
+        return (y - x @ coefficients).clip(-cutoff, cutoff) @ x / len(y) - alpha * coefficients
+
     identity = np.eye(x.shape[1])
-    best = trial = median * identity[-1]
-    lowest = np.inf
+    best = np.median(y) * identity[-1]
     for _ in range(_MAX_STEPS):
-        errors = y - x @ trial
-        pull = errors.clip(-cutoff, cutoff)
-        objective = pull @ (2 * errors - pull) / len(y) + model.alpha * trial @ trial
-        if objective >= lowest:
-            trial = (best + trial) / 2
-            continue
-        inside = x[errors == pull]
-        descent = pull @ x / len(y) - model.alpha * trial
-        step = np.linalg.solve(inside.T @ inside / len(y) + model.alpha * identity, descent)
-        best, lowest, trial = trial, objective, trial + step
-        if step @ descent <= _TOLERANCE * objective:
-            fitted = {"n": [len(y)], "cutoff": [cutoff], "coefficients": [trial]}
-            return pa.table({key: group[key][:1], **fitted})
+        errors = y - x @ best
+        inside = x[np.abs(errors) <= cutoff]
+        step = np.linalg.solve(inside.T @ inside / len(y) + alpha * identity, descent(best))
+        if step @ descent(best) <= _TOLERANCE * (cutoff**2 + alpha * best @ best):
+            return best + step
+        moves = x @ step
+        kinks = (errors[moves != 0] + [[-cutoff], [cutoff]]) / moves[moves != 0]
+        best = best + step * _best_length(lambda t: step @ descent(best + t * step), kinks)
     raise ArithmeticError(_NOT_CONVERGED)
 
 
+def _fit_in_task(group: pa.Table, key: str, model: Huber) -> pa.Table:
+    x = np.column_stack([group[name].to_numpy() for name in model.features]).astype(float)
+    y = group[model.label].to_numpy().astype(float)
+    cutoff = max(model.cutoff_share * np.median(y), model.min_cutoff)
+    fitted = {"cutoff": [cutoff], "coefficients": [_minimise(x, y, cutoff, model.alpha)]}
+    return pa.table({key: group[key][:1], "n": [len(y)], **fitted})
+
+
 def _newton_step(rows: DataFrame, fits: DataFrame, key: str, model: Huber) -> DataFrame:
     """Evaluate each fit's `trial` coefficients on its rows and choose the next trial."""
     size, alpha = len(model.features), double(model.alpha)
@@ -92,8 +104,7 @@ def _newton_step(rows: DataFrame, fits: DataFrame, key: str, model: Huber) -> Da
     squares = prediction([f"trial[{i}]" for i in range(size)], "trial")
     evaluated = fits.join(sums, key).selectExpr(
         "*",
-        f"_loss + {alpha} * {squares} AS _objective",
-        "_objective < lowest AS _better",
+        f"{alpha} * {squares} AS _penalty",
         f"zip_with(_pulls, trial, (pull, b) -> pull - {alpha} * b) AS _descent",
     )
 
@@ -101,15 +112,21 @@ def _newton_step(rows: DataFrame, fits: DataFrame, key: str, model: Huber) -> Da
         return f"_descent[{i}]" if j == size else f"{curvature.total(i, j)} / n"
 
     promised = prediction([f"_descent[{i}]" for i in range(size)])
-    return solve_ridge(evaluated, size, system, model.alpha).selectExpr(
+    falling = prediction([f"trial[{i}] - best[{i}]" for i in range(size)], "_descent")
+    judged = solve_ridge(evaluated, size, system, model.alpha).selectExpr(
+        "*",
+        f"{promised} <= {double(_TOLERANCE)} * (cutoff * cutoff + _penalty) AS _done",
+        f"_done OR _loss + _penalty < lowest OR {falling} >= 0 AS _better",
+    )
+    return judged.selectExpr(
         key,
         "n",
         "cutoff",
         "IF(_better, trial, best) AS best",
-        "least(_objective, lowest) AS lowest",
+        "least(_loss + _penalty, lowest) AS lowest",
         """IF(_better, zip_with(trial, coefficients, (b, step) -> b + step),
                        zip_with(trial, best, (b, kept) -> (b + kept) / 2)) AS trial""",
-        f"_better AND {promised} <= {double(_TOLERANCE)} * _objective AS converged",
+        "_done AS converged",
     )
 
 

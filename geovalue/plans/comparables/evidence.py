@@ -8,12 +8,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from geovalue.functions.geometry import length
 from geovalue.functions.literals import double
-from geovalue.operators.coordinates import with_metres
+from geovalue.operators.coordinates import POSITION, with_metres
 from geovalue.operators.grid import Axis, box_join
 from geovalue.operators.ranking import quantiles_of_ranked, rank_within
 from geovalue.plans.comparables.search import matching_sales, search_areas, search_axes
@@ -43,25 +43,33 @@ def price_summary(sales: DataFrame, requests: DataFrame, search: Search = Search
     return answered.fillna(0, ["n", "postcode_count"])
 
 
+def _first_rows(rows: DataFrame, order: WindowSpec, count: int) -> DataFrame:
+    """Spark applies this limit in each task before the shuffle, so no group is ever whole."""
+    return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+
+
 def nearest_sales(
     sales: DataFrame, requests: DataFrame, count: int = 10, search: Search = Search()
 ) -> DataFrame:
-    """The `count` nearest comparables of each request; ties go to the one closest in time."""
+    """The `count` nearest comparables of each request; ties go to the one closest in time.
+
+    Sales of one type, position and day differ only in their keys to any request, so only the first
+    `count` of them can be among its nearest.
+    """
+    keys = ("db_id", "postcode_id")
+    alike = Window.partitionBy("property_type", *POSITION, "date_of_transfer").orderBy(*keys)
+    contenders = with_metres(_first_rows(sales, alike, count))
     homes = with_metres(requests, x="request_x", y="request_y")
+    measured = matching_sales(contenders, homes, search).selectExpr(
+        "*",
+        "datediff(date_of_transfer, valuation_date) AS days",
+        f"{length('x - request_x', 'y - request_y')} AS distance_m",
+    )
     nearness = Window.partitionBy("request_id").orderBy(
-        F.asc_nulls_last("distance_m"), F.abs("days"), "db_id", "postcode_id"
+        F.asc_nulls_last("distance_m"), F.abs("days"), *keys
     )
-    columns = ("db_id", "postcode_id", "price", "days", "distance_m")
-    return (
-        matching_sales(with_metres(sales), homes, search)
-        .selectExpr(
-            "*",
-            "datediff(date_of_transfer, valuation_date) AS days",
-            f"{length('x - request_x', 'y - request_y')} AS distance_m",
-        )
-        # Spark applies this limit in each task before the shuffle, so no group is ever whole.
-        .select("request_id", F.row_number().over(nearness).alias("nearness_rank"), *columns)
-        .where(F.col("nearness_rank") <= count)
+    return _first_rows(measured, nearness, count).selectExpr(
+        "request_id", "rank AS nearness_rank", *keys, "price", "days", "distance_m"
     )
 
 
@@ -96,9 +104,7 @@ def widened_boxes(
     Only the requests that fall short in the first box are searched again, once, in the last.
     """
     base, *wider = (replace(search, box_height=side, box_width=side) for side in sides)
-    daily = materialize(
-        sales.groupBy("property_type", "latitude", "longitude", "date_of_transfer").count()
-    )
+    daily = materialize(sales.groupBy("property_type", *POSITION, "date_of_transfer").count())
     counted = materialize(_counts_by_side(daily, requests, [base], "counts"))
     short = _counts_by_side(daily, counted.where(f"counts[0] < {wanted}"), wider, "wider_counts")
     return (

@@ -42,22 +42,23 @@ def stale_requests(
     requests: DataFrame,
     search: Search = Search(),
 ) -> DataFrame:
-    """The requests whose search holds a row that the messages take out or put in."""
+    """The requests whose search holds a row that the messages take out or put in.
+
+    Changes are counted per postcode, type and day before they meet the requests.
+    """
     latest = winners(messages)
     facts = ("postcode", "property_type", "date_of_transfer")
+    counts = ("outgoing_count", "incoming_count")
+    totals = [F.sum(name).alias(name) for name in counts]
     outgoing = splittable_join(sales, latest, [IDENTIFIER], "left_semi")
     incoming = latest.where("record_status != 'D'")
-    changes = outgoing.selectExpr("false AS incoming", "db_id AS row_id", *facts).unionByName(
-        incoming.selectExpr("true AS incoming", "update_id AS row_id", *facts)
+    changes = (
+        outgoing.selectExpr(*facts, "1 AS outgoing_count", "0 AS incoming_count")
+        .unionByName(incoming.selectExpr(*facts, "0 AS outgoing_count", "1 AS incoming_count"))
+        .groupBy(*facts)
+        .agg(*totals)
     )
     located = splittable_join(changes, postcode_positions(postcodes), ["postcode"])
-    return (
-        matching_sales(located, requests, search)
-        .select("request_id", "incoming", "row_id")
-        .distinct()
-        .groupBy("request_id")
-        .agg(
-            F.expr("count_if(NOT incoming) AS outgoing_count"),
-            F.expr("count_if(incoming) AS incoming_count"),
-        )
-    )
+    touched = matching_sales(located, requests, search).select("request_id", *facts, *counts)
+    # A postcode with several positions in a box still counts once.
+    return touched.distinct().groupBy("request_id").agg(*totals)

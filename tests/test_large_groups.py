@@ -123,3 +123,17 @@ def test_huber_fits_in_and_across_tasks(spark):
         fitted = brute_force.huber(group[["a", "one"]], group.price, cutoff)
         expected.append({"key": key, "n": len(group), "cutoff": cutoff, "coefficients": fitted})
     assert_same_rows(fits.toArrow(), expected, rtol=1e-7)
+
+
+def test_huber_fits_of_tiny_groups_with_freak_prices_end_where_the_slope_is_flat(spark):
+    random = np.random.default_rng(6)
+    keys = np.repeat(np.arange(600), random.integers(1, 9, 600))
+    features = {"pois": random.integers(1, 600, len(keys)), "days": random.normal(0, 99, len(keys))}
+    prices = random.choice([0, 0, 1, 200_000, 250_000, 4_000_000_000], len(keys))
+    rows = pd.DataFrame({"key": keys, **features, "one": 1, "price": prices})
+    model = Huber([*features, "one"], "price", 0.01)
+    for fit in fit_huber(spark.createDataFrame(rows), "key", model).collect():
+        group, coefficients = rows[rows.key == fit.key], np.array(fit.coefficients)
+        x = group[model.features].to_numpy()
+        pull = np.clip(group.price - x @ coefficients, -fit.cutoff, fit.cutoff)
+        np.testing.assert_allclose(pull @ x / fit.n, 0.01 * coefficients, atol=1e-6 * fit.cutoff)
