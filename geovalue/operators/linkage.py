@@ -15,38 +15,58 @@ from geovalue.functions.geometry import DISTANCE_TO_ENVELOPE, length
 from geovalue.functions.literals import double
 from geovalue.operators.components import connected_components
 from geovalue.operators.skew import splittable_join
+from geovalue.scratch import materialize
 
 _CELL_PER_REACH = 0.7
 _COLUMN = 2**32
 _CELLS_PER_TILE_SIDE = 128
 # The steps to the cells in reach, counting each pair of cells from one side only.
 _STEPS = [dx * _COLUMN + dy for dx, dy in product(range(-2, 3), repeat=2) if (dx, dy) > (0, 0)]
+_DIRECTIONS = [direction for direction in product((-1, 0, 1), repeat=2) if any(direction)]
 
 
 def _cell(side: float) -> str:
     return f"floor(x / {double(side)}) * {_COLUMN} + floor(y / {double(side)})"
 
 
-def with_linked_cluster(points: DataFrame, reach: float) -> DataFrame:
-    """Add a `cluster` to stored, distinct points (`x`, `y`); neighbours are within `reach`."""
-    side = reach * _CELL_PER_REACH
-    located = points.selectExpr("*", f"{_cell(side)} AS node")
-    extents = located.groupBy(F.col("node").alias("dst")).agg(
-        *(F.expr(f"{f}({c}) AS {f}_{c}") for f in ("min", "max") for c in "xy")
+def _probes(located: DataFrame, reach: float) -> DataFrame:
+    """Each point with the other cells whose envelope it reaches, and if it is a `witness` already.
+
+    It is if it reaches one of the cell's outermost points, which settles most crowded cells.
+    """
+    outermost = {f"_end_{i}": f"{dx} * x + {dy} * y" for i, (dx, dy) in enumerate(_DIRECTIONS)}
+    cells = located.groupBy(F.col("node").alias("dst")).agg(
+        *(F.expr(f"max(struct({extent}, x, y)) AS {end}") for end, extent in outermost.items()),
+        *(F.expr(f"{f}({c}) AS {f}_{c}") for f in ("min", "max") for c in "xy"),
     )
+    gaps = (length(f"x - {end}.x", f"y - {end}.y") for end in outermost)
     nearby_cells = ", ".join(f"node + {step}" for step in _STEPS)
     probes = located.selectExpr("x", "y", "node AS src", f"explode(array({nearby_cells})) AS dst")
-    probes = splittable_join(probes, extents, ["dst"]).where(
-        f"{DISTANCE_TO_ENVELOPE} <= {double(reach)}"
+    return (
+        splittable_join(probes, cells, ["dst"])
+        .where(f"{DISTANCE_TO_ENVELOPE} <= {double(reach)}")
+        .selectExpr(*probes.columns, f"least({', '.join(gaps)}) <= {double(reach)} AS witness")
     )
-    others = located.selectExpr("node AS other_cell", "x AS other_x", "y AS other_y")
-    witness = f"dst = other_cell AND {length('x - other_x', 'y - other_y')} <= {double(reach)}"
-    links = (
-        probes.join(others, F.expr(witness), "left_semi")
+
+
+def with_linked_cluster(points: DataFrame, reach: float) -> DataFrame:
+    """Add a `cluster` to stored, distinct points (`x`, `y`); neighbours are within `reach`."""
+    side = reach * _CELL_PER_REACH
+    located = points.selectExpr("*", f"{_cell(side)} AS node")
+    tile = F.expr(f"min({_cell(side * _CELLS_PER_TILE_SIDE)}) AS tile")
+    probes = materialize(_probes(located, reach))
+    evident = probes.where("witness").groupBy("src", "dst").agg(tile)
+
+    # Only the pairs of cells that are still open are searched point by point.
+    open_probes = splittable_join(probes.where("NOT witness"), evident, ["src", "dst"], "left_anti")
+    others = located.selectExpr("node AS dst", "x AS other_x", "y AS other_y")
+    found = (
+        splittable_join(open_probes, others, ["dst"])
+        .where(f"{length('x - other_x', 'y - other_y')} <= {double(reach)}")
         .groupBy("src", "dst")
-        .agg(F.expr(f"min({_cell(side * _CELLS_PER_TILE_SIDE)}) AS tile"))
+        .agg(tile)
     )
-    components = connected_components(links, block="tile").select("node", "component")
+    components = connected_components(evident.unionByName(found), block="tile")
     return splittable_join(located, components, ["node"], "left").selectExpr(
         *points.columns, "coalesce(component, node) AS cluster"
     )

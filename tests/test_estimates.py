@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from geovalue.operators.kmeans import with_cluster
-from geovalue.plans.market import levels
 from geovalue.plans.market.national_model import NationalModel, poi_bands, train_and_score
 from geovalue.plans.valuation.study import Market
 from geovalue.registry import QUERIES
@@ -37,7 +36,7 @@ def test_poi_counts_lie_between_those_for_900_and_1100_metres(spark, odd_dir):
 
 
 @pytest.fixture(scope="module")
-def many_sales(spark, odd_dir):
+def large_dir(spark, odd_dir, tmp_path_factory) -> str:
     """The odd sales, and one market large enough that sketches stop being exact."""
     sales = Tables(spark, odd_dir).sales
     copies = sales.selectExpr("*", "explode(sequence(1, 100)) AS copy").withColumns(
@@ -47,13 +46,20 @@ def many_sales(spark, odd_dir):
             "street": F.expr("string(copy)"),
         }
     )
-    return sales.unionByName(copies.drop("copy"))
+    folder = str(tmp_path_factory.mktemp("large"))
+    sales.unionByName(copies.drop("copy")).write.parquet(f"{folder}/property_sales.parquet")
+    return folder
 
 
-def test_quantiles_are_prices_of_nearly_the_right_rank(many_sales):
-    keys = ["county", "property_type", "sale_year"]
-    groups = levels.with_sale_year(many_sales).toPandas().groupby(keys).price
-    estimates = levels.estimated_quantiles(many_sales).collect()
+@pytest.fixture(scope="module")
+def many_sales(large_dir) -> pd.DataFrame:
+    sales = pd.read_parquet(f"{large_dir}/property_sales.parquet")
+    return sales.assign(sale_year=[date.year for date in sales.date_of_transfer])
+
+
+def test_quantiles_are_prices_of_nearly_the_right_rank(spark, large_dir, many_sales):
+    groups = many_sales.groupby(["county", "property_type", "sale_year"]).price
+    estimates = QUERIES["approx_price_quantiles"](spark, large_dir).collect()
     assert len(estimates) == groups.ngroups
     for row in estimates:
         prices = np.sort(groups.get_group(row[:3]))
@@ -63,14 +69,13 @@ def test_quantiles_are_prices_of_nearly_the_right_rank(many_sales):
             assert np.abs(places - share * len(prices)).min() <= 0.01 * len(prices) + 1
 
 
-def test_home_counts_are_close_at_every_level(many_sales):
-    sales = levels.with_sale_year(many_sales).toPandas()
+def test_home_counts_are_close_at_every_level(spark, large_dir, many_sales):
     groups = {
-        **dict(iter(sales.groupby(["county", "sale_year"]))),
-        **{(county, None): rows for county, rows in sales.groupby("county")},
-        (None, None): sales,
+        **dict(iter(many_sales.groupby(["county", "sale_year"]))),
+        **{(county, None): rows for county, rows in many_sales.groupby("county")},
+        (None, None): many_sales,
     }
-    estimates = levels.estimated_homes(many_sales).collect()
+    estimates = QUERIES["approx_distinct_addresses"](spark, large_dir).collect()
     assert len(estimates) == len(groups)
     for row in estimates:
         homes = len(groups[row[:2]].drop_duplicates(list(HOME)))

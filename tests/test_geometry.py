@@ -10,10 +10,12 @@ from geovalue.functions.geometry import outline
 from geovalue.operators.coordinates import with_metres
 from geovalue.operators.diameter import diameters
 from geovalue.operators.grid import Axis, box_join
+from geovalue.operators.linkage import with_linked_cluster
 from geovalue.operators.proximity import distances_within, near_misses, shapes_meeting_boxes
 from geovalue.plans.places.counts import with_poi_count
 from geovalue.plans.places.features import distinct_places
 from geovalue.session import MAX_BROADCAST_ROWS
+from tests.support.brute_force import components
 from tests.support.compare import assert_same_rows
 from tests.support.fixtures import session_settings
 from tests.support.odd_tables import as_arrow, feature, keyed, square
@@ -115,3 +117,17 @@ def test_diameters_equal_the_greatest_of_all_distances(spark):
     table = spark.createDataFrame(rows, "name string, x double, y double").repartition(3)
     expected = {name: np.linalg.norm(p[:, None] - p, axis=2).max() for name, p in groups.items()}
     assert dict(diameters(table, "name").collect()) == pytest.approx(expected)
+
+
+def test_linked_clusters_of_knots_that_barely_reach_each_other(spark):
+    random = np.random.default_rng(3)
+    knots = random.uniform(-1500, 1500, (300, 1, 2)) + random.normal(0, 12, (300, 8, 2))
+    # Of an arc around a lone point, only one inner point is within reach of it.
+    angles, radii = np.linspace(0.1, 0.6, 21), np.where(np.arange(21) == 10, 99.99, 100.01)
+    arc = 7000 + np.column_stack([radii * np.cos(angles), radii * np.sin(angles)])
+    points = np.vstack([knots.reshape(-1, 2), arc, [[7000.0, 7000.0]]])
+    neighbours = np.argwhere(np.linalg.norm(points[:, None] - points, axis=2) <= 100)
+    table = spark.createDataFrame(pd.DataFrame(points, columns=["x", "y"]).reset_index())
+    found = with_linked_cluster(table, 100).toPandas()
+    lowest = found.groupby("cluster")["index"].transform("min")
+    assert dict(zip(found["index"], lowest)) == components(range(len(points)), neighbours)
