@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,21 +10,22 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from geovalue.filesystem import TemporaryFolder
+from geovalue.session import session_setting
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _folder_by_application: dict[str, TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`. In local mode the warehouse can stand in."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="geovalue-"))
-    return context.getCheckpointDir()
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -56,9 +56,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute `rows` once and continue from a Parquet copy on shared storage.
 
     This cuts the lineage and survives lost executors. Unlike a checkpoint, the copy can be read
-    column by column, gives the planner its true size, and can pass to another session, `spark`.
+    column by column, gives the planner its true size, and can pass to another session, `spark`. The
+    shuffle files that led to it are freed at once.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    with session_setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,10 +39,24 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def task_count(spark: SparkSession) -> int:
     """Enough tasks to use every core. A cluster may still be growing, so its setting counts too."""
     context = spark.sparkContext
-    if context.master.startswith("local"):
+    if context.master.partition("[")[0] == "local":
         return context.defaultParallelism
     return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
