@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geovalue.llm.arrays import slices_by_size
+from geovalue.scratch import materialize
 from geovalue.session import max_broadcast_rows
 
 # Work on a slice of text takes some dozen times its size, and runs best within the CPU cache.
@@ -65,6 +66,14 @@ def ids_and_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFram
     )
 
 
+def one_text_per_id(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """`ids_and_texts` without null ids. A repeated id counts once, with its greatest text."""
+    docs = ids_and_texts(docs, id_column, text_column).where("doc_id IS NOT NULL")
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs
+    return materialize(docs.groupBy("doc_id").agg(F.max("text").alias("text")))
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Count stored rows of fixed width, and mark them for broadcast if they are few enough."""
     return F.broadcast(rows) if rows.count() < max_broadcast_rows(rows.sparkSession) else rows

@@ -17,7 +17,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geovalue.filesystem import qualified
@@ -138,17 +138,13 @@ def build_line_index(
     return LineIndex(folder, shard_count, min_documents)
 
 
-def drop_indexed_lines(
-    docs: DataFrame,
-    index: LineIndex,
-    min_documents: int,
-    text_column: str = "text",
-    cache_bytes: int = CACHE_BYTES,
-) -> DataFrame:
+def without_indexed_lines(
+    text: Column | str, index: LineIndex, min_documents: int, cache_bytes: int = CACHE_BYTES
+) -> Column:
     """Drop every line whose key the index counts in at least `min_documents` documents.
 
-    Adds `kept_text`, the other lines joined by line feeds, with `n_lines` and `n_dropped`. A null
-    or empty text is one empty line, and its `kept_text` is ''.
+    The result is a struct of `kept_text`, the other lines joined by line feeds, `n_lines` and
+    `n_dropped`. A null or empty text is one empty line, and its `kept_text` is ''.
     """
     if min_documents < max(index.min_documents, 1):
         raise ValueError(f"The index lacks the lines of under {index.min_documents} documents.")
@@ -172,13 +168,13 @@ def drop_indexed_lines(
         return drop_lines
 
     result_type = "kept_text string, n_lines bigint, n_dropped bigint"
-    return with_fields(docs, text_function(start_task, result_type, _SLICE_BYTES)(text_column))
+    return text_function(start_task, result_type, _SLICE_BYTES)(text)
 
 
 def drop_common_lines(
     docs: DataFrame, min_documents: int = 10, min_length: int = 1, text_column: str = "text"
 ) -> DataFrame:
-    """`drop_indexed_lines` with an index of the documents themselves."""
+    """Add the fields of `without_indexed_lines`, under an index of the documents themselves."""
     folder = scratch_path(docs.sparkSession)
     index = build_line_index(docs, folder, min_documents, min_length, text_column)
-    return drop_indexed_lines(docs, index, min_documents, text_column)
+    return with_fields(docs, without_indexed_lines(text_column, index, min_documents))

@@ -5,11 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geovalue.llm import decontamination, line_dedup, quality, sharding, warc
-from geovalue.llm.tables import read_table
+from geovalue.llm import (
+    decontamination,
+    line_dedup,
+    near_dedup,
+    pieces,
+    quality,
+    sharding,
+    substring_dedup,
+    token_files,
+    toxicity,
+    warc,
+)
+from geovalue.llm.tables import read_table, read_tokenizer_file
 from geovalue.scratch import materialize, scratch_path
 
 SHARD_COUNT = 16
+PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
+COMMON_LINE_DOCUMENTS = 10
+HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +40,52 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.withColumn("grown_shard", sharding.shard_of("doc_id", SHARD_COUNT + 1))
 
 
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, checked for parity and decoded again."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pieces.encode_pieces(docs, read_tokenizer_file(PIECE_MODEL)).drop("text")
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as range-coded token files, and describe what the files hold."""
+    docs, folder = read_table(spark, data_dir, "documents"), scratch_path(spark)
+    token_files.write_token_files(docs, read_tokenizer_file(WORD_TOKENIZER).decode(), END_ID, folder)
+    stored = token_files.read_token_files(spark, folder, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def fit_toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The classifier for a data folder, trained on labels outside the held-out fifth."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    training = toxicity.Training()
+    sample = toxicity.labelled_sample(docs, labels.where(f"NOT {HELD_OUT}"), training.max_rows)
+    return toxicity.train_toxicity(sample, training)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, and whether its label was held out of the training."""
+    score = toxicity.toxicity_score(fit_toxicity_model(spark, data_dir), "text")
+    scored = read_table(spark, data_dir, "documents").select("doc_id", score.alias("score"))
+    return scored.selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted"
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages of 50 words or more that repeat, exactly or nearly, an earlier document."""
+    return substring_dedup.find_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 85% on shingles of five words."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_dedup.near_duplicate_classes(docs, near_dedup.Likeness(percent=85))
+
+
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents have."""
-    cleaned = line_dedup.drop_common_lines(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    cleaned = line_dedup.drop_common_lines(docs, COMMON_LINE_DOCUMENTS)
     digest = F.sha2("kept_text", 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
