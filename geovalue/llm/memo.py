@@ -5,9 +5,14 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from geovalue.llm.arrays import utf8
+from geovalue.llm.words import hash_spans
+
 MEMO_BYTES = 48 << 20
 # The library's encoding objects take about a kilobyte for each word.
 _STRINGS_PER_CALL = 10_000
@@ -35,14 +40,32 @@ class Memo:
         self._compute, self._limit = compute, limit
         self._known = pa.array([], pa.string())
         self._results = compute(self._known)
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    def _find(self, distinct: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The place of each string among the known ones, or -1."""
+        if not len(self._known):
+            return np.full(len(distinct), -1)
+        places = self._places.take(np.searchsorted(self._hashes, hashes), mode="clip")
+        same = pc.equal(self._known.take(places), distinct).to_numpy(zero_copy_only=False)
+        return np.where(same, places, -1)
 
     def __call__(self, strings: pa.Array) -> pa.Array:
-        known = len(self._known)
-        # Codes follow first appearance, so the known strings keep theirs.
-        coded = pa.concat_arrays([self._known, strings.cast(pa.string())]).dictionary_encode()
-        starts = range(known, len(coded.dictionary), _STRINGS_PER_CALL)
-        new = (self._compute(coded.dictionary.slice(start, _STRINGS_PER_CALL)) for start in starts)
-        results = pa.concat_arrays([self._results, *new])
-        if coded.dictionary.nbytes + results.nbytes <= self._limit:
-            self._known, self._results = coded.dictionary, results
-        return results.take(coded.indices[known:])
+        coded = strings.cast(pa.string()).dictionary_encode()
+        data, bounds = utf8(coded.dictionary)
+        hashes = hash_spans(data, bounds[:-1], np.diff(bounds))
+        order = np.argsort(hashes)
+        distinct, hashes = coded.dictionary.take(order), hashes[order]
+        places = self._find(distinct, hashes)
+        is_new = places < 0
+        new = distinct.filter(is_new)
+        places[is_new] = len(self._known) + np.arange(len(new))
+        chunks = (new.slice(n, _STRINGS_PER_CALL) for n in range(0, len(new), _STRINGS_PER_CALL))
+        results = pa.concat_arrays([self._results, *map(self._compute, chunks)])
+        if self._known.nbytes + new.nbytes + results.nbytes <= self._limit:
+            at = np.searchsorted(self._hashes, hashes[is_new])
+            self._hashes = np.insert(self._hashes, at, hashes[is_new])
+            self._places = np.insert(self._places, at, places[is_new])
+            self._known, self._results = pa.concat_arrays([self._known, new]), results
+        places[order] = places.copy()
+        return results.take(places).take(coded.indices)

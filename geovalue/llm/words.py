@@ -36,9 +36,9 @@ def find_runs(inside: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray,
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Hash non-empty spans of bytes, eight bytes at a time."""
+    """Hash spans of bytes, eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    octets = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    octets = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
 
     def read(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         return octets[places] << (64 - 8 * np.minimum(remaining, 8)).astype(np.uint64)
