@@ -27,12 +27,17 @@ UNITS = """
     mph kph % percent degree degrees
 """.split()
 
-# A token is a number, up to three capitalised words, any other word, or the sign of a unit.
-_CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
-_TOKEN = (
-    rf"{_CAPITALISED}(?: {_CAPITALISED}){{0,2}}|[\p{{L}}\p{{M}}]++"
-    r"|[0-9]++(?:[.,][0-9]++){0,8}|[$€£¥%]"
-)
+# Words that often open a sentence of a question. Their capital letter does not make them names.
+OPENERS = """
+    The This That These Those There Then An Each Every All Some No Its His Her Their
+    He She It We You They Who What When Where Which Why How
+    If And But Or So As After Before At By For From In Of On To With
+    Is Are Was Were Do Does Did Can Find Given Let Suppose
+""".split()
+
+# A token is a name of up to three capitalised words, any other word, a number or a unit's sign.
+_NAME = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(OPENERS)})(?![\p{{L}}\p{{M}}]))[\p{{L}}\p{{M}}]++"
+_TOKEN = rf"{_NAME}(?: {_NAME}){{0,2}}|[\p{{L}}\p{{M}}]++|[0-9]++(?:[.,][0-9]++){{0,8}}|[$€£¥%]"
 
 
 @dataclass(frozen=True)
@@ -65,7 +70,7 @@ def _typed(token: Column, folded: Column) -> Column:
     return (
         F.when(folded.isin(UNITS), "<unit>")
         .when((token >= "0") & (token < ":"), "<number>")
-        .when((token != folded) & token.rlike(r"^\p{Lu}\p{Ll}"), "<name>")
+        .when((token != folded) & token.rlike(f"^{_NAME}"), "<name>")
         .otherwise(folded)
     )
 
@@ -73,7 +78,7 @@ def _typed(token: Column, folded: Column) -> Column:
 def template_of(tokens: Column | str) -> Column:
     """Tokens in lower case, with `<number>`, `<unit>` and `<name>` in place of such values.
 
-    Any capitalised word is a name. That includes the first word of a sentence, on both sides alike.
+    Every capitalised word but the `OPENERS` is taken for a name, in items and documents alike.
     """
     return F.zip_with(tokens, F.transform(tokens, _fold), _typed)
 
@@ -156,11 +161,13 @@ def _check_slots(aligned: DataFrame, rules: Matching) -> DataFrame:
     consistent = """NOT exists(bindings, a -> exists(bindings, b -> a.type = b.type AND
         if(a.original = b.original, a.found != b.found, a.type = '<name>' AND a.found = b.found)
     ))"""
+    # A name at the edge of a quotation can run on into a capitalised word beside it.
+    changes = "filter(bindings, s -> NOT contains(' ' || s.found || ' ', ' ' || s.original || ' '))"
     specific = F.col("n_tokens") - F.size("slots") >= rules.min_fixed_words
     long = (F.col("n_tokens") >= rules.min_tokens) | (F.col("coverage") >= rules.min_coverage)
     return (
         measured.withColumn("bindings", F.array_distinct("slots"))
-        .withColumn("changes", F.expr("filter(bindings, slot -> slot.original != slot.found)"))
+        .withColumn("changes", F.expr(changes))
         .withColumn("consistent", F.expr(consistent))
         .withColumn("contaminated", F.col("quoted") | (F.col("consistent") & specific & long))
         .drop("slots", "bindings")

@@ -72,9 +72,10 @@ def encode_pieces(
 ) -> DataFrame:
     """Add each text's `ids` and `n_tokens`, encoded in batches by `threads` threads a task.
 
-    `parity` says whether the SentencePiece library gives the same ids, and `round_trip` whether they
-    decode to the text; both are checked for every row. A null or empty text has no ids. A text does
-    not come back if the model normalises it, or if it holds the marker, which reads as a space.
+    `parity` says whether the SentencePiece library gives the same ids. Where it breaks a tie of
+    scores differently, its ids are used. `round_trip` says whether the ids decode to the text, which
+    fails if the model normalises it or it holds the marker. Both are checked for every row, and there
+    is no shuffle. A null or empty text has no ids.
     """
     model = parse_model(model_file)
     definition, decode = build_tokenizer(model).to_str(), _Decoder(model)
@@ -89,6 +90,8 @@ def encode_pieces(
             ids = encode_all(tokenizer, strings)
             expected = original.encode(strings, num_threads=1) if strings else []
             differs = np.array([own != other for own, other in zip(ids, expected)], np.uint8)
+            for place in np.flatnonzero(differs):
+                ids[place] = expected[place]
             return as_struct(ids=pa.array(ids, pa.list_(pa.int32())), differs=differs)
 
         memo = Memo(encode_and_verify)

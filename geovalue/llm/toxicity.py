@@ -55,19 +55,21 @@ _SIGN_BLOCKS = {0xC2: 2, 0xE2: 3}
 class Training:
     """How the model is fitted.
 
-    At most `max_rows` labelled rows are used. Of their features, the `max_features` that depend most
-    on the label are kept, if their likelihood-ratio statistic reaches `min_evidence`. A text gets
-    `swaps` counterfactuals, and `pairing` weighs the squared change of its logit under each.
+    At most `max_rows` labelled rows are used. A feature must be `min_lift` times as frequent in the
+    toxic ones, so that harmless text cannot dilute a score, and its likelihood-ratio statistic must
+    reach `min_evidence`. The best `max_features` are kept. A text gets `swaps` counterfactuals, and
+    `pairing` weighs the squared change of its logit under each.
     """
 
     max_rows: int = 30_000
     max_features: int = 4096
+    min_lift: float = 2.5
     min_evidence: float = 15.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
     swaps: int = 3
     pairing: float = 2.0
-    lasso: float = 0.1
-    ridge: float = 0.01
+    lasso: float = 0.02
+    ridge: float = 0.05
 
 
 @dataclass(frozen=True)
@@ -172,11 +174,13 @@ def _choose_features(examples: DataFrame, training: Training) -> np.ndarray:
     all_toxic, all_rows = map(F.lit, examples.selectExpr("count_if(toxic > 0)", "count(*)").first())
     toxic, total = F.sum("toxic"), F.sum("n")
     apart = log_likelihood(toxic, total) + log_likelihood(all_toxic - toxic, all_rows - total)
+    together = log_likelihood(all_toxic, all_rows)
+    lifted = toxic * (all_rows - all_toxic) >= training.min_lift * (total - toxic) * all_toxic
     best = (
         examples.mapInArrow(tally, "feature bigint, n bigint, toxic bigint")
         .groupBy("feature")
-        .agg((2 * (apart - log_likelihood(all_toxic, all_rows))).alias("evidence"))
-        .where(F.col("evidence") >= training.min_evidence)
+        .agg((2 * (apart - together)).alias("evidence"), lifted.alias("lifted"))
+        .where(F.col("lifted") & (F.col("evidence") >= training.min_evidence))
         .orderBy(F.desc("evidence"), "feature")
         .limit(training.max_features)
     )
