@@ -1,9 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
-last return the columns of `docs`. Repeated rows share their fate. A row with a null id cannot be
-matched with others, so only its own text decides on it. A null or empty text passes through as it
-is, and encodes to no ids. An empty table stays empty.
+last return the columns of `docs`. Repeated rows share their fate. A row with a null id is matched
+neither with other documents nor with the benchmark. A null or empty text passes through as it is,
+and encodes to no ids. An empty table stays empty.
 """
 
 from __future__ import annotations
