@@ -30,15 +30,27 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in filesystem.globStatus(location) or [])
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder in `parent`. At the latest it goes when the application ends."""
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent.rstrip('/')}/geovalue-{uuid.uuid4().hex}"
+
+class OwnFolder:
+    """A new folder, named by `prefix` and a random ending. No other kind is ever removed."""
+
+    def __init__(self, spark: SparkSession, prefix: str) -> None:
+        self.path = f"{prefix}-{uuid.uuid4().hex}"
         self._filesystem, self._location = _locate(spark, self.path)
         self._filesystem.mkdirs(self._location)
-        self._filesystem.deleteOnExit(self._location)
 
     def remove(self) -> None:
         self._filesystem.delete(self._location, True)
         self._filesystem.cancelDeleteOnExit(self._location)
+
+
+class TemporaryFolder(OwnFolder):
+    """A new folder in `parent`. At the latest it goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/geovalue")
+        self._filesystem.deleteOnExit(self._location)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from geovalue.scratch import materialize
-from geovalue.session import max_group_rows, task_count
+from geovalue.session import max_broadcast_rows, max_group_rows, task_count
 
 
 def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,6 +29,11 @@ def splittable_join(
     return rows.join(lookup, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count narrow rows, and mark them for broadcast only if they are few. They are read twice."""
+    return F.broadcast(rows) if rows.count() < max_broadcast_rows(rows.sparkSession) else rows
+
+
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Deal narrow rows out to every core, ahead of a step that multiplies them.
 

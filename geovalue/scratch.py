@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from geovalue.filesystem import TemporaryFolder
 from geovalue.session import session_setting
+from geovalue.sources.layout import Layout
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _folder_by_application: dict[str, TemporaryFolder] = {}
@@ -52,7 +55,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def _store(rows: DataFrame, path: str, spark: SparkSession, layout: Layout | None) -> DataFrame:
+    with session_setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+        (layout.writer(rows) if layout else rows.write).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, layout: Layout | None = None
+) -> DataFrame:
     """Compute `rows` once and continue from a Parquet copy on shared storage.
 
     This cuts the lineage and survives lost executors. Unlike a checkpoint, the copy can be read
@@ -60,7 +71,19 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     shuffle files that led to it are freed at once.
     """
     spark = spark or rows.sparkSession
+    return _store(rows, scratch_path(spark), spark, layout)
+
+
+def keep_only_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and free the intermediate tables that it made."""
     path = scratch_path(spark)
-    with session_setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark):
+        return _store(build(), path, spark, None)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that the jobs of one fill the gaps between another's."""
+    in_thread = inheritable_thread_target(spark)
+    with session_setting(spark, _FREE_SHUFFLE_FILES, "true"), ThreadPoolExecutor() as pool:
+        runs = [pool.submit(copy_context().run, in_thread(step)) for step in steps]
+        return [run.result() for run in runs]

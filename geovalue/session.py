@@ -67,7 +67,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def max_broadcast_rows(spark: SparkSession) -> int:
-    """The most rows that a grid join may broadcast; 0 where broadcasts are switched off."""
+    """The most rows that a join may broadcast; 0 where broadcasts are switched off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return 0
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "500000"))

@@ -1,25 +1,54 @@
 """Named Parquet tables in one folder, written so that a stopped job does no harm.
 
-Every write goes to a new folder, which counts only once Spark has marked it with `_SUCCESS`.
-Nothing is overwritten or deleted: readers of an older version can finish, and how long old
-versions are kept is left to the storage's retention policy.
+Every write goes to a new folder, which counts only once Spark has marked it with `_SUCCESS`. A table
+is its latest whole version with the appends and changes written since, so an update costs only its
+own size. Nothing is overwritten: readers of an older version can finish. The storage's retention
+policy may remove old whole versions, but appends and changes are the record of what was delivered.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from geovalue.filesystem import escape_glob, find, qualified
+from geovalue.filesystem import OwnFolder, escape_glob, exists, find, qualified
 from geovalue.functions.literals import string
 from geovalue.scratch import scratch_path
 from geovalue.sources.layout import Layout
 
+DELETED, VERSION = "_deleted", "_version"
+_WHOLE = ("replace", "compact")
+
+
+class _Version(NamedTuple):
+    """A folder named `version-<number>-<kind>-<delivery>-<attempt>`."""
+
+    number: int
+    kind: str
+    delivery: str
+    path: str
+
+    @classmethod
+    def at(cls, path: str) -> _Version:
+        _, number, *description, _ = path.rsplit("/", 1)[1].split("-")
+        return cls(int(number), *(description or ("replace", "")), path)
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A name for a delivery that depends only on its rows, so that a rerun can recognise it."""
+    values = [F.map_entries(c) if kind.startswith("map") else rows[c] for c, kind in rows.dtypes]
+    row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
+    count, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(20)"))).first()
+    return f"{count}_{int(total or 0) % 2**64:016x}"
+
 
 def _checked(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9]\w*", name, re.ASCII):
@@ -38,13 +67,19 @@ def _writer(rows: DataFrame, layout: Layout | None) -> DataFrameWriter:
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
+def _scan(versions: Sequence[_Version]) -> str:
+    """An SQL source for versions of one table that have the same columns."""
+    folders, names = zip(*(version.path.rsplit("/", 1) for version in versions))
+    return f"parquet.`{escape_glob(folders[0]).replace('`', '``')}/{{{','.join(names)}}}`"
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tables below `root`. One job at a time may write to a table.
 
-    A table is either replaced as a whole (`replace`, `ensure`, `read`) or grows batch by batch
-    (`add_batch`, `read_batches`). With a `database`, tables of the first kind can also be
-    queried in SQL as `database.name`.
+    A table either has versions (`replace`, `ensure`, `append`, `upsert`, `read`) or is a plain log
+    of batches (`add_batch`, `read_batches`). With a `database`, tables of the first kind can also
+    be queried in SQL as `database.name`.
     """
 
     spark: SparkSession
@@ -65,17 +100,19 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{_checked(name)}"
 
     def exists(self, name: str) -> bool:
-        return bool(self._finished(name, "version-*"))
+        return bool(self._versions(name))
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(escape_glob(self._current(name)))
+    def version(self, name: str) -> int:
+        """The number of the table's last finished write, or 0."""
+        return max((version.number for version in self._versions(name)), default=0)
+
+    def read(self, name: str, as_of: float = math.inf) -> DataFrame:
+        """The table's rows, now or `as_of` an earlier `version`."""
+        return self.spark.sql(self._statement(name, as_of))
 
     def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Make `rows` the table's whole contents in one step, and return them as stored."""
-        version = int(self._current(name).rsplit("-", 2)[1]) + 1 if self.exists(name) else 1
-        path = f"{self.folder(name)}/version-{version:010d}-{uuid.uuid4().hex}"
-        _writer(rows, layout).parquet(path)
-        self._register(name)
+        path = self._write(name, "replace", "", rows, layout)
         return self.spark.read.schema(rows.schema).parquet(escape_glob(path))
 
     def ensure(
@@ -87,22 +124,61 @@ class Warehouse:
         self._register(name)
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
-        """Add `rows` without rewriting the table, creating it if need be, and return all of it."""
-        if not self.exists(name):
-            return self.replace(name, rows, layout)
-        conformed = self.read(name).limit(0).unionByName(rows, allowMissingColumns=True)
-        if conformed.dtypes != self.read(name).dtypes:
-            raise ValueError(f"The rows do not fit the columns of table {name}.")
-        _writer(conformed, layout).mode("append").parquet(self._current(name))
-        self._register(name)
+    def append(
+        self, name: str, rows: DataFrame, layout: Layout | None = None, delivery: str = ""
+    ) -> DataFrame:
+        """Add `rows` in one step, creating the table if need be, and return all of it.
+
+        A `delivery` that the table already holds is not added again.
+        """
+        if first := self._versions(name)[:1]:
+            empty = self.spark.sql(f"SELECT * FROM {_scan(first)} LIMIT 0").drop(VERSION, DELETED)
+            rows = empty.unionByName(rows, allowMissingColumns=True)
+            if rows.dtypes != empty.dtypes:
+                raise ValueError(f"The rows do not fit the columns of table {name}.")
+        if self.delivered(name, delivery) is None:
+            self._write(name, "append", delivery, rows, layout)
         return self.read(name)
 
-    def add_batch(self, name: str, batch: int | str, rows: DataFrame) -> None:
-        """Add `rows` under a batch name, unless that batch has been added before."""
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], delivery: str = "") -> None:
+        """Let each row replace all rows with its `keys`, in one step and without a rewrite.
+
+        A row whose column `DELETED` is true only removes them. Columns that begin with an underscore
+        show only in `changes`. A `delivery` that the table already holds is not applied again.
+        """
+        if self.delivered(name, delivery) is None:
+            rows = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+            self._write(name, "upsert", delivery, rows.withMetadata(DELETED, {"keys": list(keys)}))
+
+    def changes(self, name: str) -> DataFrame | None:
+        """All rows upserted since the table was last replaced, each with its `VERSION`."""
+        upserts = [each for each in self._versions(name, ["replace"]) if each.kind == "upsert"]
+        return self.spark.sql(f"SELECT * FROM {_scan(upserts)}") if upserts else None
+
+    def delivered(self, name: str, delivery: str) -> DataFrame | None:
+        """What a named delivery wrote, if the table has taken it since it was last replaced."""
+        for version in self._versions(name, ["replace"], delivery) if delivery else ():
+            if version.delivery == delivery:
+                # The run that wrote it may have stopped before it told the catalog.
+                self._register(name)
+                return self.spark.read.parquet(escape_glob(version.path))
+        return None
+
+    def compact(self, name: str, layout: Layout | None = None, min_parts: int = 2) -> None:
+        """Rewrite a table of at least `min_parts` versions as one. Only reading gets faster."""
+        if len(self._versions(name)) >= min_parts:
+            self._write(name, "compact", "", self.read(name), layout)
+
+    def add_batch(
+        self, name: str, batch: int | str, rows: DataFrame, partition: str | None = None
+    ) -> OwnFolder | None:
+        """Add `rows` under a batch name and return their folder, unless that batch is there."""
         prefix = f"batch-{_checked(str(batch))}"
-        if not self._finished(name, f"{prefix}-*"):
-            _writer(rows, None).parquet(f"{self.folder(name)}/{prefix}-{uuid.uuid4().hex}")
+        if self._finished(name, f"{prefix}-*"):
+            return None
+        folder = OwnFolder(self.spark, f"{self.folder(name)}/{prefix}")
+        _writer(rows, None).parquet(folder.path, mode="append", partitionBy=partition)
+        return folder
 
     def has_batches(self, name: str) -> bool:
         return bool(self._finished(name, "batch-*"))
@@ -112,17 +188,85 @@ class Warehouse:
             raise LookupError(f"Table {name} in {self.root} has no finished batch.")
         return self.spark.read.parquet(*map(escape_glob, batches))
 
+    def read_partitions(
+        self, name: str, partition: str, values: Sequence[int], before: int
+    ) -> DataFrame | None:
+        """Only the given partitions of the numbered batches `before` one, if there are any."""
+        wanted = f"batch-*/{partition}={{{','.join(map(str, values))}}}"
+        paths = [
+            escape_glob(path)
+            for path in find(self.spark, self.folder(name), wanted)
+            if int(path.split("/")[-2].split("-")[1]) < before
+            and self._is_finished(path.rsplit("/", 1)[0])
+        ]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def _is_finished(self, path: str) -> bool:
+        return exists(self.spark, f"{path}/_SUCCESS")
+
     def _finished(self, name: str, pattern: str) -> list[str]:
         markers = find(self.spark, self.folder(name), f"{pattern}/_SUCCESS")
         return [marker.removesuffix("/_SUCCESS") for marker in markers]
 
-    def _current(self, name: str) -> str:
-        if not (versions := self._finished(name, "version-*")):
+    def _listed(self, name: str) -> list[_Version]:
+        return list(map(_Version.at, find(self.spark, self.folder(name), "version-*")))
+
+    def _versions(
+        self,
+        name: str,
+        since: Sequence[str] = _WHOLE,
+        delivery: str | None = None,
+        as_of: float = math.inf,
+    ) -> list[_Version]:
+        """The last finished version of a kind in `since`, and later ones, or those of a delivery."""
+        versions = []
+        for version in reversed(self._listed(name)):
+            wanted = version.kind in since or delivery in (None, version.delivery)
+            if wanted and version.number <= as_of and self._is_finished(version.path):
+                versions.append(version)
+                if version.kind in since:
+                    break
+        return versions[::-1]
+
+    def _write(
+        self, name: str, kind: str, delivery: str, rows: DataFrame, layout: Layout | None = None
+    ) -> str:
+        number = max((version.number for version in self._listed(name)), default=0) + 1
+        description = f"{number:010d}-{kind}-{delivery and _checked(delivery)}"
+        path = f"{self.folder(name)}/version-{description}-{uuid.uuid4().hex}"
+        numbered = rows if kind in _WHOLE else rows.withColumn(VERSION, F.lit(number))
+        _writer(numbered, layout).parquet(path)
+        self._register(name)
+        return path
+
+    def _statement(self, name: str, as_of: float = math.inf) -> str:
+        """The table's rows in SQL: all its parts, less the rows that a later change replaces."""
+        if not (versions := self._versions(name, as_of=as_of)):
             raise LookupError(f"There is no finished table {name} in {self.root}.")
-        return versions[-1]
+        kinds = dict.fromkeys(version.kind for version in versions)
+        scans = {kind: _scan([each for each in versions if each.kind == kind]) for kind in kinds}
+        if versions[-1].kind in _WHOLE:
+            return f"SELECT * FROM {scans[versions[-1].kind]}"
+        schemas = {kind: self.spark.sql(f"SELECT * FROM {scans[kind]}").schema for kind in kinds}
+        names = dict.fromkeys(column for schema in schemas.values() for column in schema.names)
+        columns = [column for column in names if not column.startswith("_")]
+
+        def part(kind: str) -> str:
+            own = (f"`{c}`" if c in schemas[kind].names else f"NULL AS `{c}`" for c in columns)
+            number = 0 if kind in _WHOLE else VERSION
+            live = f" WHERE NOT {DELETED}" if kind == "upsert" else ""
+            return f"SELECT {', '.join(own)}, {number} AS {VERSION} FROM {scans[kind]}{live}"
+
+        rows = f"SELECT * EXCEPT ({VERSION}) FROM ({' UNION ALL '.join(map(part, kinds))}) stored"
+        if "upsert" not in kinds:
+            return rows
+        keys = schemas["upsert"][DELETED].metadata["keys"]
+        same = " AND ".join(f"stored.`{key}` <=> later.`{key}`" for key in keys)
+        replaced = f"{same} AND stored.{VERSION} < later.{VERSION}"
+        return f"{rows} LEFT ANTI JOIN {scans['upsert']} later ON {replaced}"
 
     def _register(self, name: str) -> None:
-        """Point the catalog's external table at the current version."""
+        """Point the catalog at the current rows: an external table, or a view of several parts."""
         if self.database is None:
             return
         spark, root = self.spark, qualified(self.spark, self.root)
@@ -130,7 +274,15 @@ class Warehouse:
             spark.sql(f"CREATE DATABASE {self.database} LOCATION {string(root)}")
         elif folder != root:
             raise ValueError(f"Database {self.database} is stored in {folder}, not in {root}.")
-        table, location = f"{self.database}.{name}", string(self._current(name))
+        table, latest = f"{self.database}.{name}", self._versions(name)[-1]
+        known_as = spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType
+        if known_as == "VIEW" or latest.kind not in _WHOLE:
+            if known_as == "EXTERNAL":
+                # Dropping an external table leaves its files alone.
+                spark.sql(f"DROP TABLE {table}")
+            spark.sql(f"CREATE OR REPLACE VIEW {table} AS {self._statement(name)}")
+            return
+        location = string(latest.path)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION {location}")
         known = spark.table(table).columns
         if added := [f"`{c}` {kind}" for c, kind in self.read(name).dtypes if c not in known]:
