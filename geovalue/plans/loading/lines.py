@@ -11,7 +11,7 @@ from geovalue.scratch import materialize
 from geovalue.session import max_group_rows
 from geovalue.sources.schemas import FileFormat
 from geovalue.sources.text_files import accepted_lines, parse_lines, rejected_lines, split_lines
-from geovalue.sources.warehouse import Warehouse
+from geovalue.sources.warehouse import Warehouse, fingerprint
 
 
 def quarantine_name(table: str) -> str:
@@ -20,11 +20,15 @@ def quarantine_name(table: str) -> str:
 
 
 def validate(
-    warehouse: Warehouse, lines: DataFrame, file_format: FileFormat, table: str
+    warehouse: Warehouse, lines: DataFrame, file_format: FileFormat, table: str, delivery: str = ""
 ) -> DataFrame:
-    """Return the typed rows of the good lines, and add the bad ones to the table's quarantine."""
+    """Return the typed rows of the good lines, and add the bad ones to the table's quarantine.
+
+    The rejects of a `delivery` are added only once. By default it is named after its lines.
+    """
     parsed = materialize(parse_lines(lines, file_format))
-    warehouse.append(quarantine_name(table), rejected_lines(parsed, file_format))
+    rejects = rejected_lines(parsed, file_format)
+    warehouse.append(quarantine_name(table), rejects, delivery=delivery or fingerprint(lines))
     return accepted_lines(parsed)
 
 

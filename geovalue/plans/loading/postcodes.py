@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from geovalue.plans.loading.lines import quarantine_name, with_position_in_file
-from geovalue.scratch import materialize
+from geovalue.plans.loading.lines import quarantine_name
+from geovalue.scratch import materialize, scratch_scope
 from geovalue.sources.layout import POSTCODE_LAYOUT
 from geovalue.sources.schemas import POSTCODE_FILE
-from geovalue.sources.text_files import accepted_lines, parse_lines, read_lines, rejected_lines
+from geovalue.sources.text_files import ParsedFiles, file_names, parse_files
 from geovalue.sources.warehouse import Warehouse
 
 POSTCODE_TABLE = "postcodes"
@@ -21,9 +21,10 @@ def load_postcodes(warehouse: Warehouse, path: str, table: str = POSTCODE_TABLE)
     """
 
     def build() -> DataFrame:
-        parsed = materialize(parse_lines(read_lines(warehouse.spark, [path]), POSTCODE_FILE))
-        warehouse.replace(quarantine_name(table), rejected_lines(parsed, POSTCODE_FILE))
-        rows = with_position_in_file(accepted_lines(parsed))
-        return rows.selectExpr("position + 1 AS db_id", *POSTCODE_FILE.columns)
+        lines = materialize(parse_files(warehouse.spark, [path], POSTCODE_FILE))
+        parsed = ParsedFiles(lines, file_names([path]))
+        warehouse.replace(quarantine_name(table), parsed.rejects())
+        return parsed.rows(POSTCODE_FILE)
 
-    return warehouse.ensure(table, build, POSTCODE_LAYOUT)
+    with scratch_scope(warehouse.spark):
+        return warehouse.ensure(table, build, POSTCODE_LAYOUT)

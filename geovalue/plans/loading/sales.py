@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geovalue.filesystem import find
+from geovalue.filesystem import OwnFolder, find
 from geovalue.functions.literals import string, strings
 from geovalue.plans.loading.lines import quarantine_name, validate, with_position_in_file
+from geovalue.scratch import scratch_scope, side_by_side
 from geovalue.sources.layout import SALES_LAYOUT
 from geovalue.sources.schemas import PRICE_FILE
-from geovalue.sources.text_files import accepted_lines, parse_lines, read_lines, rejected_lines
-from geovalue.sources.warehouse import Warehouse
+from geovalue.sources.text_files import ParsedFiles, parse_files, parsed_file_names
+from geovalue.sources.warehouse import Warehouse, fingerprint
 
 SALES_TABLE = "property_sales"
 
@@ -33,19 +34,8 @@ def _staging_name(table: str) -> str:
     return f"{table}_staged"
 
 
-def _key_ranges(rows: DataFrame, files: Sequence[str], first_key: int) -> dict[str, range]:
-    """The keys that fall to each file when the rows are numbered without gaps."""
-    sizes = dict(rows.groupBy("file_name").count().collect())
-    bounds = accumulate((sizes.get(name, 0) for name in files), initial=first_key)
-    return {name: range(*ends) for name, ends in zip(files, pairwise(bounds))}
-
-
-def _with_keys(rows: DataFrame, files: Sequence[str], first_key: int) -> DataFrame:
-    ranges = _key_ranges(rows, files, first_key)
-    starts = ", ".join(f"{string(name)}, {keys.start}L" for name, keys in ranges.items())
-    return with_position_in_file(rows).selectExpr(
-        f"map({starts})[file_name] + position AS db_id", *PRICE_FILE.columns
-    )
+def _report_name(table: str) -> str:
+    return f"{table}_files"
 
 
 def _stage_files(
@@ -55,14 +45,13 @@ def _stage_files(
     files: Sequence[str],
     files_per_step: int,
     on_step: Callable[[Sequence[str]], None] | None,
-) -> DataFrame:
-    """The parsed lines of the files. Those that an earlier run has staged are not read again."""
+) -> list[OwnFolder]:
+    """Parse the files that no earlier run has staged, and return the folders of their batches."""
     spark = warehouse.spark
     paths = {path.rsplit("/", 1)[1]: path for path in find(spark, folder, "*")}
     staged = set()
     if warehouse.has_batches(staging):
-        names = warehouse.read_batches(staging).select("file_name").distinct()
-        staged = {row.file_name for row in names.collect()}
+        staged = parsed_file_names(warehouse.read_batches(staging), files)
     if not paths and not staged:
         raise FileNotFoundError(f"The folder {folder} is missing or empty.")
 
@@ -71,12 +60,30 @@ def _stage_files(
     if not steps and not staged:
         # A delivery without any expected file still gives a table, an empty one.
         steps = [[]]
+    batches = []
     for step in steps:
-        lines = read_lines(spark, [paths[name] for name in step])
-        warehouse.add_batch(staging, uuid.uuid4().hex, parse_lines(lines, PRICE_FILE))
+        parsed = parse_files(spark, [paths[name] for name in step], PRICE_FILE)
+        batches.append(warehouse.add_batch(staging, uuid.uuid4().hex, parsed))
         if on_step:
             on_step(step)
-    return warehouse.read_batches(staging).where(f"file_name IN ({strings(files)})")
+    return batches
+
+
+def _file_counts(blocks: DataFrame, files: Sequence[str]) -> DataFrame:
+    expected = blocks.sparkSession.sql(f"SELECT explode(array({strings(files)})) AS file_name")
+    loaded = "FILTER (WHERE loaded_rows > 0)"
+    return (
+        blocks.unionByName(expected, allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(
+            F.expr("coalesce(sum(line_count), 0) AS line_count"),
+            F.expr("coalesce(sum(loaded_rows), 0) AS loaded_rows"),
+            F.expr("coalesce(sum(line_count - loaded_rows), 0) AS rejected_rows"),
+            F.expr("coalesce(sum(price_total), 0) AS price_total"),
+            F.expr(f"min(last_db_id - loaded_rows + 1) {loaded} AS first_db_id"),
+            F.expr(f"max(last_db_id) {loaded} AS last_db_id"),
+        )
+    )
 
 
 def load_sales(
@@ -91,16 +98,42 @@ def load_sales(
 
     Files are parsed `files_per_step` at a time, and `on_step` is told their names once they are
     safely staged. A run that stops leaves no table, and the next one carries on from the last
-    step. Keys are given out at the end, so they do not depend on where a run stopped.
+    step. Keys are given out at the end, so they do not depend on where a run stopped. The rows are
+    shuffled once, into the table's layout. The run that finishes frees what it staged.
     """
+    staging, own_batches = _staging_name(table), []
 
     def build() -> DataFrame:
-        staging = _staging_name(table)
-        parsed = _stage_files(warehouse, folder, staging, files, files_per_step, on_step)
-        warehouse.replace(quarantine_name(table), rejected_lines(parsed, PRICE_FILE))
-        return _with_keys(accepted_lines(parsed), files, first_key=1)
+        own_batches.extend(_stage_files(warehouse, folder, staging, files, files_per_step, on_step))
+        prices = F.expr("sum(price) FILTER (WHERE reason IS NULL) AS price_total")
+        parsed = ParsedFiles(warehouse.read_batches(staging), files, prices)
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.replace(quarantine_name(table), parsed.rejects()),
+            lambda: warehouse.replace(_report_name(table), _file_counts(parsed.blocks, files)),
+        )
+        return parsed.rows(PRICE_FILE)
+
+    with scratch_scope(warehouse.spark):
+        sales = warehouse.ensure(table, build, SALES_LAYOUT)
+    for batch in own_batches:
+        batch.remove()
+    return sales
+
 
-    return warehouse.ensure(table, build, SALES_LAYOUT)
+def load_report(warehouse: Warehouse, table: str = SALES_TABLE) -> DataFrame:
+    """What `load_sales` counted for each expected file: its lines, rows, rejects and keys."""
+    return warehouse.read(_report_name(table))
+
+
+def number_sales(rows: DataFrame, first_key: int, files: Sequence[str] = PRICE_FILES) -> DataFrame:
+    """Key the typed rows of a table of lines without gaps, by file and then by `line_id`."""
+    sizes = dict(rows.groupBy("file_name").count().collect())
+    firsts = accumulate((sizes.get(name, 0) for name in files), initial=first_key)
+    starts = ", ".join(f"{string(name)}, {first}L" for name, first in zip(files, firsts))
+    return with_position_in_file(rows).selectExpr(
+        f"map({starts})[file_name] + position AS db_id", *PRICE_FILE.columns
+    )
 
 
 def append_sales(
@@ -108,46 +141,20 @@ def append_sales(
     lines: DataFrame,
     table: str = SALES_TABLE,
     files: Sequence[str] = PRICE_FILES,
+    delivery: str = "",
 ) -> DataFrame:
-    """Append the lines of a new delivery, continuing the key, without rewriting older rows.
-
-    Returns the whole table, with `is_new` marking the appended rows.
-    """
-    highest = warehouse.read(table).agg(F.max("db_id")).first()[0] or 0
-    rows = validate(warehouse, lines.where(f"file_name IN ({strings(files)})"), PRICE_FILE, table)
-    stored = warehouse.append(table, _with_keys(rows, files, highest + 1), SALES_LAYOUT)
-    return stored.withColumn("is_new", F.col("db_id") > highest)
-
-
-def load_report(
-    warehouse: Warehouse, table: str = SALES_TABLE, files: Sequence[str] = PRICE_FILES
-) -> DataFrame:
-    """Account for each expected file of `load_sales`: its lines, stored rows, rejects and keys.
+    """Append the lines of a new delivery in one step, continuing the key. No row is rewritten.
 
-    Lines are counted as read and rows as stored, so a lost or doubled row shows.
+    A `delivery` counts once, so a stopped run can simply be repeated. By default it is named after
+    its lines; to append the same lines again, name it yourself. Returns the whole table, with
+    `is_new` marking the delivery's rows.
     """
-    staged = warehouse.read_batches(_staging_name(table))
-    ranges = _key_ranges(accepted_lines(staged), files, first_key=1)
-    owner = " ".join(f"WHEN db_id < {keys.stop} THEN {string(n)}" for n, keys in ranges.items())
-    loaded = (
-        warehouse.read(table)
-        .groupBy(F.expr(f"CASE {owner} END AS file_name"))
-        .agg(
-            F.count("*").alias("loaded_rows"),
-            F.sum("price").alias("price_total"),
-            F.min("db_id").alias("first_db_id"),
-            F.max("db_id").alias("last_db_id"),
-        )
-    )
-    quarantined = warehouse.read(quarantine_name(table))
-    read = staged.groupBy("file_name").agg(F.count("*").alias("line_count"))
-    rejected = quarantined.groupBy("file_name").agg(F.count("*").alias("rejected_rows"))
-    counts = ("line_count", "loaded_rows", "rejected_rows", "price_total")
-    return (
-        warehouse.spark.sql(f"SELECT explode(array({strings(files)})) AS file_name")
-        .join(read, "file_name", "left")
-        .join(loaded, "file_name", "left")
-        .join(rejected, "file_name", "left")
-        .fillna(0, counts)
-        .select("file_name", *counts, "first_db_id", "last_db_id")
-    )
+    lines = lines.where(f"file_name IN ({strings(files)})")
+    delivery = delivery or fingerprint(lines)
+    if warehouse.delivered(table, delivery) is None:
+        with scratch_scope(warehouse.spark):
+            highest = warehouse.read(table).agg(F.max("db_id")).first()[0] or 0
+            rows = validate(warehouse, lines, PRICE_FILE, table, delivery)
+            warehouse.append(table, number_sales(rows, highest + 1, files), SALES_LAYOUT, delivery)
+    keys = warehouse.delivered(table, delivery).agg(F.min("db_id"), F.max("db_id")).first()
+    return warehouse.read(table).withColumn("is_new", F.col("db_id").between(*keys).eqNullSafe(True))

@@ -8,49 +8,109 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geovalue.filesystem import escape_glob
 from geovalue.functions.delimited import split_line
-from geovalue.functions.literals import strings
+from geovalue.operators.skew import broadcast_if_few
 from geovalue.scratch import materialize
 from geovalue.sources.fields import Field
-from geovalue.sources.schemas import FILE_LINES, FileFormat
+from geovalue.sources.schemas import FileFormat
 from geovalue.sources.tables import empty_table
 
+_BLOCK = ["path", "block"]
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of files with different names; `line_id` is the line number within the file.
 
-    A path may also be a folder of parts, which count as one file in the order of their names.
-    Large files are read by many tasks, and no line is shuffled to be numbered.
-    """
+def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each line with the block of the file that its task read, and a counter that rises in it."""
     if not paths:
-        return empty_table(spark, FILE_LINES)
-    names = strings(path.rstrip("/").rsplit("/", 1)[-1] for path in paths)
-    steps = "split(url_decode(replace(path, '+', '%2B')), '/')"
-    last, parent = f"element_at({steps}, -1)", f"element_at({steps}, -2)"
-    lines = materialize(
-        spark.read.text([escape_glob(path) for path in paths], lineSep="\n").selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS counter",
-            "value AS line_text",
-        )
+        return empty_table(spark, "path string, block bigint, counter bigint, line_text string")
+    return spark.read.text([escape_glob(path) for path in paths], lineSep="\n").selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS counter",
+        "value AS line_text",
     )
-    so_far = Window.partitionBy("file_name").orderBy("path", "block")
-    blocks = (
-        lines.groupBy("path", "block")
-        .agg(F.count("*").alias("size"), F.max("counter").alias("last_counter"))
-        .withColumn("file_name", F.expr(f"IF({last} IN ({names}), {last}, {parent})"))
-        .withColumn("last_line", F.sum("size").over(so_far))
+
+
+def file_names(paths: Sequence[str]) -> list[str]:
+    return [path.rstrip("/").rsplit("/", 1)[-1] for path in paths]
+
+
+def _blocks(lines: DataFrame, names: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per block, with its `file_name` and the `line_shift` from counter to line number."""
+    steps = "split(url_decode(replace(path, '+', '%2B')), '/')"
+    last, parent = F.expr(f"element_at({steps}, -1)"), F.expr(f"element_at({steps}, -2)")
+    so_far = Window.partitionBy("file_name").orderBy(*_BLOCK)
+    return (
+        lines.groupBy(*_BLOCK)
+        .agg(F.count("*").alias("line_count"), F.max("counter").alias("last_counter"), *aggregates)
+        .withColumn("file_name", F.when(last.isin(*names), last).otherwise(parent))
+        .withColumn("line_shift", F.sum("line_count").over(so_far) - F.col("last_counter"))
     )
-    return lines.join(blocks, ["path", "block"], "left").selectExpr(
-        "last_line - (last_counter - counter) AS line_id", "file_name", "line_text"
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of files with different names; `line_id` is the line number within the file.
+
+    A path may also be a folder of parts, which count as one file in the order of their names. Large
+    files are read by many tasks. Lines are numbered from the sizes of the blocks before theirs,
+    without a shuffle as long as one row per block is few enough to broadcast.
+    """
+    lines = materialize(_scan(spark, paths))
+    blocks = broadcast_if_few(materialize(_blocks(lines, file_names(paths))))
+    return lines.join(blocks, _BLOCK).selectExpr(
+        "counter + line_shift AS line_id", "file_name", "line_text"
     )
 
 
+def parse_files(spark: SparkSession, paths: Sequence[str], file_format: FileFormat) -> DataFrame:
+    """Read and parse files in one pass, for `ParsedFiles`. The result must be stored first."""
+    # The second counter advances only where it is evaluated, and so counts the accepted lines.
+    accepted = "IF(reason IS NULL, monotonically_increasing_id(), NULL) AS row_counter"
+    return parse_lines(_scan(spark, paths), file_format).selectExpr("*", accepted)
+
+
+class ParsedFiles:
+    """The stored result of `parse_files`, numbered like `read_lines` numbers lines.
+
+    Accepted lines get a `db_id` from 1 without gaps, file by file in the order of `names`.
+    """
+
+    def __init__(self, parsed: DataFrame, names: Sequence[str], *totals: Column) -> None:
+        blocks = _blocks(
+            parsed,
+            names,
+            F.count("row_counter").alias("loaded_rows"),
+            F.min("row_counter").alias("first_row"),
+            F.max("row_counter").alias("last_row"),
+            *totals,
+        ).where(F.col("file_name").isin(*names))
+        so_far = Window.orderBy(F.array_position(F.lit(list(names)), F.col("file_name")), *_BLOCK)
+        gapless = "loaded_rows = 0 OR last_row - first_row + 1 = loaded_rows"
+        key_shift = f"IF({gapless}, last_db_id - last_row, raise_error('The row counter has gaps.'))"
+        numbered = blocks.withColumn("last_db_id", F.sum("loaded_rows").over(so_far))
+        self.blocks = materialize(numbered.withColumn("key_shift", F.expr(key_shift)))
+        shifts = self.blocks.select(*_BLOCK, "file_name", "line_shift", "key_shift")
+        self._lines = parsed.join(broadcast_if_few(shifts), _BLOCK)
+
+    def rows(self, file_format: FileFormat) -> DataFrame:
+        accepted = self._lines.where("reason IS NULL")
+        return accepted.selectExpr("row_counter + key_shift AS db_id", *file_format.columns)
+
+    def rejects(self) -> DataFrame:
+        return self._lines.where("reason IS NOT NULL").selectExpr(
+            "counter + line_shift AS line_id", "file_name", "line_text", "reason"
+        )
+
+
+def parsed_file_names(parsed: DataFrame, names: Sequence[str]) -> set[str]:
+    """Those of `names` that have lines in a stored result of `parse_files`."""
+    found = _blocks(parsed, names).select("file_name").distinct()
+    return {row.file_name for row in found.collect()}
+
+
 def split_lines(lines: DataFrame, columns: Sequence[str], enclosure: str = "") -> DataFrame:
     """Add each line's fields as text `columns`, by position, and whether it is `well_formed`."""
     fields = split_line("line_text", len(columns), enclosure)
