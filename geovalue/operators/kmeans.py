@@ -16,7 +16,7 @@ from geovalue.functions.literals import double
 
 _HISTOGRAM_CELLS = 40_000
 _HISTOGRAM_REACH = 4.0
-_MAX_PASSES = 300
+_SEEDING_PASSES = 300
 
 
 def _stable(aggregate: str) -> str:
@@ -69,7 +69,7 @@ def _first_centres(points: DataFrame, axes: Sequence[str], k: int) -> np.ndarray
     centres = means[[sizes.argmax()]]
     while len(centres) < k and (odds := sizes * distances_to(centres).min(axis=1)).any():
         centres = np.vstack([centres, random.choice(means, p=odds / odds.sum())])
-    for _ in range(_MAX_PASSES):
+    for _ in range(_SEEDING_PASSES):
         nearest, before = distances_to(centres).argmin(axis=1), centres
         members = [nearest == index for index in np.unique(nearest)]
         centres = np.array([np.average(means[own], axis=0, weights=sizes[own]) for own in members])
@@ -79,14 +79,14 @@ def _first_centres(points: DataFrame, axes: Sequence[str], k: int) -> np.ndarray
 
 
 def _settled_centres(
-    points: DataFrame, axes: Sequence[str], k: int, tolerance: float
+    points: DataFrame, axes: Sequence[str], k: int, tolerance: float, max_passes: int
 ) -> np.ndarray:
     few = points.select(*axes).distinct().limit(k + 1).collect()
     if len(few) <= k:
         return np.array(sorted(few) or [[0.0] * len(axes)])
 
     previous, centres = None, _first_centres(points, axes, k)
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         while len(centres) < k:
             gap = f"array_min({_squared_distances(axes, centres)})"
             farthest = points.selectExpr(f"max(array({gap}, {', '.join(axes)}))").first()[0]
@@ -105,19 +105,19 @@ def _settled_centres(
         if sum(row.moved for row in clusters) <= tolerance * sum(row.size for row in clusters):
             return previous
         previous, centres = centres, np.array([row.mean for row in clusters])
-    return centres
+    raise ArithmeticError(f"The clusters did not settle in {max_passes} passes.")
 
 
 def with_cluster(
-    rows: DataFrame, columns: Sequence[str], k: int, tolerance: float = 0.005
+    rows: DataFrame, columns: Sequence[str], k: int, tolerance: float = 0.005, max_passes: int = 300
 ) -> DataFrame:
     """Add a `cluster` from 0 to k - 1, by k-means on a few columns after standardising them.
 
     Refinement ends when all k clusters are in use and at most the share `tolerance` of the rows
-    is nearer to another cluster's mean than to its own. `rows` is read once per pass, so it
-    should be stored.
+    is nearer to another cluster's mean than to its own. If `max_passes` do not get there, that is
+    an error. `rows` is read once per pass, so it should be stored.
     """
     axes = [f"_scaled_{index}" for index in range(len(columns))]
     points = _standardise(rows, columns, axes)
-    centres = _settled_centres(points, axes, k, tolerance)
+    centres = _settled_centres(points, axes, k, tolerance, max_passes)
     return points.selectExpr(*rows.columns, f"{_nearest(axes, centres)} AS cluster")

@@ -87,7 +87,8 @@ def segments(located: DataFrame, count: int = 8) -> DataFrame:
         located.where("price > 0")
         .groupBy("postcode_id")
         .agg(
-            F.expr("avg(ln(price)) AS log_price"),
+            # Unrounded, equal price levels would differ in their last digits and pass for distinct.
+            F.expr("round(avg(ln(price)), 9) AS log_price"),
             F.expr("ln(max(poi_count)) AS log_pois"),
             F.expr("count_if(property_type = 'F') / count(*) AS flat_share"),
         )

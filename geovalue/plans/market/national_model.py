@@ -24,11 +24,8 @@ from geovalue.scratch import materialize
 # Logarithms are kept as whole millionths, whose sums do not depend on the order of the rows.
 _UNIT = 1_000_000
 _LOG_PRICE = f"bigint(ln(price) * {_UNIT})"
-# Freak prices count as if they were off by at most this much, a factor of 4.5.
-_MAX_RESIDUAL = 1_500_000
 _PRIOR_SALES = 3
 _TREND_YEARS = 3
-_MAX_YEARS_AHEAD = 5
 
 _BROAD_EFFECTS = {
     "home": ("property_type", "new_build_flag", "tenure_type"),
@@ -43,8 +40,10 @@ def poi_bands(postcodes: DataFrame, places: DataFrame) -> DataFrame:
     return counted.groupBy("postcode").agg(F.expr("int(log2(max(poi_count))) AS poi_band"))
 
 
-def _residuals(estimated: DataFrame, keys: Sequence[str]) -> DataFrame:
-    residual = f"greatest(-{_MAX_RESIDUAL}, least({_MAX_RESIDUAL}, {_LOG_PRICE} - estimate))"
+def _residuals(estimated: DataFrame, keys: Sequence[str], cutoff: float | None) -> DataFrame:
+    residual = f"{_LOG_PRICE} - estimate"
+    if cutoff is not None:
+        residual = f"greatest({-round(cutoff * _UNIT)}, least({round(cutoff * _UNIT)}, {residual}))"
     sums = F.expr(f"sum({residual}) AS total"), F.expr("count(*) AS n")
     return estimated.groupBy(*keys).agg(*sums)
 
@@ -69,8 +68,14 @@ class NationalModel:
     effects: dict[str, DataFrame]
 
     @classmethod
-    def train(cls, sales: DataFrame, bands: DataFrame, path: str) -> NationalModel:
-        """Fit the model and save it in the new folder `path`."""
+    def train(
+        cls, sales: DataFrame, bands: DataFrame, path: str, huber_cutoff: float | None = 1.5
+    ) -> NationalModel:
+        """Fit the model and save it in the new folder `path`.
+
+        Effects follow the Huber loss: an error in log price pulls no harder beyond `huber_cutoff`,
+        by default a factor of 4.5. None gives the squared loss.
+        """
         spark, sales = sales.sparkSession, sales.where("price > 0")
 
         def save(name: str, table: DataFrame) -> DataFrame:
@@ -82,11 +87,11 @@ class NationalModel:
         )
         model = cls(dict(save("levels", yearly).collect()), {})
         for name, keys in _BROAD_EFFECTS.items():
-            effects = _residuals(model._with_estimate(sales), keys).selectExpr(
+            effects = _residuals(model._with_estimate(sales), keys, huber_cutoff).selectExpr(
                 *keys, f"total DIV (n + {_PRIOR_SALES}) AS effect"
             )
             model.effects[name] = save(name, effects)
-        local = _residuals(model._with_estimate(sales), ["postcode"])
+        local = _residuals(model._with_estimate(sales), ["postcode"], huber_cutoff)
         model.effects["postcode"] = save("postcode", _postcode_effects(local, bands))
         return model
 
@@ -107,7 +112,7 @@ class NationalModel:
         first, last = list(levels)[-_TREND_YEARS:][0], max(levels)
         growth = (levels[last] - levels[first]) // max(last - first, 1)
         level = " ".join(f"WHEN market_year <= {year} THEN {v}L" for year, v in levels.items())
-        years_ahead = f"least(year(date_of_transfer) - market_year, {_MAX_YEARS_AHEAD})"
+        years_ahead = "bigint(year(date_of_transfer) - market_year)"
         rows = sales.selectExpr(
             "*",
             f"least(year(date_of_transfer), {last}) AS market_year",
