@@ -38,6 +38,12 @@ def make_geometry(kind: str, *vertices: tuple[str, str]) -> str:
     return f"struct('{kind}' AS kind, array(array({path})) AS paths)"
 
 
+def envelope(paths: str) -> str:
+    """A struct of the `ENVELOPE` of a geometry's paths."""
+    ends = (f"array_{name[:3]}(flatten({paths}).{name[-1]}) AS {name}" for name in ENVELOPE)
+    return f"struct({', '.join(ends)})"
+
+
 def outline(kind: str, paths: str) -> str:
     """A geometry in the form that spatial joins work on.
 

@@ -63,9 +63,14 @@ def diameters(points: DataFrame, key: str) -> DataFrame:
     extents = points.groupBy(key).agg(
         F.expr("count(*) AS point_count"),
         F.expr(f"{length('max(x) - min(x)', 'max(y) - min(y)')} AS diameter"),
+        *(F.expr(f"{end}({c}) AS {end}_{c}") for end in ("min", "max") for c in "xy"),
     )
     # Up to two points span their bounding rectangle, so most groups never leave the JVM.
-    simple = extents.where("point_count <= 2").drop("point_count")
-    others = splittable_join(points, extents.where("point_count > 2"), [key], "left_semi")
+    simple = extents.where("point_count <= 2").select(key, "diameter")
+    # The diameter is at least the rectangle's longer side, which inner points cannot reach.
+    reach = length(*(f"greatest({c} - min_{c}, max_{c} - {c})" for c in "xy"))
+    others = splittable_join(points, extents.where("point_count > 2"), [key])
+    outer = f"{reach} * 1.000001D >= greatest(max_x - min_x, max_y - min_y)"
+    others = others.where(outer).select(*points.columns)
     corners = others.sortWithinPartitions(key).mapInPandas(corners_only, points.schema)
     return simple.unionByName(corners.groupBy(key).applyInPandas(measure, simple.schema))

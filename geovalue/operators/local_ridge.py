@@ -2,13 +2,15 @@
 
 Neighbouring targets share most of their rows, so a join would produce each row hundreds of times.
 Here Spark deals targets and rows out to tiles, and a task gets the sums of products for all targets
-of a tile by matrix multiplication. The sums are additive, so a crowded tile is cut into blocks.
+of a tile by matrix multiplication. A crowded tile is cut along its last axis, usually time, so that
+rows only go to targets within their reach. The sums are additive, so a tile that is still too large
+for a task at the length of one window is cut into blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,8 @@ from geovalue.functions.literals import double
 from geovalue.operators.grid import Axis, cell_columns, with_box_cells, with_point_cell
 from geovalue.operators.ridge import solve_ridge, upper_triangle
 from geovalue.operators.shipping import ship_with_tasks
-from geovalue.operators.skew import split_by_size, task_groups
+from geovalue.operators.skew import SizeSplit, split_by_size, task_groups
+from geovalue.scratch import materialize
 from geovalue.session import max_group_rows
 
 ship_with_tasks(__name__)
@@ -42,7 +45,7 @@ class Span:
 class LocalModel:
     """The features are the offsets along the `spans`, the other `features`, and a constant 1.
 
-    Rows are searched in order of the last span, so its tiles may be long.
+    Rows are searched in order of the last span, so its tiles may be many windows long.
     """
 
     spans: Sequence[Span]
@@ -72,23 +75,55 @@ def _matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
     return np.array([table[name].to_numpy() for name in columns], dtype=float)
 
 
+class _RunningSums:
+    """The sums of `values` over any range of rows, for each of their distinct `positions`."""
+
+    def __init__(self, places: np.ndarray, values: np.ndarray) -> None:
+        order = np.lexsort(places)
+        moves = np.diff(places[:, order], prepend=np.nan).any(axis=0)
+        self.positions = places[:, order[moves]]
+        self._keys = (np.cumsum(moves) - 1) * len(order) + order
+        self._origins = np.arange(moves.sum()) * len(order)
+        self._order, self._values, self._totals = order, values, None
+
+    def between(self, first: int, last: int) -> np.ndarray:
+        if self._totals is None:
+            # Differences of long sums would lose the digits that extended precision adds.
+            self._totals = np.zeros((len(self._order) + 1, self._values.shape[1]), np.longdouble)
+            np.cumsum(self._values[self._order], axis=0, dtype=np.longdouble, out=self._totals[1:])
+        low, high = (self._keys.searchsorted(self._origins + row) for row in (first, last))
+        return (self._totals[high] - self._totals[low]).astype(float)
+
+
 def _window_sums(
     places: np.ndarray, values: np.ndarray, centres: np.ndarray, spans: Sequence[Span]
 ) -> np.ndarray:
     """Per centre, the sum of the rows of `values` whose place is in its window.
 
-    `places` and `centres` have one line per span and are sorted by the last.
+    `places` and `centres` have one line per span and are sorted by the last. Along that one,
+    neighbouring centres share a core of rows. Where it is large, it enters as one sum per position,
+    so the work for a centre follows the positions around it and not the rows.
     """
+
+    def inside(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        return ((points[:, None] >= low) & (points[:, None] <= high)).all(axis=0).astype(float)
+
     lows = centres + [[span.low] for span in spans]
     highs = centres + [[span.high] for span in spans]
     sums = np.zeros((centres.shape[1], values.shape[1]))
+    running = _RunningSums(places[:-1], values)
     for offset in range(0, len(sums), _TARGETS_AT_ONCE):
         some = slice(offset, offset + _TARGETS_AT_ONCE)
         low, high = lows[:, some, None], highs[:, some, None]
-        first = places[-1].searchsorted(low[-1].min(), "left")
-        last = places[-1].searchsorted(high[-1].max(), "right")
-        near = places[:, None, first:last]
-        sums[some] = ((near >= low) & (near <= high)).all(axis=0).astype(float) @ values[first:last]
+        first, core_first = places[-1].searchsorted(low[-1, [0, -1], 0], "left")
+        core_last, last = places[-1].searchsorted(high[-1, [0, -1], 0], "right")
+        single_rows = [slice(first, last)]
+        if core_last - core_first > 3 * running.positions.shape[1]:
+            core = running.between(core_first, core_last)
+            sums[some] = inside(running.positions, low[:-1], high[:-1]) @ core
+            single_rows = [slice(first, core_first), slice(core_last, last)]
+        for rows in single_rows:
+            sums[some] += inside(places[:, rows], low, high) @ values[rows]
     return sums
 
 
@@ -128,6 +163,30 @@ def _in_blocks(crowded: DataFrame, model: LocalModel, limit: int) -> DataFrame:
     return copies.selectExpr("*", f"{block} AS _block")
 
 
+def deal_tiles(
+    targets: DataFrame, rows: DataFrame, keys: Sequence[str], model: LocalModel
+) -> SizeSplit:
+    """Targets and the copies of rows that they need, by `_tile`. Only `heavy` ones need blocks."""
+    limit = min(_MAX_TILE_ROWS, max_group_rows(rows.sparkSession))
+    axes = [_axis(span) for span in model.spans]
+    tiled = with_point_cell(targets, axes).unionByName(
+        with_box_cells(rows, axes), allowMissingColumns=True
+    )
+    tiled = tiled.select(*rows.columns, F.array(*cell_columns(axes)).alias("_tile"))
+    tiles = split_by_size(tiled, [*keys, "_tile"], limit)
+    if tiles.heavy is None:
+        return tiles
+    last = model.spans[-1]
+    short = [_axis(replace(last, tile_length=last.high - last.low or 1))]
+    crowded, is_target = tiles.heavy.drop("group_size"), F.col(model.weight).isNull()
+    sliced = with_point_cell(crowded.where(is_target), short).unionByName(
+        with_box_cells(crowded.where(~is_target), short)
+    )
+    tile = F.concat("_tile", F.array(*cell_columns(short))).alias("_tile")
+    slices = split_by_size(materialize(sliced.select(*rows.columns, tile)), [*keys, "_tile"], limit)
+    return replace(slices, light=tiles.light.unionByName(slices.light))
+
+
 def fit_local_ridge(
     targets: DataFrame, rows: DataFrame, keys: Sequence[str], model: LocalModel
 ) -> DataFrame:
@@ -139,19 +198,14 @@ def fit_local_ridge(
     rows = rows.select(*targets.columns, *model.features, model.label, model.weight)
     names = {(i, j): f"_m{i}_{j}" for i, j in upper_triangle(model.constant + 2)}
     columns = [*targets.dtypes, *((name, "double") for name in names.values())]
-    axes = [_axis(span) for span in model.spans]
-    tile = [*keys, *cell_columns(axes)]
+    tile = [*keys, "_tile"]
 
     def sum_up(tiled: DataFrame, group: Sequence[str]) -> DataFrame:
         return task_groups(tiled, group).applyInArrow(
             lambda table: _tile_sums(table, keys, model, names), ", ".join(map(" ".join, columns))
         )
 
-    tiled = with_point_cell(targets, axes).unionByName(
-        with_box_cells(rows, axes), allowMissingColumns=True
-    )
-    limit = min(_MAX_TILE_ROWS, max_group_rows(rows.sparkSession))
-    tiles = split_by_size(tiled, tile, limit)
+    tiles = deal_tiles(targets, rows, keys, model)
     sums = sum_up(tiles.light, tile)
     if tiles.heavy is not None:
         parts = sum_up(_in_blocks(tiles.heavy, model, limit), [*tile, "_block"])

@@ -17,6 +17,7 @@ from geovalue.operators.proximity import (
 )
 from geovalue.operators.skew import splittable_join, spread
 from geovalue.scratch import materialize
+from geovalue.session import max_broadcast_rows
 
 # Sides of nested square regions in metres. The first holds the whole projected globe.
 _REGION_SIDES = (2**26, 2**21, 2**17, 2**13, 2**9)
@@ -53,6 +54,9 @@ def _search_regions(points: DataFrame, shapes: DataFrame, keys: Sequence[str]) -
             )
             .select("*", "_anchor.*")
         )
+        # The widest regions are hot keys, but the globe has room for only so many within them.
+        if (_REGION_SIDES[0] // inner_side) ** 2 < max_broadcast_rows(points.sparkSession):
+            inner_regions = F.broadcast(inner_regions)
         bound = f"min({DISTANCE_TO_ANCHOR}) OVER (PARTITION BY x, y) + {_ROUNDING_M}"
         candidates = (
             splittable_join(candidates.drop("_bound"), inner_regions, ["_region"])

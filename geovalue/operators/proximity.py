@@ -9,6 +9,7 @@ the edges exploded into rows so that the arithmetic stays in generated code.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from geovalue.functions import geometry
 from geovalue.functions.literals import double
 from geovalue.operators.grid import Axis, box_join
+from geovalue.operators.skew import broadcast_if_few
 
 DISTANCE_TO_ANCHOR = geometry.length("anchor_x - x", "anchor_y - y")
 _ANCHOR_IN_BOX = "anchor_x >= west AND anchor_x <= east AND anchor_y >= south AND anchor_y <= north"
@@ -99,6 +101,31 @@ def shapes_within(points: DataFrame, shapes: DataFrame, *radii: float) -> DataFr
     )
 
 
+def near_boxes(shapes: DataFrame, envelope: str, boxes: DataFrame, side: float) -> DataFrame:
+    """A cheap filter in degrees that keeps every shape whose `envelope` meets one of the boxes.
+
+    A shape is filed under its south-west corner, in the finest of several grids whose cells are no
+    smaller than itself. It can then only meet a box from the box's own cells or the ones before.
+    """
+    levels = range(math.ceil(math.log(720 / min(side, 360), 4)) + 1)
+    lengths = [double(side * 4**level) for level in levels]
+    span = "greatest(_own.max_x - _own.min_x, _own.max_y - _own.min_y) * 1.001"
+    finest = " ".join(f"WHEN {span} <= {length} THEN {length}" for length in lengths)
+    filed = shapes.selectExpr("*", f"{envelope} AS _own").selectExpr(
+        *shapes.columns,
+        f"CASE {finest} END AS _length",
+        *(f"floor(_own.min_{c} / _length) AS _cell_{c}" for c in "xy"),
+    )
+    cells = boxes.selectExpr("*", f"explode(array({', '.join(lengths)})) AS _length")
+    for c, low, high in ("x", "west", "east"), ("y", "south", "north"):
+        reached = f"sequence(floor({low} / _length) - 1, floor({high} / _length))"
+        cells = cells.selectExpr("*", f"explode({reached}) AS _cell_{c}")
+    # As one hash the key is never null, so no filter on it works the envelope out a second time.
+    cell = F.xxhash64("_length", "_cell_x", "_cell_y").alias("_cell")
+    reachable = broadcast_if_few(cells.select(cell).distinct())
+    return filed.select(*shapes.columns, cell).join(reachable, "_cell", "semi").drop("_cell")
+
+
 def _envelopes_meeting(
     boxes: DataFrame, outlines: DataFrame, width: float, height: float, weight: str
 ) -> DataFrame:

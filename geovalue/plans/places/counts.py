@@ -11,15 +11,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geovalue.functions.geometry import length, outline
+from geovalue.functions.geometry import outline
 from geovalue.functions.literals import double
-from geovalue.operators.coordinates import POSITION, distinct_positions, join_on_position
+from geovalue.operators.coordinates import (
+    POSITION,
+    distinct_positions,
+    join_on_position,
+    with_metres,
+)
 from geovalue.operators.nearest import nearest_shape
 from geovalue.operators.proximity import shapes_within
 from geovalue.operators.skew import splittable_join
 from geovalue.plans.comparables.geocoding import listings
-from geovalue.plans.places.features import distinct_places
-from geovalue.scratch import materialize
+from geovalue.plans.places.features import at_first_vertex, distinct_places
+from geovalue.scratch import materialize, side_by_side
 from geovalue.settings import POI_KEYS, Search
 
 
@@ -97,23 +102,25 @@ def with_nearest_poi(rows: DataFrame, places: DataFrame) -> DataFrame:
     return join_on_position(rows, nearest.select(*POSITION, "feature_id", "distance_m"))
 
 
-def blurred_places(places: DataFrame, blur_m: float = 100.0) -> DataFrame:
-    """Fewer and simpler places, none of whose distances changes by more than `blur_m`.
+def blurred_places(pois: DataFrame, blur_m: float = 100.0) -> DataFrame:
+    """Fewer and simpler places for the POIs, none of whose distances changes by over `blur_m`.
 
-    A place that lies wholly within the blur of a grid point moves there and merges with the others
-    that do. That holds for every single point, so their density no longer affects the work.
+    A single point moves to the nearest point of a grid and merges with the others there, before any
+    outline is built. The density of such POIs then no longer affects the work.
     """
-    spacing = double(blur_m * 1.4)
-    x, y = (f"rint((outline.min_{c} + outline.max_{c}) / 2 / {spacing}) * {spacing}" for c in "xy")
-    farthest = length(*(f"greatest({c} - outline.min_{c}, outline.max_{c} - {c})" for c in "xy"))
-    snapped = places.selectExpr(
-        "*", f"{x} AS x", f"{y} AS y", f"{farthest} < {double(blur_m * 0.999)} AS fits"
+    spacing, single = double(blur_m * 1.4), "size(flatten(geom.paths)) = 1"
+    snapped = with_metres(at_first_vertex(pois.where(single))).selectExpr(
+        "feature_id", *(f"rint({c} / {spacing}) * {spacing} AS {c}" for c in "xy")
     )
     grid_point = outline("'point'", "array(array(struct(x, y)))")
     merged = (
-        snapped.where("fits")
-        .groupBy("x", "y")
-        .agg(F.min("feature_id").alias("feature_id"), F.sum("copies").alias("copies"))
+        snapped.groupBy("x", "y")
+        .agg(F.min("feature_id").alias("feature_id"), F.count("*").alias("copies"))
         .selectExpr("feature_id", "copies", f"{grid_point} AS outline")
     )
-    return materialize(merged.unionByName(snapped.where("NOT fits").select(*merged.columns)))
+    points, shapes = side_by_side(
+        pois.sparkSession,
+        lambda: materialize(merged),
+        lambda: distinct_places(pois.where(f"NOT {single}")),
+    )
+    return points.unionByName(shapes.select(*points.columns))

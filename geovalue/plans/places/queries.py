@@ -9,6 +9,7 @@ from geovalue.operators.coordinates import POSITION, with_metres
 from geovalue.plans.comparables.geocoding import listings
 from geovalue.plans.places import counts, features, pairs
 from geovalue.plans.places.clusters import cluster_pois
+from geovalue.plans.places.duplicates import duplicate_places
 from geovalue.settings import POI_KEYS, Search
 from geovalue.sources.tables import Tables
 
@@ -103,7 +104,7 @@ def nearest_poi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_poi_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The POIs within 1 km of every postcode listing, with the circle blurred by up to 100 m."""
-    blurred = counts.blurred_places(_places(spark, data_dir))
+    blurred = counts.blurred_places(_pois(spark, data_dir))
     counted = counts.with_poi_count(_postcodes(spark, data_dir, "postcode"), blurred, min_count=0)
     return counted.selectExpr("postcode_id", "postcode", "poi_count AS poi_estimate")
 
@@ -111,3 +112,8 @@ def approx_poi_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def poi_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point POIs grouped by chains of neighbours at most 100 m apart."""
     return cluster_pois(_pois(spark, data_dir))
+
+
+def poi_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The POIs that seem to be one place mapped more than once, which inflates the counts."""
+    return duplicate_places(_pois(spark, data_dir))

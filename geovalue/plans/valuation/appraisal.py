@@ -9,15 +9,15 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geovalue.functions.literals import strings
+from geovalue.functions.literals import double, strings
 from geovalue.functions.projection import valid_position
 from geovalue.operators.coordinates import POSITION, with_double_position
 from geovalue.operators.local_ridge import LocalModel, Span, fit_local_ridge
+from geovalue.operators.ranking import describe_groups
 from geovalue.operators.ridge import prediction
 from geovalue.operators.skew import splittable_join
 from geovalue.plans.places.counts import with_poi_count
@@ -48,30 +48,81 @@ def _daily_sales(counted: DataFrame) -> DataFrame:
     return materialize(counted.groupBy(*_SPOT, "poi_count").agg(*totals))
 
 
-def _appraise(
-    homes: DataFrame, spots: DataFrame, daily: DataFrame, search: Search, fit: Fit
-) -> DataFrame:
-    """Add `n` and `predicted_price` to homes, from a model at each of their distinct `spots`."""
+def _two_rows_per_position(counted: DataFrame, date: datetime.date) -> DataFrame:
+    """Two rows with the same sums of products as all the sales of one type and position.
+
+    They lie a standard deviation either side of the mean day, on the line of price against time.
+    """
+    days = F.col("day") - F.unix_date(F.lit(date))
+    moments = counted.groupBy("property_type", *POSITION, "poi_count").agg(
+        (F.count("*") / 2).alias("sale_count"),
+        F.avg(days).alias("mean_days"),
+        F.stddev_pop(days).alias("spread"),
+        F.avg("price").alias("level"),
+        F.coalesce(F.regr_slope("price", days), F.lit(0)).alias("slope"),
+    )
+    return materialize(
+        moments.selectExpr("*", "explode(array(-spread, spread)) AS step").selectExpr(
+            "*", "mean_days + step AS days", "level + slope * step AS mean_price"
+        )
+    )
+
+
+def _box_spans(search: Search) -> list[Span]:
     reaches = zip(POSITION, (search.latitude_reach, search.longitude_reach))
-    spans = [
-        *(Span(column, -reach, reach, 2 * reach) for column, reach in reaches),
-        Span("day", -search.days_before, search.days_after, _WINDOWS_PER_TILE * search.window_days),
-    ]
-    model = LocalModel(spans, ["poi_count"], "mean_price", "sale_count", fit.alpha)
-    models = fit_local_ridge(spots, daily, ["property_type"], model)
-    return splittable_join(homes, models, _SPOT, "left").selectExpr(
+    return [Span(column, -reach, reach, 2 * reach) for column, reach in reaches]
+
+
+def _appraise(homes: DataFrame, spots: DataFrame, rows: DataFrame, model: LocalModel) -> DataFrame:
+    """Add `n` and `predicted_price` to homes, from a model at each of their distinct `spots`."""
+    models = fit_local_ridge(spots, rows, ["property_type"], model)
+    return splittable_join(homes, models, ["property_type", *model.coordinates], "left").selectExpr(
         "*", "coalesce(bigint(total_weight), 0) AS n", f"{_OWN_PRICE} AS predicted_price"
     )
 
 
+def backtest_model(search: Search = Search(), fit: Fit = Fit()) -> LocalModel:
+    """The model of a sale, on the pooled sales of the days before it."""
+    past = Span("day", -search.days_before, -1, _WINDOWS_PER_TILE * search.days_before)
+    spans = [*_box_spans(search), past]
+    return LocalModel(spans, ["poi_count"], "mean_price", "sale_count", fit.alpha)
+
+
 def backtest(market: Market, search: Search = Search(), fit: Fit = Fit()) -> DataFrame:
     """Value every distinct geocoded sale from the comparables sold on the days before it."""
     sales = materialize(_counted_sales(market.distinct_sales, _counted_listings(market, search)))
     daily = _daily_sales(sales)
-    spots = daily.where(valid_position())
-    return _appraise(sales, spots, daily, replace(search, days_after=-1), fit).select(
-        "db_id", "postcode_id", "price", "n", "predicted_price"
+    valued = _appraise(sales, daily.where(valid_position()), daily, backtest_model(search, fit))
+    return valued.select("db_id", "postcode_id", "price", "n", "predicted_price")
+
+
+def accuracy(
+    tested: DataFrame, sales: DataFrame, close_within: float = 0.2, fit: Fit = Fit()
+) -> DataFrame:
+    """The bias and error of a `backtest` per county, type, year and `evidence` in comparables."""
+    group = ["county", "property_type", "sale_year", "evidence"]
+    rows = materialize(
+        tested.where("price > 0")
+        .join(sales.drop("price"), "db_id")
+        .selectExpr(
+            *("county", "property_type", "price", "predicted_price"),
+            "year(date_of_transfer) AS sale_year",
+            f"IF(n = 0, 'none', IF(n < {fit.min_comparables}, 'few', 'enough')) AS evidence",
+            "predicted_price / price AS ratio",
+            "abs(ratio - 1) AS error",
+        )
+    )
+    report = rows.groupBy(*group).agg(
+        F.expr("count(*) AS sale_count"),
+        F.expr(f"avg(int(error <= {double(close_within)})) AS close_share"),
+        F.expr("sqrt(avg(pow(predicted_price - price, 2))) AS rmse"),
+        F.expr("max(price) - min(price) AS price_range"),
     )
+    for value in "ratio", "error":
+        medians = describe_groups(rows, group, value, {f"median_{value}": 0.5})
+        report = report.join(medians.select(*group, f"median_{value}"), group, "left")
+    figures = "sale_count", "median_ratio", "median_error", "close_share", "rmse"
+    return report.selectExpr(*group, *figures, "try_divide(rmse, price_range) AS nrmse")
 
 
 def value_postcodes(
@@ -85,14 +136,17 @@ def value_postcodes(
 
     def as_homes(positions: DataFrame) -> DataFrame:
         types = f"explode(array({strings(property_types)})) AS property_type"
-        return positions.selectExpr("*", f"unix_date(DATE '{date}') AS day", types)
+        return positions.selectExpr("*", types)
 
     first, last = (date + datetime.timedelta(d) for d in (-search.days_before, search.days_after))
     in_window = market.distinct_sales.where(F.col("date_of_transfer").between(first, last))
     listings = _counted_listings(market, search)
     live = listings.where(f"status = 'live' AND {valid_position()}")
     spots = as_homes(live.select(*POSITION).distinct())
-    daily = _daily_sales(_counted_sales(in_window, listings))
-    return _appraise(as_homes(live), spots, daily, search, fit).select(
+    # With one date for all homes, time is just another feature and needs no place in the tiles.
+    rows = _two_rows_per_position(_counted_sales(in_window, listings), date)
+    features = ["days", "poi_count"]
+    model = LocalModel(_box_spans(search), features, "mean_price", "sale_count", fit.alpha)
+    return _appraise(as_homes(live), spots, rows, model).select(
         "postcode_id", "property_type", "n", "poi_count", "predicted_price"
     )

@@ -12,12 +12,13 @@ from geovalue.functions.literals import double, string
 from geovalue.operators.ranking import rank_within
 from geovalue.operators.ridge import Moments, fit_ridge, prediction, solve_ridge, with_leverage
 from geovalue.operators.skew import splittable_join
-from geovalue.plans.valuation.folds import forward_folds, random_folds
+from geovalue.plans.valuation.folds import forward_folds
 from geovalue.plans.valuation.predict import (
     PREDICTED_PRICE,
     TESTING,
     TRAINING,
     fold_sums,
+    labelled_folds,
     validated_models,
     with_residuals,
 )
@@ -36,7 +37,7 @@ ABLATIONS = {
 def score_comparables(study: Study, fit: Fit = Fit()) -> DataFrame:
     """The fold, fitted price and residual of every comparable under the main valuation's model."""
     sale = ("db_id", "postcode_id", "price", "fold")
-    rows = study.with_features(random_folds(study.comparables, fit))
+    rows = labelled_folds(study, fit)
     rows = materialize(rows.select("question_id", *sale, *FEATURES))
     scored = with_residuals(rows, validated_models(rows, fit))
     return study.for_requests(scored).select("request_id", *sale, "fitted_price", "residual")
@@ -44,7 +45,7 @@ def score_comparables(study: Study, fit: Fit = Fit()) -> DataFrame:
 
 def edge_undercount(study: Study) -> DataFrame:
     """Per request, the POIs that its comparables miss because only those in its box count."""
-    pooled = replace(study, pooled=True)
+    pooled = replace(study, pooled=True, whole_map=True)
     gaps = pooled.labelled.groupBy("question_id").agg(
         F.expr("sum(sale_count) AS n"),
         F.expr("sum(sale_count * boxed_count) AS boxed_total"),
@@ -57,7 +58,7 @@ def edge_undercount(study: Study) -> DataFrame:
 
 def _testable_sums(study: Study, fit: Fit) -> DataFrame:
     """Any number of models can be fitted and tested on these sums, with no second pass."""
-    rows = study.with_features(forward_folds(study.comparables, fit))
+    rows = study.with_features(forward_folds(study.gathered().comparables, fit))
     return fold_sums(rows).where("n > n_train")
 
 
@@ -135,7 +136,7 @@ def price_bands(study: Study, coverage: float = 0.9, fit: Fit = Fit()) -> DataFr
 
     The width is null where the test fold is too small to promise the `coverage`.
     """
-    rows = study.with_features(forward_folds(study.comparables, fit))
+    rows = study.with_features(forward_folds(study.gathered().comparables, fit))
     rows = materialize(rows.select("question_id", "fold", *FEATURES, "price"))
     models = materialize(
         validated_models(rows, fit).select("question_id", "n", "n_train", "coefficients")

@@ -1,39 +1,79 @@
-"""Splitting the comparables of each question into a training and a test fold of exact sizes.
-
-Both splits add `position`, `n`, `n_train` and `fold` to `Study.comparables`.
-"""
+"""Splitting the comparables of each question into a training and a test fold of exact sizes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from geovalue.operators.ranking import rank_within
+from geovalue.operators.skew import splittable_join
+from geovalue.scratch import materialize
 from geovalue.settings import Fit
 
+_QUESTION = ["question_id"]
+_TIES = ("db_id", "postcode_id")
+_HISTOGRAM_BITS = 5
 
-def _split(comparables: DataFrame, order: str, fit: Fit) -> DataFrame:
-    ranked = rank_within(comparables, ["question_id"], [order, "db_id", "postcode_id"])
-    return ranked.withColumnRenamed("group_size", "n").selectExpr(
-        "*",
-        # In decimal arithmetic a whole product stays whole and is not rounded up by one.
-        f"bigint(ceil(n * {fit.train_share}BD)) AS n_train",
-        "IF(position < n_train, 'train', 'test') AS fold",
-    )
 
+def _training_size(size: str, fit: Fit) -> str:
+    # In decimal arithmetic a whole product stays whole and is not rounded up by one.
+    return f"bigint(ceil({size} * {fit.train_share}BD))"
 
-def random_folds(comparables: DataFrame, fit: Fit = Fit()) -> DataFrame:
-    """Train on a random share.
 
-    The order is that of a seeded hash of the question and the sale, so neither a retried task nor
-    the layout of the input nor any other request can change it.
+def _with_draw(comparables: DataFrame, fit: Fit) -> DataFrame:
+    """Add a seeded hash of the question and the sale as the random order.
+
+    Neither a retried task nor the layout of the input nor any other request can change it.
     """
     question = "request_latitude, request_longitude, valuation_date"
-    # A sale that came from an update message has no key.
+    # A sale that a stream has inserted has no key.
     sale = "coalesce(db_id, xxhash64(price, days))"
     draw = f"xxhash64({fit.seed}L, {question}, {sale}, postcode_id) AS draw"
-    return _split(comparables.selectExpr("*", draw), "draw", fit).drop("draw")
+    return comparables.selectExpr("*", draw)
+
+
+def _split(rows: DataFrame, order: str, bucket: str, fit: Fit) -> DataFrame:
+    """Add the `fold`, where the first rows by `order` train. `bucket` must rise with the order.
+
+    A histogram shows the bucket in which a question's training fold ends. Only that one is sorted.
+    """
+    rows = rows.selectExpr("*", f"{bucket} AS _bucket")
+    question = Window.partitionBy(*_QUESTION)
+    before = F.sum("count").over(question.orderBy("_bucket")) - F.col("count")
+    boundaries = materialize(
+        rows.groupBy(*_QUESTION, "_bucket")
+        .count()
+        .withColumns({"before": before, "n": F.sum("count").over(question)})
+        .withColumn("_room", F.expr(f"{_training_size('n', fit)} - before"))
+        .where("_room BETWEEN 1 AND count")
+        .selectExpr(*_QUESTION, "_bucket AS _boundary", "_room")
+    )
+    placed = splittable_join(rows, boundaries, _QUESTION)
+    clear = placed.where("_bucket != _boundary").withColumn("trains", F.expr("_bucket < _boundary"))
+    close = rank_within(placed.where("_bucket = _boundary"), _QUESTION, [order, *_TIES])
+    close = close.withColumn("trains", F.expr("position < _room")).select(*clear.columns)
+    fold = "IF(trains, 'train', 'test') AS fold"
+    return clear.union(close).selectExpr(*rows.drop("_bucket").columns, fold)
+
+
+def random_folds(comparables: DataFrame, fit: Fit = Fit()) -> DataFrame:
+    """Add the `fold` to `Study.comparables`, training on a random share."""
+    bucket = f"shiftright(draw, {64 - _HISTOGRAM_BITS})"
+    return _split(_with_draw(comparables, fit), "draw", bucket, fit).drop("draw")
 
 
 def forward_folds(comparables: DataFrame, fit: Fit = Fit()) -> DataFrame:
-    """Train on the earlier sales and test on the latest."""
-    return _split(comparables, "days", fit)
+    """Add the `fold`, training on the earlier sales and testing on the latest."""
+    return _split(comparables, "days", "shiftright(days, 3)", fit)
+
+
+def shuffled(comparables: DataFrame, fit: Fit = Fit()) -> DataFrame:
+    """The whole order behind `random_folds`: each row's `position`, `n`, `n_train` and `fold`."""
+    ranked = rank_within(_with_draw(comparables, fit), _QUESTION, ["draw", *_TIES])
+    return ranked.selectExpr(
+        *comparables.columns,
+        "position",
+        "group_size AS n",
+        f"{_training_size('group_size', fit)} AS n_train",
+        "IF(position < n_train, 'train', 'test') AS fold",
+    )

@@ -2,22 +2,45 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from geovalue.plans.loading.postcodes import load_postcodes
-from geovalue.plans.loading.sales import load_sales
-from geovalue.plans.valuation.folds import random_folds
-from geovalue.plans.valuation.predict import value_folds
-from geovalue.plans.valuation.study import Market, Study
+from geovalue.plans.loading.postcodes import POSTCODE_TABLE, load_postcodes
+from geovalue.plans.loading.sales import SALES_TABLE, load_sales
+from geovalue.plans.valuation.predict import labelled_folds, value_folds
+from geovalue.plans.valuation.study import FEATURES, Market, Study
+from geovalue.scratch import scratch_scope, side_by_side
 from geovalue.settings import Fit, Search
-from geovalue.sources.warehouse import Warehouse
+from geovalue.sources.warehouse import Warehouse, fingerprint
 
-FOLDS_TABLE = "comparable_folds"
 PREDICTIONS_TABLE = "predictions"
 
 
+def load_market(
+    warehouse: Warehouse,
+    price_folder: str,
+    postcode_path: str,
+    features: DataFrame,
+    sales_table: str = SALES_TABLE,
+    postcode_table: str = POSTCODE_TABLE,
+) -> Market:
+    """The market of the two named tables. One that does not exist is first loaded from its files."""
+    sales, postcodes = side_by_side(
+        warehouse.spark,
+        lambda: load_sales(warehouse, price_folder, sales_table),
+        lambda: load_postcodes(warehouse, postcode_path, postcode_table),
+    )
+    return Market(sales, postcodes, features)
+
+
+def _check_same_run(warehouse: Warehouse, table: str, run: dict[str, object]) -> None:
+    described = {name: F.lit(str(value)) for name, value in run.items()}
+    note = warehouse.spark.range(1, numPartitions=1).withColumns(described)
+    begun = warehouse.ensure(f"{table}_run", lambda: note).first()
+    if changed := [name for name, value in run.items() if begun[name] != str(value)]:
+        raise ValueError(f"{table} was begun with other {' and '.join(changed)}. Name a new table.")
+
+
 def value_from_files(
     warehouse: Warehouse,
     price_folder: str,
@@ -26,22 +49,37 @@ def value_from_files(
     requests: DataFrame,
     search: Search = Search(),
     fit: Fit = Fit(),
+    sales_table: str = SALES_TABLE,
+    postcode_table: str = POSTCODE_TABLE,
+    table: str = PREDICTIONS_TABLE,
 ) -> DataFrame:
-    """Store the sales, the postcodes, each comparable's fold and the predictions, in that order.
+    """Store the sales and postcodes, the labelled comparables as `<table>_folds`, and `table`.
 
-    Run again after a stop, it skips the finished tables. Folds follow from the seed, so the result
-    is that of an unbroken run.
+    The predictions are made from the stored folds. Run again after a stop, it skips the finished
+    tables. It refuses to carry on if the inputs or the settings are not those it began with.
     """
-    sales = load_sales(warehouse, price_folder)
-    postcodes = load_postcodes(warehouse, postcode_path)
-    study = Study(Market(sales, postcodes, features), requests, search)
+    spark, names = warehouse.spark, (sales_table, postcode_table)
+    market, asked, mapped = side_by_side(
+        spark,
+        lambda: load_market(warehouse, price_folder, postcode_path, features, *names),
+        lambda: fingerprint(requests),
+        lambda: fingerprint(features),
+    )
+    run = {
+        "files": (price_folder, postcode_path),
+        "tables": [(name, warehouse.version(name)) for name in names],
+        "requests": asked,
+        "features": mapped,
+        "settings": (search, fit),
+    }
+    _check_same_run(warehouse, table, run)
+    study = Study(market, requests, search)
 
-    @cache
-    def folds() -> DataFrame:
-        return random_folds(study.comparables, fit)
+    def draw_folds() -> DataFrame:
+        keys = "request_id", "question_id", "db_id", "postcode_id"
+        rows = study.for_requests(labelled_folds(study, fit))
+        return rows.select(*keys, "fold", *FEATURES, "price")
 
-    warehouse.ensure(
-        FOLDS_TABLE,
-        lambda: study.for_requests(folds()).select("request_id", "db_id", "postcode_id", "fold"),
-    )
-    return warehouse.ensure(PREDICTIONS_TABLE, lambda: value_folds(study, folds(), fit))
+    with scratch_scope(spark):
+        folds = warehouse.ensure(f"{table}_folds", draw_folds).where("request_id = question_id")
+        return warehouse.ensure(table, lambda: value_folds(study, folds, fit))

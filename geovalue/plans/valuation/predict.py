@@ -12,6 +12,7 @@ from geovalue.operators.ridge import Moments, prediction, solve_ridge
 from geovalue.operators.skew import splittable_join
 from geovalue.plans.valuation.folds import random_folds
 from geovalue.plans.valuation.study import FEATURES, OWN_FEATURES, Market, Study
+from geovalue.scratch import keep_only_result, side_by_side
 from geovalue.settings import Fit, Search
 
 PREDICTION_COLUMNS = (
@@ -51,10 +52,10 @@ def validated_models(split_rows: DataFrame, fit: Fit = Fit()) -> DataFrame:
 
 
 def value_folds(study: Study, folds: DataFrame, fit: Fit = Fit()) -> DataFrame:
-    """The `PREDICTION_COLUMNS` and `mean_price` of each request, given its comparables' folds."""
+    """The `PREDICTION_COLUMNS` and `mean_price` of each request, from its labelled folds."""
     doubtful = f"n < {fit.min_comparables} OR rmse > {double(fit.max_nrmse)} * test_range"
     return (
-        study.answers(validated_models(study.with_features(folds), fit))
+        study.answers(validated_models(folds, fit))
         .fillna({"n_train": 0})
         .selectExpr(
             "*",
@@ -68,16 +69,28 @@ def value_folds(study: Study, folds: DataFrame, fit: Fit = Fit()) -> DataFrame:
     )
 
 
+def labelled_folds(study: Study, fit: Fit = Fit()) -> DataFrame:
+    """The labelled rows with their `random_folds`, which are drawn while the POIs are counted."""
+    comparables = study.gathered().comparables
+    steps = lambda: random_folds(comparables, fit), lambda: study.poi_counts
+    return study.with_features(side_by_side(comparables.sparkSession, *steps)[0])
+
+
 def value_requests(
     market: Market, requests: DataFrame, search: Search = Search(), fit: Fit = Fit()
 ) -> DataFrame:
     """One row per request with its price, its model, the model's test errors and a status.
 
     The status is "no_data" without comparables, "low_confidence" if they are few or the test error
-    is large, and otherwise "ok". The price is the model's own and can be negative.
+    is large, and otherwise "ok". The price is the model's own and can be negative. The result is
+    stored, and the far larger tables behind it are freed.
     """
-    study = Study(market, requests, search)
-    return value_folds(study, random_folds(study.comparables, fit), fit).drop("mean_price")
+
+    def value() -> DataFrame:
+        study = Study(market, requests, search)
+        return value_folds(study, labelled_folds(study, fit), fit).drop("mean_price")
+
+    return keep_only_result(requests.sparkSession, value)
 
 
 def single_request(

@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from geovalue.plans.valuation import appraisal, diagnostics, predict, variants
-from geovalue.plans.valuation.folds import forward_folds, random_folds
+from geovalue.plans.valuation.folds import forward_folds, shuffled
 from geovalue.plans.valuation.study import FEATURES, Market, Study
 from geovalue.scratch import materialize
 from geovalue.settings import Search
@@ -31,7 +31,7 @@ def labelled_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's comparables in a seeded random order, split 80/20."""
     study = _study(spark, data_dir)
-    return study.for_requests(random_folds(study.comparables)).selectExpr(
+    return study.for_requests(shuffled(study.comparables)).selectExpr(
         *_COMPARABLE, "n", "n_train", "position AS shuffle_position", "fold"
     )
 
@@ -60,7 +60,8 @@ def valuation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's error on its latest comparables after training on the earlier ones."""
     study = _study(spark, data_dir)
-    return predict.value_folds(study, forward_folds(study.comparables)).selectExpr(
+    folds = study.with_features(forward_folds(study.gathered().comparables))
+    return predict.value_folds(study, folds).selectExpr(
         "request_id", "n", "n_train", "n - n_train AS n_test", "rmse", "nrmse", "status"
     )
 
@@ -120,6 +121,11 @@ def valuation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return appraisal.backtest(Market.of(Tables(spark, data_dir)))
 
 
+def backtest_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bias and error of the backtest by county, property type, year and amount of evidence."""
+    return appraisal.accuracy(valuation_backtest(spark, data_dir), Tables(spark, data_dir).sales)
+
+
 def postcode_valuations(
     spark: SparkSession, data_dir: str, date: datetime.date = datetime.date(2020, 7, 1)
 ) -> DataFrame:

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geovalue.functions.geometry import envelope
 from geovalue.functions.projection import valid_position
 from geovalue.operators.coordinates import POSITION, with_double_position
+from geovalue.operators.proximity import near_boxes
 from geovalue.operators.skew import splittable_join
 from geovalue.plans.comparables.geocoding import distinct_geocoded
 from geovalue.plans.comparables.search import BOUNDS, matching_sales, search_boxes
 from geovalue.plans.places.boxed_counts import BoxedPoiCounts
 from geovalue.plans.places.features import distinct_places, select_pois
-from geovalue.scratch import materialize
+from geovalue.scratch import materialize, side_by_side
 from geovalue.settings import POI_KEYS, Search
+from geovalue.sources.layout import Layout
 from geovalue.sources.tables import Tables
 
 QUESTION = (*POSITION, "valuation_date", "property_type")
@@ -24,6 +27,9 @@ FEATURES = ("d_lat", "d_lon", "poi_count", "days", "one")
 # The features of the home being valued: it lies at the origin of place and time.
 OWN_FEATURES = ("0", "0", "poi_count", "0", "1")
 
+_SALES_BY_DATE_AND_PLACE = Layout(across_files="date_of_transfer", within_files="latitude")
+_PLACES_BY_PLACE = Layout("outline_degrees.min_y", "outline_degrees.min_x", key="feature_id")
+
 
 @dataclass
 class Market:
@@ -43,8 +49,9 @@ class Market:
 
     def prepared(self) -> Market:
         """A copy with its derived tables stored, for valuing one batch after another."""
-        market = replace(self)
-        market.distinct_sales, market.places = materialize(self.distinct_sales), self.places
+        market = _PreparedMarket(self.sales, self.postcodes, self.features, self.poi_keys)
+        market.distinct_sales = materialize(self.distinct_sales, layout=_SALES_BY_DATE_AND_PLACE)
+        market.places = materialize(self.places, layout=_PLACES_BY_PLACE)
         return market
 
     @cached_property
@@ -63,6 +70,24 @@ class Market:
     def places(self) -> DataFrame:
         return distinct_places(select_pois(self.features, self.poi_keys))
 
+    def places_near(self, boxes: DataFrame, side: float) -> DataFrame:
+        """The `places` that can meet one of the boxes, and few others."""
+        pois = select_pois(self.features, self.poi_keys)
+        return distinct_places(near_boxes(pois, envelope("geom.paths"), boxes, side))
+
+
+class _PreparedMarket(Market):
+    """Its derived tables are laid out so that a small batch skips most of their files and pages."""
+
+    def places_near(self, boxes: DataFrame, side: float) -> DataFrame:
+        west, south, east, north = boxes.selectExpr(
+            "min(west)", "min(south)", "max(east)", "max(north)"
+        ).first()
+        own = F.col("outline_degrees")
+        in_reach = (own.max_x >= west) & (own.min_x <= east)
+        in_reach &= (own.max_y >= south) & (own.min_y <= north)
+        return materialize(near_boxes(self.places.where(in_reach), "outline_degrees", boxes, side))
+
 
 @dataclass(frozen=True)
 class Study:
@@ -74,12 +99,16 @@ class Study:
     If `pooled`, the sales of one type, position and day form one comparable with their mean `price`
     and their `sale_count`. A fit on all of them comes out the same, and a busy postcode then adds
     at most a row a day to each question.
+
+    POIs far from every box are neither projected nor stored. So the `full_count` of POIs around a
+    comparable is complete only with `whole_map`, or if the search counts POIs beyond its box.
     """
 
     market: Market
     requests: DataFrame
     search: Search = Search()
     pooled: bool = False
+    whole_map: bool = False
 
     @cached_property
     def _asked(self) -> DataFrame:
@@ -108,24 +137,36 @@ class Study:
         )
 
     @cached_property
-    def _poi_counts(self) -> BoxedPoiCounts:
+    def places(self) -> DataFrame:
+        if self.whole_map or self.search.poi_scope == "all":
+            return self.market.places
+        boxes = search_boxes(self.questions, self.search, "question_id")
+        return self.market.places_near(boxes, max(self.search.box_width, self.search.box_height))
+
+    def gathered(self) -> Study:
+        """This study, after fetching its comparables and its places at the same time."""
+        side_by_side(self.questions.sparkSession, lambda: self.comparables, lambda: self.places)
+        return self
+
+    @cached_property
+    def poi_counts(self) -> BoxedPoiCounts:
         site = ["question_id", *POSITION]
         sites = self.comparables.select(*site).union(self.questions.select(*site))
         boxes = search_boxes(self.questions, self.search, "question_id")
         if self.search.poi_scope == "all":
             boxes = boxes.limit(0)
-        return BoxedPoiCounts.at(sites, boxes, "question_id", self.market.places, self.search)
+        return BoxedPoiCounts.at(sites, boxes, "question_id", self.places, self.search)
 
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Complete the `FEATURES` of comparables; the true POI counts are added as well."""
-        return self._poi_counts.attach(rows).selectExpr(
+        return self.poi_counts.attach(rows).selectExpr(
             "*", f"greatest(boxed_count, {self.search.min_poi_count}) AS poi_count", "1 AS one"
         )
 
     @cached_property
     def labelled(self) -> DataFrame:
         """The comparables with their `FEATURES`; the label is `price`."""
-        return self.with_features(self.comparables)
+        return self.with_features(self.gathered().comparables)
 
     def for_requests(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Give the rows of each question to every request that asked it."""
