@@ -2,90 +2,126 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geovalue.operators.skew import splittable_join
+from geovalue.operators.ranking import rank_within
+from geovalue.operators.skew import broadcast_if_few, splittable_join
 from geovalue.plans.loading.lines import quarantine_name
 from geovalue.plans.loading.sales import SALES_TABLE
 from geovalue.plans.updates.messages import unusable, winners
-from geovalue.scratch import materialize
-from geovalue.sources.layout import SALES_LAYOUT
-from geovalue.sources.schemas import IDENTIFIER, PRICE_FILE, TABLE_SCHEMAS
+from geovalue.scratch import materialize, scratch_scope, side_by_side
+from geovalue.sources.schemas import IDENTIFIER, PRICE_FILE
 from geovalue.sources.tables import empty_table
-from geovalue.sources.warehouse import Warehouse
+from geovalue.sources.warehouse import DELETED, VERSION, Warehouse, fingerprint
 
-_LOG_SCHEMA = f"{TABLE_SCHEMAS['sale_updates']}, db_id bigint"
+_NO_CHANGES = (
+    f"{IDENTIFIER} string, db_id bigint, update_id bigint, _published_at timestamp, {VERSION} int"
+)
+
+
+def set_aside(warehouse: Warehouse, table: str, messages: DataFrame, delivery: str) -> None:
+    """Add the unusable messages of a delivery, if it has any, to the batches of `table` once."""
+    if not (rejects := unusable(messages)).isEmpty():
+        warehouse.add_batch(table, delivery, rejects)
+
+
+def _with_next_keys(changes: DataFrame, sales: DataFrame) -> DataFrame:
+    """Number the inserted sales by `update_id`, upwards from the table's highest key."""
+    highest = sales.agg(F.max("db_id")).first()[0] or 0
+    changes = changes.withColumn("inserted", F.expr("db_id IS NULL AND record_status != 'D'"))
+    inserted = rank_within(changes.where("inserted"), ["inserted"], ["update_id", IDENTIFIER])
+    inserted = inserted.withColumn("db_id", F.col("position") + highest + 1)
+    return changes.where("NOT inserted").unionByName(inserted.select(*changes.columns))
+
+
+def _with_former_keys(changes: DataFrame, sales: DataFrame) -> DataFrame:
+    """Give a deleted sale that comes back its old key, unless another row has taken that since."""
+    returns = F.expr("db_id IS NULL AND former_id IS NOT NULL AND record_status != 'D'")
+    wanted = broadcast_if_few(changes.where(returns).select("former_id"))
+    taken = sales.selectExpr("db_id AS former_id", "true AS taken").join(wanted, "former_id", "semi")
+    first_claim = F.row_number().over(Window.partitionBy("former_id").orderBy(IDENTIFIER)) == 1
+    returning = changes.where(returns).join(taken.distinct(), "former_id", "left")
+    key = F.when(F.col("taken").isNull() & first_claim, F.col("former_id"))
+    return changes.where(~returns).unionByName(returning.withColumn("db_id", key).drop("taken"))
 
 
 @dataclass(frozen=True)
 class SalesLedger:
-    """A sales table and the log of the messages that have won so far.
+    """Applies deliveries of messages to a sales table, each in one step and at most once.
 
-    Recording messages costs only their own size, and `current` reflects them at once. `publish`
-    folds them into a new version of the table. The log keeps deletions too, so that an older
-    message which arrives late cannot bring a sale back.
+    Only the changed sales are written. The table's own record of changes, deletions included, says
+    which message last won for each sale, so an older one that arrives late is refused.
     """
 
     warehouse: Warehouse
     table: str = SALES_TABLE
 
-    @property
-    def log(self) -> str:
-        return f"{self.table}_messages"
-
     @property
     def quarantine(self) -> str:
-        return quarantine_name(self.log)
+        return quarantine_name(f"{self.table}_messages")
 
-    def record(self, messages: DataFrame, batch: int | str) -> None:
-        """Log a batch of messages and set aside the unusable ones. A batch counts only once."""
-        self.warehouse.add_batch(self.quarantine, batch, unusable(messages))
-        unkeyed = winners(messages).withColumn("db_id", F.lit(None).cast("bigint"))
-        self.warehouse.add_batch(self.log, batch, unkeyed)
+    def sales(self) -> DataFrame:
+        """The stored sales, with the `update_id` that last touched each."""
+        sales = self.warehouse.read(self.table)
+        if "update_id" in sales.columns:
+            return sales
+        return sales.withColumn("update_id", F.lit(None).cast("bigint"))
 
-    def current(self) -> DataFrame:
-        """The sales after all recorded messages, with the `update_id` that last touched each."""
-        return self._applied(self._keyed_winners())
+    def merge(self, messages: DataFrame) -> DataFrame:
+        """Apply messages and return the table. Inserted sales continue the table's key."""
+        self._apply(messages, f"messages_{fingerprint(messages)}", _with_next_keys)
+        return self.sales()
 
-    def publish(self) -> DataFrame:
-        """Replace the stored table with `current` in one step, and return it.
+    def follow(self, messages: DataFrame, delivery: str) -> None:
+        """Apply a batch of a stream, so that the table is the same however the stream is cut up.
 
-        Deletions are first logged again with their keys: a deleted sale leaves the table, and only
-        the log can give it its old key back if it is added again.
+        Any numbering would depend on the cuts, so inserted sales get no key.
         """
-        keyed = materialize(self._keyed_winners())
-        leaving = keyed.where("record_status = 'D' AND stored_id IS NOT NULL").drop("stored_id")
-        self.warehouse.add_batch(self.log, uuid.uuid4().hex, leaving)
-        return self.warehouse.replace(self.table, self._applied(keyed), SALES_LAYOUT)
-
-    def merge(self, messages: DataFrame) -> DataFrame:
-        """Record and publish messages. Merging the same ones again leaves the same rows."""
-        self.record(messages, uuid.uuid4().hex)
-        return self.publish()
-
-    def _keyed_winners(self) -> DataFrame:
-        if self.warehouse.has_batches(self.log):
-            logged = self.warehouse.read_batches(self.log)
-        else:
-            logged = empty_table(self.warehouse.spark, _LOG_SCHEMA)
-        stored = splittable_join(self.warehouse.read(self.table), logged, [IDENTIFIER], "left_semi")
-        keys = stored.groupBy(IDENTIFIER).agg(F.min("db_id").alias("stored_id"))
+        self._apply(messages, delivery, _with_former_keys)
+
+    def _apply(
+        self, messages: DataFrame, delivery: str, with_keys: Callable[..., DataFrame]
+    ) -> None:
+        warehouse = self.warehouse
+        if warehouse.delivered(self.table, delivery) is not None:
+            return
+        sales = warehouse.read(self.table)
+        with scratch_scope(warehouse.spark):
+            _, changes = side_by_side(
+                warehouse.spark,
+                lambda: set_aside(warehouse, self.quarantine, messages, delivery),
+                lambda: materialize(self._new_winners(messages, sales)),
+            )
+            if changes.isEmpty():
+                return
+            keyed = with_keys(changes, sales).selectExpr(
+                "IF(record_status = 'D', coalesce(db_id, former_id), db_id) AS db_id",
+                *PRICE_FILE.columns,
+                "update_id",
+                "published_at AS _published_at",
+                f"record_status = 'D' AS {DELETED}",
+            )
+            warehouse.upsert(self.table, keyed, [IDENTIFIER], delivery)
+
+    def _new_winners(self, messages: DataFrame, sales: DataFrame) -> DataFrame:
+        """The messages that beat all earlier ones, with their sale's present and former key."""
+        named = broadcast_if_few(messages.select(IDENTIFIER))
+        present = splittable_join(sales, named, [IDENTIFIER], "semi").groupBy(IDENTIFIER)
+        history = self.warehouse.changes(self.table)
+        if history is None:
+            history = empty_table(self.warehouse.spark, _NO_CHANGES)
+        last = F.max(F.struct(VERSION, "_published_at", "update_id", "db_id")).alias("last")
+        earlier = splittable_join(history, named, [IDENTIFIER], "semi").groupBy(IDENTIFIER)
+        newer = "(published_at, update_id) > (last._published_at AS published_at, last.update_id)"
         return (
-            winners(logged, F.min("db_id").alias("logged_id"))
-            .join(keys, IDENTIFIER, "left")
-            .withColumn("db_id", F.least("logged_id", "stored_id"))
-            .drop("logged_id")
-        )
-
-    def _applied(self, keyed: DataFrame) -> DataFrame:
-        untouched = splittable_join(
-            self.warehouse.read(self.table), keyed.select(IDENTIFIER), [IDENTIFIER], "left_anti"
-        )
-        replacements = keyed.where("record_status != 'D'")
-        return untouched.unionByName(replacements, allowMissingColumns=True).select(
-            "db_id", *PRICE_FILE.columns, "update_id"
+            winners(messages)
+            .join(earlier.agg(last), IDENTIFIER, "left")
+            .where(f"last IS NULL OR {newer}")
+            .join(present.agg(F.min("db_id").alias("db_id")), IDENTIFIER, "left")
+            .withColumn("former_id", F.col("last.db_id"))
+            .drop("last")
         )

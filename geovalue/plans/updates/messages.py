@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geovalue.operators.skew import splittable_join
@@ -24,12 +24,16 @@ def unusable(messages: DataFrame) -> DataFrame:
     return messages.selectExpr("*", f"{_REASON} AS reason").where("reason IS NOT NULL")
 
 
-def winners(messages: DataFrame, *aggregates: Column) -> DataFrame:
+def usable(messages: DataFrame) -> DataFrame:
+    return messages.where(f"{_REASON} IS NULL")
+
+
+def winners(messages: DataFrame) -> DataFrame:
     """The usable message of each identifier that was published last; ties go to the later one."""
     return (
-        messages.where(f"{_REASON} IS NULL")
+        usable(messages)
         .groupBy(IDENTIFIER)
-        .agg(F.max(F.struct("published_at", "update_id", *_VALUES)).alias("latest"), *aggregates)
+        .agg(F.max(F.struct("published_at", "update_id", *_VALUES)).alias("latest"))
         .select("*", "latest.*")
         .drop("latest")
     )

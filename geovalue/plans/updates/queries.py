@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geovalue.plans.loading.postcodes import POSTCODE_TABLE
 from geovalue.plans.loading.sales import SALES_TABLE
+from geovalue.plans.updates.history import write_history
 from geovalue.plans.updates.ledger import SalesLedger
 from geovalue.plans.updates.messages import stale_requests
 from geovalue.plans.updates.releases import merge_release
+from geovalue.plans.updates.revaluation import Deliveries, refresh_valuations
 from geovalue.sources.tables import Tables
 from geovalue.sources.warehouse import Warehouse
 
@@ -31,3 +33,18 @@ def stale_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests whose valuations must be redone after the sale updates."""
     tables = Tables(spark, data_dir)
     return stale_requests(tables.sales, tables.postcodes, tables.updates, tables.requests)
+
+
+def sale_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every sale, with the period in which it stood."""
+    tables = Tables(spark, data_dir)
+    return write_history(Warehouse.temporary(spark), tables.sales, tables.updates)
+
+
+def valuation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in all deliveries, bring the stored valuations up to date, and show what changed."""
+    tables, warehouse = Tables(spark, data_dir), Warehouse.temporary(spark)
+    warehouse.replace(SALES_TABLE, tables.sales)
+    warehouse.replace(POSTCODE_TABLE, tables.postcodes)
+    deliveries = Deliveries(tables.updates, tables.price_lines, tables.postcode_lines)
+    return refresh_valuations(warehouse, deliveries, tables.features, tables.requests)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geovalue.plans.loading.lines import validate
 from geovalue.plans.loading.postcodes import POSTCODE_TABLE
+from geovalue.scratch import scratch_scope
 from geovalue.sources.layout import POSTCODE_LAYOUT
 from geovalue.sources.schemas import POSTCODE_FILE
 from geovalue.sources.warehouse import Warehouse
@@ -26,18 +27,10 @@ def _last_entries(rows: DataFrame, order: str, name: str) -> DataFrame:
     )
 
 
-def merge_release(warehouse: Warehouse, lines: DataFrame, table: str = POSTCODE_TABLE) -> DataFrame:
-    """Upsert the lines of a release into `table` in one step, and return the merged table.
-
-    It has one row per postcode, with the `change_kind` that this release meant for it. The last
-    entry of a postcode counts on either side. Known postcodes keep their key, new ones get keys
-    above all others, and none is deleted.
-    """
-    stored = warehouse.read(table)
-    release = validate(warehouse, lines, POSTCODE_FILE, table)
+def _merged(stored: DataFrame, release: DataFrame) -> DataFrame:
     highest_key = stored.agg(F.max("db_id")).first()[0] or 0
     first_line = release.agg(F.min("line_id")).first()[0] or 0
-    merged = (
+    return (
         _last_entries(stored, "db_id", "old")
         .join(_last_entries(release, "line_id", "new"), "postcode", "full")
         .selectExpr(
@@ -47,4 +40,15 @@ def merge_release(warehouse: Warehouse, lines: DataFrame, table: str = POSTCODE_
         )
         .select("db_id", "entry.*", "change_kind")
     )
-    return warehouse.replace(table, merged, POSTCODE_LAYOUT)
+
+
+def merge_release(warehouse: Warehouse, lines: DataFrame, table: str = POSTCODE_TABLE) -> DataFrame:
+    """Upsert the lines of a release into `table` in one step, and return the merged table.
+
+    It has one row per postcode, with the `change_kind` that this release meant for it. The last
+    entry of a postcode counts on either side. Known postcodes keep their key, new ones get keys
+    above all others, and none is deleted.
+    """
+    with scratch_scope(warehouse.spark):
+        release = validate(warehouse, lines, POSTCODE_FILE, table)
+        return warehouse.replace(table, _merged(warehouse.read(table), release), POSTCODE_LAYOUT)

@@ -1,9 +1,6 @@
--- uses: winning_messages
-SELECT *, NULL::BIGINT AS update_id
-FROM property_sales ANTI JOIN winning_messages USING (transaction_unique_identifier)
-UNION ALL
-SELECT (SELECT min(db_id) FROM property_sales s
-        WHERE s.transaction_unique_identifier = m.transaction_unique_identifier),
-       * EXCLUDE (update_id, published_at), update_id
-FROM winning_messages m
-WHERE record_status != 'D'
+-- A merge gives the rows of the stream, and numbers the inserted ones.
+-- uses: stream_sale_upsert
+SELECT coalesce(db_id, (SELECT coalesce(max(db_id), 0) FROM property_sales)
+                       + row_number() OVER (PARTITION BY db_id IS NULL ORDER BY update_id)) AS db_id,
+       * EXCLUDE (db_id)
+FROM stream_sale_upsert

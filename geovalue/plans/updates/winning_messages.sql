@@ -1,10 +1,5 @@
 -- The latest usable message of each identifier.
-WITH usable AS (
-    SELECT * FROM sale_updates
-    WHERE record_status = 'D' AND transaction_unique_identifier IS NOT NULL
-    UNION
-    SELECT * FROM sale_updates WHERE record_status IN ('A', 'C') AND COLUMNS(*) IS NOT NULL
-)
-SELECT * FROM usable
+-- uses: usable_messages
+SELECT * FROM usable_messages
 QUALIFY row_number() OVER (PARTITION BY transaction_unique_identifier
                            ORDER BY published_at DESC, update_id DESC) = 1

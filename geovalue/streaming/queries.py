@@ -8,7 +8,7 @@ from geovalue.plans.loading.sales import SALES_TABLE
 from geovalue.plans.valuation.study import Market
 from geovalue.sources.tables import Tables
 from geovalue.sources.warehouse import Warehouse
-from geovalue.streaming import register, requests
+from geovalue.streaming import alerts, register, requests
 from geovalue.streaming.sink import Sink
 
 
@@ -61,6 +61,6 @@ def stream_comparable_alerts(
 ) -> DataFrame:
     """Alert each request of the last 30 days when a newly published sale is comparable to it."""
     tables, sink = Tables(spark, data_dir), _or_temporary(sink, spark, "alerts")
-    return requests.alert_on_comparables(
+    return alerts.alert_on_comparables(
         tables.stream("valuation_requests"), tables.stream("sale_updates"), tables.postcodes, sink
     )

@@ -12,6 +12,7 @@ from geovalue.plans.loading.lines import quarantine_name
 from geovalue.plans.places.counts import with_poi_count
 from geovalue.plans.updates.ledger import SalesLedger
 from geovalue.scratch import materialize
+from geovalue.sources.layout import SALES_LAYOUT
 from geovalue.sources.schemas import IDENTIFIER, PRICE_FILE
 from geovalue.sources.tables import empty_table
 from geovalue.sources.text_files import accepted_lines, parse_lines, rejected_lines
@@ -50,22 +51,19 @@ def geocode_updates(
     return sink.append(sold.dropDuplicates(["update_id"]), locate)
 
 
-def upsert_sales(messages: DataFrame, sink: Sink, publish_every: int = 20) -> DataFrame:
+def upsert_sales(messages: DataFrame, sink: Sink) -> DataFrame:
     """Apply messages to the stored sales table as they arrive, and return the table.
 
-    Every micro-batch is visible through `SalesLedger.current` as soon as it is recorded. The table
-    itself is rewritten every `publish_every` batches and when the run ends, since doing so for
-    each small batch would cost the size of the whole register.
+    Every micro-batch is visible to all readers once it is committed, and writes only its changes.
     """
     ledger = SalesLedger(sink.warehouse, sink.table)
 
     def apply(rows: DataFrame, batch: int) -> None:
-        ledger.record(rows, batch)
-        if (batch + 1) % publish_every == 0:
-            ledger.publish()
+        ledger.follow(rows, f"batch_{batch}")
+        sink.warehouse.compact(sink.table, SALES_LAYOUT, sink.compact_after)
 
     sink.run(messages, apply)
-    return ledger.publish()
+    return ledger.sales()
 
 
 def _monthly_prices(additions: DataFrame, late_after_days: int) -> DataFrame:
@@ -87,5 +85,10 @@ def track_monthly_prices(messages: DataFrame, sink: Sink, late_after_days: int =
     ).dropDuplicates(["update_id"])
     figures = _monthly_prices(additions, late_after_days)
     warehouse = sink.warehouse
-    sink.run(figures, lambda rows, batch: warehouse.replace(sink.table, rows), "complete")
+
+    def write_changed_groups(rows: DataFrame, batch: int) -> None:
+        warehouse.upsert(sink.table, rows, ["county", "district", "sale_month"], f"batch_{batch}")
+        warehouse.compact(sink.table, min_parts=sink.compact_after)
+
+    sink.run(figures, write_changed_groups, "update")
     return warehouse.ensure(sink.table, lambda: empty_table(warehouse.spark, figures.schema))

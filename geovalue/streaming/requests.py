@@ -1,20 +1,14 @@
-"""Streams that serve valuation requests."""
+"""The stream that answers valuation requests."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from geovalue.operators.grid import cell_columns, point_in_box, with_box_cells, with_point_cell
-from geovalue.plans.comparables.geocoding import postcode_positions
-from geovalue.plans.comparables.search import PADDED_EDGES, search_areas, search_axes
 from geovalue.plans.valuation.predict import value_requests
 from geovalue.plans.valuation.study import Market
-from geovalue.scratch import materialize
 from geovalue.settings import Fit, Search
 from geovalue.streaming.sink import Sink
 
-_MICROSECONDS_PER_HOUR = 3_600_000_000
-
 
 def answer_requests(
     requests: DataFrame, market: Market, sink: Sink, search: Search = Search(), fit: Fit = Fit()
@@ -27,51 +21,3 @@ def answer_requests(
         return value_requests(market, rows, search, fit).join(arrivals, "request_id")
 
     return sink.append(requests.dropDuplicates(["request_id"]), answer)
-
-
-def alert_on_comparables(
-    requests: DataFrame,
-    messages: DataFrame,
-    postcodes: DataFrame,
-    sink: Sink,
-    watch_hours: int = 720,
-    salts: int = 8,
-    search: Search = Search(),
-) -> DataFrame:
-    """Append an alert when a sale published within `watch_hours` of a request is comparable to it.
-
-    The two streams are joined on property type and grid cell. A stateful join cannot be split at
-    run time, so the messages of a cell are dealt to `salts` keys, and requests go to all of them.
-    `salts` and `search` shape the state and must stay the same when a run is resumed.
-    """
-    axes = search_axes(search, cells_per_side=1)
-    watching = search_areas(requests, search).selectExpr(
-        "request_id",
-        "requested_at",
-        "property_type",
-        *PADDED_EDGES,
-        "start_date",
-        "end_date",
-        f"explode(sequence(0, {salts - 1})) AS salt",
-    )
-    additions = messages.where("record_status = 'A'").selectExpr(
-        "update_id",
-        "published_at",
-        "price",
-        "date_of_transfer",
-        "postcode",
-        "property_type",
-        f"pmod(hash(update_id), {salts}) AS salt",
-    )
-    located = additions.join(materialize(postcode_positions(postcodes)), "postcode")
-    # Elapsed time, so that the session's time zone and its clock changes play no part.
-    elapsed = "unix_micros(published_at) - unix_micros(requested_at)"
-    in_time = f"{elapsed} >= 0 AND {elapsed} <= {watch_hours * _MICROSECONDS_PER_HOUR}"
-    alerts = (
-        with_point_cell(located, axes)
-        .join(with_box_cells(watching, axes), ["property_type", "salt", *cell_columns(axes)])
-        .where(f"{point_in_box(axes)} AND {in_time}")
-        .select("request_id", "update_id", "price", "published_at")
-        .dropDuplicates(["request_id", "update_id"])
-    )
-    return sink.append(alerts)

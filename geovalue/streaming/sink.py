@@ -17,12 +17,14 @@ class Sink:
     """The table that a stream feeds. The stream's progress is kept beside it.
 
     Without an `interval`, a run works off what has arrived and returns; the next run carries on
-    from there. With one, such as "1 minute", it keeps polling until the query is stopped.
+    from there. With one, such as "1 minute", it keeps polling until the query is stopped. A table
+    that takes changes is compacted once it has `compact_after` parts, which alters none of its rows.
     """
 
     warehouse: Warehouse
     table: str
     interval: str | None = None
+    compact_after: int = 500
 
     def run(
         self, stream: DataFrame, write: Callable[[DataFrame, int], object], mode: str = "append"
