@@ -17,6 +17,8 @@ from geovalue.plans.loading.postcodes import POSTCODE_TABLE, load_postcodes
 from geovalue.plans.loading.sales import SALES_TABLE, append_sales, load_sales, price_file_names
 from geovalue.plans.updates.ledger import SalesLedger
 from geovalue.plans.updates.releases import merge_release
+from geovalue.plans.updates.revaluation import VALUATIONS_TABLE, Deliveries, refresh_valuations
+from geovalue.plans.valuation.dossiers import DOSSIER_TABLE, PARTS, Dossiers
 from geovalue.plans.valuation.from_files import PREDICTIONS_TABLE, value_from_files
 from geovalue.plans.valuation.predict import single_request, value_requests
 from geovalue.plans.valuation.study import Market
@@ -24,12 +26,14 @@ from geovalue.registry import QUERIES, STREAMS
 from geovalue.session import build_session
 from geovalue.settings import Fit, Search
 from geovalue.sources.database import Connection, read_database_table
+from geovalue.sources.layout import POSTCODE_LAYOUT, SALES_LAYOUT
 from geovalue.sources.text_files import read_lines
 from geovalue.sources.warehouse import Warehouse
 from geovalue.streaming.sink import Sink
 
 PASSWORD_VARIABLE = "GEOVALUE_DATABASE_PASSWORD"
 
+_LAYOUTS = {"sales": SALES_LAYOUT, "postcodes": POSTCODE_LAYOUT}
 _Job = Callable[[SparkSession, Namespace], DataFrame]
 
 
@@ -97,21 +101,55 @@ def _merge_release(spark: SparkSession, args: Namespace) -> DataFrame:
     return merge_release(_warehouse(spark, args), read_lines(spark, [args.postcodes]), args.table)
 
 
+def _market(spark: SparkSession, args: Namespace) -> Market:
+    stored = map(_warehouse(spark, args).read, (args.sales_table, args.postcode_table))
+    return Market(*stored, spark.read.parquet(args.features))
+
+
+def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
+    return single_request(spark, *args.home) if args.home else spark.read.parquet(args.requests)
+
+
 def _value(spark: SparkSession, args: Namespace) -> DataFrame:
     """Value one home, or a table of requests whose predictions are then stored."""
-    warehouse, features = _warehouse(spark, args), spark.read.parquet(args.features)
-    market = Market(warehouse.read(SALES_TABLE), warehouse.read(POSTCODE_TABLE), features)
-    requests = single_request(spark, *args.home) if args.home else spark.read.parquet(args.requests)
-    predictions = value_requests(market, requests, *_settings(args))
-    return predictions if args.home else warehouse.replace(args.table, predictions)
+    predictions = value_requests(_market(spark, args), _requests(spark, args), *_settings(args))
+    return predictions if args.home else _warehouse(spark, args).replace(args.table, predictions)
+
+
+def _dossier(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the comparables, dataset, price and map of one home or many, or one of these parts."""
+    streets = map(spark.read.parquet, args.streets) if args.streets else (None, None)
+    inputs = _market(spark, args), _requests(spark, args), *streets
+    dossiers, warehouse = Dossiers(*inputs, *_settings(args), args.map_side), _warehouse(spark, args)
+    if args.part:
+        return dossiers.store_part(warehouse, args.part, args.table)
+    return dossiers.store(warehouse, args.table)
 
 
 def _from_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load both kinds of file and value a table of requests, carrying on after any stop."""
-    features, requests = spark.read.parquet(args.features), spark.read.parquet(args.requests)
-    return value_from_files(
-        _warehouse(spark, args), args.prices, args.postcodes, features, requests, *_settings(args)
+    inputs = args.prices, args.postcodes, *map(spark.read.parquet, (args.features, args.requests))
+    tables = args.sales_table, args.postcode_table, args.table
+    return value_from_files(_warehouse(spark, args), *inputs, *_settings(args), *tables)
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take in messages, price files and a postcode release, and update the stored valuations."""
+    deliveries = Deliveries(
+        spark.read.parquet(args.messages),
+        read_lines(spark, find(spark, args.prices, "*.csv")),
+        read_lines(spark, [args.postcodes]),
     )
+    inputs = deliveries, *map(spark.read.parquet, (args.features, args.requests))
+    tables = args.sales_table, args.postcode_table, args.table
+    return refresh_valuations(_warehouse(spark, args), *inputs, *_settings(args), *tables)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rewrite a table and its appends and changes as one version, which is faster to read."""
+    warehouse = _warehouse(spark, args)
+    warehouse.compact(args.table, _LAYOUTS.get(args.layout))
+    return warehouse.read(args.table)
 
 
 def _show(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -173,16 +211,25 @@ def build_parser() -> ArgumentParser:
     source.add_argument("--source", required=True, help="the table's name in the SQL database")
     source.add_argument("--key", default="db_id", help="an integer column to divide the reading by")
 
+    table_command("compact", _compact, None).add_argument("--layout", choices=_LAYOUTS)
+
     value = table_command("value", _value, PREDICTIONS_TABLE, "features")
-    asked = value.add_mutually_exclusive_group(required=True)
-    asked.add_argument("--requests", metavar="PATH")
-    asked.add_argument("--home", nargs=4, metavar=("LATITUDE", "LONGITUDE", "DATE", "TYPE"))
-    _add_settings(value)
+    dossier = table_command("dossier", _dossier, DOSSIER_TABLE, "features")
+    dossier.add_argument("--part", choices=PARTS, help="store only this part, as TABLE_PART")
+    dossier.add_argument("--streets", nargs=2, metavar=("SEGMENTS", "NODES"))
+    dossier.add_argument("--map-side", type=float, default=Dossiers.map_side, help="in degrees")
+    for each in value, dossier:
+        asked = each.add_mutually_exclusive_group(required=True)
+        asked.add_argument("--requests", metavar="PATH")
+        asked.add_argument("--home", nargs=4, metavar=("LATITUDE", "LONGITUDE", "DATE", "TYPE"))
 
     inputs = ("prices", "postcodes", "features", "requests")
-    everything = command("from-files", _from_files, "warehouse", *inputs)
-    everything.add_argument("--database", help="also register the tables in this catalog database")
-    _add_settings(everything)
+    everything = table_command("from-files", _from_files, PREDICTIONS_TABLE, *inputs)
+    refresh = table_command("refresh", _refresh, VALUATIONS_TABLE, "messages", *inputs)
+    for each in value, dossier, everything, refresh:
+        each.add_argument("--sales-table", default=SALES_TABLE)
+        each.add_argument("--postcode-table", default=POSTCODE_TABLE)
+        _add_settings(each)
     return parser
 
 

@@ -54,6 +54,11 @@ def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat_sales.yearly_index(repeat_sale_pairs(spark, data_dir))
 
 
+def home_value_roll(spark: SparkSession, data_dir: str, valuation_year: int = 2020) -> DataFrame:
+    """Every home's last price, moved to the valuation year with its county's price index."""
+    return repeat_sales.indexed_values(Tables(spark, data_dir).sales, valuation_year)
+
+
 def price_poi_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly price goes with the POI count per district, type and year."""
     return amenity.poi_correlation(_located(spark, data_dir))

@@ -8,22 +8,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geovalue.operators.shipping import ship_with_tasks
+from geovalue.operators.skew import splittable_join
+from geovalue.scratch import materialize
 from geovalue.sources.schemas import HOME
 
 ship_with_tasks(__name__)
 
 
-def consecutive_sales(sales: DataFrame) -> DataFrame:
-    """Each sale of a home with the one before it.
-
-    A home's sales are first cut down to one a day, so the calendar bounds the size of a window.
-    """
-    daily = (
+def _one_sale_a_day(sales: DataFrame) -> DataFrame:
+    return (
         sales.where("postcode != ''")
         .groupBy(*HOME, "date_of_transfer")
         .agg(F.min(F.struct("db_id", "county", "price")).alias("sale"))
         .select("*", "sale.*")
     )
+
+
+def consecutive_sales(sales: DataFrame) -> DataFrame:
+    """Each sale of a home with the one before it.
+
+    A home's sales are first cut down to one a day, so the calendar bounds the size of a window.
+    """
+    daily = _one_sale_a_day(sales)
     history = Window.partitionBy(*HOME).orderBy("date_of_transfer")
     return (
         daily.select(
@@ -83,3 +89,28 @@ def yearly_index(pairs: DataFrame) -> DataFrame:
     return spans.groupBy("county").applyInPandas(
         _county_index, "county string, sale_year int, pair_count bigint, price_index double"
     )
+
+
+def indexed_values(sales: DataFrame, valuation_year: int) -> DataFrame:
+    """Each home's latest price above 0, moved to the valuation year with its county's index.
+
+    Unlike the local model, this keeps what the price says about the home's size and quality. The
+    value is null where the county has no index for one of the two years.
+    """
+    index = materialize(yearly_index(consecutive_sales(sales)))
+    now = index.where(F.col("sale_year") == valuation_year)
+    latest = F.max(F.struct("date_of_transfer", "db_id", "county", "price")).alias("latest")
+    homes = (
+        _one_sale_a_day(sales)
+        .where("price > 0")
+        .groupBy(*HOME)
+        .agg(F.count("*").alias("sale_count"), latest)
+        .selectExpr("*", "latest.*", "year(latest.date_of_transfer) AS sale_year")
+    )
+    homes = splittable_join(homes, index, ["county", "sale_year"], "left")
+    homes = splittable_join(homes, now.selectExpr("county", "price_index AS now"), ["county"], "left")
+    return homes.selectExpr(
+        *("db_id", *HOME, "county", "date_of_transfer", "price", "sale_count"),
+        f"IF(sale_year = {valuation_year:d}, 1D, now / price_index) AS index_factor",
+        "price * index_factor AS indexed_value",
+    )

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geovalue.plans.quality import matching
+from geovalue.plans.quality.curation import curate_register
 from geovalue.plans.quality.merges import merge_audit
 from geovalue.plans.quality.profile import profile_columns
 from geovalue.plans.quality.spreadsheets import damage_report
 from geovalue.sources.tables import Tables
+from geovalue.sources.warehouse import Warehouse
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +38,14 @@ def postcode_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.conflicts(tables.sales, tables.postcodes)
 
 
+def curated_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sales that are fit for modelling, and account for every row that is set aside."""
+    tables = Tables(spark, data_dir)
+    return curate_register(Warehouse.temporary(spark), tables.sales, tables.postcodes).select(
+        "db_id", "price", "postcode", "postcode_id", "country", "latitude", "longitude", "outcome"
+    )
+
+
 def merged_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of sales that deduplication merges, and whether they are true repeats."""
     return merge_audit(Tables(spark, data_dir).sales)
