@@ -7,11 +7,13 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
 
-from tests.support.compare import sql_frame
+from geovalue.sources.schemas import HOME
+from tests.support.compare import sql_frame, sql_result
 
 FEATURES = ["d_lat", "d_lon", "poi_count", "days", "one"]
 POSITION = ["latitude", "longitude"]
@@ -459,3 +461,70 @@ def street_poi_counts(data_dir: str) -> list[dict]:
         total = 0 if node is None else sum(pois_at[n] for n in reachable(node, arcs, 1000))
         results.append({"postcode_id": postcode.postcode_id, "node_id": node, "poi_total": total})
     return results
+
+
+def backtest_accuracy_report(data_dir: str) -> list[dict]:
+    rows = pd.DataFrame(valuation_backtest(data_dir)).query("price > 0")
+    rows = rows.assign(
+        sale_year=rows.date_of_transfer.dt.year,
+        evidence=np.select([rows.n == 0, rows.n < 50], ["none", "few"], "enough"),
+    )
+    keys, report = ["county", "property_type", "sale_year", "evidence"], []
+    for key, group in rows.groupby(keys):
+        ratio, rmse = group.predicted_price / group.price, _rms(group.predicted_price - group.price)
+        figures = {
+            "median_ratio": ratio.quantile(),
+            "median_error": (ratio - 1).abs().quantile(),
+            "close_share": ((ratio - 1).abs() <= 0.2).mean(),
+            "rmse": rmse,
+            "nrmse": rmse / np.ptp(group.price) if np.ptp(group.price) else None,
+        }
+        row = dict(zip(keys, key), sale_count=len(group))
+        report.append(row if row["evidence"] == "none" else row | figures)
+    return report
+
+
+def home_value_roll(data_dir: str) -> list[dict]:
+    index = {(r["county"], r["sale_year"]): r["price_index"] for r in repeat_sales_index(data_dir)}
+    sales = sql_frame("property_sales", data_dir).sort_values(["date_of_transfer", "db_id"])
+    counting = sales.drop_duplicates([*HOME, "date_of_transfer"]).query("postcode != '' and price > 0")
+    homes = []
+    for _, history in counting.groupby(list(HOME)):
+        last = history.iloc[-1]
+        then, now = (index.get((last.county, year)) for year in (last.date_of_transfer.year, 2020))
+        factor = 1.0 if last.date_of_transfer.year == 2020 else then and now and now / then
+        value = {"index_factor": factor, "indexed_value": factor and factor * last.price}
+        homes.append(dict(last, sale_count=len(history)) | value)
+    return homes
+
+
+def _lies_in(point: dict, polygon: dict) -> bool:
+    if (point["kind"], polygon["kind"]) != ("point", "polygon"):
+        return False
+    spot, crossings = point["paths"][0][0], 0
+    for ring in polygon["paths"]:
+        offsets = [tuple(Fraction(v[c]) - Fraction(spot[c]) for c in "xy") for v in ring]
+        for (ax, ay), (bx, by) in zip(offsets, offsets[1:] + offsets[:1]):
+            if ax * by == ay * bx and ax * bx + ay * by <= 0:
+                return True
+            crossings += (ay > 0) != (by > 0) and ax - ay * (bx - ax) / (by - ay) > 0
+    return crossings % 2 == 1
+
+
+def poi_duplicates(data_dir: str) -> list[dict]:
+    features = {row["feature_id"]: row for row in sql_result("map_features", data_dir).to_pylist()}
+    pois = [r | features[r["feature_id"]] for r in sql_result("poi_features", data_dir).to_pylist()]
+
+    def match(a: dict, b: dict) -> bool:
+        shared = set(a["tags"]) & set(b["tags"])
+        return (
+            any(key in a["poi_keys"] and value is not None for key, value in shared)
+            and (a["poi_name"] == b["poi_name"] or not a["poi_name"] or not b["poi_name"])
+            and (a["geom"] == b["geom"] or _lies_in(a["geom"], b["geom"]))
+        )
+
+    links = [(a["feature_id"], b["feature_id"]) for a, b in permutations(pois, 2) if match(a, b)]
+    places = components([row["feature_id"] for row in pois], links)
+    sizes = Counter(places.values())
+    placed = (row | {"place_id": places[row["feature_id"]]} for row in pois)
+    return [row | {"place_size": sizes[row["place_id"]]} for row in placed]

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import re
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager, suppress
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
-from geovalue.session import MAX_GROUP_ROWS, build_session
+from geovalue.session import MAX_GROUP_ROWS, build_session, session_setting
 from geovalue.sources.warehouse import Warehouse
 from tests.support import odd_tables
+from tests.support.plans import executed_plan
 
 _FOR_TINY_DATA = {
     "spark.driver.memory": "4g",
@@ -27,22 +29,19 @@ _FOR_TINY_DATA = {
 
 @contextmanager
 def session_settings(session: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    before = {key: session.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        session.conf.set(key, str(value))
-    try:
+    with ExitStack() as stack:
+        for key, value in settings.items():
+            stack.enter_context(session_setting(session, key, str(value)))
         yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                session.conf.unset(key)
-            else:
-                session.conf.set(key, value)
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("local[4]", _FOR_TINY_DATA)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    folders = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+    }
+    session = SparkSession.getActiveSession() or build_session("local[4]", _FOR_TINY_DATA | folders)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -50,6 +49,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the provided data folders."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
@@ -69,3 +70,39 @@ def cluster_limits(spark: SparkSession) -> Iterator[None]:
     """Make small data take the paths of large data: no broadcasts, and oversized groups."""
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, MAX_GROUP_ROWS: 40}):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plan of every table written during the test, the intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(executed_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
+class Stopped(Exception):
+    """Stands for whatever ends a job midway."""
+
+
+def with_a_stop_at_every_write(job: Callable[[], object], root: str) -> int:
+    """Run a job again and again, stopping it after each new write below `root`. Counts the stops."""
+    write, seen = DataFrameWriter.parquet, set()
+
+    def write_and_stop(writer: DataFrameWriter, path: str, **options) -> None:
+        write(writer, path, **options)
+        step = re.sub(r"version-[0-9]+|-[0-9a-f]{32}$", "", path)
+        if path.startswith(root) and step not in seen:
+            seen.add(step)
+            raise Stopped
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_and_stop)
+        while True:
+            with suppress(Stopped):
+                job()
+                return len(seen)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import redirect_stdout
 from io import StringIO
 
@@ -15,6 +16,12 @@ def executed_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def assert_scalable(plans: Iterable[str], *also_forbidden: str) -> None:
+    """Assert that no plan joins all rows with all rows or calls Python row by row."""
+    forbidden = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", *also_forbidden)
+    assert not [node for plan in plans for node in forbidden if node in plan]
+
+
 def rows_scanned(rows: DataFrame) -> int:
     """Run a plan without shuffles, and count the rows that its scan could not skip."""
     rows.collect()

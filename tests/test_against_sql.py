@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from geovalue.registry import QUERIES
+from geovalue.scratch import materialize
 from tests.support.compare import STATEMENTS, assert_same_rows, sql_result
-from tests.support.plans import executed_plan
+from tests.support.plans import assert_scalable, executed_plan
 
 WITH_SQL = [name for name in QUERIES if name in STATEMENTS]
 # One query for each join or ranking that works differently on large data.
@@ -18,18 +19,26 @@ SCALE_SENSITIVE = [
     "map_layers",
     "price_poi_grid",
     "sale_updates_merge",
+    "sale_version_history",
 ]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_odd_rows(spark, odd_dir, name):
-    expected = sql_result(name, odd_dir)
+def test_odd_rows(spark, odd_dir, written_plans, name):
+    expected, result = sql_result(name, odd_dir), QUERIES[name](spark, odd_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, odd_dir).toArrow(), expected)
+    assert_same_rows(result.toArrow(), expected)
+    assert_scalable([*written_plans, executed_plan(result)])
 
 
 @pytest.mark.parametrize("name", SCALE_SENSITIVE)
-def test_sample_with_the_plans_of_large_data(spark, sample_dir, cluster_limits, name):
+def test_sample_with_the_plans_of_large_data(spark, sample_dir, cluster_limits, written_plans, name):
     result = QUERIES[name](spark, sample_dir)
     assert_same_rows(result.toArrow(), sql_result(name, sample_dir))
-    assert not any(node in executed_plan(result) for node in ("Broadcast", "Cartesian", "Python"))
+    assert_scalable([*written_plans, executed_plan(result)], "Broadcast", "Python")
+
+
+def test_a_cross_join_before_a_write_is_noticed(spark, written_plans):
+    result = materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    with pytest.raises(AssertionError):
+        assert_scalable([*written_plans, executed_plan(result)])

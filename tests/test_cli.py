@@ -7,7 +7,8 @@ import pytest
 from geovalue.cli import main
 from geovalue.registry import QUERIES
 from tests.support import deliveries
-from tests.support.compare import assert_same_rows, sql_result
+from tests.support import odd_tables as odd
+from tests.support.compare import assert_same_rows, sql_frame, sql_result
 
 
 def test_list_describes_every_query(capsys):
@@ -46,3 +47,45 @@ def test_load_maintain_and_value(warehouse, odd_dir, tmp_path, capsys):
     home = ("--home", "52.2", "-0.001", "2020-07-01", "F")
     features = ("--features", f"{odd_dir}/map_features.parquet")
     assert "low_confidence" in run("value", *features, *home, "--max-nrmse", "0")
+
+    merged = warehouse.read("property_sales").toArrow()
+    run("compact", "--table", "property_sales", "--layout", "sales")
+    assert_same_rows(warehouse.read("property_sales").toArrow(), merged)
+
+
+def test_one_homes_dossier_from_tables_with_chosen_names(warehouse, odd_dir, tmp_path):
+    def run(command: str, *options: str) -> None:
+        main([command, "--warehouse", warehouse.root, *options])
+
+    run("load-sales", "--table", "sold", "--prices", deliveries.deliver_prices(tmp_path))
+    run("load-postcodes", "--table", "listed", "--postcodes", deliveries.deliver_postcodes(tmp_path))
+    home = (
+        *("--sales-table", "sold", "--postcode-table", "listed"),
+        *("--features", f"{odd_dir}/map_features.parquet", "--home", "52.2", "0", "2020-07-01", "F"),
+        *("--streets", f"{odd_dir}/street_segments.parquet", f"{odd_dir}/street_nodes.parquet"),
+    )
+    run("dossier", *home)
+    run("dossier", *home, "--table", "close", "--part", "map", "--map-side", "0.02")
+
+    loaded = {
+        "property_sales": deliveries.loaded_sales(odd_dir).to_pylist(),
+        "postcodes": deliveries.loaded_postcodes(odd_dir).to_pylist(),
+        "valuation_requests": [{"request_id": 0} | odd.request(*odd.CENTRE)],
+    }
+    folder = odd.write_tables(tmp_path, odd.TABLES | loaded)
+    parts = {"comparables": "comparable_sales", "dataset": "labelled_dataset", "map": "map_layers"}
+    for part, query in parts.items():
+        stored = warehouse.read(f"dossier_{part}").drop("geom")
+        assert_same_rows(stored.toArrow(), sql_result(query, folder))
+
+    summary, dataset = warehouse.read("dossier").first(), sql_frame("labelled_dataset", folder)
+    layers = sql_frame("map_layers", folder).layer.value_counts()
+    assert summary[1:3] == (len(dataset), pytest.approx(dataset.poi_count.mean()))
+    vertices = layers.sale + 2 * layers.street + sql_frame("request_pois", folder).vertex_count.sum()
+    legend = dataset.price.min(), dataset.price.max()
+    assert summary[5:] == (layers.sale, layers.poi, layers.street, vertices, *legend)
+
+    close = warehouse.read("close_map").where("layer != 'poi'").collect()
+    assert {row.geom.kind for row in close} == {"point", "line"}
+    assert all(abs(v.x) <= 0.01 for row in close for v in row.geom.paths[0])
+    assert not warehouse.exists("close_price")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geovalue.operators.kmeans import with_cluster
+from geovalue.plans.market.amenity import segments
 from geovalue.plans.market.national_model import NationalModel, poi_bands, train_and_score
 from geovalue.plans.valuation.study import Market
 from geovalue.registry import QUERIES
@@ -114,6 +115,13 @@ def test_national_model_is_blind_to_the_prices_it_is_tested_on(spark, odd_dir, t
     assert np.isfinite(np.log(first["predicted_price"].to_numpy())).all()
 
 
+def test_the_national_trend_goes_on_in_every_later_year(spark):
+    model = NationalModel({2018: 12_000_000, 2019: 12_100_000}, {})
+    sales = spark.sql("SELECT make_date(int(id), 1, 1) AS date_of_transfer FROM range(2019, 2040)")
+    prices = [row.predicted_price for row in sorted(model.score(sales).collect())]
+    np.testing.assert_allclose(np.diff(np.log(prices)), 0.1)
+
+
 def assert_settled(points: pd.DataFrame, clusters: pd.Series, count: int) -> None:
     scaled = ((points - points.mean()) / points.std(ddof=0)).fillna(0)
     means = scaled.groupby(clusters).mean()
@@ -123,9 +131,9 @@ def assert_settled(points: pd.DataFrame, clusters: pd.Series, count: int) -> Non
 
 
 def test_market_segments(spark, odd_dir):
-    segments = QUERIES["market_segments"](spark, odd_dir).toArrow()
-    assert_same_rows(segments.drop_columns("segment"), brute_force.postcode_profiles(odd_dir))
-    rows = segments.to_pandas()
+    result = QUERIES["market_segments"](spark, odd_dir).toArrow()
+    assert_same_rows(result.drop_columns("segment"), brute_force.postcode_profiles(odd_dir))
+    rows = result.to_pandas()
     assert_settled(rows[["log_price", "log_pois", "flat_share"]], rows.segment, 8)
 
 
@@ -147,3 +155,20 @@ def test_clusters_are_settled_and_do_not_depend_on_partitioning(spark, value, co
     )
     assert_settled(first[["a", "b", "constant"]], first.cluster, count)
     assert first.equals(second)
+
+
+def test_postcodes_at_one_price_level_are_one_point(spark):
+    located = spark.range(60).selectExpr(
+        "id AS postcode_id",
+        "100000 + 33333 * (id % 7) AS price",
+        "1 AS poi_count",
+        "'D' AS property_type",
+        "explode(sequence(0, id))",
+    )
+    points = segments(located).select("log_price", "segment").distinct().collect()
+    assert sorted(row.segment for row in points) == list(range(7))
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark):
+    with pytest.raises(ArithmeticError):
+        with_cluster(spark.range(99).selectExpr("double(hash(id)) AS a"), ["a"], k=8, max_passes=1)

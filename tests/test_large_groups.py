@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from geovalue.operators.components import connected_components
 from geovalue.operators.huber import Huber, fit_huber
+from geovalue.operators.local_ridge import deal_tiles, fit_local_ridge
 from geovalue.operators.ranking import describe_groups, rank_within
 from geovalue.operators.skew import split_by_size, splittable_join
 from geovalue.operators.walks import totals_within_walk
+from geovalue.plans.valuation.appraisal import backtest_model
+from geovalue.session import MAX_GROUP_ROWS
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.fixtures import session_settings
@@ -137,3 +140,31 @@ def test_huber_fits_of_tiny_groups_with_freak_prices_end_where_the_slope_is_flat
         x = group[model.features].to_numpy()
         pull = np.clip(group.price - x @ coefficients, -fit.cutoff, fit.cutoff)
         np.testing.assert_allclose(pull @ x / fit.n, 0.01 * coefficients, atol=1e-6 * fit.cutoff)
+
+
+def test_ten_times_the_sales_of_a_town_shuffle_ten_times_the_rows(spark):
+    random, model, shuffled = np.random.default_rng(7), backtest_model(), []
+    positions = np.array([52.2, 0.0]) + random.uniform(-0.05, 0.05, (40, 2))
+    for size in 3000, 30_000:
+        days, places = np.divmod(random.choice(5000 * 40, size, replace=False), 40)
+        town = pd.DataFrame(positions[places], columns=model.coordinates[:2]).assign(
+            day=days + 12_000,
+            poi_count=places,
+            mean_price=random.uniform(1e5, 4e5, size),
+            sale_count=random.integers(1, 4, size),
+        )
+        rows = spark.createDataFrame(town)
+        with session_settings(spark, {MAX_GROUP_ROWS: 3000}):
+            tiles = deal_tiles(rows.select(*model.coordinates), rows, [], model)
+            assert tiles.heavy is None
+            shuffled.append(tiles.light.count())
+            fits = fit_local_ridge(rows, rows, [], model).toPandas()
+        assert len(fits) == size
+        for fit in fits.sample(40, random_state=0).itertuples():
+            x = town.iloc[:, :4].assign(one=1) - [fit.latitude, fit.longitude, fit.day, 0, 0]
+            near = x.day.between(-182, -1) & (x.iloc[:, :2].abs() <= brute_force.REACH).all(axis=1)
+            assert fit.total_weight == town.sale_count[near].sum()
+            if near.any():
+                own = x[near], town.mean_price[near], 0.01, town.sale_count[near]
+                np.testing.assert_allclose(fit.coefficients, brute_force.ridge(*own), rtol=1e-6)
+    assert 9 < shuffled[1] / shuffled[0] < 13

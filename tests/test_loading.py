@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from functools import partial
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,17 +12,15 @@ from hypothesis import strategies as st
 from geovalue.plans.loading import sales as sales_loading
 from geovalue.plans.loading.lines import append_by_position
 from geovalue.plans.loading.postcodes import load_postcodes
-from geovalue.plans.loading.sales import PRICE_FILES, load_report, load_sales
-from geovalue.plans.valuation import from_files
+from geovalue.plans.loading.sales import PRICE_FILES, append_sales, load_report, load_sales
+from geovalue.plans.valuation.from_files import value_from_files
+from geovalue.settings import Fit
+from geovalue.sources.tables import Tables
 from geovalue.sources.text_files import read_lines, split_lines
 from tests.support import brute_force, deliveries
 from tests.support import odd_tables as odd
-from tests.support.compare import assert_same_rows, sql_frame
-from tests.support.fixtures import session_settings
-
-
-class Stopped(Exception):
-    pass
+from tests.support.compare import assert_same_rows, sql_frame, sql_result
+from tests.support.fixtures import Stopped, session_settings, with_a_stop_at_every_write
 
 
 def stop(*arguments) -> None:
@@ -78,8 +79,9 @@ def test_a_stopped_sales_load_carries_on_without_reading_a_file_twice(
     report = load_report(warehouse).toPandas()
     assert sorted(report.file_name) == sorted(PRICE_FILES)
     assert (report.line_count == report.loaded_rows + report.rejected_rows).all()
+    assert (report.loaded_rows.sum(), report.rejected_rows.sum()) == (table.count(), len(rejects))
 
-    monkeypatch.setattr(sales_loading, "read_lines", stop)
+    monkeypatch.setattr(sales_loading, "parse_files", stop)
     assert sorted(load_sales(warehouse, folder).inputFiles()) == sorted(table.inputFiles())
 
 
@@ -97,30 +99,50 @@ def test_the_postcode_file_is_loaded_once(warehouse, odd_dir, tmp_path):
     assert sorted(load_postcodes(warehouse, "gone").inputFiles()) == sorted(table.inputFiles())
 
 
-def test_files_to_predictions_with_a_stop_before_every_stage(
-    spark, warehouse, odd_dir, tmp_path, monkeypatch
-):
+def test_lines_are_never_shuffled_to_be_numbered(spark, warehouse, tmp_path, written_plans):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
+        load_sales(warehouse, deliveries.deliver_prices(tmp_path))
+        load_postcodes(warehouse, deliveries.deliver_postcodes(tmp_path))
+    with_lines = [plan for plan in written_plans if "line_text" in plan or "postcode#" in plan]
+    exchanges = re.findall(r"Arguments: (\w+artition\w*)", " ".join(with_lines))
+    assert exchanges == ["rangepartitioning"] * 2
+    assert not warehouse.has_batches("property_sales_staged")
+
+
+def test_keys_run_on_across_the_blocks_of_a_file(spark, warehouse, odd_dir, tmp_path):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
+        table = load_sales(warehouse, deliveries.deliver_prices(tmp_path))
+    assert_same_rows(table.toArrow(), deliveries.loaded_sales(odd_dir))
+
+
+def test_a_stopped_append_can_be_repeated(spark, warehouse, odd_dir):
+    tables = Tables(spark, odd_dir)
+    warehouse.replace("property_sales", tables.sales)
+    append = partial(append_sales, warehouse, tables.price_lines)
+    assert with_a_stop_at_every_write(append, warehouse.root) == 2
+    expected = sql_result("sales_append_keys", odd_dir)
+    assert_same_rows(append().toArrow(), expected)
+    rejects = sql_frame("sales_rejects", odd_dir).query("file_name in @PRICE_FILES")
+    assert_same_rows(warehouse.read("property_sales_rejects").toArrow(), rejects)
+    assert append(delivery="again").where("NOT is_new").count() == expected.num_rows
+
+
+def test_files_to_predictions_with_a_stop_at_every_write(spark, warehouse, odd_dir, tmp_path):
     files = deliveries.deliver_prices(tmp_path), deliveries.deliver_postcodes(tmp_path)
-    names = ("map_features", "valuation_requests")
-    inputs = (*files, *(spark.read.parquet(f"{odd_dir}/{name}.parquet") for name in names))
-    stages = {
-        "load_postcodes": "property_sales",
-        "random_folds": "postcodes",
-        "value_folds": from_files.FOLDS_TABLE,
-    }
-    finished = {}
-    for next_stage, table in stages.items():
-        with monkeypatch.context() as patch, pytest.raises(Stopped):
-            patch.setattr(from_files, next_stage, stop)
-            from_files.value_from_files(warehouse, *inputs)
-        finished[table] = set(warehouse.read(table).inputFiles())
-    predictions = from_files.value_from_files(warehouse, *inputs)
-    assert finished == {table: set(warehouse.read(table).inputFiles()) for table in finished}
+    tables = Tables(spark, odd_dir)
+    run = partial(value_from_files, warehouse, *files, tables.features)
+    assert with_a_stop_at_every_write(lambda: run(tables.requests), warehouse.root) == 9
+    predictions = run(tables.requests)
+    stages = "property_sales", "postcodes", "predictions_folds", "predictions"
+    assert [warehouse.version(table) for table in stages] == [1, 1, 1, 1]
+    with pytest.raises(ValueError, match="requests and settings"):
+        run(tables.requests.limit(3), fit=Fit(seed=1))
 
     loaded = {
         "property_sales": deliveries.loaded_sales(odd_dir).to_pylist(),
         "postcodes": deliveries.loaded_postcodes(odd_dir).to_pylist(),
     }
-    folds = warehouse.read(from_files.FOLDS_TABLE).toPandas()
+    folds = warehouse.read("predictions_folds").toPandas()
+    folds = folds[["request_id", "db_id", "postcode_id", "fold"]]
     expected = brute_force.predict_prices(odd.write_tables(tmp_path, odd.TABLES | loaded), folds)
     assert_same_rows(predictions.toArrow(), expected, rtol=1e-7)

@@ -77,6 +77,25 @@ def test_sql_sees_the_current_version(spark, tmp_path):
         replace(warehouse, root=str(tmp_path / "other")).replace("numbers", spark.range(1))
 
 
+def test_changes_show_at_once_and_compaction_alters_nothing(spark, tmp_path):
+    name = f"test_{uuid.uuid4().hex}"
+    warehouse = Warehouse(spark, str(tmp_path / "a folder"), name)
+
+    def rows(values: str):
+        return spark.sql(f"SELECT * FROM VALUES {values} AS t(key, id, _deleted)")
+
+    warehouse.replace("t", rows("('a', 1, false), ('a', 2, false), (NULL, 3, false)").drop("_deleted"))
+    for _ in range(2):
+        warehouse.upsert("t", rows("('a', 4, false), (NULL, 5, true)"), ["key"], "first")
+        warehouse.append("t", rows("('a', 6, false)").drop("_deleted"), delivery="second")
+        assert ids(warehouse.read("t")) == ids(spark.table(f"{name}.t")) == [4, 6]
+        warehouse.compact("t")
+    assert "Join" not in executed_plan(warehouse.read("t")) and warehouse.version("t") == 4
+    assert ids(warehouse.read("t", as_of=1)) == [1, 2, 3] and ids(warehouse.changes("t")) == [4, 5]
+    warehouse.replace("t", spark.range(1))
+    assert warehouse.changes("t") is None and warehouse.delivered("t", "first") is None
+
+
 def test_names_cannot_reach_outside_the_warehouse(spark, warehouse):
     with pytest.raises(ValueError):
         warehouse.replace("../numbers", spark.range(1))

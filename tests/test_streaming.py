@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -11,13 +14,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from geovalue.plans.comparables.search import matching_sales
 from geovalue.plans.updates.ledger import SalesLedger
+from geovalue.plans.valuation.predict import single_request
+from geovalue.plans.valuation.study import Market
 from geovalue.registry import QUERIES, STREAMS
 from geovalue.sources.tables import Tables, read_stream
+from geovalue.sources.warehouse import Warehouse
 from geovalue.streaming.register import upsert_sales
 from geovalue.streaming.sink import Sink
 from tests.support.compare import assert_same_rows, sql_result
-from tests.support.odd_tables import TABLES, as_arrow
+from tests.support.fixtures import session_settings
+from tests.support.odd_tables import CENTRE, NEW_YEAR, TABLES, as_arrow, message, request
+from tests.support.plans import rows_scanned
 
 STREAMED_TABLES = {
     "stream_price_file_ingest": ["price_file_lines"],
@@ -86,15 +95,71 @@ def test_every_streamed_line_is_stored_or_quarantined_once(spark, warehouse, odd
     assert_same_rows(seen.toArrow(), lines)
 
 
-def test_upserts_that_publish_every_batch(spark, warehouse, odd_dir, tmp_path):
-    warehouse.replace("sales", Tables(spark, odd_dir).sales)
+def test_every_batch_of_upserts_shows_at_once_without_a_rewrite(spark, odd_dir, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}")
+    register = warehouse.replace("sales", Tables(spark, odd_dir).sales)
     for part in range(3):
         deliver(tmp_path, "sale_updates", part, 3)
+    follow, touched = SalesLedger.follow, []
+
+    def follow_and_look(ledger, rows, delivery):
+        follow(ledger, rows, delivery)
+        by_name = spark.table(f"{warehouse.database}.sales")
+        touched.append(by_name.where("update_id IS NOT NULL").count())
+        assert set(register.inputFiles()) < set(warehouse.read("sales").inputFiles())
+        assert warehouse.delivered("sales", delivery).count() <= rows.count()
+
+    monkeypatch.setattr(SalesLedger, "follow", follow_and_look)
     messages = read_stream(spark, f"{tmp_path}/sale_updates.parquet", "sale_updates", 1)
-    table = upsert_sales(messages, Sink(warehouse, "sales"), publish_every=1)
-    assert len(list(Path(warehouse.folder("sales")).glob("version-*"))) >= 4
-    for rows in table, SalesLedger(warehouse, "sales").current():
-        assert_same_rows(rows.toArrow(), sql_result("sale_updates_merge", odd_dir))
+    for _ in range(2):
+        table = upsert_sales(messages, Sink(warehouse, "sales", compact_after=4))
+        assert_same_rows(table.toArrow(), sql_result("stream_sale_upsert", odd_dir))
+        assert warehouse.version("sales") == 5
+    assert 0 < touched[0] < touched[1] < touched[2]
+
+
+def add_file(folder: Path, table: str, name: str, rows: list[dict]) -> None:
+    (folder / f"{table}.parquet").mkdir(exist_ok=True)
+    pq.write_table(as_arrow(table, rows), folder / f"{table}.parquet" / f"{name}.parquet")
+
+
+def test_monthly_prices_write_only_the_groups_that_changed(spark, warehouse, tmp_path):
+    late = [{"update_id": -1} | message("{LATE}", "A", 1)]
+    for name, rows in ("all", TABLES["sale_updates"]), ("late", late):
+        add_file(tmp_path, "sale_updates", name, rows)
+        table = STREAMS["stream_monthly_prices"](spark, str(tmp_path), Sink(warehouse, "prices"))
+    assert warehouse.delivered("prices", "batch_1").count() == 1 and table.count() > 20
+
+
+def test_alerts_store_each_row_once_and_read_only_periods_in_reach(
+    spark, warehouse, tmp_path, written_plans
+):
+    def at(key: int, hours: int) -> tuple[dict, dict]:
+        asked = request(*CENTRE, at=NEW_YEAR + dt.timedelta(hours=hours)) | {"request_id": key}
+        return asked, message("{X}", "A", hours) | {"update_id": key}
+
+    add_file(tmp_path, "postcodes", "all", TABLES["postcodes"])
+    batches = [at(1, 0), at(2, 50_000), at(3, 1440)], [at(1, 0), at(4, 720)]
+    for number, rows in enumerate(batches):
+        for table, own in zip(("valuation_requests", "sale_updates"), zip(*rows)):
+            add_file(tmp_path, table, str(number), list(own))
+        written_plans.clear()
+        alerts = STREAMS["stream_comparable_alerts"](spark, str(tmp_path), Sink(warehouse, "alerts"))
+    pairs = sorted(alerts.select("request_id", "update_id").collect())
+    assert pairs == [(1, 1), (1, 4), (2, 2), (3, 3), (4, 3), (4, 4)]
+    for side in "requests", "sales":
+        files = Path(warehouse.folder(f"alerts_{side}")).rglob("*.parquet")
+        assert sum(pq.read_metadata(file).num_rows for file in files) == 4
+    assert set(re.findall(r"period=(\d+)", " ".join(written_plans))) == {"620", "622"}
+
+
+def test_one_streamed_request_skips_most_of_the_stored_sales(spark, sample_dir):
+    ten_files = {"spark.sql.shuffle.partitions": 10, "spark.sql.adaptive.enabled": False}
+    with session_settings(spark, ten_files):
+        sales = Market.of(Tables(spark, sample_dir)).prepared().distinct_sales
+        home = sales.orderBy("db_id").first()
+        asked = single_request(spark, home.latitude, home.longitude, "2010-07-01", "D")
+        assert 0 < rows_scanned(matching_sales(sales, asked)) < sales.count() / 4
 
 
 @pytest.mark.parametrize("name", ["stream_price_file_ingest", "stream_monthly_prices"])

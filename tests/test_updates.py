@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import partial
+
+import pandas as pd
 import pytest
 
+from geovalue.plans.loading.sales import append_sales
+from geovalue.plans.updates.history import register_at, write_history
 from geovalue.plans.updates.ledger import SalesLedger
+from geovalue.plans.updates.messages import unusable
 from geovalue.plans.updates.releases import merge_release
+from geovalue.plans.updates.revaluation import Deliveries, refresh_valuations
+from geovalue.sources.schemas import FILE_LINES, IDENTIFIER, LOCATION, SALE_FACTS
 from geovalue.sources.tables import Tables
 from geovalue.sources.warehouse import Warehouse
-from tests.support.compare import assert_same_rows, sql_result
+from tests.support import brute_force
+from tests.support import odd_tables as odd
+from tests.support.compare import assert_same_rows, sql_frame, sql_result
+from tests.support.fixtures import with_a_stop_at_every_write
 
 
 @pytest.fixture
@@ -22,23 +34,70 @@ def ledger(warehouse, tables) -> SalesLedger:
     return SalesLedger(warehouse)
 
 
-def test_separate_and_repeated_merges_equal_one(ledger, tables, odd_dir):
+def messages(spark, *rows: tuple[int, str, str]):
+    """Messages by number, identifier and status. The number is also the hour of publication."""
+    made = [odd.message(name, status, number) | {"update_id": number} for number, name, status in rows]
+    return spark.createDataFrame(odd.as_arrow("sale_updates", made))
+
+
+def append(ledger: SalesLedger, *names: str) -> None:
+    texts = (odd.price_line(transaction_unique_identifier=name) for name in names)
+    lines = [(number, "pp-2020-1.csv", text) for number, text in enumerate(texts)]
+    append_sales(ledger.warehouse, ledger.warehouse.spark.createDataFrame(lines, FILE_LINES))
+
+
+def keys(ledger: SalesLedger) -> list[tuple]:
+    return ledger.sales().select("db_id", IDENTIFIER).orderBy("db_id").collect()
+
+
+@pytest.fixture
+def small_ledger(warehouse, tables) -> SalesLedger:
+    warehouse.replace("property_sales", tables.sales.limit(0))
+    append(SalesLedger(warehouse), "a", "b")
+    return SalesLedger(warehouse)
+
+
+def test_separate_and_repeated_merges_give_the_sales_of_one(ledger, tables, odd_dir):
     ledger.merge(tables.updates.where("update_id < 300"))
-    expected = sql_result("sale_updates_merge", odd_dir)
-    for messages in tables.updates.where("update_id >= 300"), tables.updates:
-        assert_same_rows(ledger.merge(messages).toArrow(), expected)
+    expected = sql_result("sale_updates_merge", odd_dir).drop_columns("db_id")
+    merged = ledger.merge(tables.updates.where("update_id >= 300")).toArrow()
+    assert_same_rows(merged.drop_columns("db_id"), expected)
+    assert len(merged["db_id"].drop_null().unique()) == merged.num_rows
+    for again in tables.updates, tables.updates.limit(0):
+        assert_same_rows(ledger.merge(again).toArrow(), merged)
+    assert ledger.warehouse.version(ledger.table) == 3
+
+
+def test_a_merge_leaves_rows_appended_since_the_last_one(spark, small_ledger):
+    small_ledger.merge(messages(spark, (5, "a", "C"), (6, "b", "D")))
+    append(small_ledger, "c", "a")
+    small_ledger.warehouse.compact(small_ledger.table)
+    small_ledger.merge(messages(spark, (8, "d", "A"), (7, "b", "A"), (4, "a", "D")))
+    assert keys(small_ledger) == [(1, "a"), (2, "c"), (3, "a"), (4, "b"), (5, "d")]
+
+
+def test_a_stream_gives_back_a_deleted_key_only_if_it_is_free(spark, small_ledger):
+    small_ledger.follow(messages(spark, (1, "b", "D")), "first")
+    append(small_ledger, "c")
+    small_ledger.follow(messages(spark, (2, "a", "D")), "second")
+    small_ledger.follow(messages(spark, (3, "a", "D")), "third")
+    small_ledger.follow(messages(spark, (4, "a", "A"), (5, "b", "A")), "fourth")
+    assert keys(small_ledger) == [(None, "b"), (1, "a"), (2, "c")]
 
 
 def test_a_stopped_merge_leaves_the_old_table(ledger, tables, odd_dir, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Warehouse, "replace", lambda *arguments: 1 / 0)
+        patch.setattr(Warehouse, "upsert", lambda *arguments: 1 / 0)
         ledger.merge(tables.updates)
     assert_same_rows(ledger.warehouse.read(ledger.table).toArrow(), tables.sales.toArrow())
-    assert_same_rows(ledger.publish().toArrow(), sql_result("sale_updates_merge", odd_dir))
+    merged = ledger.merge(tables.updates.repartition(3))
+    assert_same_rows(merged.toArrow(), sql_result("sale_updates_merge", odd_dir))
+    quarantined = ledger.warehouse.read_batches(ledger.quarantine)
+    assert_same_rows(quarantined.toArrow(), unusable(tables.updates).toArrow())
 
 
 def test_unusable_messages_are_set_aside_with_a_reason(ledger, tables):
-    ledger.record(tables.updates.distinct(), batch=0)
+    ledger.merge(tables.updates.distinct())
     quarantined = ledger.warehouse.read_batches(ledger.quarantine)
     reasons = dict(quarantined.groupBy("reason").count().collect())
     assert reasons.pop("transaction_unique_identifier") == 2
@@ -53,3 +112,49 @@ def test_a_release_can_follow_a_release(warehouse, tables):
     assert set(second["change_kind"].to_pylist()) == {"absent", "same"}
     assert len(first["db_id"].unique()) == first.num_rows
     assert_same_rows(second.drop_columns("change_kind"), first.drop_columns("change_kind"))
+    rejects = warehouse.read("postcodes_rejects").toArrow()
+    assert_same_rows(rejects, sql_result("postcode_rejects", tables.folder))
+
+
+def test_the_register_can_be_read_as_it_stood(spark, small_ledger):
+    sent = messages(spark, (1, "a", "C"), (2, "b", "D"), (3, "b", "A"))
+    history = write_history(small_ledger.warehouse, small_ledger.sales(), sent)
+
+    def at(hours: float) -> list[str]:
+        rows = register_at(history, odd.NEW_YEAR + dt.timedelta(hours=hours)).collect()
+        return sorted(f"{row[IDENTIFIER]} {row.source}" for row in rows)
+
+    assert at(0.999) == ["a register", "b register"] and at(1) == ["a message", "b register"]
+    assert at(2) == ["a message"] and at(3) == ["a message", "b message"]
+
+
+def test_a_refresh_with_a_stop_at_every_write(warehouse, tables, odd_dir, tmp_path):
+    warehouse.replace("property_sales", tables.sales)
+    warehouse.replace("postcodes", tables.postcodes)
+    deliveries = Deliveries(tables.updates, tables.price_lines, tables.postcode_lines)
+    refresh = partial(refresh_valuations, warehouse, deliveries, tables.features, tables.requests)
+    assert with_a_stop_at_every_write(refresh, warehouse.root) == 10
+
+    folder = odd_dir
+    for step in "sale_updates_merge", "sales_append_keys":
+        (tmp_path / step).mkdir()
+        updated = {
+            "property_sales": sql_result(step, folder).to_pylist(),
+            "postcodes": odd.keyed("db_id", sql_result("postcode_release_merge", odd_dir).to_pylist()),
+        }
+        folder = odd.write_tables(tmp_path / step, odd.TABLES | updated)
+    sales = warehouse.read("property_sales").drop("update_id")
+    assert_same_rows(sales.toArrow(), sql_result("property_sales", folder))
+    assert warehouse.version("postcodes_rejects") == warehouse.version("property_sales_rejects") == 1
+
+    old, new = (
+        pd.DataFrame(brute_force.full_fit_valuations(data)).set_index("request_id")
+        for data in (odd_dir, folder)
+    )
+    before, after = (sql_frame("comparable_sales", data) for data in (odd_dir, folder))
+    both = before.merge(after, "outer", ["request_id", *SALE_FACTS, *LOCATION], indicator="side")
+    sides = pd.crosstab(both.request_id, both.side).reindex(old.index, fill_value=0)
+    expected = {"old_n": old.n, "new_n": new.n, "gained": sides.right_only, "lost": sides.left_only}
+    expected |= {"old_price": old.predicted_price, "new_price": new.predicted_price}
+    report = warehouse.read("valuations_changes").toArrow()
+    assert_same_rows(report, pd.DataFrame(expected).reset_index(), rtol=1e-7)

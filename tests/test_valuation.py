@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow.compute as pc
 import pytest
 
-from geovalue.plans.valuation import queries
-from geovalue.plans.valuation.folds import random_folds
-from geovalue.plans.valuation.predict import value_home, value_requests
+from geovalue.plans.valuation import folds, queries
+from geovalue.plans.valuation.folds import shuffled
+from geovalue.plans.valuation.predict import single_request, value_home, value_requests
 from geovalue.plans.valuation.study import Market, Study
+from geovalue.scratch import shared_folder
 from geovalue.settings import Fit, Search
 from geovalue.sources.tables import Tables
 from tests.support import brute_force
@@ -52,7 +54,7 @@ def test_every_sale_has_the_same_chance_of_each_position(spark):
         "db_id AS price",
         "db_id AS days",
     )
-    first, second = (random_folds(comparables, Fit(seed=seed)).toPandas() for seed in (1, 2))
+    first, second = (shuffled(comparables, Fit(seed=seed)).toPandas() for seed in (1, 2))
     counts = np.array(list(Counter(zip(first.db_id, first.position)).values()))
     assert len(counts) == 25 and np.abs(counts - 400).max() < 80
     agreeing = first.merge(second, on=["question_id", "db_id", "position"])
@@ -108,6 +110,31 @@ def test_one_home_gets_the_answer_it_gets_in_a_batch(spark, predictions, odd_dir
         assert_same_rows(alone, in_batch, 1e-7)
 
 
+def test_far_pois_are_neither_projected_nor_stored(spark, tmp_path):
+    spots = [(52.2, 0.01), *((50 + n / 100, 3.0) for n in range(50))]
+    features = [odd.feature("point", [spot]) for spot in spots]
+    features.append(odd.feature("line", [(52.2, -9.0), (52.2, 9.0)]))
+    folder = odd.write_tables(tmp_path, {"map_features": odd.keyed("feature_id", features)})
+    market, home = Market.of(Tables(spark, folder)), single_request(spark, 52.2, 0, "2020-07-01", "F")
+    for each in market, market.prepared():
+        stored = spark.read.parquet(*Study(each, home).places.inputFiles())
+        assert sorted(row.feature_id for row in stored.collect()) == [2, 155]
+
+
+def test_a_valuation_sorts_few_comparables_and_keeps_only_its_result(spark, odd_dir, monkeypatch):
+    ranked, rank = [], folds.rank_within
+
+    def count_and_rank(rows, *arguments):
+        ranked.append(rows.count())
+        return rank(rows, *arguments)
+
+    monkeypatch.setattr(folds, "rank_within", count_and_rank)
+    tables = set(Path(shared_folder(spark)).rglob("_SUCCESS"))
+    answer = value_home(Market.of(Tables(spark, odd_dir)), *odd.CENTRE, "2020-07-01", "F").first()
+    assert 0 < sum(ranked) < answer.n / 8
+    assert len(set(Path(shared_folder(spark)).rglob("_SUCCESS")) - tables) == 1
+
+
 def test_small_and_flat_markets(spark, tmp_path):
     sizes = {"A": 1, "B": 4, "C": 5, "D": 49, "E": 50}
     sales = [
