@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geovalue.llm.frames import broadcast_if_few, filter_by_ids, ids_and_texts
-from geovalue.operators.skew import splittable_join
+from geovalue.llm.frames import filter_by_ids, ids_and_texts
+from geovalue.operators.skew import broadcast_if_few, splittable_join
 from geovalue.scratch import materialize
 
 # Units of money, length, mass, volume, time and speed, and shares, in lower case.
