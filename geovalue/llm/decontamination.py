@@ -35,6 +35,7 @@ OPENERS = """
     Is Are Was Were Do Does Did Can Find Given Let Suppose
 """.split()
 
+_PLACEHOLDERS = ("<unit>", "<number>", "<name>")
 # A token is a name of up to three capitalised words, any other word, a number or a unit's sign.
 _NAME = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(OPENERS)})(?![\p{{L}}\p{{M}}]))[\p{{L}}\p{{M}}]++"
 _TOKEN = rf"{_NAME}(?: {_NAME}){{0,2}}|[\p{{L}}\p{{M}}]++|[0-9]++(?:[.,][0-9]++){{0,8}}|[$€£¥%]"
@@ -66,12 +67,13 @@ def tokens_of(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
-def _typed(token: Column, folded: Column) -> Column:
+def _slot_type(token: Column, folded: Column) -> Column:
+    """The place of a token's type in `_PLACEHOLDERS`, counted from 1; 0 for a fixed word."""
     return (
-        F.when(folded.isin(UNITS), "<unit>")
-        .when((token >= "0") & (token < ":"), "<number>")
-        .when((token != folded) & token.rlike(f"^{_NAME}"), "<name>")
-        .otherwise(folded)
+        F.when(folded.isin(UNITS), 1)
+        .when((token >= "0") & (token < ":"), 2)
+        .when((token != folded) & token.rlike(f"^{_NAME}"), 3)
+        .otherwise(0)
     )
 
 
@@ -80,19 +82,30 @@ def template_of(tokens: Column | str) -> Column:
 
     Every capitalised word but the `OPENERS` is taken for a name, in items and documents alike.
     """
-    return F.zip_with(tokens, F.transform(tokens, _fold), _typed)
+
+    def canonical(token: Column, folded: Column) -> Column:
+        return F.elt(_slot_type(token, folded) + 1, folded, *map(F.lit, _PLACEHOLDERS))
+
+    return F.zip_with(tokens, F.transform(tokens, _fold), canonical)
 
 
 def _windows(rows: DataFrame, key: str, widths: list[int]) -> DataFrame:
-    """The `start`, `width` and template hash (`window`) of each run of `tokens` of those widths."""
+    """The `start`, `width` and template hash (`window`) of each run of `tokens` of those widths.
+
+    A window of hardly anything but slots would meet every table of numbers, so it keeps its values.
+    """
+
+    def code(token: Column, folded: Column) -> Column:
+        return F.shiftleft(F.xxhash64(folded), 2).bitwiseOR(_slot_type(token, folded))
 
     def window(width: int) -> Column:
-        codes = (F.expr(f"get(codes, start + {place})") for place in range(width))
-        return F.struct(F.lit(width).alias("width"), F.xxhash64(*codes).alias("window"))
+        own = [f"coalesce(get(codes, start + {place}), 0)" for place in range(width)]
+        fixed_words = " + ".join(f"int({each} & 3 = 0)" for each in own)
+        template = ", ".join(f"if({each} & 3 = 0, {each}, {each} & 3)" for each in own)
+        hashed = f"if({fixed_words} > 1, xxhash64({template}), xxhash64({', '.join(own)}))"
+        return F.expr(f"struct({width} AS width, {hashed} AS window)")
 
-    codes = F.zip_with(
-        "tokens", F.transform("tokens", _fold), lambda t, folded: F.xxhash64(_typed(t, folded))
-    )
+    codes = F.zip_with("tokens", F.transform("tokens", _fold), code)
     starts = f"sequence(0, greatest(size(codes) - {min(widths)}, 0))"
     # The outer generators keep the optimiser from adding filters that compute the codes again.
     return (

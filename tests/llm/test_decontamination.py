@@ -70,6 +70,11 @@ def test_a_match_lists_the_changed_values(spark, benchmark):
     assert changes == {"tom": "mary ann", "anna": "josé", "12": "1,500.5", "3": "7", "miles": "km"}
 
 
+def test_a_table_of_numbers_meets_no_item_unless_it_quotes_it(spark, benchmark):
+    docs = documents(spark, [CLEAN["only numbers"], "0 1 2 3 4 5 6 7 8 9"])
+    assert [row.doc_id for row in find_benchmark_matches(docs, benchmark).collect()] == [1]
+
+
 def test_repeated_rows_clashing_columns_and_empty_tables(spark, benchmark):
     rows = [(1, QUESTION), (1, QUESTION), (2, "clean"), (2, "clean"), (3, None), (None, "no id")]
     docs = with_clashing_columns(rows_of(spark, rows), "item_id", "tokens", "contaminated")
