@@ -10,6 +10,7 @@ with A-Z in lower case.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import compress
@@ -171,10 +172,29 @@ def without_indexed_lines(
     return text_function(start_task, result_type, _SLICE_BYTES)(text)
 
 
-def drop_common_lines(
+def with_kept_lines(
     docs: DataFrame, min_documents: int = 10, min_length: int = 1, text_column: str = "text"
 ) -> DataFrame:
     """Add the fields of `without_indexed_lines`, under an index of the documents themselves."""
     folder = scratch_path(docs.sparkSession)
     index = build_line_index(docs, folder, min_documents, min_length, text_column)
     return with_fields(docs, without_indexed_lines(text_column, index, min_documents))
+
+
+def cut_common_lines(
+    docs: DataFrame, min_documents: int = 10, min_length: int = 1, text_column: str = "text"
+) -> DataFrame:
+    """The rows with their common lines cut out of the text itself, and no new column.
+
+    A document that loses lines and has no word left is dropped. A null text stays null.
+    """
+    folder = scratch_path(docs.sparkSession)
+    index = build_line_index(docs, folder, min_documents, min_length, text_column)
+    name = f"_{uuid.uuid4().hex}"
+    result, text = F.col(name), F.col(text_column)
+    return (
+        docs.withColumn(name, without_indexed_lines(text, index, min_documents))
+        .where((result.n_dropped == 0) | result.kept_text.rlike(r"\S"))
+        .withColumn(text_column, F.when(text.isNotNull(), result.kept_text))
+        .drop(name)
+    )

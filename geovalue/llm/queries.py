@@ -85,7 +85,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents have."""
     docs = read_table(spark, data_dir, "documents")
-    cleaned = line_dedup.drop_common_lines(docs, COMMON_LINE_DOCUMENTS)
+    cleaned = line_dedup.with_kept_lines(docs, COMMON_LINE_DOCUMENTS)
     digest = F.sha2("kept_text", 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 

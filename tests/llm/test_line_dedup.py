@@ -8,8 +8,9 @@ import pytest
 
 from geovalue.llm.line_dedup import (
     build_line_index,
-    drop_common_lines,
+    cut_common_lines,
     load_line_index,
+    with_kept_lines,
     without_indexed_lines,
 )
 from geovalue.llm.perfect_hash import CountTable, build_table
@@ -59,8 +60,11 @@ def test_a_sharded_index_gives_the_brute_force_result(spark, tmp_path, min_lengt
 def test_repeated_rows_clashing_columns_and_an_empty_table(spark):
     rows = [(1, "menu\nown"), (1, "menu\nown"), (None, "Menu"), (2, None)]
     docs = with_clashing_columns(rows_of(spark, rows), "n_lines", "high", "shard")
-    cleaned = drop_common_lines(docs, min_documents=3).select("doc_id", "kept_text", "n_lines")
+    cleaned = with_kept_lines(docs, min_documents=3).select("doc_id", "kept_text", "n_lines")
     expected = [(1, "own", 2), (1, "own", 2), (None, "", 1), (2, "", 1)]
     assert Counter(map(tuple, cleaned.collect())) == Counter(expected)
-    assert drop_common_lines(documents(spark, [])).collect() == []
-    assert drop_common_lines(documents(spark, ["rare"])).first().kept_text == "rare"
+    cut = cut_common_lines(docs, min_documents=3)
+    assert cut.columns == docs.columns
+    assert [row[:2] for row in sorted(cut.collect())] == [(1, "own"), (1, "own"), (2, None)]
+    assert with_kept_lines(documents(spark, [])).collect() == []
+    assert with_kept_lines(documents(spark, ["rare"])).first().kept_text == "rare"
