@@ -8,17 +8,19 @@ and encodes to no ids. An empty table stays empty.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geovalue.llm.decontamination import drop_contaminated
-from geovalue.llm.line_dedup import build_line_index, without_indexed_lines
+from geovalue.llm.line_dedup import cut_common_lines
 from geovalue.llm.near_dedup import drop_near_duplicates
 from geovalue.llm.pieces import encode_pieces
 from geovalue.llm.queries import COMMON_LINE_DOCUMENTS, PIECE_MODEL, fit_toxicity_model
 from geovalue.llm.tables import read_table, read_tokenizer_file
 from geovalue.llm.toxicity import drop_toxic
-from geovalue.scratch import materialize, scratch_path
+from geovalue.scratch import keep_only_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,10 +29,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that ten or more documents have. A document that loses them all stays, empty."""
-    index = build_line_index(docs, scratch_path(spark), COMMON_LINE_DOCUMENTS)
-    kept_text = without_indexed_lines("text", index, COMMON_LINE_DOCUMENTS)["kept_text"]
-    cleaned = docs.withColumn("text", F.when(F.col("text").isNotNull(), kept_text))
+    """Cut the lines that ten or more documents have, and drop the documents made only of those."""
+    cleaned = cut_common_lines(docs, COMMON_LINE_DOCUMENTS)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -65,5 +65,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = keep_only_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
