@@ -120,7 +120,8 @@ def _dossier(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the comparables, dataset, price and map of one home or many, or one of these parts."""
     streets = map(spark.read.parquet, args.streets) if args.streets else (None, None)
     inputs = _market(spark, args), _requests(spark, args), *streets
-    dossiers, warehouse = Dossiers(*inputs, *_settings(args), args.map_side), _warehouse(spark, args)
+    dossiers = Dossiers(*inputs, *_settings(args), args.map_side)
+    warehouse = _warehouse(spark, args)
     if args.part:
         return dossiers.store_part(warehouse, args.part, args.table)
     return dossiers.store(warehouse, args.table)

@@ -157,4 +157,5 @@ def append_sales(
             rows = validate(warehouse, lines, PRICE_FILE, table, delivery)
             warehouse.append(table, number_sales(rows, highest + 1, files), SALES_LAYOUT, delivery)
     keys = warehouse.delivered(table, delivery).agg(F.min("db_id"), F.max("db_id")).first()
-    return warehouse.read(table).withColumn("is_new", F.col("db_id").between(*keys).eqNullSafe(True))
+    is_new = F.col("db_id").between(*keys).eqNullSafe(True)
+    return warehouse.read(table).withColumn("is_new", is_new)

@@ -108,7 +108,8 @@ def indexed_values(sales: DataFrame, valuation_year: int) -> DataFrame:
         .selectExpr("*", "latest.*", "year(latest.date_of_transfer) AS sale_year")
     )
     homes = splittable_join(homes, index, ["county", "sale_year"], "left")
-    homes = splittable_join(homes, now.selectExpr("county", "price_index AS now"), ["county"], "left")
+    levels = now.selectExpr("county", "price_index AS now")
+    homes = splittable_join(homes, levels, ["county"], "left")
     return homes.selectExpr(
         *("db_id", *HOME, "county", "date_of_transfer", "price", "sale_count"),
         f"IF(sale_year = {valuation_year:d}, 1D, now / price_index) AS index_factor",

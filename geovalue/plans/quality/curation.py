@@ -23,11 +23,14 @@ _OUTCOME = """CASE WHEN superseded THEN 'superseded'
 
 
 def _superseded(sales: DataFrame) -> DataFrame:
-    """The keys of the rows to which a change, or else a later row, of the transaction is preferred."""
+    """The rows to which a change, or else a later row, of the same transaction is preferred."""
     preferred = (
         sales.where(F.col(IDENTIFIER) != "")
         .groupBy(IDENTIFIER)
-        .agg(F.expr("max(struct(record_status = 'C', db_id)).db_id AS best"), F.count("*").alias("n"))
+        .agg(
+            F.expr("max(struct(record_status = 'C', db_id)).db_id AS best"),
+            F.expr("count(*) AS n"),
+        )
         .where("n > 1")
     )
     others = splittable_join(sales, preferred, [IDENTIFIER]).where("db_id != best")
@@ -35,7 +38,7 @@ def _superseded(sales: DataFrame) -> DataFrame:
 
 
 def with_outcomes(sales: DataFrame, postcodes: DataFrame) -> DataFrame:
-    """Every sale once, with its postcode repaired, that postcode's last real listing, and `outcome`.
+    """Every sale once, with its postcode repaired, the last real listing of it, and an `outcome`.
 
     The three verdicts are reached on a few columns each, and meet the whole rows only by their key.
     """

@@ -42,7 +42,8 @@ def _with_former_keys(changes: DataFrame, sales: DataFrame) -> DataFrame:
     """Give a deleted sale that comes back its old key, unless another row has taken that since."""
     returns = F.expr("db_id IS NULL AND former_id IS NOT NULL AND record_status != 'D'")
     wanted = broadcast_if_few(changes.where(returns).select("former_id"))
-    taken = sales.selectExpr("db_id AS former_id", "true AS taken").join(wanted, "former_id", "semi")
+    in_use = sales.selectExpr("db_id AS former_id", "true AS taken")
+    taken = in_use.join(wanted, "former_id", "semi")
     first_claim = F.row_number().over(Window.partitionBy("former_id").orderBy(IDENTIFIER)) == 1
     returning = changes.where(returns).join(taken.distinct(), "former_id", "left")
     key = F.when(F.col("taken").isNull() & first_claim, F.col("former_id"))

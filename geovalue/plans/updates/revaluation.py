@@ -52,7 +52,9 @@ def changed_comparables(
     return matching_sales(differences, requests, search).groupBy("request_id").agg(*totals)
 
 
-def _versions_at_start(warehouse: Warehouse, log: str, run: str, names: tuple[str, ...]) -> list[int]:
+def _versions_at_start(
+    warehouse: Warehouse, log: str, run: str, names: tuple[str, ...]
+) -> list[int]:
     """The versions that the tables had when this run was first begun."""
     versions = F.lit([warehouse.version(name) for name in names]).alias("versions")
     note = warehouse.spark.range(1, numPartitions=1).select(F.lit(run).alias("run"), versions)
@@ -73,9 +75,9 @@ def refresh_valuations(
 ) -> DataFrame:
     """Apply the deliveries to the stored tables, and update the full fits stored in `table`.
 
-    If there are none yet, they are made first. Returns, as stored in `<table>_changes`, each request
-    with its comparables and price before and after. A stopped run can be repeated: it applies no
-    delivery twice, and still compares with the tables as it first found them.
+    If there are none yet, they are made first. Returns, as stored in `<table>_changes`, each
+    request with its comparables and price before and after. A stopped run can be repeated: it
+    applies no delivery twice, and still compares with the tables as it first found them.
     """
     spark, names = warehouse.spark, (sales_table, postcode_table, table)
 

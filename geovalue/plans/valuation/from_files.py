@@ -24,7 +24,7 @@ def load_market(
     sales_table: str = SALES_TABLE,
     postcode_table: str = POSTCODE_TABLE,
 ) -> Market:
-    """The market of the two named tables. One that does not exist is first loaded from its files."""
+    """The market of the two named tables. One that does not exist is loaded from its files."""
     sales, postcodes = side_by_side(
         warehouse.spark,
         lambda: load_sales(warehouse, price_folder, sales_table),

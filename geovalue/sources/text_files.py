@@ -89,7 +89,7 @@ class ParsedFiles:
         ).where(F.col("file_name").isin(*names))
         so_far = Window.orderBy(F.array_position(F.lit(list(names)), F.col("file_name")), *_BLOCK)
         gapless = "loaded_rows = 0 OR last_row - first_row + 1 = loaded_rows"
-        key_shift = f"IF({gapless}, last_db_id - last_row, raise_error('The row counter has gaps.'))"
+        key_shift = f"IF({gapless}, last_db_id - last_row, raise_error('Gaps in the row counter'))"
         numbered = blocks.withColumn("last_db_id", F.sum("loaded_rows").over(so_far))
         self.blocks = materialize(numbered.withColumn("key_shift", F.expr(key_shift)))
         shifts = self.blocks.select(*_BLOCK, "file_name", "line_shift", "key_shift")

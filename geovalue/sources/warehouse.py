@@ -1,9 +1,10 @@
 """Named Parquet tables in one folder, written so that a stopped job does no harm.
 
-Every write goes to a new folder, which counts only once Spark has marked it with `_SUCCESS`. A table
-is its latest whole version with the appends and changes written since, so an update costs only its
-own size. Nothing is overwritten: readers of an older version can finish. The storage's retention
-policy may remove old whole versions, but appends and changes are the record of what was delivered.
+Every write goes to a new folder, which counts only once Spark has marked it with `_SUCCESS`. A
+table is its latest whole version with the appends and changes written since, so an update costs
+only its own size. Nothing is overwritten: readers of an older version can finish. The storage's
+retention policy may remove old whole versions, but appends and changes are the record of what was
+delivered.
 """
 
 from __future__ import annotations
@@ -143,8 +144,9 @@ class Warehouse:
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], delivery: str = "") -> None:
         """Let each row replace all rows with its `keys`, in one step and without a rewrite.
 
-        A row whose column `DELETED` is true only removes them. Columns that begin with an underscore
-        show only in `changes`. A `delivery` that the table already holds is not applied again.
+        A row whose column `DELETED` is true only removes them. Columns that begin with an
+        underscore show only in `changes`. A `delivery` that the table already holds is not applied
+        again.
         """
         if self.delivered(name, delivery) is None:
             rows = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
@@ -218,7 +220,7 @@ class Warehouse:
         delivery: str | None = None,
         as_of: float = math.inf,
     ) -> list[_Version]:
-        """The last finished version of a kind in `since`, and later ones, or those of a delivery."""
+        """The last finished version of a kind in `since`, and all later ones or a delivery's."""
         versions = []
         for version in reversed(self._listed(name)):
             wanted = version.kind in since or delivery in (None, version.delivery)

@@ -38,7 +38,7 @@ class _Side:
     def take(
         self, warehouse: Warehouse, table: str, arrivals: DataFrame, periods: list, batch: int
     ) -> tuple[DataFrame, DataFrame | None]:
-        """Store this side's new rows. Returns them, and the earlier ones that matter to the batch."""
+        """Store this side's new rows. Returns them, and the earlier ones in the batch's reach."""
         table = f"{table}_{self.name}s"
         wanted = {period for _, period in periods}
         wanted |= {period - self.reach for side, period in periods if side != self.name}

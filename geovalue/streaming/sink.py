@@ -18,7 +18,8 @@ class Sink:
 
     Without an `interval`, a run works off what has arrived and returns; the next run carries on
     from there. With one, such as "1 minute", it keeps polling until the query is stopped. A table
-    that takes changes is compacted once it has `compact_after` parts, which alters none of its rows.
+    that takes changes is compacted once it has `compact_after` parts, which alters none of its
+    rows.
     """
 
     warehouse: Warehouse

@@ -487,7 +487,8 @@ def backtest_accuracy_report(data_dir: str) -> list[dict]:
 def home_value_roll(data_dir: str) -> list[dict]:
     index = {(r["county"], r["sale_year"]): r["price_index"] for r in repeat_sales_index(data_dir)}
     sales = sql_frame("property_sales", data_dir).sort_values(["date_of_transfer", "db_id"])
-    counting = sales.drop_duplicates([*HOME, "date_of_transfer"]).query("postcode != '' and price > 0")
+    daily = sales.drop_duplicates([*HOME, "date_of_transfer"])
+    counting = daily.query("postcode != '' and price > 0")
     homes = []
     for _, history in counting.groupby(list(HOME)):
         last = history.iloc[-1]

@@ -90,7 +90,7 @@ class Stopped(Exception):
 
 
 def with_a_stop_at_every_write(job: Callable[[], object], root: str) -> int:
-    """Run a job again and again, stopping it after each new write below `root`. Counts the stops."""
+    """Rerun a job until it ends, stopping it after each new write below `root`. Counts stops."""
     write, seen = DataFrameWriter.parquet, set()
 
     def write_and_stop(writer: DataFrameWriter, path: str, **options) -> None:

@@ -32,7 +32,9 @@ def test_odd_rows(spark, odd_dir, written_plans, name):
 
 
 @pytest.mark.parametrize("name", SCALE_SENSITIVE)
-def test_sample_with_the_plans_of_large_data(spark, sample_dir, cluster_limits, written_plans, name):
+def test_sample_with_the_plans_of_large_data(
+    spark, sample_dir, cluster_limits, written_plans, name
+):
     result = QUERIES[name](spark, sample_dir)
     assert_same_rows(result.toArrow(), sql_result(name, sample_dir))
     assert_scalable([*written_plans, executed_plan(result)], "Broadcast", "Python")

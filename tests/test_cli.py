@@ -58,10 +58,12 @@ def test_one_homes_dossier_from_tables_with_chosen_names(warehouse, odd_dir, tmp
         main([command, "--warehouse", warehouse.root, *options])
 
     run("load-sales", "--table", "sold", "--prices", deliveries.deliver_prices(tmp_path))
-    run("load-postcodes", "--table", "listed", "--postcodes", deliveries.deliver_postcodes(tmp_path))
+    postcodes = deliveries.deliver_postcodes(tmp_path)
+    run("load-postcodes", "--table", "listed", "--postcodes", postcodes)
     home = (
         *("--sales-table", "sold", "--postcode-table", "listed"),
-        *("--features", f"{odd_dir}/map_features.parquet", "--home", "52.2", "0", "2020-07-01", "F"),
+        *("--features", f"{odd_dir}/map_features.parquet"),
+        *("--home", "52.2", "0", "2020-07-01", "F"),
         *("--streets", f"{odd_dir}/street_segments.parquet", f"{odd_dir}/street_nodes.parquet"),
     )
     run("dossier", *home)
@@ -81,7 +83,8 @@ def test_one_homes_dossier_from_tables_with_chosen_names(warehouse, odd_dir, tmp
     summary, dataset = warehouse.read("dossier").first(), sql_frame("labelled_dataset", folder)
     layers = sql_frame("map_layers", folder).layer.value_counts()
     assert summary[1:3] == (len(dataset), pytest.approx(dataset.poi_count.mean()))
-    vertices = layers.sale + 2 * layers.street + sql_frame("request_pois", folder).vertex_count.sum()
+    poi_vertices = sql_frame("request_pois", folder).vertex_count.sum()
+    vertices = layers.sale + 2 * layers.street + poi_vertices
     legend = dataset.price.min(), dataset.price.max()
     assert summary[5:] == (layers.sale, layers.poi, layers.street, vertices, *legend)
 

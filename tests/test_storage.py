@@ -84,7 +84,8 @@ def test_changes_show_at_once_and_compaction_alters_nothing(spark, tmp_path):
     def rows(values: str):
         return spark.sql(f"SELECT * FROM VALUES {values} AS t(key, id, _deleted)")
 
-    warehouse.replace("t", rows("('a', 1, false), ('a', 2, false), (NULL, 3, false)").drop("_deleted"))
+    first = rows("('a', 1, false), ('a', 2, false), (NULL, 3, false)")
+    warehouse.replace("t", first.drop("_deleted"))
     for _ in range(2):
         warehouse.upsert("t", rows("('a', 4, false), (NULL, 5, true)"), ["key"], "first")
         warehouse.append("t", rows("('a', 6, false)").drop("_deleted"), delivery="second")

@@ -95,7 +95,9 @@ def test_every_streamed_line_is_stored_or_quarantined_once(spark, warehouse, odd
     assert_same_rows(seen.toArrow(), lines)
 
 
-def test_every_batch_of_upserts_shows_at_once_without_a_rewrite(spark, odd_dir, tmp_path, monkeypatch):
+def test_every_batch_of_upserts_shows_at_once_without_a_rewrite(
+    spark, odd_dir, tmp_path, monkeypatch
+):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}")
     register = warehouse.replace("sales", Tables(spark, odd_dir).sales)
     for part in range(3):
@@ -132,25 +134,33 @@ def test_monthly_prices_write_only_the_groups_that_changed(spark, warehouse, tmp
 
 
 def test_alerts_store_each_row_once_and_read_only_periods_in_reach(
-    spark, warehouse, tmp_path, written_plans
+    spark, warehouse, tmp_path, monkeypatch
 ):
     def at(key: int, hours: int) -> tuple[dict, dict]:
         asked = request(*CENTRE, at=NEW_YEAR + dt.timedelta(hours=hours)) | {"request_id": key}
         return asked, message("{X}", "A", hours) | {"update_id": key}
 
+    read, files_read = Warehouse.read_partitions, []
+
+    def read_and_note(*arguments, **options):
+        rows = read(*arguments, **options)
+        files_read.extend([] if rows is None else rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Warehouse, "read_partitions", read_and_note)
     add_file(tmp_path, "postcodes", "all", TABLES["postcodes"])
     batches = [at(1, 0), at(2, 50_000), at(3, 1440)], [at(1, 0), at(4, 720)]
     for number, rows in enumerate(batches):
         for table, own in zip(("valuation_requests", "sale_updates"), zip(*rows)):
             add_file(tmp_path, table, str(number), list(own))
-        written_plans.clear()
-        alerts = STREAMS["stream_comparable_alerts"](spark, str(tmp_path), Sink(warehouse, "alerts"))
+        sink = Sink(warehouse, "alerts")
+        alerts = STREAMS["stream_comparable_alerts"](spark, str(tmp_path), sink)
     pairs = sorted(alerts.select("request_id", "update_id").collect())
     assert pairs == [(1, 1), (1, 4), (2, 2), (3, 3), (4, 3), (4, 4)]
     for side in "requests", "sales":
         files = Path(warehouse.folder(f"alerts_{side}")).rglob("*.parquet")
         assert sum(pq.read_metadata(file).num_rows for file in files) == 4
-    assert set(re.findall(r"period=(\d+)", " ".join(written_plans))) == {"620", "622"}
+    assert set(re.findall(r"period=(\d+)", " ".join(files_read))) == {"620", "622"}
 
 
 def test_one_streamed_request_skips_most_of_the_stored_sales(spark, sample_dir):

@@ -36,7 +36,7 @@ def ledger(warehouse, tables) -> SalesLedger:
 
 def messages(spark, *rows: tuple[int, str, str]):
     """Messages by number, identifier and status. The number is also the hour of publication."""
-    made = [odd.message(name, status, number) | {"update_id": number} for number, name, status in rows]
+    made = [odd.message(name, status, key) | {"update_id": key} for key, name, status in rows]
     return spark.createDataFrame(odd.as_arrow("sale_updates", made))
 
 
@@ -135,17 +135,17 @@ def test_a_refresh_with_a_stop_at_every_write(warehouse, tables, odd_dir, tmp_pa
     refresh = partial(refresh_valuations, warehouse, deliveries, tables.features, tables.requests)
     assert with_a_stop_at_every_write(refresh, warehouse.root) == 10
 
-    folder = odd_dir
+    folder, released = odd_dir, sql_result("postcode_release_merge", odd_dir).to_pylist()
     for step in "sale_updates_merge", "sales_append_keys":
         (tmp_path / step).mkdir()
         updated = {
             "property_sales": sql_result(step, folder).to_pylist(),
-            "postcodes": odd.keyed("db_id", sql_result("postcode_release_merge", odd_dir).to_pylist()),
+            "postcodes": odd.keyed("db_id", released),
         }
         folder = odd.write_tables(tmp_path / step, odd.TABLES | updated)
     sales = warehouse.read("property_sales").drop("update_id")
     assert_same_rows(sales.toArrow(), sql_result("property_sales", folder))
-    assert warehouse.version("postcodes_rejects") == warehouse.version("property_sales_rejects") == 1
+    assert [warehouse.version(f"{t}_rejects") for t in ("postcodes", "property_sales")] == [1, 1]
 
     old, new = (
         pd.DataFrame(brute_force.full_fit_valuations(data)).set_index("request_id")

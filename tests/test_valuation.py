@@ -115,7 +115,8 @@ def test_far_pois_are_neither_projected_nor_stored(spark, tmp_path):
     features = [odd.feature("point", [spot]) for spot in spots]
     features.append(odd.feature("line", [(52.2, -9.0), (52.2, 9.0)]))
     folder = odd.write_tables(tmp_path, {"map_features": odd.keyed("feature_id", features)})
-    market, home = Market.of(Tables(spark, folder)), single_request(spark, 52.2, 0, "2020-07-01", "F")
+    market = Market.of(Tables(spark, folder))
+    home = single_request(spark, 52.2, 0, "2020-07-01", "F")
     for each in market, market.prepared():
         stored = spark.read.parquet(*Study(each, home).places.inputFiles())
         assert sorted(row.feature_id for row in stored.collect()) == [2, 155]

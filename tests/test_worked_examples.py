@@ -12,7 +12,10 @@ from tests.support import odd_tables as odd
 from tests.support.odd_tables import CENTRE, HOT_POSTCODE, MID_2020, feature, listing, request, sale
 
 KEYS = {name: next(iter(columns)) for name, columns in odd.SCHEMAS.items()}
-AT_CENTRE = {"postcodes": [listing(HOT_POSTCODE, *CENTRE)], "valuation_requests": [request(*CENTRE)]}
+AT_CENTRE = {
+    "postcodes": [listing(HOT_POSTCODE, *CENTRE)],
+    "valuation_requests": [request(*CENTRE)],
+}
 
 
 @pytest.fixture
@@ -91,7 +94,8 @@ def test_a_price_exactly_ten_times_off_is_no_outlier(answer):
 
 
 def test_only_winning_messages_within_the_search_make_a_valuation_stale(answer):
-    sales = [sale(transaction_unique_identifier=name) for name in ("gone", "gone", "moved", "stays")]
+    names = "gone", "gone", "moved", "stays"
+    sales = [sale(transaction_unique_identifier=name) for name in names]
     messages = [
         odd.message("gone", "C", 1),
         odd.message("gone", "D", 2),
@@ -100,7 +104,8 @@ def test_only_winning_messages_within_the_search_make_a_valuation_stale(answer):
         odd.message("stays", "C", 1, price=None),
     ]
     columns = "outgoing_count incoming_count"
-    assert answer("stale_valuations", columns, property_sales=sales, sale_updates=messages) == [(3, 1)]
+    stale = answer("stale_valuations", columns, property_sales=sales, sale_updates=messages)
+    assert stale == [(3, 1)]
 
 
 def test_pois_just_beyond_the_box_are_the_undercount(answer):
@@ -121,7 +126,7 @@ def test_a_sale_in_the_padding_sets_the_shades_but_is_not_on_the_map(answer):
         "map_layers",
         "layer item_id shade",
         property_sales=[sale(postcode=str(price), price=price) for price in (100, 200, 500)],
-        postcodes=[listing("100", 52.2, 0), listing("200", 52.2, 0.05), listing("500", 52.2, 0.0501)],
+        postcodes=[listing(str(n), 52.2, x) for n, x in ((100, 0), (200, 0.05), (500, 0.0501))],
         map_features=[feature("point", [(52.2, longitude)]) for longitude in (-0.05, -0.0501)],
         street_nodes=[{"latitude": 52.2, "longitude": x} for x in (0.0, 0.05, 0.0501)],
         street_segments=[{"from_node": 1, "to_node": node} | street for node in (2, 3)],
