@@ -154,9 +154,13 @@ def _tile_sums(
     return pa.table({name: targets[name] for name in (*keys, *model.coordinates)} | moved)
 
 
-def _in_blocks(crowded: DataFrame, model: LocalModel, limit: int) -> DataFrame:
+def _tile_limit(rows: DataFrame) -> int:
+    return min(_MAX_TILE_ROWS, max_group_rows(rows.sparkSession))
+
+
+def _in_blocks(crowded: DataFrame, model: LocalModel) -> DataFrame:
     """In a square of blocks, a target fills one line and a row one column, so they meet once."""
-    side = f"ceil(group_size / {limit})"
+    side = f"ceil(group_size / {_tile_limit(crowded)})"
     own = f"pmod(hash({', '.join(model.coordinates)}), {side})"
     block = f"IF({model.weight} IS NULL, array({own}, _other), array(_other, {own}))"
     copies = crowded.selectExpr("*", f"explode(sequence(0, {side} - 1)) AS _other")
@@ -167,7 +171,7 @@ def deal_tiles(
     targets: DataFrame, rows: DataFrame, keys: Sequence[str], model: LocalModel
 ) -> SizeSplit:
     """Targets and the copies of rows that they need, by `_tile`. Only `heavy` ones need blocks."""
-    limit = min(_MAX_TILE_ROWS, max_group_rows(rows.sparkSession))
+    limit = _tile_limit(rows)
     axes = [_axis(span) for span in model.spans]
     tiled = with_point_cell(targets, axes).unionByName(
         with_box_cells(rows, axes), allowMissingColumns=True
@@ -208,7 +212,7 @@ def fit_local_ridge(
     tiles = deal_tiles(targets, rows, keys, model)
     sums = sum_up(tiles.light, tile)
     if tiles.heavy is not None:
-        parts = sum_up(_in_blocks(tiles.heavy, model, limit), [*tile, "_block"])
+        parts = sum_up(_in_blocks(tiles.heavy, model), [*tile, "_block"])
         totals = (F.sum(name).alias(name) for name in names.values())
         sums = sums.unionByName(parts.groupBy(*targets.columns).agg(*totals))
 
