@@ -66,7 +66,7 @@ def coverage(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
 
 
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
 def list_bounds(lists: pa.ListArray) -> np.ndarray:
@@ -90,7 +90,7 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def from_utf8(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType = pa.string()) -> pa.Array:
     """The inverse of `utf8`. The bytes are not validated."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32, copy=False)), pa.py_buffer(data)]
     return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
 
 

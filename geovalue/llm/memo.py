@@ -10,10 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from geovalue.llm.arrays import utf8
+from geovalue.llm.arrays import as_lists, from_utf8, list_bounds, utf8
 from geovalue.llm.words import hash_spans
 
-MEMO_BYTES = 48 << 20
+Encoder = Callable[[pa.Array], pa.ListArray]
+
+MEMO_BYTES = 32 << 20
+_SLOT_BITS = 22
 # The library's encoding objects take about a kilobyte for each word.
 _STRINGS_PER_CALL = 10_000
 
@@ -30,42 +33,60 @@ def encode_all(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
     return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+class _Shelf:
+    """Byte strings in buffers that grow, so that adding some does not copy all the others."""
+
+    def __init__(self) -> None:
+        self._data, self._bounds, self.count = np.empty(0, np.uint8), np.zeros(2, np.int32), 1
+
+    @property
+    def size(self) -> int:
+        return int(self._bounds[self.count])
+
+    def add(self, data: np.ndarray, bounds: np.ndarray) -> None:
+        size, count = self.size, self.count
+        if size + len(data) > len(self._data):
+            self._data = np.pad(self._data, (0, size // 4 + len(data)), "empty")
+        if count + len(bounds) > len(self._bounds):
+            self._bounds = np.pad(self._bounds, (0, count // 4 + len(bounds)), "empty")
+        self._data[size : size + len(data)] = data
+        self._bounds[count : count + len(bounds)] = size + bounds
+        self.count += len(bounds) - 1
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        return from_utf8(self._data, self._bounds[: self.count + 1], pa.binary()).take(places)
+
+
 class Memo:
-    """Applies `compute` to strings, and remembers results until they fill `limit` bytes.
+    """Applies `encode` to strings, and remembers their ids until they fill `limit` bytes.
 
-    Frequent words come early, so a full memo stays useful and is never emptied.
+    A string is found through one slot of a hash table, and then compared in full. Frequent words
+    come early, so a slot stays with its first owner, and a full memo stays useful.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], limit: int = MEMO_BYTES) -> None:
-        self._compute, self._limit = compute, limit
-        self._known = pa.array([], pa.string())
-        self._results = compute(self._known)
-        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
-
-    def _find(self, distinct: pa.Array, hashes: np.ndarray) -> np.ndarray:
-        """The place of each string among the known ones, or -1."""
-        if not len(self._known):
-            return np.full(len(distinct), -1)
-        places = self._places.take(np.searchsorted(self._hashes, hashes), mode="clip")
-        same = pc.equal(self._known.take(places), distinct).to_numpy(zero_copy_only=False)
-        return np.where(same, places, -1)
-
-    def __call__(self, strings: pa.Array) -> pa.Array:
-        coded = strings.cast(pa.string()).dictionary_encode()
-        data, bounds = utf8(coded.dictionary)
-        hashes = hash_spans(data, bounds[:-1], np.diff(bounds))
-        order = np.argsort(hashes)
-        distinct, hashes = coded.dictionary.take(order), hashes[order]
-        places = self._find(distinct, hashes)
-        is_new = places < 0
-        new = distinct.filter(is_new)
-        places[is_new] = len(self._known) + np.arange(len(new))
-        chunks = (new.slice(n, _STRINGS_PER_CALL) for n in range(0, len(new), _STRINGS_PER_CALL))
-        results = pa.concat_arrays([self._results, *map(self._compute, chunks)])
-        if self._known.nbytes + new.nbytes + results.nbytes <= self._limit:
-            at = np.searchsorted(self._hashes, hashes[is_new])
-            self._hashes = np.insert(self._hashes, at, hashes[is_new])
-            self._places = np.insert(self._places, at, places[is_new])
-            self._known, self._results = pa.concat_arrays([self._known, new]), results
-        places[order] = places.copy()
-        return results.take(places).take(coded.indices)
+    def __init__(self, encode: Encoder, limit: int = MEMO_BYTES) -> None:
+        self._encode, self._limit = encode, limit
+        # A free slot points at the first entry of the shelves: the empty string, without ids.
+        self._strings, self._ids = _Shelf(), _Shelf()
+        self._places = np.zeros(1 << _SLOT_BITS, np.int32)
+
+    def __call__(self, strings: pa.Array) -> pa.ListArray:
+        data, bounds = utf8(strings)
+        slots = (hash_spans(data, bounds[:-1], np.diff(bounds)) >> 64 - _SLOT_BITS).view(np.int64)
+        places, known = self._places.take(slots), self._strings.count
+        differs = pc.not_equal(self._strings.take(places), strings.cast(pa.binary()))
+        missing = np.flatnonzero(differs.to_numpy(zero_copy_only=False))
+        new = strings.take(missing).dictionary_encode()
+        for start in range(0, len(new.dictionary), _STRINGS_PER_CALL):
+            some = new.dictionary.slice(start, _STRINGS_PER_CALL)
+            ids = self._encode(some)
+            self._strings.add(*utf8(some))
+            self._ids.add(ids.flatten().to_numpy().view(np.uint8), 4 * list_bounds(ids))
+        places[missing] = known + new.indices.to_numpy()
+        values, byte_bounds = utf8(self._ids.take(places))
+        if self._strings.size + self._ids.size <= self._limit:
+            free = missing[self._places[slots[missing]] == 0]
+            self._places[slots[free][::-1]] = places[free][::-1]
+        else:
+            self._strings.count = self._ids.count = known
+        return as_lists(values.view(np.int32), byte_bounds >> 2)

@@ -16,7 +16,6 @@ from geovalue.llm.frames import text_function, with_fields
 from geovalue.llm.memo import Memo, encode_all, load_tokenizer
 from geovalue.llm.piece_model import MARKER, PieceModel, build_tokenizer, parse_model
 
-_SLICE_BYTES = 4 << 20
 _ENCODED = "ids array<int>, n_tokens bigint, parity boolean, round_trip boolean"
 
 
@@ -87,29 +86,28 @@ def encode_pieces(
 
         def encode_and_verify(parts: pa.Array) -> pa.Array:
             strings = parts.to_pylist()
-            ids = encode_all(tokenizer, strings)
-            expected = original.encode(strings, num_threads=1) if strings else []
-            differs = np.array([own != other for own, other in zip(ids, expected)], np.uint8)
-            for place in np.flatnonzero(differs):
-                ids[place] = expected[place]
-            return as_struct(ids=pa.array(ids, pa.list_(pa.int32())), differs=differs)
+            both = zip(encode_all(tokenizer, strings), original.encode(strings, num_threads=1))
+            # Where the two disagree, the memo holds the complements of the ids as a mark.
+            marked = [own if own == right else [~n for n in right] for own, right in both]
+            return pa.array(marked, pa.list_(pa.int32()))
 
         memo = Memo(encode_and_verify)
 
         def encode(texts: pa.Array) -> pa.Array:
             parts, bounds = _split_words(texts) if by_word else (texts, np.arange(len(texts) + 1))
-            part_ids, differs = memo(parts).flatten()
-            ids = as_lists(part_ids.flatten(), list_bounds(part_ids)[bounds])
+            encoded = memo(parts)
+            marked, bounds = encoded.flatten().to_numpy(), list_bounds(encoded)[bounds]
+            ids = as_lists(np.maximum(marked, ~marked), bounds)
             return as_struct(
                 ids=ids,
-                n_tokens=np.diff(list_bounds(ids)),
-                parity=run_sums(differs.to_numpy(), bounds) == 0,
+                n_tokens=np.diff(bounds),
+                parity=run_sums(marked < 0, bounds) == 0,
                 round_trip=pc.equal(decode(ids), texts),
             )
 
         return encode
 
-    return with_fields(docs, text_function(start_task, _ENCODED, _SLICE_BYTES)(text_column))
+    return with_fields(docs, text_function(start_task, _ENCODED)(text_column))
 
 
 def decode_pieces(ids: Column | str, model_file: bytes) -> Column:

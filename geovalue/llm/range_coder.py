@@ -22,9 +22,9 @@ _HEADER, _HEADER_BYTES = "<III", 12
 # Probabilities are shares of 2 ** 24. Orders 1 and 2 together get all but 1/64 at most.
 _SCALE_BITS = 24
 _SCALE = 1 << _SCALE_BITS
-_MOST_WEIGHT = np.int32(_SCALE - _SCALE // 64)
-_LEARNING_SHIFT = 7
-_ORDER_2_SLOTS = 1 << 11
+_MOST_WEIGHT = _SCALE - _SCALE // 64
+_REWEIGH_EVERY = 32
+_ORDER_2_SLOTS = 1 << 10
 _WORD = np.uint64(1 << 32)
 
 
@@ -37,8 +37,8 @@ class _MixedModel:
 
     Order 0 is the symbol's count in the block so far, brought up to date at growing intervals.
     Orders 1 and 2 each predict the symbol that last followed the same one or two symbols. Their
-    weights track how often they were right, and a second pair of weights applies after a hit of
-    order 2. What is known of a symbol lies in one row, since cache misses set the pace.
+    weights follow their recent share of hits, and order 0 has the rest. What is known of a symbol
+    lies in one row, since cache misses set the pace.
     """
 
     def __init__(self, alphabet_sizes: Sequence[int]) -> None:
@@ -46,67 +46,64 @@ class _MixedModel:
         self._origins = bounds_of(self._sizes)[:-1]
         table = np.zeros((self._sizes.sum(), 4), np.uint16)
         self._rows = table.view(np.uint64).ravel()
-        self._below, self._seen, self._after_one, _ = table.T
-        self._seen += 1
+        self._below, self._seen, self._after_one, self._rank = table.T
+        self._seen[:], self._rank[:] = 1, ranges(np.zeros_like(self._sizes), self._sizes)
         self._after_two = np.zeros(count * _ORDER_2_SLOTS, np.uint16)
         self._slot = self._slot_origins = np.arange(count) * _ORDER_2_SLOTS
-        self._last_place = self._origins
-        self._last = self._one = self._two = np.zeros(count, np.uint16)
-        self._weights, self._other_weights = np.full((2, 2, count), _SCALE // 16, np.int32)
-        self._other_weights[1] = _SCALE // 2
-        self._hits = np.zeros((2, count), np.int32)
+        self._last_place, self._last = self._origins, np.zeros(count, np.uint16)
+        self._predicted = np.zeros((2, count), np.uint16)
+        self._weights = np.full((2, count), _SCALE // 16, np.int32)
+        self._hits, self._position = np.zeros((_REWEIGH_EVERY, 2, count), bool), 0
 
     def recount(self, symbols: np.ndarray) -> None:
         """Bring order 0 up to date with the symbols since the last call."""
-        places = (symbols.T.copy() + self._origins[:, None]).ravel()
-        seen = self._seen + 2 * np.bincount(places, minlength=len(self._seen))
-        running = np.cumsum(seen) - seen
+        places = (_transposed(symbols) + self._origins[:, None]).ravel()
+        seen = 2 * np.bincount(places, minlength=len(self._seen)).astype(np.int32) + self._seen
+        running = np.cumsum(seen, dtype=np.int32) - seen
         self.count_origins = running[self._origins]
-        self.totals = np.add.reduceat(seen, self._origins)
+        self.totals = np.diff(self.count_origins, append=running[-1:] + seen[-1:])
         self._seen[:], self._below[:] = seen, running - np.repeat(self.count_origins, self._sizes)
-        self._reciprocals = 1 / self.totals
         self._share_out()
 
     def symbols_by_count(self) -> np.ndarray:
-        ranks = ranges(np.zeros_like(self._sizes), self._sizes).astype(np.uint16)
-        return np.repeat(ranks, self._seen)
+        return np.repeat(self._rank, self._seen)
 
     def _share_out(self) -> None:
-        rest = _SCALE - self._weights[0] - self._weights[1]
-        self._unit = (rest * self._reciprocals).astype(np.int32)
+        self._unit = (_SCALE - self._weights[0] - self._weights[1]) // self.totals
+
+    def _reweigh(self) -> None:
+        self._hits[:, 0] &= ~self._hits[:, 1]
+        hits = self._hits.view(np.uint8).sum(axis=0, dtype=np.uint8)
+        self._weights += hits * np.int32(_MOST_WEIGHT // _REWEIGH_EVERY) - self._weights >> 2
+        self._share_out()
 
     def _look_up(self, places: np.ndarray) -> np.ndarray:
-        return self._rows.take(places, mode="clip").view(np.uint16).reshape(-1, 4).T
+        return self._rows.take(places, mode="clip").view(np.uint16)
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The place among a block's order-0 counts that belongs to the symbol at each point."""
-        one, two, unit, (w1, w2) = self._one, self._two, self._unit, self._weights
-        start_one = unit * self._look_up(self._origins + one)[0] + w2 * (two <= one)
-        start_two = unit * self._look_up(self._origins + two)[0] + w1 * (one < two)
-        skipped = np.minimum(np.maximum(points, start_one) - start_one, w1)
-        skipped += np.minimum(np.maximum(points, start_two) - start_two, w2)
-        return ((points - skipped) / unit).astype(np.int64)
+        (one, two), weights = self._predicted, self._weights
+        starts = self._unit * self._look_up(self._origins + self._predicted)[:, ::4]
+        starts += weights[::-1] * np.array([two <= one, one < two])
+        skipped = np.minimum(np.maximum(points, starts) - starts, weights)
+        return ((points - skipped[0] - skipped[1]) / self._unit).astype(np.int32)
 
     def learn(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Adapt to the symbols that came, and return the start and width that they were given."""
         places = self._origins + symbols
         self._after_one[self._last_place] = self._after_two[self._slot] = symbols
-        below, seen, successor, _ = self._look_up(places)
-        predicted, weights = np.array([self._one, self._two]), self._weights
-        hits = (symbols == predicted).astype(np.int32)
-        passed, earned = weights * (symbols > predicted), weights * hits
+        below, seen, successor, _ = self._look_up(places).reshape(-1, 4).T
+        hits = np.equal(symbols, self._predicted, out=self._hits[self._position % _REWEIGH_EVERY])
+        passed, earned = self._weights * (symbols > self._predicted), self._weights * hits
         start = self._unit * below + passed[0] + passed[1]
         width = self._unit * seen + earned[0] + earned[1]
 
-        hits[0] &= ~hits[1]
-        weights += hits * _MOST_WEIGHT - weights >> _LEARNING_SHIFT
-        exchange = (self._other_weights - weights) * (hits[1] ^ self._hits[1])
-        weights += exchange
-        self._other_weights -= exchange
-        self._share_out()
         self._slot = self._slot_origins + (self._last * 1265 + symbols & _ORDER_2_SLOTS - 1)
-        self._one, self._two = successor.copy(), self._after_two.take(self._slot, mode="clip")
-        self._last, self._last_place, self._hits = symbols, places, hits
+        self._predicted[0] = successor
+        self._after_two.take(self._slot, mode="clip", out=self._predicted[1])
+        self._last, self._last_place, self._position = symbols, places, self._position + 1
+        if self._position % _REWEIGH_EVERY == 0:
+            self._reweigh()
         return start.astype(np.uint64), width.astype(np.uint64)
 
 
@@ -142,8 +139,9 @@ def _encode_symbols(model: _MixedModel, symbols: np.ndarray) -> list[bytes]:
     shift_out(np.arange(count))
     shift_out(np.arange(count))
 
-    owners = np.concatenate(writers)
-    code = np.concatenate(words)[np.argsort(owners, kind="stable")]
+    owners, code = np.concatenate(writers), np.concatenate(words)
+    words.clear()
+    code = code.take(np.argsort(owners, kind="stable"))
     while len(overflowing := np.flatnonzero(code >= _WORD)):
         code[overflowing] -= _WORD
         code[overflowing - 1] += 1

@@ -1,16 +1,17 @@
 """Encoding batches of texts with any tokenizer of the tokenizers library.
 
 A tokenizer that splits at white space and drops it gives a word the same ids wherever it stands, so
-each distinct word is encoded once. If it also ignores case and splits a mark off the end of a word,
+each distinct word is encoded once. If it also ignores case and splits marks off the end of a word,
 as most do, `Word,` is put together from `word` and `,`. A tokenizer is tried for both properties,
 and one without them gets whole texts.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from functools import partial
-from itertools import chain
+from itertools import chain, product
 from string import ascii_letters
 
 import numpy as np
@@ -19,23 +20,22 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from geovalue.llm.arrays import as_lists, bounds_of, list_bounds
-from geovalue.llm.memo import Memo, encode_all, load_tokenizer
-
-Encoder = Callable[[pa.Array], pa.ListArray]
+from geovalue.llm.memo import Encoder, Memo, encode_all, load_tokenizer
 
+_IDS = pa.list_(pa.int32())
+# The letters of the Latin, Greek and Cyrillic blocks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 _MARKS = ".,;:!?"
 _WORDS_PER_SEQUENCE = 250
 _SPACED_TEXTS = [
     space.join(["", "One", "2", "3", "x's", "...", "!", "é", "(two", "", "3.5)", "of", "the", ""])
     for space in " \t\n\v\f\r"
 ]
-_MARKED_WORDS = [
-    stem + letter + mark for stem in ("", "Th") for letter in ascii_letters for mark in _MARKS
-]
+_MARKED_WORDS = list(map("".join, product(["", "Th", "Éß"], ascii_letters, [*_MARKS, ".!!"])))
 
 
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    return pa.array(encode_all(tokenizer, texts.to_pylist()), pa.list_(pa.int32()))
+    return pa.array(encode_all(tokenizer, texts.to_pylist()), _IDS)
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
@@ -51,6 +51,33 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     return as_lists(ids, bounds_of(np.concatenate([np.empty(0, int), *sizes])))
 
 
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the normaliser and the pre-tokenizer make of each letter that they keep in its word."""
+    spellings = {}
+    for letter in _LETTERS:
+        word = f"x{letter}x"
+        word = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str(word) if tokenizer.pre_tokenizer else []
+        if len(parts) == 1 and (spelt := re.fullmatch("x(.+)x", parts[0][0])):
+            spellings[ord(letter)] = spelt[1]
+    return spellings
+
+
+def _stem_encoder(tokenizer: Tokenizer) -> Encoder:
+    """Like `_encode_words`, but a word of known letters goes straight to the tokenizer's model."""
+    spellings, tokenize = _letter_spellings(tokenizer), tokenizer.model.tokenize
+    letters = frozenset(map(chr, spellings))
+
+    def encode_stems(stems: pa.Array) -> pa.ListArray:
+        words = stems.to_numpy(zero_copy_only=False)
+        plain = np.fromiter(map(letters.issuperset, words), bool)
+        direct = [[token.id for token in tokenize(w.translate(spellings))] for w in words[plain]]
+        both = _encode_words(tokenizer, stems.filter(~plain)), pa.array(direct, _IDS)
+        return pa.concat_arrays(both).take(np.argsort(np.argsort(plain, kind="stable")))
+
+    return encode_stems
+
+
 def _by_parts(split: Callable[[pa.Array], pa.ListArray], encode: Encoder) -> Encoder:
     memo = Memo(encode)
 
@@ -63,12 +90,10 @@ def _by_parts(split: Callable[[pa.Array], pa.ListArray], encode: Encoder) -> Enc
 
 
 def _split_marks(words: pa.Array) -> pa.ListArray:
-    """A word of letters and one mark as its two parts, with A-Z in lower case; others as they are."""
-    stems = pc.ascii_rtrim(pc.ascii_lower(words), _MARKS)
-    cut = pc.subtract(pc.binary_length(words), pc.binary_length(stems))
-    parted = pc.binary_join_element_wise(stems, pc.utf8_slice_codeunits(words, -1), " ")
-    simplest = pc.case_when(pc.make_struct(pc.equal(cut, 0), pc.equal(cut, 1)), stems, parted, words)
-    return pc.split_pattern(pc.if_else(pc.utf8_is_alpha(stems), simplest, words), " ")
+    """A word of letters in lower case, apart from any marks after it. Others stay as they are."""
+    lettered = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")
+    parted = pc.replace_substring_regex(pc.ascii_lower(words), f"[{_MARKS}]+$", r" \0")
+    return pc.split_pattern(pc.if_else(lettered, parted, words), " ")
 
 
 def text_encoder(tokenizer_json: str) -> Encoder:
@@ -81,7 +106,8 @@ def text_encoder(tokenizer_json: str) -> Encoder:
     def agrees(encode: Encoder, samples: list[str]) -> bool:
         return encode(pa.array(samples)).equals(encode_texts(pa.array(samples)))
 
-    if agrees(by_stem := _by_parts(_split_marks, encode_words), _MARKED_WORDS):
+    by_stem = _by_parts(_split_marks, _stem_encoder(tokenizer))
+    if agrees(by_stem, _MARKED_WORDS):
         encode_words = by_stem
     by_word = _by_parts(pc.ascii_split_whitespace, encode_words)
     return by_word if agrees(by_word, _SPACED_TEXTS) else encode_texts

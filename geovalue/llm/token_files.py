@@ -25,11 +25,12 @@ from geovalue.llm.files import commit_manifest, create_file, open_file, read_man
 from geovalue.llm.frames import ids_and_texts, row_slices
 from geovalue.llm.range_coder import CorruptBlock, decode_blocks, encode_blocks
 from geovalue.llm.text_encoder import text_encoder
+from geovalue.session import session_setting
 
 BLOCK_IDS = 4096
 TEXT_BYTES_PER_FILE = 256 << 20
 _BLOCKS_IN_STEP = 2048
-_SLICE_BYTES = 4 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 _ROW_OVERHEAD_BYTES = 64
 _MAGIC = b"TOKCM\x00\x00\x01"
 _TRAILER, _TRAILER_BYTES = "<QQI", 20
@@ -65,7 +66,8 @@ def write_token_file(
     def stream() -> Iterator[np.ndarray]:
         for doc_ids, ids in documents:
             listed.append(pa.table({"doc_id": doc_ids, "n_tokens": np.diff(list_bounds(ids))}))
-            yield ids.flatten().to_numpy()
+            values = ids.flatten().to_numpy()
+            yield values.astype(np.min_scalar_type(values.max()))
 
     file.write(_MAGIC)
     for ids in _regroup(stream(), block_ids * _BLOCKS_IN_STEP):
@@ -124,7 +126,7 @@ def write_token_files(
     folder = unused_folder(spark, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = row_slices(batches, _SLICE_BYTES)
+        slices = row_slices(batches)
         if (first := next(slices, None)) is None:
             return
         encode = text_encoder(tokenizer_json)
@@ -148,7 +150,8 @@ def write_token_files(
     file_count = max(math.ceil(size / text_bytes_per_file), spark.sparkContext.defaultParallelism)
     ordered = docs.repartitionByRange(file_count, "doc_id").sortWithinPartitions("doc_id", "text")
     written = ordered.mapInArrow(write, "file string, n_documents bigint, n_tokens bigint")
-    return commit_manifest(written, folder)
+    with session_setting(spark, *_BATCH_BYTES):
+        return commit_manifest(written, folder)
 
 
 def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:

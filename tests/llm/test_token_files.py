@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from geovalue.llm.memo import Memo
 from geovalue.llm.queries import WORD_TOKENIZER
 from geovalue.llm.range_coder import MAX_BLOCK_IDS, CorruptBlock, decode_blocks, encode_blocks
 from geovalue.llm.tables import read_tokenizer_file
@@ -81,6 +82,29 @@ def test_encoding_by_word_equals_encoding_whole_texts():
     check()
 
 
+def test_letters_beyond_ascii_are_encoded_as_in_a_whole_text():
+    definition = read_tokenizer_file(WORD_TOKENIZER).decode()
+    signs = RANDOM.choice(list(map(chr, range(0x21, 0x530))), (400, 60, 2))
+    texts = [" ".join(map("".join, words)) for words in signs]
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert text_encoder(definition)(pa.array(texts)).to_pylist() == [each.ids for each in expected]
+
+
+@pytest.mark.parametrize("limit, most_calls", [(0, 20_000), (1 << 20, 5100)])
+def test_a_memo_is_right_whether_or_not_it_has_room(limit, most_calls):
+    asked = []
+
+    def encode(strings: pa.Array) -> pa.ListArray:
+        asked.extend(strings.to_pylist())
+        return pa.array([list(map(ord, s)) for s in strings.to_pylist()], pa.list_(pa.int32()))
+
+    memo = Memo(encode, limit)
+    for numbers in RANDOM.integers(0, 5000, (10, 2000)):
+        strings = ["", *map(str, numbers)]
+        assert memo(pa.array(strings)).to_pylist() == [list(map(ord, s)) for s in strings]
+    assert len(asked) <= most_calls
+
+
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_a_corpus_comes_back_in_order(spark, tmp_path, name):
     rows = [(None, "no id"), (-5, "twin"), (-5, "twin"), (-5, "unlike")]
