@@ -153,9 +153,10 @@ class Warehouse:
             self._write(name, "upsert", delivery, rows.withMetadata(DELETED, {"keys": list(keys)}))
 
     def changes(self, name: str) -> DataFrame | None:
-        """All rows upserted since the table was last replaced, each with its `VERSION`."""
-        upserts = [each for each in self._versions(name, ["replace"]) if each.kind == "upsert"]
-        return self.spark.sql(f"SELECT * FROM {_scan(upserts)}") if upserts else None
+        """Upserted rows with their `VERSION`: at least the last of each key since a `replace`."""
+        versions = self._versions(name, ["replace", "history"])
+        parts = [version for version in versions if version.kind in ("upsert", "history")]
+        return self.spark.sql(f"SELECT * FROM {_scan(parts)}") if parts else None
 
     def delivered(self, name: str, delivery: str) -> DataFrame | None:
         """What a named delivery wrote, if the table has taken it since it was last replaced."""
@@ -168,8 +169,14 @@ class Warehouse:
 
     def compact(self, name: str, layout: Layout | None = None, min_parts: int = 2) -> None:
         """Rewrite a table of at least `min_parts` versions as one. Only reading gets faster."""
-        if len(self._versions(name)) >= min_parts:
-            self._write(name, "compact", "", self.read(name), layout)
+        if len(self._versions(name)) < min_parts:
+            return
+        if (changes := self.changes(name)) is not None:
+            described = changes.schema[DELETED].metadata
+            last = F.max_by(F.struct(*changes.columns), VERSION).alias("last")
+            history = changes.groupBy(*described["keys"]).agg(last).select("last.*")
+            self._write(name, "history", "", history.withMetadata(DELETED, described))
+        self._write(name, "compact", "", self.read(name), layout)
 
     def add_batch(
         self, name: str, batch: int | str, rows: DataFrame, partition: str | None = None
@@ -223,7 +230,8 @@ class Warehouse:
         """The last finished version of a kind in `since`, and all later ones or a delivery's."""
         versions = []
         for version in reversed(self._listed(name)):
-            wanted = version.kind in since or delivery in (None, version.delivery)
+            holds_rows = version.kind != "history" and delivery in (None, version.delivery)
+            wanted = holds_rows or version.kind in since
             if wanted and version.number <= as_of and self._is_finished(version.path):
                 versions.append(version)
                 if version.kind in since:
@@ -236,8 +244,9 @@ class Warehouse:
         number = max((version.number for version in self._listed(name)), default=0) + 1
         description = f"{number:010d}-{kind}-{delivery and _checked(delivery)}"
         path = f"{self.folder(name)}/version-{description}-{uuid.uuid4().hex}"
-        numbered = rows if kind in _WHOLE else rows.withColumn(VERSION, F.lit(number))
-        _writer(numbered, layout).parquet(path)
+        if kind in ("append", "upsert"):
+            rows = rows.withColumn(VERSION, F.lit(number))
+        _writer(rows, layout).parquet(path)
         self._register(name)
         return path
 

@@ -91,7 +91,7 @@ def test_changes_show_at_once_and_compaction_alters_nothing(spark, tmp_path):
         warehouse.append("t", rows("('a', 6, false)").drop("_deleted"), delivery="second")
         assert ids(warehouse.read("t")) == ids(spark.table(f"{name}.t")) == [4, 6]
         warehouse.compact("t")
-    assert "Join" not in executed_plan(warehouse.read("t")) and warehouse.version("t") == 4
+    assert "Join" not in executed_plan(warehouse.read("t")) and warehouse.version("t") == 5
     assert ids(warehouse.read("t", as_of=1)) == [1, 2, 3] and ids(warehouse.changes("t")) == [4, 5]
     warehouse.replace("t", spark.range(1))
     assert warehouse.changes("t") is None and warehouse.delivered("t", "first") is None

@@ -116,7 +116,7 @@ def test_every_batch_of_upserts_shows_at_once_without_a_rewrite(
     for _ in range(2):
         table = upsert_sales(messages, Sink(warehouse, "sales", compact_after=4))
         assert_same_rows(table.toArrow(), sql_result("stream_sale_upsert", odd_dir))
-        assert warehouse.version("sales") == 5
+        assert warehouse.version("sales") == 6
     assert 0 < touched[0] < touched[1] < touched[2]
 
 
