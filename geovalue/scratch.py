@@ -83,7 +83,8 @@ def keep_only_result(spark: SparkSession, build: Callable[[], DataFrame]) -> Dat
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that the jobs of one fill the gaps between another's."""
-    in_thread = inheritable_thread_target(spark)
+    # Each thread needs its own copy of Spark's local properties, and so its own wrapper.
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with session_setting(spark, _FREE_SHUFFLE_FILES, "true"), ThreadPoolExecutor() as pool:
-        runs = [pool.submit(copy_context().run, in_thread(step)) for step in steps]
+        runs = [pool.submit(copy_context().run, target) for target in targets]
         return [run.result() for run in runs]
