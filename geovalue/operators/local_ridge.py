@@ -176,7 +176,7 @@ def deal_tiles(
     tiled = with_point_cell(targets, axes).unionByName(
         with_box_cells(rows, axes), allowMissingColumns=True
     )
-    tiled = tiled.select(*rows.columns, F.array(*cell_columns(axes)).alias("_tile"))
+    tiled = tiled.select(*rows.columns, F.xxhash64(*cell_columns(axes)).alias("_tile"))
     tiles = split_by_size(tiled, [*keys, "_tile"], limit)
     if tiles.heavy is None:
         return tiles
@@ -186,7 +186,7 @@ def deal_tiles(
     sliced = with_point_cell(crowded.where(is_target), short).unionByName(
         with_box_cells(crowded.where(~is_target), short)
     )
-    tile = F.concat("_tile", F.array(*cell_columns(short))).alias("_tile")
+    tile = F.xxhash64("_tile", *cell_columns(short)).alias("_tile")
     slices = split_by_size(materialize(sliced.select(*rows.columns, tile)), [*keys, "_tile"], limit)
     return replace(slices, light=tiles.light.unionByName(slices.light))
 

@@ -15,9 +15,9 @@ from geovalue.functions.geometry import BOX, ENVELOPE, ENVELOPE_MEETS_BOX
 from geovalue.operators.coordinates import POSITION, distinct_positions
 from geovalue.operators.grid import cell_columns, point_in_box, with_box_cells, with_point_cell
 from geovalue.operators.proximity import near_misses, shapes_within
-from geovalue.operators.skew import splittable_join
+from geovalue.operators.skew import broadcast_if_few, splittable_join
 from geovalue.plans.comparables.search import area_axes, with_padding
-from geovalue.scratch import materialize
+from geovalue.scratch import materialize, side_by_side
 from geovalue.settings import Search
 
 
@@ -39,37 +39,36 @@ def _totals(in_range: DataFrame) -> DataFrame:
     )
 
 
-def _beyond_box(
-    sites: DataFrame, boxes: DataFrame, key: str, totals: DataFrame, in_range: DataFrame
-) -> DataFrame:
-    """The places in range of a site whose envelope lies outside its box."""
-    near_edge = (
+def _near_edge(sites: DataFrame, boxes: DataFrame, key: str, totals: DataFrame) -> DataFrame:
+    """The sites with a place in range whose envelope lies outside their box."""
+    return (
         splittable_join(splittable_join(sites, boxes, [key]), totals, POSITION)
         .where(f"NOT {ENVELOPE_MEETS_BOX}")
         .select(key, *POSITION, *BOX)
         .distinct()
     )
-    # These pairs compress so well that their stored size must not invite a broadcast.
-    pairs = splittable_join(near_edge, in_range.hint("merge"), POSITION)
-    return pairs.where(f"NOT {ENVELOPE_MEETS_BOX}")
 
 
-def _missing_box(
-    boxes: DataFrame, places: DataFrame, in_range: DataFrame, search: Search
-) -> DataFrame:
-    """The places in range of a padded box that miss the box although their envelope meets it.
+def _misses_by_cell(boxes: DataFrame, places: DataFrame, search: Search) -> DataFrame:
+    """The places that miss a box although their envelope meets it, per cell of the padded box.
 
-    The join is on grid cells too, as one large place can have many positions and many misses.
+    They are joined on cells too, as one large place can have many positions and many misses.
     """
     in_degrees = places.selectExpr("feature_id", "outline_degrees AS outline")
     misses = near_misses(boxes, in_degrees, search.box_width, search.box_height)
-    axes = area_axes(search, cells_per_side=1)
-    pairs = splittable_join(
-        with_point_cell(in_range.where("min_x < max_x OR min_y < max_y"), axes).hint("merge"),
-        with_box_cells(with_padding(misses, search), axes),
-        ["feature_id", *cell_columns(axes)],
-    )
-    return pairs.where(point_in_box(axes)).select(*in_range.columns, *boxes.columns)
+    return with_box_cells(with_padding(misses, search), area_axes(search, cells_per_side=1))
+
+
+def _left_out(
+    in_range: DataFrame, near_edge: DataFrame, misses: DataFrame, search: Search
+) -> DataFrame:
+    """The pairs of `in_range` that a box leaves out, for either reason, each with that box."""
+    axes, in_range = area_axes(search, cells_per_side=1), in_range.hint("merge")
+    # The hint stops a broadcast of the pairs, which compress so well that they look small.
+    beyond = splittable_join(in_range, near_edge, POSITION).where(f"NOT {ENVELOPE_MEETS_BOX}")
+    extended = with_point_cell(in_range.where("min_x < max_x OR min_y < max_y"), axes)
+    missing = splittable_join(extended, misses, ["feature_id", *cell_columns(axes)])
+    return beyond.unionByName(missing.where(point_in_box(axes)).select(*beyond.columns))
 
 
 @dataclass(frozen=True)
@@ -89,14 +88,20 @@ class BoxedPoiCounts:
         A site whose box is not given loses nothing. `places` is a result of
         `features.distinct_places`.
         """
-        in_range = materialize(_places_in_range(sites, places, search.poi_radius_m))
-        totals = materialize(_totals(in_range))
-        left_out = (
-            _beyond_box(sites, boxes, key, totals, in_range)
-            .unionByName(_missing_box(boxes, places, in_range, search))
-            .groupBy(key, *POSITION)
-            .agg(F.expr("sum(copies) AS left_out"))
+
+        def count_in_range() -> tuple[DataFrame, DataFrame, DataFrame]:
+            in_range = materialize(_places_in_range(sites, places, search.poi_radius_m))
+            totals = materialize(_totals(in_range))
+            near_edge = materialize(_near_edge(sites, boxes, key, totals))
+            return in_range, totals, broadcast_if_few(near_edge)
+
+        (in_range, totals, near_edge), misses = side_by_side(
+            sites.sparkSession,
+            count_in_range,
+            lambda: broadcast_if_few(materialize(_misses_by_cell(boxes, places, search))),
         )
+        left_out = _left_out(in_range, near_edge, misses, search).groupBy(key, *POSITION)
+        left_out = left_out.agg(F.expr("sum(copies) AS left_out"))
         return cls(key, totals.drop(*ENVELOPE), materialize(left_out))
 
     def attach(self, rows: DataFrame) -> DataFrame:
