@@ -44,7 +44,7 @@ def _record_id(page_id: int | None, url: str | None, digest: str) -> str:
 
 
 def _target(url: str | None) -> str:
-    """A URL that cannot break a header line."""
+    """A URL that can neither break a header line nor end like a version line."""
     return re.sub(r"[\x00-\x20\x7f]|/(?=1\.[01]$)(?<=WARC/)", _escape, url or "about:blank")
 
 
@@ -124,7 +124,9 @@ def write_archives(
     payloads = pages.selectExpr(
         "bigint(page_id) AS page_id", "url", "binary(coalesce(html, '')) AS payload"
     ).withColumn("digest", F.sha2("payload", 256))
-    written = _with_originals(payloads, min_revisit_bytes).mapInArrow(
+    records = _with_originals(payloads, min_revisit_bytes)
+    # In a fixed order, every attempt of a task cuts its records into the same archives.
+    written = records.sortWithinPartitions("page_id", "digest", "url").mapInArrow(
         write, "archive string, n_records bigint, n_bytes bigint"
     )
     return commit_manifest(written, folder)
