@@ -2,8 +2,8 @@
 
 In the Cartesian tree of a sequence of hashes, each node is the minimum of the stretch below it. So
 every subsequence that holds the node and stays within that stretch has the node's hash as its
-min-hash, and one window (left, centre, right) stands for them all. Only about 2n / t of n nodes have
-a stretch of t or more (Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale", 2023).
+min-hash, and one window (left, centre, right) stands for them all. Only about 2n / t of n nodes
+have a stretch of t or more (Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale", 2023).
 """
 
 from __future__ import annotations
@@ -49,8 +49,8 @@ def _enclosing_ancestors(ranks: list[int]) -> tuple[list[int], list[int]]:
 def compact_windows(hashes: np.ndarray, bounds: np.ndarray, min_length: int) -> Windows:
     """The windows of at least `min_length` hashes in each run. Of equal hashes the first is lower.
 
-    Such a node is the minimum of some `min_length` neighbours, and so are all its ancestors. The top
-    of the tree is therefore built from the sliding minima alone.
+    Such a node is the minimum of some `min_length` neighbours, and so are all its ancestors. The
+    top of the tree is therefore built from the sliding minima alone.
     """
     ranks = hashes & ~_PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
     minima = _sliding_minimum(ranks, min_length)[window_starts(bounds, min_length)[0]]

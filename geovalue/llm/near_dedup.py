@@ -6,8 +6,8 @@
 4. Where a member of a bucket was not linked, the other members might still be like each other. Such
    buckets are merged into neighbourhoods and settled exactly, so no bucket needs a cap.
 
-A set holds a text's distinct shingles of words, with A-Z in lower case. A text with too few words is
-one shingle. A null text or one without words has the empty set, and is like no other.
+A set holds a text's distinct shingles of words, with A-Z in lower case. A text with too few words
+is one shingle. A null text or one without words has the empty set, and is like no other.
 """
 
 from __future__ import annotations
@@ -157,7 +157,8 @@ def near_duplicate_classes(
     if not unsettled.isEmpty():
         hoods = connected_components(unsettled, "dst").selectExpr("node AS id", "component AS hood")
         links = links.union(connecting_links(sets.join(hoods, "id"), likeness.percent, block_sets))
-    return splittable_join(classes, connected_components(links, "dst"), ["node"], "left").selectExpr(
+    components = connected_components(links, "dst")
+    return splittable_join(classes, components, ["node"], "left").selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(component, node) AS component_id",

@@ -8,7 +8,8 @@ at least `percent` similar exactly if
 
 Pairs that need nothing in common are all joined through the set with the least slack, the hub. That
 settles the core of a group of near copies in linear time. Other pairs must share differences, which
-rules out sets that are alike only in boilerplate. What is left is compared in tiles of bounded size.
+rules out sets that are alike only in boilerplate. What is left is compared in tiles of bounded
+size.
 """
 
 from __future__ import annotations

@@ -40,7 +40,8 @@ def fit_paired_logistic(
 
     def improve(feature: int) -> None:
         members, sign = columns[feature]
-        chance, has_label, weight = sigmoid(sums[members] + bias), labelled[members], weights[feature]
+        chance, has_label = sigmoid(sums[members] + bias), labelled[members]
+        weight = weights[feature]
         slope = sign @ np.where(has_label, chance - labels[members], 2 * pairing * sums[members])
         curvature = np.where(has_label, chance * (1 - chance), 2 * pairing).sum() + 1e-6
         pull = curvature * weight - slope

@@ -71,7 +71,8 @@ def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
         if tag & 7 == 0:
             value, place = _varint(data, place)
         else:
-            size, place = _varint(data, place) if tag & 7 == 2 else ({1: 8, 5: 4}.get(tag & 7), place)
+            fixed_size = {1: 8, 5: 4}.get(tag & 7)
+            size, place = _varint(data, place) if tag & 7 == 2 else (fixed_size, place)
             if size is None or place + size > len(data):
                 raise ValueError("The model file is cut short or is no protobuf message.")
             value, place = data[place : place + size], place + size

@@ -1,4 +1,4 @@
-"""SentencePiece encoding and decoding of text columns, with the tokenizers library as the backend."""
+"""SentencePiece encoding and decoding of text columns, on the tokenizers library."""
 
 from __future__ import annotations
 
@@ -72,9 +72,9 @@ def encode_pieces(
     """Add each text's `ids` and `n_tokens`, encoded in batches by `threads` threads a task.
 
     `parity` says whether the SentencePiece library gives the same ids. Where it breaks a tie of
-    scores differently, its ids are used. `round_trip` says whether the ids decode to the text, which
-    fails if the model normalises it or it holds the marker. Both are checked for every row, and there
-    is no shuffle. A null or empty text has no ids.
+    scores differently, its ids are used. `round_trip` says whether the ids decode to the text,
+    which fails if the model normalises it or it holds the marker. Both are checked for every row,
+    and there is no shuffle. A null or empty text has no ids.
     """
     model = parse_model(model_file)
     definition, decode = build_tokenizer(model).to_str(), _Decoder(model)

@@ -49,7 +49,8 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as range-coded token files, and describe what the files hold."""
     docs, folder = read_table(spark, data_dir, "documents"), scratch_path(spark)
-    token_files.write_token_files(docs, read_tokenizer_file(WORD_TOKENIZER).decode(), END_ID, folder)
+    tokenizer = read_tokenizer_file(WORD_TOKENIZER).decode()
+    token_files.write_token_files(docs, tokenizer, END_ID, folder)
     stored = token_files.read_token_files(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -3,8 +3,9 @@
 Every block starts from a fresh model, so it can be decoded alone. That also lets NumPy code a few
 thousand blocks in step, one position at a time, with one array element per block.
 
-A block is laid out as: header (ids, alphabet bytes, CRC-32 of the ids), alphabet, code, and a CRC-32
-of all that. The alphabet lists the block's distinct ids, and the model works on ranks within it.
+A block is laid out as: header (ids, alphabet bytes, CRC-32 of the ids), alphabet, code, and a
+CRC-32 of all that. The alphabet lists the block's distinct ids, and the model works on ranks within
+it.
 """
 
 from __future__ import annotations

@@ -40,7 +40,7 @@ def merge(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 class Comparison(NamedTuple):
-    """For pairs of sketches: how their registers compare, and the first set's share of the sizes."""
+    """For pairs of sketches: how their registers compare, and the first set's share of the size."""
 
     greater: np.ndarray
     less: np.ndarray
@@ -52,7 +52,8 @@ class Comparison(NamedTuple):
         cls, first: np.ndarray, first_size: np.ndarray, second: np.ndarray, second_size: np.ndarray
     ) -> Comparison:
         outcomes = first > second, first < second, first == second
-        return cls(*(each.sum(axis=1) for each in outcomes), first_size / (first_size + second_size))
+        share = first_size / (first_size + second_size)
+        return cls(*(each.sum(axis=1) for each in outcomes), share)
 
     def highest_similarity(self) -> np.ndarray:
         """The Jaccard similarity if the smaller set lies within the larger one."""

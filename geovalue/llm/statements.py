@@ -1,4 +1,4 @@
-"""Corpus queries restated in plain DuckDB SQL, as a readable definition and an independent check."""
+"""Corpus queries restated in DuckDB SQL, as a readable definition and an independent check."""
 
 _LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 _WORD = r"'[^\x20\x09-\x0D]+'"
@@ -77,7 +77,8 @@ WITH split AS (
 ), twice AS (
     SELECT * FROM windows WHERE len(run) = 8 QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
 ), repeated AS (
-    SELECT doc_id, count(DISTINCT place + step) AS n FROM twice, range(8) steps(step) GROUP BY doc_id
+    SELECT doc_id, count(DISTINCT place + step) AS n
+    FROM twice, range(8) steps(step) GROUP BY doc_id
 ), measured AS (
     SELECT doc_id, len(words) AS n_words,
            length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

@@ -55,8 +55,9 @@ _PASSAGE_SCHEMA = """
 class Repeats:
     """A passage has `min_words` or more, and a Jaccard `similarity` of shingles with its source.
 
-    An exact repeat is always found. A near one is verified if `min_votes` of `hash_count` min-hashes
-    agree: by default 97% of the shortest ones right at the threshold, and more of all others.
+    An exact repeat is always found. A near one is verified if `min_votes` of `hash_count`
+    min-hashes agree: by default 97% of the shortest ones right at the threshold, and more of all
+    others.
     """
 
     min_words: int = 50
@@ -184,7 +185,8 @@ def _voted_candidates(suspects: DataFrame, repeats: Repeats) -> DataFrame:
 def _exact_candidates(suspects: DataFrame, repeats: Repeats) -> DataFrame:
     """Match by content the shortest subsequences whose every min-hash three documents have.
 
-    If any min-hash of a repeated subsequence has just two holders, they already point at each other.
+    If any min-hash of a repeated subsequence has just two holders, they already point at each
+    other.
     """
     length = repeats.length
 
@@ -264,10 +266,10 @@ def find_repeated_passages(
 ) -> DataFrame:
     """One row per passage of `doc_id` that repeats one of the earlier `source_doc_id`.
 
-    Both passages are given as half-open spans of UTF-8 bytes, with `n_words` and their `similarity`.
-    A passage that lies within another one of its document is left out, and so are repeats within a
-    single document. Null and short texts have no passages. Rows with a null id are ignored, as are
-    other columns, and a repeated id counts once, with its greatest text.
+    Both passages are given as half-open spans of UTF-8 bytes, with `n_words` and their
+    `similarity`. A passage that lies within another one of its document is left out, and so are
+    repeats within a single document. Null and short texts have no passages. Rows with a null id are
+    ignored, as are other columns, and a repeated id counts once, with its greatest text.
     """
     docs = one_text_per_id(docs, id_column, text_column)
     shared = _with_earliest(_min_hash_windows(docs, repeats))

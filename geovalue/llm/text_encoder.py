@@ -101,7 +101,8 @@ def text_encoder(tokenizer_json: str) -> Encoder:
     tokenizer = load_tokenizer(tokenizer_json, threads=1)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encode_texts, encode_words = partial(_encode_texts, tokenizer), partial(_encode_words, tokenizer)
+    encode_texts = partial(_encode_texts, tokenizer)
+    encode_words = partial(_encode_words, tokenizer)
 
     def agrees(encode: Encoder, samples: list[str]) -> bool:
         return encode(pa.array(samples)).equals(encode_texts(pa.array(samples)))

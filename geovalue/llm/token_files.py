@@ -2,7 +2,8 @@
 
 A file is a magic number, range-coded blocks, and an index. The ids run on from one document to the
 next, and are cut into blocks of equal length. The index, two Arrow streams, lists the documents and
-the blocks; the trailer has their sizes and CRC-32. A manifest gives each file's place in the corpus.
+the blocks; the trailer has their sizes and CRC-32. A manifest gives each file's place in the
+corpus.
 """
 
 from __future__ import annotations
@@ -104,7 +105,8 @@ class TokenFile:
         first = np.searchsorted(self._id_bounds, start, "right") - 1
         edges = self._byte_bounds[first : np.searchsorted(self._id_bounds, stop) + 1].tolist()
         blocks = [self._file.read_at(high - low, low) for low, high in zip(edges, edges[1:])]
-        return np.concatenate(decode_blocks(blocks))[start - self._id_bounds[first] :][: stop - start]
+        origin = self._id_bounds[first]
+        return np.concatenate(decode_blocks(blocks))[start - origin : stop - origin]
 
 
 def write_token_files(
@@ -143,7 +145,8 @@ def write_token_files(
         slices, first = chain([first], slices), None
         with create_file(f"{folder}/{name}") as file:
             sizes = write_token_file(file, map(ended, slices), block_ids)["n_tokens"].to_numpy()
-        yield pa.record_batch({"file": [name], "n_documents": [len(sizes)], "n_tokens": [sizes.sum()]})
+        entry = {"file": name, "n_documents": len(sizes), "n_tokens": sizes.sum()}
+        yield pa.RecordBatch.from_pylist([entry])
 
     docs = ids_and_texts(docs, id_column, text_column)
     size = docs.selectExpr(f"sum(octet_length(text) + {_ROW_OVERHEAD_BYTES}L)").first()[0] or 0

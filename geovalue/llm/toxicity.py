@@ -4,8 +4,8 @@ Groups are named more often in abuse than elsewhere, so a plain classifier learn
 mention of them. Here each labelled text that names a group is paired with copies that name others,
 and any change of score within a pair is penalised.
 
-The model is a sparse logistic regression on which words, word stems and word pairs a text has. It is
-fitted on a bounded sample of labelled texts, and then scores whole texts without a shuffle.
+The model is a sparse logistic regression on which words, word stems and word pairs a text has. It
+is fitted on a bounded sample of labelled texts, and then scores whole texts without a shuffle.
 """
 
 from __future__ import annotations
@@ -155,7 +155,7 @@ def _without_copies(examples: DataFrame, max_rows: int) -> DataFrame:
         text_function(lambda: lowest_shingle, "bigint")("text").alias("family"),
     )
     examples = materialize(examples.groupBy("family", "toxic").agg(F.min("text").alias("text")))
-    drawn = examples.select("family", "toxic").orderBy(F.xxhash64("family"), "toxic").limit(max_rows)
+    drawn = examples.drop("text").orderBy(F.xxhash64("family"), "toxic").limit(max_rows)
     return examples.join(F.broadcast(drawn), ["family", "toxic"]).select("text", "toxic")
 
 
@@ -193,7 +193,8 @@ def _training_rows(examples: DataFrame, chosen: np.ndarray, training: Training)
     def features_of(texts: pa.Array) -> list[list[int]]:
         return as_lists(*_present(texts, chosen)).to_pylist()
 
-    schema = pa.schema({"toxic": pa.int32(), **dict.fromkeys(["has", "lacks"], pa.list_(pa.int32()))})
+    places = pa.list_(pa.int32())
+    schema = pa.schema({"toxic": pa.int32(), "has": places, "lacks": places})
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
@@ -211,8 +212,8 @@ def _training_rows(examples: DataFrame, chosen: np.ndarray, training: Training)
 def train_toxicity(examples: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit a model to rows of `text` and `toxic` (0 or 1). Other columns are never read.
 
-    Rows with a null label are ignored. Without any evidence, every text scores the smoothed share of
-    toxic rows, which is below 0.5 if there are none.
+    Rows with a null label are ignored. Without any evidence, every text scores the smoothed share
+    of toxic rows, which is below 0.5 if there are none.
     """
     examples = _without_copies(examples, training.max_rows)
     chosen = _choose_features(examples, training)

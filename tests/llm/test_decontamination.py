@@ -53,7 +53,7 @@ def test_values_become_typed_placeholders(spark):
 
 def test_leaks_are_flagged_and_look_alikes_are_not(spark, benchmark, cluster_limits):
     cases = LEAKS | CLEAN
-    texts = [f"{text_of(n, 30)} {case} {text_of(-n - 1, 9)}" for n, case in enumerate(cases.values())]
+    texts = [f"{text_of(1, 30)} {case} {text_of(2, 9)}" for case in cases.values()]
     texts += [f"{text_of(99, 100_000)} {QUESTION}", *ODD_TEXTS]
     rows = by_id(flag_contamination(documents(spark, texts), benchmark))
     assert [name for n, name in enumerate(cases) if rows[n].contaminated] == list(LEAKS)

@@ -38,7 +38,9 @@ def components(count: int, links) -> list[int]:
 def brute_force(sets: list[set], percent: int) -> list[int]:
     pairs = combinations([(number, own) for number, own in enumerate(sets) if own], 2)
     similar = (
-        (i, j) for (i, a), (j, b) in pairs if (100 + percent) * len(a & b) >= percent * (len(a) + len(b))
+        (i, j)
+        for (i, a), (j, b) in pairs
+        if (100 + percent) * len(a & b) >= percent * (len(a) + len(b))
     )
     return components(len(sets), similar)
 
@@ -65,7 +67,8 @@ def test_components_equal_those_of_all_pairs(spark, cluster_limits, percent):
     texts = corpus()
     sets = list(map(shingles, texts))
     rows = by_id(near_duplicate_classes(documents(spark, texts), Likeness(percent), block_sets=16))
-    expected = [(n, len(sets[n]), low, low == n) for n, low in enumerate(brute_force(sets, percent))]
+    lowest = brute_force(sets, percent)
+    expected = [(n, len(sets[n]), low, low == n) for n, low in enumerate(lowest)]
     assert [tuple(rows[n]) for n in range(len(texts))] == expected
 
 
@@ -74,7 +77,8 @@ def test_neighbourhoods_of_any_shape_are_connected_exactly(spark):
     for hood in range(6):
         centres = [chance.sample(range(60), 30) for _ in range(1 + hood // 2)]
         for _ in range(60):
-            flipped = set(chance.choice(centres)) ^ set(chance.sample(range(60), chance.randint(2, 7)))
+            centre = set(chance.choice(centres))
+            flipped = centre ^ set(chance.sample(range(60), chance.randint(2, 7)))
             sets.append({100 * hood + element for element in flipped})
     table = {"id": range(360), "hood": np.arange(360) // 60, "elements": list(map(list, sets))}
     links = connecting_links(spark.createDataFrame(pa.table(table)), 80, block_sets=9).collect()
@@ -105,7 +109,9 @@ def test_merged_sketches_are_the_sketch_of_the_union():
     assert np.array_equal(setsketch.merge(merged, sketch_of(pool[:0])), sketch_of(pool))
 
 
-@pytest.mark.parametrize("first, start", [(1000, 0), (900, 100), (1000, 700), (600, 400), (500, 500)])
+@pytest.mark.parametrize(
+    "first, start", [(1000, 0), (900, 100), (1000, 700), (600, 400), (500, 500)]
+)
 def test_the_joint_estimate_is_near_the_true_similarity(first, start):
     pool = np.random.default_rng(1).integers(0, 1 << 64, 1000, np.uint64)
     one, other = pool[:first], pool[start:]

@@ -6,7 +6,7 @@ import struct
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from geovalue.llm import piece_model, pieces
 from geovalue.llm.piece_model import build_tokenizer, parse_model
@@ -84,6 +84,16 @@ def test_unigram_scores_and_the_normaliser(spark, byte_fallback):
     assert encoded.where("parity").count() >= 0.9 * len(texts)
 
 
+def test_a_precompiled_normaliser(spark):
+    rules = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+    model = unigram_model(True) + rules + field(3, field(3, 1) + field(4, 1) + field(5, 1))
+    texts = ["ａｂ　ｃ", "a\tb\u200b \nc", "ﬁ ① \x01 ab", "a \u00a0 b\u00a0"]
+    original = SentencePieceProcessor(model_proto=model)
+    assert parse_model(model).charsmap and parse_model(model).words_are_independent
+    for row in encode_pieces(documents(spark, texts), model).collect():
+        assert (row.ids, row.parity, row.round_trip) == (original.encode(row.text), True, False)
+
+
 def test_a_disagreement_is_reported_and_corrected(spark, model_file, monkeypatch):
     monkeypatch.setattr(piece_model, "_merges", lambda _: [])
     rows = by_id(pieces.encode_pieces(documents(spark, ["the house", ""]), model_file))

@@ -88,7 +88,8 @@ def test_toxicity_is_accurate_on_labels_that_it_never_saw(spark, sample_dir, tmp
     rows = by_id(queries.toxicity_scores(spark, folder))
     assert all(rows[row["doc_id"]].held_out == (row in held_out) for row in labels)
     for label, least in (0, 0.95), (1, 0.6):
-        right = [rows[row["doc_id"]].predicted == label for row in held_out if row["toxic"] == label]
+        labelled = (row["doc_id"] for row in held_out if row["toxic"] == label)
+        right = [rows[doc_id].predicted == label for doc_id in labelled]
         assert np.mean(right) >= least
 
 

@@ -48,7 +48,8 @@ def test_null_repeated_and_hot_keys_share_a_shard(spark):
     rows = [(None, "a"), (None, None), (2, "same"), (2, "same"), *((1, str(n)) for n in range(90))]
     records = with_clashing_columns(rows_of(spark, rows), "Shard", "slot", "position", "block")
     assigned = assign_shards(records, "doc_id", 16, identity=["text"])
-    assert assigned.columns == ["doc_id", "text", "position", "block", "odd.name `x", "shard", "slot"]
+    others = ["doc_id", "text", "position", "block", "odd.name `x"]
+    assert assigned.columns == [*others, "shard", "slot"]
     assert Counter((row.doc_id, row.text) for row in assigned.collect()) == Counter(rows)
     assert assigned.select("doc_id", "shard").distinct().count() == 3
     assert_gapless(assigned.collect())

@@ -29,7 +29,8 @@ PASSAGE, HIDDEN, CHANGED = prose(1, 60), prose(2, 50), prose(3, 120)
 
 def corpus() -> list[str | None]:
     def around(seed: int, words: list[str], before: int = 40) -> list[str]:
-        return [*prose(1000 + seed, before), f"a{seed}", *words, f"z{seed}", *prose(2000 + seed, 40)]
+        head, tail = prose(1000 + seed, before), prose(2000 + seed, 40)
+        return [*head, f"a{seed}", *words, f"z{seed}", *tail]
 
     chance, sentences = random.Random(0), [prose(50 + n, 19) for n in range(5)]
     word_lists = [

@@ -22,12 +22,12 @@ PAGES = "page_id bigint, url string, html string"
 
 
 def record(number: int, compress: bool, block: bytes | None = None) -> bytes:
-    fields = {"WARC-Type": "resource", "WARC-Record-ID": number, "WARC-Date": "2020-01-01T00:00:00Z"}
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": number, "WARC-Date": "2020-01-01T00:00Z"}
     return format_record(fields, text_of(number, 30).encode() if block is None else block, compress)
 
 
 def entries(data: bytes, **options) -> list[str]:
-    """The id of each record and the reason of each gap, after checking that they cover all bytes."""
+    """The id of each record and the reason of each gap. Together they must cover all bytes."""
     found = list(salvage(pa.BufferReader(data), **options))
     places = list(dict.fromkeys(entry[:2] for entry in found))
     ends = accumulate((length for _, length in places), initial=0)
@@ -68,7 +68,8 @@ def test_sound_archives_of_other_shapes():
     plain = record(0, False, b"abc")
     sha1 = b"sha1:" + base64.b32encode(hashlib.sha1(b"abc").digest())
     older = plain.replace(b"sha256:" + hashlib.sha256(b"abc").hexdigest().encode(), sha1)
-    assert entries(older.replace(b"WARC/1.1", b"WARC/1.0").replace(b"Type: ", b"Type:\r\n ")) == ["0"]
+    folded = older.replace(b"WARC/1.1", b"WARC/1.0").replace(b"Type: ", b"Type:\r\n ")
+    assert entries(folded) == ["0"]
     assert entries(gzip.compress(plain + record(1, False))) == ["0", "1"]
     assert entries(record(5, False, block=plain)) == ["5"]
     assert entries(b"") == []
@@ -79,7 +80,8 @@ def test_pages_come_back_with_their_revisits(spark, tmp_path, cluster_limits, co
     copy, short, long = "é" * 50, "x" * 99, text_of(1, 600_000)
     nested = record(0, False).decode()
     pages = [
-        *[(7, "http://a/\r\nWARC-Type: x", copy), (3, None, copy), (3, None, copy), (None, "", copy)],
+        (7, "http://a/\r\nWARC-Type: x", copy),
+        *[(3, None, copy), (3, None, copy), (None, "", copy)],
         *[(8, "http://b/WARC/1.1", short), (9, "c", short), (10, "d", None), (11, "e", "")],
         *[(12, "f", long), (13, "g", nested)],
     ]
