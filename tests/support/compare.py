@@ -11,17 +11,15 @@ import pandas as pd
 import pyarrow as pa
 
 from geovalue.plans.statements import load_statements
-from geovalue.sources.schemas import TABLE_SCHEMAS
 
 STATEMENTS = load_statements()
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).arrow().read_all()
 
 
