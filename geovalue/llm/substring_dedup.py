@@ -146,7 +146,9 @@ def _with_earliest(windows: DataFrame) -> DataFrame:
         F.min_by("extent", "doc_id").alias("source_extent"),
         F.count("*").alias("holders"),
     )
-    return splittable_join(windows, earliest.where("holders > 1"), ["signature"])
+    shared = earliest.where("holders > 1").withColumnRenamed("signature", "shared")
+    # A key of its own lets Spark split a hot signature. Unlike one more column, it is not shuffled.
+    return windows.join(shared, F.expr("~signature = ~shared")).drop("shared")
 
 
 class _SharedWindows:
@@ -160,26 +162,35 @@ class _SharedWindows:
         self.origins = bounds_of(np.maximum.reduceat(high, bounds[:-1]))
         self.low, self.high = low + self.origins[self.owners], high + self.origins[self.owners]
 
-    def votes(self, voting: np.ndarray) -> np.ndarray:
-        """For each place on the axis, how many of the `voting` windows overlap there."""
-        return coverage(self.low[voting], self.high[voting], self.origins[-1])
 
-
-def _voted_candidates(suspects: DataFrame, repeats: Repeats) -> DataFrame:
+def _voted_candidates(shared: DataFrame, repeats: Repeats) -> DataFrame:
     """The windows with a subsequence whose min-hash is an earlier one under enough hashes."""
 
     def join_intervals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in row_slices(batches):
+        for rows in batches:
             windows = _SharedWindows(rows["windows"])
             doc_ids = rows["doc_id"].to_numpy()[windows.owners]
             later = windows.columns["source_doc_id"] < doc_ids
-            elected = bounds_of(windows.votes(later) >= repeats.min_votes)
-            chosen = later & (elected[windows.high] > elected[windows.low])
+            ends, (low, high) = np.unique([windows.low, windows.high], return_inverse=True)
+            elected = bounds_of(coverage(low[later], high[later], len(ends)) >= repeats.min_votes)
+            chosen = later & (elected[high] > elected[low])
             names = "source_doc_id", "extent", "source_extent"
             columns = {"doc_id": doc_ids} | {name: windows.columns[name] for name in names}
             yield pa.record_batch(columns).filter(chosen)
 
-    return suspects.mapInArrow(join_intervals, _CANDIDATE_SCHEMA)
+    return shared.mapInArrow(join_intervals, _CANDIDATE_SCHEMA)
+
+
+def _suspects(docs: DataFrame, shared: DataFrame, voted: DataFrame, repeats: Repeats) -> DataFrame:
+    """The texts that are still needed: those of voted pairs, and those with `crowded` windows."""
+    paired = voted.selectExpr("explode(array(doc_id, source_doc_id)) AS doc_id", "true AS paired")
+    crowded = f"size(filter(windows, window -> window.holders > 2)) >= {repeats.hash_count}"
+    return (
+        shared.withColumn("crowded", F.expr(crowded))
+        .join(paired.distinct(), "doc_id", "left")
+        .where("paired OR crowded")
+        .join(docs, "doc_id")
+    )
 
 
 def _exact_candidates(suspects: DataFrame, repeats: Repeats) -> DataFrame:
@@ -193,7 +204,8 @@ def _exact_candidates(suspects: DataFrame, repeats: Repeats) -> DataFrame:
     def hash_crowded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches):
             windows = _SharedWindows(rows["windows"])
-            votes = windows.votes(windows.columns["holders"] > 2)
+            many = windows.columns["holders"] > 2
+            votes = coverage(windows.low[many], windows.high[many], windows.origins[-1])
             crowded = np.flatnonzero(votes >= repeats.hash_count)
             owner = np.searchsorted(windows.origins, crowded, "right") - 1
             shingles = _shingles(rows["text"], repeats.shingle_words)
@@ -205,8 +217,7 @@ def _exact_candidates(suspects: DataFrame, repeats: Repeats) -> DataFrame:
                 extent=(shingles.start_bytes[first], shingles.end_bytes[first + length - 1]),
             )
 
-    enough = f"size(filter(windows, window -> window.holders > 2)) >= {repeats.hash_count}"
-    subsequences = suspects.where(enough).mapInArrow(
+    subsequences = suspects.where("crowded").mapInArrow(
         hash_crowded, "signature bigint, doc_id bigint, extent bigint"
     )
     later = _with_earliest(subsequences).where("source_doc_id < doc_id")
@@ -274,9 +285,11 @@ def find_repeated_passages(
     docs = one_text_per_id(docs, id_column, text_column)
     shared = _with_earliest(_min_hash_windows(docs, repeats))
     windows = F.collect_list(F.struct(*_SHARED_COLUMNS)).alias("windows")
-    suspects = materialize(docs.join(materialize(shared.groupBy("doc_id").agg(windows)), "doc_id"))
-    candidates = _voted_candidates(suspects, repeats).union(_exact_candidates(suspects, repeats))
-    passages = _verified(_with_excerpts(_pair_extents(candidates), suspects), repeats)
+    shared = materialize(shared.groupBy("doc_id").agg(windows))
+    voted = _pair_extents(_voted_candidates(shared, repeats))
+    suspects = materialize(_suspects(docs, shared, voted, repeats))
+    pairs = _pair_extents(voted.union(_exact_candidates(suspects, repeats)))
+    passages = _verified(_with_excerpts(pairs, suspects), repeats)
     order = "start_byte", F.desc("end_byte"), "source_doc_id", "source_start_byte"
     before = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     reached = passages.withColumn("reached", F.max("end_byte").over(before))
