@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
@@ -22,6 +24,14 @@ def _slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     return slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
+def _return_freed_memory() -> None:
+    """Spark keeps its Python workers for later tasks, and each would stay at its largest size."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim_heap := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim_heap(0)
+
+
 def row_slices(
     batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -46,6 +56,8 @@ def text_function(
         for texts in batches:
             for rows in _slices(texts, limit):
                 yield function(texts[rows].fill_null(""))
+        del function
+        _return_freed_memory()
 
     # The optimiser would copy a deterministic function into every filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()

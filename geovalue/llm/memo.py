@@ -18,7 +18,7 @@ Encoder = Callable[[pa.Array], pa.ListArray]
 MEMO_BYTES = 32 << 20
 _SLOT_BITS = 22
 # The library's encoding objects take about a kilobyte for each word.
-_STRINGS_PER_CALL = 10_000
+_STRINGS_PER_CALL = 4000
 
 
 def load_tokenizer(definition: str, threads: int) -> Tokenizer:
@@ -26,7 +26,11 @@ def load_tokenizer(definition: str, threads: int) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = str(threads > 1).lower()
     if threads > 1:
         os.environ["RAYON_NUM_THREADS"] = str(threads)
-    return Tokenizer.from_str(definition)
+    tokenizer = Tokenizer.from_str(definition)
+    # The library's own word cache outlives its tokenizer, so a worker would grow with every task.
+    if resize_cache := getattr(tokenizer.model, "_resize_cache", None):
+        resize_cache(0)
+    return tokenizer
 
 
 def encode_all(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
