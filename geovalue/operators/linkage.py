@@ -23,50 +23,97 @@ _CELLS_PER_TILE_SIDE = 128
 # The steps to the cells in reach, counting each pair of cells from one side only.
 _STEPS = [dx * _COLUMN + dy for dx, dy in product(range(-2, 3), repeat=2) if (dx, dy) > (0, 0)]
 _DIRECTIONS = [direction for direction in product((-1, 0, 1), repeat=2) if any(direction)]
+_EXTENTS = {f"_end_{i}": f"{dx} * x + {dy} * y" for i, (dx, dy) in enumerate(_DIRECTIONS)}
+_PROBE = ("x", "y", "src", "dst")
+_PARTS_PER_SIDE = 8
+# Doubles cannot tell smaller squares apart on a map in metres, so these are searched as they are.
+_LEAST_SIDE = 1e-10
 
 
 def _cell(side: float) -> str:
     return f"floor(x / {double(side)}) * {_COLUMN} + floor(y / {double(side)})"
 
 
-def _probes(located: DataFrame, reach: float) -> DataFrame:
-    """Each point with the other cells whose envelope it reaches, and if it is a `witness` already.
+def _outlined(points: DataFrame, *square: str) -> DataFrame:
+    """Each square's `size`, its envelope and its outermost point in every direction."""
+    return points.groupBy(*square).agg(
+        F.expr("count(*) AS size"),
+        *(F.expr(f"max(struct({extent}, x, y)) AS {end}") for end, extent in _EXTENTS.items()),
+        *(F.expr(f"{f}({c}) AS {f}_{c}") for f in ("min", "max") for c in "xy"),
+    )
 
-    It is if it reaches one of the cell's outermost points, which settles most crowded cells.
+
+def _in_reach(met: DataFrame, square: str, reach: float) -> DataFrame:
+    """The probes that reach the envelope of an outlined square, and if each is a `witness` already.
+
+    It is if it reaches one of the square's outermost points, which settles most crowded squares.
     """
-    outermost = {f"_end_{i}": f"{dx} * x + {dy} * y" for i, (dx, dy) in enumerate(_DIRECTIONS)}
-    cells = located.groupBy(F.col("node").alias("dst")).agg(
-        *(F.expr(f"max(struct({extent}, x, y)) AS {end}") for end, extent in outermost.items()),
-        *(F.expr(f"{f}({c}) AS {f}_{c}") for f in ("min", "max") for c in "xy"),
+    gaps = ", ".join(length(f"x - {end}.x", f"y - {end}.y") for end in _EXTENTS)
+    return met.where(f"{DISTANCE_TO_ENVELOPE} <= {double(reach)}").selectExpr(
+        *_PROBE, f"{square} AS square", "size", f"least({gaps}) <= {double(reach)} AS witness"
     )
-    gaps = (length(f"x - {end}.x", f"y - {end}.y") for end in outermost)
+
+
+def _probes(located: DataFrame, reach: float) -> DataFrame:
+    """Each point with its own cell, `src`, and each other cell in its reach, `dst`."""
+    cells = _outlined(located.selectExpr("x", "y", "node AS dst"), "dst")
     nearby_cells = ", ".join(f"node + {step}" for step in _STEPS)
     probes = located.selectExpr("x", "y", "node AS src", f"explode(array({nearby_cells})) AS dst")
-    return (
-        splittable_join(probes, cells, ["dst"])
-        .where(f"{DISTANCE_TO_ENVELOPE} <= {double(reach)}")
-        .selectExpr(*probes.columns, f"least({', '.join(gaps)}) <= {double(reach)} AS witness")
-    )
+    return _in_reach(splittable_join(probes, cells, ["dst"]), "dst", reach)
+
+
+def _still_open(probes: DataFrame) -> DataFrame:
+    """The probes between two cells that no witness links."""
+    linked = probes.where("witness").select("src", "dst").distinct()
+    return splittable_join(probes.where("NOT witness"), linked, ["src", "dst"], "left_anti")
 
 
-def with_linked_cluster(points: DataFrame, reach: float) -> DataFrame:
-    """Add a `cluster` to stored, distinct points (`x`, `y`); neighbours are within `reach`."""
+def _closer_probes(probes: DataFrame, targets: DataFrame, reach: float) -> DataFrame:
+    """Move each probe from its `square` on to the `part`s of it whose envelope it reaches."""
+    parts = _outlined(targets, "dst", "square", "part")
+    met = splittable_join(probes.select(*_PROBE, "square"), parts, ["dst", "square"])
+    return _in_reach(met, "part", reach)
+
+
+def _witnesses(located: DataFrame, reach: float, few_points: int) -> DataFrame:
+    """For each two cells with neighbours, one or more points of `src` that reach one of `dst`.
+
+    An undecided probe descends through ever smaller squares of the other cell, leaving behind those
+    out of its reach. Only squares of at most `few_points` are searched point by point.
+    """
+    probes = materialize(_probes(located, reach))
+    found = probes.where("witness").select(*_PROBE)
+    targets = located.selectExpr("x", "y", "node AS dst", "node AS square")
+    side = reach * _CELL_PER_REACH
+    while True:
+        side /= _PARTS_PER_SIDE
+        undecided = materialize(_still_open(probes))
+        is_crowded = (F.col("size") > few_points) & F.lit(side > _LEAST_SIDE)
+        others = targets.selectExpr("dst", "square", "x AS other_x", "y AS other_y")
+        pairs = splittable_join(undecided.where(~is_crowded), others, ["dst", "square"])
+        close = pairs.where(f"{length('x - other_x', 'y - other_y')} <= {double(reach)}")
+        found, crowded = found.union(close.select(*_PROBE)), undecided.where(is_crowded)
+        if crowded.isEmpty():
+            return found
+        sought = crowded.select("dst", "square").distinct()
+        part = F.expr(f"xxhash64(floor(x / {double(side)}), floor(y / {double(side)}))")
+        targets = splittable_join(targets, sought, ["dst", "square"], "left_semi")
+        targets = materialize(targets.withColumn("part", part))
+        probes = materialize(_closer_probes(crowded, targets, reach))
+        found = found.union(probes.where("witness").select(*_PROBE))
+        targets = targets.selectExpr("x", "y", "dst", "part AS square")
+
+
+def with_linked_cluster(points: DataFrame, reach: float, few_points: int = 64) -> DataFrame:
+    """Add a `cluster` to stored, distinct points (`x`, `y`); neighbours are within `reach`.
+
+    `few_points` affects only the speed.
+    """
     side = reach * _CELL_PER_REACH
     located = points.selectExpr("*", f"{_cell(side)} AS node")
     tile = F.expr(f"min({_cell(side * _CELLS_PER_TILE_SIDE)}) AS tile")
-    probes = materialize(_probes(located, reach))
-    evident = probes.where("witness").groupBy("src", "dst").agg(tile)
-
-    # Only the pairs of cells that are still open are searched point by point.
-    open_probes = splittable_join(probes.where("NOT witness"), evident, ["src", "dst"], "left_anti")
-    others = located.selectExpr("node AS dst", "x AS other_x", "y AS other_y")
-    found = (
-        splittable_join(open_probes, others, ["dst"])
-        .where(f"{length('x - other_x', 'y - other_y')} <= {double(reach)}")
-        .groupBy("src", "dst")
-        .agg(tile)
-    )
-    components = connected_components(evident.unionByName(found), block="tile")
+    links = _witnesses(located, reach, few_points).groupBy("src", "dst").agg(tile)
+    components = connected_components(links, block="tile")
     return splittable_join(located, components, ["node"], "left").selectExpr(
         *points.columns, "coalesce(component, node) AS cluster"
     )

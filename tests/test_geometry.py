@@ -131,3 +131,15 @@ def test_linked_clusters_of_knots_that_barely_reach_each_other(spark):
     found = with_linked_cluster(table, 100).toPandas()
     lowest = found.groupby("cluster")["index"].transform("min")
     assert dict(zip(found["index"], lowest)) == components(range(len(points)), neighbours)
+
+
+@pytest.mark.parametrize(("gap", "cluster_count"), [(99.99, 1), (100.01, 2)])
+def test_one_close_pair_inside_two_crowded_rows_decides_their_link(spark, gap, cluster_count):
+    """The rows run aslant, so their envelopes are in reach and their outermost points are not."""
+    along = np.linspace(0, 40, 401)
+    far_row = along + 100.02j
+    far_row[170] = along[170] + gap * 1j
+    spots = 75 + 5j + np.concatenate([along, far_row]) * np.exp(0.4j)
+    table = spark.createDataFrame([(z.real, z.imag) for z in spots.tolist()], "x double, y double")
+    found = with_linked_cluster(table, 100, few_points=16).collect()
+    assert (len(found), len({row.cluster for row in found})) == (len(spots), cluster_count)
