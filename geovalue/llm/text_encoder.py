@@ -12,20 +12,21 @@ import re
 from collections.abc import Callable
 from functools import partial
 from itertools import chain, product
-from string import ascii_letters
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from geovalue.llm.arrays import as_lists, bounds_of, list_bounds
+from geovalue.llm.arrays import as_lists, bounds_of, from_utf8, list_bounds, utf8
 from geovalue.llm.memo import Encoder, Memo, encode_all, load_tokenizer
 
 _IDS = pa.list_(pa.int32())
 # The letters of the Latin, Greek and Cyrillic blocks.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
-_MARKS = ".,;:!?"
+# ASCII punctuation, but for the signs that tokenizers often keep within a word.
+_MARKS = "".join(mark for mark in punctuation if mark not in "'-_")
 _WORDS_PER_SEQUENCE = 250
 _SPACED_TEXTS = [
     space.join(["", "One", "2", "3", "x's", "...", "!", "é", "(two", "", "3.5)", "of", "the", ""])
@@ -63,16 +64,31 @@ def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
     return spellings
 
 
+def _made_of(letters: str, words: pa.Array) -> np.ndarray:
+    """Whether each word is one or more of the letters, and nothing else."""
+    rest = pc.binary_length(pc.utf8_ltrim(words, letters)).to_numpy()
+    return (rest == 0) & (pc.binary_length(words).to_numpy() > 0)
+
+
 def _stem_encoder(tokenizer: Tokenizer) -> Encoder:
     """Like `_encode_words`, but a word of known letters goes straight to the tokenizer's model."""
     spellings, tokenize = _letter_spellings(tokenizer), tokenizer.model.tokenize
-    letters = frozenset(map(chr, spellings))
+    letters = "".join(map(chr, spellings))
+    unchanged = "".join(letter for letter in letters if spellings[ord(letter)] == letter)
+
+    def encode_plain(stems: pa.Array) -> pa.ListArray:
+        words, respelt = stems.to_numpy(zero_copy_only=False), ~_made_of(unchanged, stems)
+        words[respelt] = [word.translate(spellings) for word in words[respelt]]
+        ids, bounds = [], [0]
+        for tokens in map(tokenize, words.tolist()):
+            for token in tokens:
+                ids.append(token.id)
+            bounds.append(len(ids))
+        return as_lists(pa.array(ids, pa.int32()), np.array(bounds))
 
     def encode_stems(stems: pa.Array) -> pa.ListArray:
-        words = stems.to_numpy(zero_copy_only=False)
-        plain = np.fromiter(map(letters.issuperset, words), bool)
-        direct = [[token.id for token in tokenize(w.translate(spellings))] for w in words[plain]]
-        both = _encode_words(tokenizer, stems.filter(~plain)), pa.array(direct, _IDS)
+        plain = _made_of(letters, stems)
+        both = _encode_words(tokenizer, stems.filter(~plain)), encode_plain(stems.filter(plain))
         return pa.concat_arrays(both).take(np.argsort(np.argsort(plain, kind="stable")))
 
     return encode_stems
@@ -90,10 +106,13 @@ def _by_parts(split: Callable[[pa.Array], pa.ListArray], encode: Encoder) -> Enc
 
 
 def _split_marks(words: pa.Array) -> pa.ListArray:
-    """A word of letters in lower case, apart from any marks after it. Others stay as they are."""
-    lettered = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")
-    parted = pc.replace_substring_regex(pc.ascii_lower(words), f"[{_MARKS}]+$", r" \0")
-    return pc.split_pattern(pc.if_else(lettered, parted, words), " ")
+    """Two parts of each word: its letters in lower case and the marks after them, or '' and all."""
+    stems = pc.ascii_rtrim(words, _MARKS)
+    lettered = _made_of(_LETTERS, stems)
+    data, bounds = utf8(pc.if_else(lettered, pc.ascii_lower(words), words))
+    edges = np.repeat(bounds, 2)[:-1]
+    edges[1::2] += pc.binary_length(stems).to_numpy() * lettered
+    return as_lists(from_utf8(data, edges), np.arange(0, len(edges), 2))
 
 
 def text_encoder(tokenizer_json: str) -> Encoder:

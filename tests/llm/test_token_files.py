@@ -1,6 +1,7 @@
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, product
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -90,6 +91,14 @@ def test_letters_beyond_ascii_are_encoded_as_in_a_whole_text():
     assert text_encoder(definition)(pa.array(texts)).to_pylist() == [each.ids for each in expected]
 
 
+def test_any_marks_after_a_word_are_encoded_as_in_a_whole_text():
+    definition = read_tokenizer_file(WORD_TOKENIZER).decode()
+    stems = "", "Word", "Größe", "it's", "b2", "<|endoftext"
+    texts = [" ".join(map("".join, product([stem], punctuation, punctuation))) for stem in stems]
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert text_encoder(definition)(pa.array(texts)).to_pylist() == [each.ids for each in expected]
+
+
 @pytest.mark.parametrize("limit, most_calls", [(0, 20_000), (1 << 20, 5100)])
 def test_a_memo_is_right_whether_or_not_it_has_room(limit, most_calls):
     asked = []
