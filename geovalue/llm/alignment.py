@@ -28,7 +28,12 @@ def _densest_span(marked: np.ndarray, penalty: float) -> tuple[int, int]:
 
 
 def _similar_passages(
-    text: np.ndarray, source: np.ndarray, shared: np.ndarray, length: int, threshold: float
+    text: np.ndarray,
+    source: np.ndarray,
+    shared: np.ndarray,
+    length: int,
+    threshold: float,
+    ends: np.ndarray | None,
 ) -> Iterator[Passage]:
     """Try each run of `shared` places whole, and cut a run that fails at its widest gap."""
     runs = np.split(shared, np.flatnonzero(np.diff(shared) > length // 2) + 1)
@@ -36,7 +41,7 @@ def _similar_passages(
     while pending:
         run, low, high = pending.pop()
         start, stop = int(run[0]), int(run[-1]) + 1
-        if stop - start < length:
+        if stop - start < length or not (ends is None or ends[start + length - 1 : stop].any()):
             continue
         own = _distinct(text[start:stop])
         marked = _among(source[low:high], own)
@@ -83,19 +88,24 @@ def _among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
 
 
 def shared_passages(
-    text: np.ndarray, source: np.ndarray, length: int, threshold: float
+    text: np.ndarray,
+    source: np.ndarray,
+    length: int,
+    threshold: float,
+    ends: np.ndarray | None = None,
 ) -> list[Passage]:
     """Passages of `length` or more shingles that are at least `threshold` like one of the source.
 
     A passage begins and ends with a shared shingle. Together they cover every run of `length`
-    shingles that the source has unchanged.
+    shingles that the source has unchanged. If `ends` marks the last shingles that are of interest,
+    passages that end elsewhere may be left out.
     """
     if min(len(text), len(source)) < length:
         return []
     shared = np.flatnonzero(_among(text, np.sort(source)))
     if len(shared) < threshold * length:
         return []
-    passages = list(_similar_passages(text, source, shared, length, threshold))
+    passages = list(_similar_passages(text, source, shared, length, threshold, ends))
     count = max(len(shared) - length + 1, 0)
     missed = shared[:count][shared[length - 1 :] - shared[:count] == length - 1]
     for passage in passages:

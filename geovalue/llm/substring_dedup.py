@@ -7,12 +7,15 @@
 4. The earliest holder of a min-hash may have only part of the passage. Where that could hide a
    repeat, the subsequences concerned are also matched one by one, by their exact content.
 5. The two excerpts of every candidate are compared, and only verified passages are reported.
+6. What is still uncovered around a crowded min-hash is compared with every other earlier holder
+   that it could nearly repeat. Its rarest shingles tell which those are.
 
 Words are runs without ASCII white space, with A-Z in lower case. Earlier means a lower id.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -28,6 +31,7 @@ from geovalue.llm.arrays import (
     bounds_of,
     changes,
     coverage,
+    from_utf8,
     list_bounds,
     mix,
     owners_of,
@@ -36,13 +40,17 @@ from geovalue.llm.arrays import (
 )
 from geovalue.llm.compact_windows import compact_windows
 from geovalue.llm.frames import one_text_per_id, row_slices
-from geovalue.llm.words import split_words, window_hashes, window_starts
-from geovalue.operators.skew import splittable_join
-from geovalue.scratch import materialize
+from geovalue.llm.probes import further_passages, rare_probes, unsettled_shingles
+from geovalue.llm.words import find_runs, shingle_sets, split_words, window_hashes, window_starts
+from geovalue.operators.skew import splittable_join, task_groups
+from geovalue.scratch import keep_only_result, materialize
 
 # An excerpt reaches at most this many shortest passages from the centre of a window.
 _EXCERPT_REACH = 2
+# The text that the pairs of one tile would add up to, if each came with its own copy.
+_TILE_BYTES = 1 << 25
 _WINDOW_SCHEMA = "signature bigint, doc_id bigint, starts bigint, extent bigint"
+_SIGNATURE_SCHEMA = "signature bigint, doc_id bigint, extent bigint"
 _SHARED_COLUMNS = ("starts", "extent", "source_doc_id", "source_extent", "holders")
 _CANDIDATE_SCHEMA = "doc_id bigint, source_doc_id bigint, extent bigint, source_extent bigint"
 _PASSAGE_SCHEMA = """
@@ -162,6 +170,12 @@ class _SharedWindows:
         self.origins = bounds_of(np.maximum.reduceat(high, bounds[:-1]))
         self.low, self.high = low + self.origins[self.owners], high + self.origins[self.owners]
 
+    def elected(self, voters: np.ndarray, min_votes: int) -> np.ndarray:
+        """Which of the `voters` have a subsequence that lies in `min_votes` of them."""
+        ends, (low, high) = np.unique([self.low, self.high], return_inverse=True)
+        enough = bounds_of(coverage(low[voters], high[voters], len(ends)) >= min_votes)
+        return voters & (enough[high] > enough[low])
+
 
 def _voted_candidates(shared: DataFrame, repeats: Repeats) -> DataFrame:
     """The windows with a subsequence whose min-hash is an earlier one under enough hashes."""
@@ -171,9 +185,7 @@ def _voted_candidates(shared: DataFrame, repeats: Repeats) -> DataFrame:
             windows = _SharedWindows(rows["windows"])
             doc_ids = rows["doc_id"].to_numpy()[windows.owners]
             later = windows.columns["source_doc_id"] < doc_ids
-            ends, (low, high) = np.unique([windows.low, windows.high], return_inverse=True)
-            elected = bounds_of(coverage(low[later], high[later], len(ends)) >= repeats.min_votes)
-            chosen = later & (elected[high] > elected[low])
+            chosen = windows.elected(later, repeats.min_votes)
             names = "source_doc_id", "extent", "source_extent"
             columns = {"doc_id": doc_ids} | {name: windows.columns[name] for name in names}
             yield pa.record_batch(columns).filter(chosen)
@@ -184,11 +196,11 @@ def _voted_candidates(shared: DataFrame, repeats: Repeats) -> DataFrame:
 def _suspects(docs: DataFrame, shared: DataFrame, voted: DataFrame, repeats: Repeats) -> DataFrame:
     """The texts that are still needed: those of voted pairs, and those with `crowded` windows."""
     paired = voted.selectExpr("explode(array(doc_id, source_doc_id)) AS doc_id", "true AS paired")
-    crowded = f"size(filter(windows, window -> window.holders > 2)) >= {repeats.hash_count}"
+    crowded = "size(filter(windows, window -> window.holders > 2))"
     return (
         shared.withColumn("crowded", F.expr(crowded))
         .join(paired.distinct(), "doc_id", "left")
-        .where("paired OR crowded")
+        .where(f"paired OR crowded >= {repeats.min_votes}")
         .join(docs, "doc_id")
     )
 
@@ -217,8 +229,8 @@ def _exact_candidates(suspects: DataFrame, repeats: Repeats) -> DataFrame:
                 extent=(shingles.start_bytes[first], shingles.end_bytes[first + length - 1]),
             )
 
-    subsequences = suspects.where("crowded").mapInArrow(
-        hash_crowded, "signature bigint, doc_id bigint, extent bigint"
+    subsequences = suspects.where(f"crowded >= {repeats.hash_count}").mapInArrow(
+        hash_crowded, _SIGNATURE_SCHEMA
     )
     later = _with_earliest(subsequences).where("source_doc_id < doc_id")
     return later.select("doc_id", "source_doc_id", "extent", "source_extent")
@@ -269,6 +281,154 @@ def _verified(excerpts: DataFrame, repeats: Repeats) -> DataFrame:
     return excerpts.mapInArrow(verify, _PASSAGE_SCHEMA)
 
 
+def _crowded_excerpts(suspects: DataFrame, repeats: Repeats) -> DataFrame:
+    """The stretches of text under windows with three or more holders.
+
+    Of equal ones only the earliest is kept: the others are exact repeats, and no better sources.
+    """
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_slices(batches):
+            windows = _SharedWindows(rows["windows"])
+            chosen = windows.elected(windows.columns["holders"] > 2, repeats.min_votes)
+            data, bounds = utf8(rows["text"])
+            low, high = _halves(windows.columns["extent"][chosen])
+            origins = bounds[windows.owners[chosen]]
+            inside = coverage(origins + low, origins + high, len(data)) > 0
+            starts, stops = find_runs(inside, bounds)
+            owner = np.searchsorted(bounds, starts, "right") - 1
+            yield pa.record_batch(
+                {
+                    "doc_id": rows["doc_id"].take(owner),
+                    "extent": starts - bounds[owner] << 32 | stops - bounds[owner],
+                    "text": from_utf8(data[inside], bounds_of(stops - starts)),
+                }
+            )
+
+    crowded = suspects.where(f"crowded >= {repeats.min_votes}")
+    excerpts = crowded.mapInArrow(cut, "doc_id bigint, extent bigint, text string")
+    earliest = F.min(F.struct("doc_id", "extent")).alias("earliest")
+    return excerpts.groupBy("text").agg(earliest).select("earliest.*", "text")
+
+
+def _signature_rows(rows: pa.RecordBatch, hashes: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
+    owners = rows.select(["doc_id", "extent"]).take(owners_of(bounds))
+    return owners.add_column(0, "signature", pa.array(hashes.view(np.int64)))
+
+
+def _shared_shingles(excerpts: DataFrame, repeats: Repeats) -> DataFrame:
+    """Each excerpt's shingles that others have too, and whether it is a `later` holder."""
+
+    def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_slices(batches):
+            texts = pc.ascii_lower(rows["text"])
+            yield _signature_rows(rows, *shingle_sets(texts, repeats.shingle_words))
+
+    return _with_earliest(excerpts.mapInArrow(list_shingles, _SIGNATURE_SCHEMA)).selectExpr(
+        "signature", "doc_id", "extent", "holders", "source_doc_id < doc_id AS later"
+    )
+
+
+class _Excerpt(NamedTuple):
+    """An excerpt's shingles, its words' bytes in the document, and which are in no passage."""
+
+    doc_id: int
+    extent: int
+    hashes: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+    bare: np.ndarray
+
+    def span(self, start: int, stop: int) -> tuple[int, int]:
+        """The bytes of a span of shingles."""
+        return int(self.starts[start]), int(self.stops[stop - 1 - len(self.hashes)])
+
+
+def _read_excerpts(rows: pa.RecordBatch, width: int) -> Iterator[_Excerpt]:
+    texts = pc.ascii_lower(rows["text"])
+    words, origins = split_words(texts), utf8(texts)[1]
+    hashes = window_hashes(words.hashes, width).view(np.int64)
+    for n, row in enumerate(rows.select(["doc_id", "extent", "covered"]).to_pylist()):
+        first, last = words.bounds[n : n + 2]
+        shift = (row["extent"] >> 32) - origins[n]
+        starts, stops = words.starts[first:last] + shift, words.stops[first:last] + shift
+        bare = np.ones(last - first, bool)
+        for span in row["covered"] or ():
+            bare[slice(*starts.searchsorted(_halves(span)))] = False
+        own = hashes[first : last - width + 1]
+        yield _Excerpt(row["doc_id"], row["extent"], own, starts, stops, bare)
+
+
+def _with_covered(excerpts: DataFrame, passages: DataFrame) -> DataFrame:
+    """Add the spans of the passages that reach into each excerpt."""
+    spans = F.expr("collect_list(shiftleft(start_byte, 32) | end_byte) AS covered")
+    overlapping = """filter(covered, span ->
+        shiftright(span, 32) < extent & 4294967295 AND shiftright(extent, 32) < span & 4294967295
+    )"""
+    joined = excerpts.join(passages.groupBy("doc_id").agg(spans), "doc_id", "left")
+    return joined.withColumn("covered", F.expr(overlapping))
+
+
+def _near_candidates(excerpts: DataFrame, repeats: Repeats) -> DataFrame:
+    """Pair each excerpt with all earlier ones that could be a source of its uncovered words."""
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_slices(batches):
+            found = []
+            for own, shingles in zip(_read_excerpts(rows, repeats.shingle_words), rows["known"]):
+                known, counts = (column.to_numpy() for column in shingles.values.flatten())
+                places = np.minimum(known.searchsorted(own.hashes), len(known) - 1)
+                holders = np.where(known[places] == own.hashes, counts[places], 0)
+                unsettled = unsettled_shingles(own.bare, len(own.hashes))
+                found.append(
+                    rare_probes(own.hashes, holders, unsettled, repeats.length, repeats.similarity)
+                )
+            yield _signature_rows(rows, np.concatenate(found), bounds_of(list(map(len, found))))
+
+    shared, place = materialize(_shared_shingles(excerpts, repeats)), ["doc_id", "extent"]
+    known = F.sort_array(F.collect_list(F.struct("signature", "holders"))).alias("known")
+    unfinished = excerpts.where("covered IS NULL OR NOT array_contains(covered, extent)")
+    later = unfinished.join(shared.where("later").groupBy(*place).agg(known), place)
+    probes = materialize(later.mapInArrow(choose, _SIGNATURE_SCHEMA))
+    sources = shared.selectExpr("signature", "doc_id AS source_doc_id", "extent AS source_extent")
+    pairs = splittable_join(probes, sources, ["signature"])
+    return pairs.where("source_doc_id < doc_id").drop("signature").distinct()
+
+
+def _verified_in_tiles(pairs: DataFrame, excerpts: DataFrame, repeats: Repeats) -> DataFrame:
+    """The passages that cover more words. An excerpt is sent once to a tile, not once per pair."""
+    names = [field.split()[0] for field in _PASSAGE_SCHEMA.split(",")]
+    schema = pa.schema(dict.fromkeys(names, pa.int64()) | {"similarity": pa.float64()})
+
+    def verify(tile: pa.Table, members: pa.Table) -> pa.Table:
+        known, found = {}, []
+        for rows in row_slices(members.to_batches()):
+            known |= {each[:2]: each for each in _read_excerpts(rows, repeats.shingle_words)}
+        lists = [("source_doc_id", "list"), ("source_extent", "list")]
+        grouped = tile.group_by(["doc_id", "extent"], use_threads=False).aggregate(lists)
+        for row in grouped.to_pylist():
+            own = known[row["doc_id"], row["extent"]]
+            keys = sorted(zip(row["source_doc_id_list"], row["source_extent_list"]))
+            sources = [known[key].hashes for key in keys]
+            for number, (start, stop, first, last, similarity) in further_passages(
+                own.hashes, own.bare, sources, repeats.length, repeats.similarity
+            ):
+                source, n_words = known[keys[number]], stop - start + repeats.shingle_words - 1
+                spans = *own.span(start, stop), *source.span(first, last)
+                found.append((own.doc_id, source.doc_id, *spans, n_words, similarity))
+        return pa.Table.from_pylist([dict(zip(names, row)) for row in found], schema)
+
+    sides = "", "source_"
+    size = " + ".join(f"({s}extent & 4294967295) - shiftright({s}extent, 32)" for s in sides)
+    count = math.isqrt((pairs.selectExpr(f"sum({size})").first()[0] or 0) // _TILE_BYTES) + 1
+    tile = f"pmod(xxhash64(doc_id), {count}) * {count} + pmod(hash(source_doc_id), {count}) AS tile"
+    both = ", ".join(f"struct({s}doc_id AS doc_id, {s}extent AS extent)" for s in sides)
+    members = pairs.selectExpr(tile, f"inline(array({both}))").distinct()
+    members = task_groups(members.join(excerpts, ["doc_id", "extent"]), ["tile"])
+    tiles = task_groups(pairs.selectExpr("*", tile), ["tile"])
+    return tiles.cogroup(members).applyInArrow(verify, _PASSAGE_SCHEMA)
+
+
 def find_repeated_passages(
     docs: DataFrame,
     repeats: Repeats = Repeats(),
@@ -289,7 +449,10 @@ def find_repeated_passages(
     voted = _pair_extents(_voted_candidates(shared, repeats))
     suspects = materialize(_suspects(docs, shared, voted, repeats))
     pairs = _pair_extents(voted.union(_exact_candidates(suspects, repeats)))
-    passages = _verified(_with_excerpts(pairs, suspects), repeats)
+    passages = materialize(_verified(_with_excerpts(pairs, suspects), repeats))
+    excerpts = materialize(_with_covered(_crowded_excerpts(suspects, repeats), passages))
+    pairs = keep_only_result(docs.sparkSession, lambda: _near_candidates(excerpts, repeats))
+    passages = passages.union(_verified_in_tiles(pairs, excerpts, repeats))
     order = "start_byte", F.desc("end_byte"), "source_doc_id", "source_start_byte"
     before = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     reached = passages.withColumn("reached", F.max("end_byte").over(before))

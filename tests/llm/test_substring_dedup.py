@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from geovalue.llm.alignment import shared_passages
 from geovalue.llm.arrays import bounds_of, mix
 from geovalue.llm.compact_windows import compact_windows
+from geovalue.llm.probes import further_passages, rare_probes
 from geovalue.llm.substring_dedup import find_repeated_passages, remove_passages
 from geovalue.scratch import materialize
 from tests.llm.support import (
@@ -87,6 +88,64 @@ def test_a_near_repeat_without_any_exact_fifty_words_is_found_whole(passages):
     assert (row.source_doc_id, row.n_words) == (4, 119) and row.similarity < 1
 
 
+def test_near_repeats_behind_partial_holders_match_a_comparison_of_all_pairs(spark):
+    word_lists = []
+    for case in range(12):
+        whole = prose(100 + case, 50)
+        for words in whole[1:], whole[:-1], whole, [*whole[:25], "new", *whole[26:]]:
+            n = len(word_lists)
+            word_lists.append([*prose(4000 + n, 40), f"a{n}", *words, f"z{n}", *prose(5000 + n, 9)])
+    shingles = [
+        np.array(list(map(hash, zip(*(words[n:] for n in range(5)))))) for words in word_lists
+    ]
+    expected = {
+        (doc, source, len(" ".join(word_lists[doc][: each.start]).encode()) + 1, each.similarity)
+        for doc, text in enumerate(shingles)
+        for source in range(doc)
+        for each in shared_passages(text, shingles[source], 46, 0.8)
+    }
+    found = find_repeated_passages(documents(spark, map(" ".join, word_lists)))
+    found = found.select("doc_id", "source_doc_id", "start_byte", "similarity").collect()
+    assert len(expected) == 12 and set(map(tuple, found)) == expected
+
+
+def test_a_common_line_gives_no_probes_and_a_covered_passage_only_its_rare_neighbour():
+    text, places = mix(np.arange(100, dtype=np.uint64)), np.arange(100)
+    assert not list(rare_probes(text, np.where(places < 45, 9999, 0), places >= 0, 46, 0.8))
+    holders = np.where(places < 60, 9999, 2 * (places == 66))
+    assert list(rare_probes(text, holders, places >= 60, 46, 0.8)) == [text[66]]
+
+
+def test_the_source_of_every_unsettled_passage_holds_a_probe():
+    chance, checked = np.random.default_rng(0), 0
+    for _ in range(500):
+        text, unsettled = chance.integers(0, 60, 40), chance.random(40) < 0.2
+        source = np.where(chance.random(40) < 0.15, chance.integers(0, 60, 40), text)
+        held = np.isin(np.arange(60), source) | (chance.random(60) < 0.3)
+        holders = (held * chance.integers(2, 99, 60))[text]
+        probes = rare_probes(text, holders, unsettled, 10, 0.8)
+        for each in shared_passages(*(mix(a.view(np.uint64)) for a in (text, source)), 10, 0.8):
+            if unsettled[each.start : each.stop].any():
+                assert np.isin(probes, np.intersect1d(text[each.start : each.stop], source)).any()
+                checked += 1
+    assert checked > 300
+
+
+def test_skipping_hopeless_sources_leaves_no_word_uncovered():
+    chance = np.random.default_rng(1)
+    for kinds in [4, 30, 1000] * 60:
+        text, *others = mix(chance.integers(1, kinds, (7, 60), np.uint64))
+        sources = [np.where(chance.random(60) < 0.2, other, text) for other in others]
+        bare = chance.random(64) < 0.1
+        expected, left = bare.copy(), bare.copy()
+        for source in sources:
+            for each in shared_passages(text, source, 10, 0.8):
+                expected[each.start : each.stop + 4] = False
+        for _, each in further_passages(text, bare, sources, 10, 0.8):
+            left[each.start : each.stop + 4] = False
+        assert left.tolist() == expected.tolist()
+
+
 def test_removal_keeps_the_first_occurrence_and_all_other_text(spark, passages):
     rows = by_id(remove_passages(documents(spark, TEXTS), passages))
     gone = [np.zeros(len(data), bool) for data in DATA]
