@@ -64,7 +64,7 @@ class Repeats:
     """A passage has `min_words` or more, and a Jaccard `similarity` of shingles with its source.
 
     An exact repeat is always found. A near one is verified if `min_votes` of `hash_count`
-    min-hashes agree: by default 97% of the shortest ones right at the threshold, and more of all
+    min-hashes agree: by default 99.8% of the shortest ones right at the threshold, and more of all
     others.
     """
 
@@ -72,7 +72,7 @@ class Repeats:
     similarity: float = 0.8
     shingle_words: int = 5
     hash_count: int = 4
-    min_votes: int = 2
+    min_votes: int = 1
 
     @property
     def length(self) -> int:

@@ -109,6 +109,17 @@ def test_near_repeats_behind_partial_holders_match_a_comparison_of_all_pairs(spa
     assert len(expected) == 12 and set(map(tuple, found)) == expected
 
 
+def test_the_shortest_near_repeats_at_the_threshold_are_found(spark):
+    texts = []
+    for case in range(2000):
+        words = prose(10_000 + case, 50)
+        texts += [" ".join(words), " ".join([*words[:25], "new", *words[26:]])]
+    found = find_repeated_passages(documents(spark, texts)).collect()
+    assert {(row.doc_id - row.source_doc_id, row.similarity) for row in found} == {(1, 41 / 51)}
+    # All four min-hashes differ with a chance of (10 / 51) ** 4, or in 3 of 2000 cases.
+    assert len(found) >= 1990
+
+
 def test_a_common_line_gives_no_probes_and_a_covered_passage_only_its_rare_neighbour():
     text, places = mix(np.arange(100, dtype=np.uint64)), np.arange(100)
     assert not list(rare_probes(text, np.where(places < 45, 9999, 0), places >= 0, 46, 0.8))
