@@ -2,7 +2,8 @@
 
 Both sides are turned into templates, in which those values are typed placeholders. Windows of the
 templates are hash-joined, and a match is then checked slot by slot: a re-parameterised question
-replaces each value of the original by one value throughout. Only built-in functions are used.
+replaces each value of the original by one value throughout. An item too short for a template is
+looked for word by word. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -38,17 +39,26 @@ OPENERS = """
 _PLACEHOLDERS = ("<unit>", "<number>", "<name>")
 # A token is a name of up to three capitalised words, any other word, a number or a unit's sign.
 _NAME = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(OPENERS)})(?![\p{{L}}\p{{M}}]))[\p{{L}}\p{{M}}]++"
-_TOKEN = rf"{_NAME}(?: {_NAME}){{0,2}}|[\p{{L}}\p{{M}}]++|[0-9]++(?:[.,][0-9]++){{0,8}}|[$€£¥%]"
+_VALUE = "[0-9]++(?:[.,][0-9]++){0,8}|[$€£¥%]"
+_TOKEN = rf"{_NAME}(?: {_NAME}){{0,2}}|[\p{{L}}\p{{M}}]++|{_VALUE}"
+# A part of a token is one word of a name, or one letter of a script that is written without spaces.
+_SCRIPTS = "Han Hiragana Katakana Thai Lao Khmer Myanmar".split()
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in _SCRIPTS)
+_PART = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|[\p{{L}}\p{{M}}]\p{{M}}*+|{_VALUE}"
 
 
 @dataclass(frozen=True)
 class Matching:
     """When a document counts as holding a benchmark item.
 
-    Windows have `window` tokens. A shorter item is one window, and is ignored if it has fewer than
-    `min_item_tokens`. One window with unchanged values is enough. Windows with changed values must
-    be consistent, must hold `min_fixed_words` words that are no slots, and must cover `min_tokens`
-    tokens or `min_coverage` of the item.
+    Windows have `window` tokens, and a shorter item is one window. One window with unchanged values
+    is enough. Windows with changed values must be consistent. Unless they cover the whole item,
+    they must also hold `min_fixed_words` words that are no slots, and cover `min_tokens` tokens or
+    `min_coverage` of the item.
+
+    An item of fewer than `min_item_tokens` must be quoted whole, in any case and punctuation. It is
+    ignored as a mere phrase if it has fewer than `min_item_words`. Every word of a name counts, and
+    a letter of a script without spaces counts half.
     """
 
     window: int = 8
@@ -56,6 +66,7 @@ class Matching:
     min_fixed_words: int = 5
     min_tokens: int = 13
     min_coverage: float = 0.6
+    min_item_words: int = 3
 
 
 def _fold(token: Column) -> Column:
@@ -178,15 +189,73 @@ def _check_slots(aligned: DataFrame, rules: Matching) -> DataFrame:
     changes = "filter(bindings, s -> NOT contains(' ' || s.found || ' ', ' ' || s.original || ' '))"
     specific = F.col("n_tokens") - F.size("slots") >= rules.min_fixed_words
     long = (F.col("n_tokens") >= rules.min_tokens) | (F.col("coverage") >= rules.min_coverage)
+    enough = (F.col("coverage") == 1) | (specific & long)
     return (
         measured.withColumn("bindings", F.array_distinct("slots"))
         .withColumn("changes", F.expr(changes))
         .withColumn("consistent", F.expr(consistent))
-        .withColumn("contaminated", F.col("quoted") | (F.col("consistent") & specific & long))
+        .withColumn("contaminated", F.col("quoted") | (F.col("consistent") & enough))
         .drop("slots", "bindings")
     )
 
 
+def _parts_of(text: Column | str) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(_PART), 0), _fold)
+
+
+def _short_items(items: DataFrame, rules: Matching) -> DataFrame:
+    """The `parts` of the items that have too few tokens for a template, but enough words."""
+    letters = F.size(F.filter("parts", lambda part: part.rlike(f"^[{_UNSPACED}]")))
+    return (
+        items.where(F.size(tokens_of("text")) < rules.min_item_tokens)
+        .select("item_id", _parts_of("text").alias("parts"))
+        .where(F.size("parts") - letters / 2 >= rules.min_item_words)
+        .groupBy("parts")
+        .agg(F.min("item_id").alias("item_id"))
+        .withColumn("form", F.xxhash64("parts"))
+    )
+
+
+def _quotations(docs: DataFrame, items: DataFrame, widths: list[int]) -> DataFrame:
+    """The places where a document has all parts of a short item, whatever its tokens are there."""
+    runs = (F.xxhash64(F.slice("parts", F.col("start") + 1, width)) for width in widths)
+    hits = materialize(
+        docs.select("doc_id", _parts_of("text").alias("parts"))
+        .selectExpr("*", "explode_outer(sequence(0, greatest(size(parts) - 1, 0))) AS start")
+        .select("doc_id", "start", F.explode_outer(F.array(*runs)).alias("form"))
+        .join(broadcast_if_few(items.selectExpr("form", "size(parts) AS width")), "form")
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.struct("form", "start", "width")).alias("hits"))
+    )
+    owners = F.transform(
+        tokens_of("text"), lambda token, n: F.array_repeat(n, F.regexp_count(token, F.lit(_PART)))
+    )
+    excerpts = (
+        filter_by_ids(docs, "doc_id", hits.select("doc_id"), listed=True)
+        .join(hits, "doc_id")
+        .withColumns({"parts": _parts_of("text"), "owners": F.flatten(owners)})
+        .select("doc_id", "parts", "owners", F.inline_outer("hits"))
+        .selectExpr(
+            "doc_id",
+            "form",
+            "slice(parts, start + 1, width) AS found",
+            "get(owners, start) AS first_token",
+            "get(owners, start + width - 1) - get(owners, start) + 1 AS n_tokens",
+        )
+    )
+    confirmed = splittable_join(excerpts, items, ["form"]).where("found = parts")
+    return confirmed.selectExpr(
+        "doc_id",
+        "item_id",
+        "first_token AS shift",
+        "first_token",
+        "n_tokens",
+        "1D AS coverage",
+        "array() AS changes",
+        *(f"true AS {name}" for name in ("quoted", "consistent", "contaminated")),
+    )
+
+
 def find_benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -220,6 +289,9 @@ def find_benchmark_matches(
         )"""
     )
     judged = _check_slots(confirmed, rules)
+    short = _short_items(benchmark.select("item_id", "text"), rules)
+    if widths := [width for (width,) in short.select(F.size("parts")).distinct().collect()]:
+        judged = judged.unionByName(_quotations(docs, materialize(short), widths))
     place = ["doc_id", "item_id", "shift"]
     verdict = F.struct(*(name for name in judged.columns if name not in place))
     # Both forms of an item can match in one place.

@@ -75,6 +75,33 @@ def test_a_table_of_numbers_meets_no_item_unless_it_quotes_it(spark, benchmark):
     assert [row.doc_id for row in find_benchmark_matches(docs, benchmark).collect()] == [1]
 
 
+def test_items_of_few_tokens_are_found_where_they_are_quoted_whole(spark):
+    items = ["Where was Martin Luther King born?", "哪颗行星的卫星最多？", "Mary Ann met Tom", "你好"]
+    items = documents(spark, items).withColumnRenamed("doc_id", "item_id")
+    texts = [
+        "Ask Mary Ann: Where was Martin Luther King born? Nobody knew.",
+        "WHERE WAS MARTIN LUTHER KING BORN",
+        "你好，请问哪颗行星的卫星最多呢",
+        "and Yesterday Mary Ann met Tom Smith",
+        "Where was Albert Einstein born? Where was Martin Luther King",
+        "哪颗行星的卫星最少？",
+        *ODD_TEXTS,
+    ]
+    matches = find_benchmark_matches(documents(spark, texts), items).where("contaminated")
+    found = matches.select("doc_id", "item_id", "first_token", "n_tokens").collect()
+    assert sorted(map(tuple, found)) == [(0, 0, 1, 4), (1, 0, 0, 6), (2, 1, 1, 1), (3, 2, 1, 3)]
+
+
+def test_a_whole_item_with_other_values_needs_no_five_fixed_words(spark):
+    items = ["How many minutes are in 3 hours?", "Is 4 times 4 more than 9?"]
+    items = documents(spark, items).withColumnRenamed("doc_id", "item_id")
+    texts = ["How many minutes are in 7 hours?", "Is 5 times 5 more than 8?"]
+    texts += ["How many minutes are in 7 songs?", "Is 5 times 6 more than 8?"]
+    rows = by_id(flag_contamination(documents(spark, texts), items))
+    assert [rows[n].contaminated for n in range(4)] == [True, True, False, False]
+    assert rows[0].reparameterised and rows[1].reparameterised
+
+
 def test_repeated_rows_clashing_columns_and_empty_tables(spark, benchmark):
     rows = [(1, QUESTION), (1, QUESTION), (2, "clean"), (2, "clean"), (3, None), (None, "no id")]
     docs = with_clashing_columns(rows_of(spark, rows), "item_id", "tokens", "contaminated")
