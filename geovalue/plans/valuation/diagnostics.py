@@ -58,7 +58,7 @@ def edge_undercount(study: Study) -> DataFrame:
 
 def _testable_sums(study: Study, fit: Fit) -> DataFrame:
     """Any number of models can be fitted and tested on these sums, with no second pass."""
-    rows = study.with_features(forward_folds(study.gathered().comparables, fit))
+    rows = forward_folds(study.labelled, fit)
     return fold_sums(rows).where("n > n_train")
 
 
@@ -136,7 +136,7 @@ def price_bands(study: Study, coverage: float = 0.9, fit: Fit = Fit()) -> DataFr
 
     The width is null where the test fold is too small to promise the `coverage`.
     """
-    rows = study.with_features(forward_folds(study.gathered().comparables, fit))
+    rows = forward_folds(study.labelled, fit)
     rows = materialize(rows.select("question_id", "fold", *FEATURES, "price"))
     models = materialize(
         validated_models(rows, fit).select("question_id", "n", "n_train", "coefficients")

@@ -60,8 +60,7 @@ def valuation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's error on its latest comparables after training on the earlier ones."""
     study = _study(spark, data_dir)
-    folds = study.with_features(forward_folds(study.gathered().comparables))
-    return predict.value_folds(study, folds).selectExpr(
+    return predict.value_folds(study, forward_folds(study.labelled)).selectExpr(
         "request_id", "n", "n_train", "n - n_train AS n_test", "rmse", "nrmse", "status"
     )
 

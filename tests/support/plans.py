@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import redirect_stdout
+from dataclasses import dataclass
 from io import StringIO
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def executed_plan(rows: DataFrame) -> str:
@@ -27,3 +29,33 @@ def rows_scanned(rows: DataFrame) -> int:
     rows.collect()
     scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
     return scan.metrics().apply("numOutputRows").value()
+
+
+@dataclass
+class Traffic:
+    """What the stages of some jobs shuffled and wrote."""
+
+    shuffled_rows: int = 0
+    shuffled_bytes: int = 0
+    written_rows: int = 0
+
+
+def _traffic_by_stage(spark: SparkSession, group: str) -> Iterator[tuple[int, int, int]]:
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # Spark forgets the stages that it skipped before any others.
+    for number in filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds}):
+        stage = context.statusStore().lastStageAttempt(number)
+        yield stage.shuffleWriteRecords(), stage.shuffleWriteBytes(), stage.outputRecords()
+
+
+def traffic_of(spark: SparkSession, job: Callable[[], object]) -> Traffic:
+    """Run `job`, and add up the metrics of all stages that it started."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return Traffic(*map(sum, zip(*_traffic_by_stage(spark, group))))
