@@ -38,8 +38,8 @@ def score_comparables(study: Study, fit: Fit = Fit()) -> DataFrame:
     """The fold, fitted price and residual of every comparable under the main valuation's model."""
     sale = ("db_id", "postcode_id", "price", "fold")
     rows = labelled_folds(study, fit)
-    rows = materialize(rows.select("question_id", *sale, *FEATURES))
-    scored = with_residuals(rows, validated_models(rows, fit))
+    models = materialize(validated_models(rows, fit).select("question_id", "coefficients"))
+    scored = with_residuals(rows, models)
     return study.for_requests(scored).select("request_id", *sale, "fitted_price", "residual")
 
 
