@@ -56,6 +56,7 @@ def run_as_on_large_data(spark, name: str, folder: str, row_count: int) -> Traff
     [
         ("predict_prices", REQUESTS),
         ("scored_comparables", PAIRS),
+        ("leave_one_out_error", REQUESTS),
     ],
 )
 def test_comparables_are_stored_once_and_never_shuffled(spark, busy_town, name, row_count):
