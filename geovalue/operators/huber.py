@@ -21,7 +21,7 @@ from geovalue.functions.literals import double
 from geovalue.operators.ranking import describe_groups
 from geovalue.operators.ridge import Moments, prediction, solve_ridge
 from geovalue.operators.shipping import ship_with_tasks
-from geovalue.operators.skew import split_by_size, splittable_join
+from geovalue.operators.skew import split_by_size, splittable_join, task_groups
 from geovalue.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -153,11 +153,12 @@ def _fit_across_tasks(rows: DataFrame, key: str, model: Huber) -> DataFrame:
 def fit_huber(rows: DataFrame, key: str, model: Huber) -> DataFrame:
     """One row per `key` with its row count `n`, its `cutoff` and its `coefficients`.
 
-    They minimise the mean Huber loss plus `model.alpha` times the sum of their squares.
+    They minimise the mean Huber loss plus `model.alpha` times the sum of their squares. `rows` is
+    read more than once, so it should be stored or cheap to compute.
     """
-    groups = split_by_size(materialize(rows.select(key, *model.features, model.label)), [key])
+    groups = split_by_size(rows.select(key, *model.features, model.label), [key])
     key_type = rows.schema[key].dataType.simpleString()
-    fits = groups.light.groupBy(key).applyInArrow(
+    fits = task_groups(groups.light, [key], rows.count()).applyInArrow(
         lambda group: _fit_in_task(group, key, model),
         f"{key} {key_type}, n bigint, cutoff double, coefficients array<double>",
     )

@@ -63,3 +63,9 @@ def test_comparables_are_stored_once_and_never_shuffled(spark, busy_town, name,
     traffic = run_as_on_large_data(spark, name, busy_town, row_count)
     assert 0 < traffic.shuffled_rows < PAIRS / 2
     assert PAIRS <= traffic.written_rows < 1.5 * PAIRS
+
+
+def test_a_robust_fit_stores_and_shuffles_the_comparables_once(spark, busy_town):
+    traffic = run_as_on_large_data(spark, "robust_valuations", busy_town, REQUESTS)
+    assert PAIRS <= traffic.shuffled_rows < 1.5 * PAIRS
+    assert PAIRS <= traffic.written_rows < 1.5 * PAIRS
