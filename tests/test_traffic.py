@@ -69,3 +69,9 @@ def test_a_robust_fit_stores_and_shuffles_the_comparables_once(spark, busy_town)
     traffic = run_as_on_large_data(spark, "robust_valuations", busy_town, REQUESTS)
     assert PAIRS <= traffic.shuffled_rows < 1.5 * PAIRS
     assert PAIRS <= traffic.written_rows < 1.5 * PAIRS
+
+
+def test_price_bands_shuffle_only_the_errors_of_the_test_fold(spark, busy_town):
+    traffic = run_as_on_large_data(spark, "price_intervals", busy_town, REQUESTS)
+    assert 0 < traffic.shuffled_rows < PAIRS
+    assert PAIRS <= traffic.written_rows < 1.5 * PAIRS
