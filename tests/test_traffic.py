@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -75,3 +76,18 @@ def test_price_bands_shuffle_only_the_errors_of_the_test_fold(spark, busy_town):
     traffic = run_as_on_large_data(spark, "price_intervals", busy_town, REQUESTS)
     assert 0 < traffic.shuffled_rows < PAIRS
     assert PAIRS <= traffic.written_rows < 1.5 * PAIRS
+
+
+def test_curation_shuffles_whole_sales_only_to_lay_them_out(spark, tmp_path):
+    # The street names are made up: long and random, so that they outweigh all other columns.
+    chance, length = random.Random(0), 4000
+    sales = [odd.sale(street=chance.randbytes(length // 2).hex()) for _ in range(SALES)]
+    for number, sale in enumerate(sales):
+        sale["transaction_unique_identifier"] = f"sale {max(number, 1)}"
+    tables = {
+        "property_sales": odd.keyed("db_id", sales),
+        "postcodes": odd.keyed("db_id", [odd.listing(odd.HOT_POSTCODE, *odd.CENTRE)]),
+    }
+    folder = odd.write_tables(tmp_path, tables)
+    traffic = run_as_on_large_data(spark, "curated_register", folder, SALES)
+    assert 0.5 < traffic.shuffled_bytes / (SALES * length) < 1.5
