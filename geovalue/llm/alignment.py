@@ -20,43 +20,64 @@ class Passage(NamedTuple):
     similarity: float
 
 
+class _Numbered(NamedTuple):
+    """Shingles as small numbers, each with its `previous` place in its text, or a negative one."""
+
+    numbers: np.ndarray
+    previous: np.ndarray
+
+
+def _number_together(text: np.ndarray, source: np.ndarray) -> tuple[_Numbered, _Numbered]:
+    both, size = np.concatenate([text, source]), len(text)
+    order = both.argsort(kind="stable")
+    new, numbers, previous = changes(both[order]), np.empty_like(order), np.empty_like(order)
+    numbers[order] = new.cumsum() - 1
+    previous[order[1:]] = order[:-1]
+    previous[order[new]] = -1
+    own = _Numbered(numbers[:size], previous[:size])
+    return own, _Numbered(numbers[size:], previous[size:] - size)
+
+
 def _densest_span(marked: np.ndarray, penalty: float) -> tuple[int, int]:
     """The span with the most marked places, less `penalty` for each other one."""
-    totals = np.concatenate([[0], np.cumsum(np.where(marked, 1, -penalty))])
-    stop = int(np.argmax(totals - np.minimum.accumulate(totals)))
-    return int(np.argmin(totals[: stop + 1])), stop
+    totals = np.zeros(len(marked) + 1)
+    np.where(marked, 1.0, -penalty).cumsum(out=totals[1:])
+    stop = int((totals - np.minimum.accumulate(totals)).argmax())
+    return int(totals[: stop + 1].argmin()), stop
 
 
 def _similar_passages(
-    text: np.ndarray,
-    source: np.ndarray,
+    text: _Numbered,
+    source: _Numbered,
     shared: np.ndarray,
     length: int,
     threshold: float,
     ends: np.ndarray | None,
 ) -> Iterator[Passage]:
     """Try each run of `shared` places whole, and cut a run that fails at its widest gap."""
-    runs = np.split(shared, np.flatnonzero(np.diff(shared) > length // 2) + 1)
-    pending = [(run, 0, len(source)) for run in runs]
+    cuts = ((shared[1:] - shared[:-1] > length // 2).nonzero()[0] + 1).tolist()
+    pending = [(shared[a:b], 0, len(source.numbers)) for a, b in zip([0, *cuts], [*cuts, None])]
+    in_run = np.zeros(len(text.numbers) + len(source.numbers), bool)
     while pending:
         run, low, high = pending.pop()
         start, stop = int(run[0]), int(run[-1]) + 1
         if stop - start < length or not (ends is None or ends[start + length - 1 : stop].any()):
             continue
-        own = _distinct(text[start:stop])
-        marked = _among(source[low:high], own)
+        in_run[text.numbers[start:stop]] = True
+        marked = in_run[source.numbers[low:high]]
+        in_run[text.numbers[start:stop]] = False
         first, last = (low + place for place in _densest_span(marked, threshold))
-        other = _distinct(source[first:last])
-        common = int(_among(other, own).sum())
-        similarity = common / (len(own) + len(other) - common)
-        gaps = np.diff(run)
+        own, other = text.previous[start:stop] < start, source.previous[first:last] < first
+        common = int(np.count_nonzero(other & marked[first - low : last - low]))
+        similarity = common / int(np.count_nonzero(own) + np.count_nonzero(other) - common)
         if similarity >= threshold and last - first >= threshold * length:
             yield Passage(start, stop, first, last, similarity)
-        elif gaps.max(initial=1) > 1:
-            widest = np.flatnonzero(gaps == gaps.max())
-            reach = low + np.flatnonzero(marked)
-            halves = np.split(run, [widest[len(widest) // 2] + 1])
-            pending += [(half, int(reach[0]), int(reach[-1]) + 1) for half in halves]
+        elif len(run) < stop - start:
+            gaps, reach = run[1:] - run[:-1], marked.nonzero()[0]
+            widest = (gaps == gaps.max()).nonzero()[0]
+            cut = widest[len(widest) // 2] + 1
+            hull = low + int(reach[0]), low + int(reach[-1]) + 1
+            pending += [(run[:cut], *hull), (run[cut:], *hull)]
 
 
 def _equal_passages(
@@ -78,11 +99,6 @@ def _equal_passages(
         yield Passage(start, stop, first, last, 1.0)
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[changes(values)]
-
-
 def _among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
     return ascending.take(np.searchsorted(ascending, values), mode="clip") == values
 
@@ -102,14 +118,17 @@ def shared_passages(
     """
     if min(len(text), len(source)) < length:
         return []
+    if np.array_equal(text, source):
+        return [Passage(0, len(text), 0, len(text), 1.0)]
     shared = np.flatnonzero(_among(text, np.sort(source)))
     if len(shared) < threshold * length:
         return []
-    passages = list(_similar_passages(text, source, shared, length, threshold, ends))
+    sides = _number_together(text, source)
+    passages = list(_similar_passages(*sides, shared, length, threshold, ends))
     count = max(len(shared) - length + 1, 0)
     missed = shared[:count][shared[length - 1 :] - shared[:count] == length - 1]
     for passage in passages:
         missed = missed[(missed < passage.start) | (missed + length > passage.stop)]
-    if len(missed):
+    if len(missed) and (ends is None or ends[missed + length - 1].any()):
         passages += _equal_passages(text, source, missed, length)
     return passages

@@ -17,6 +17,14 @@ _ROUNDING = 1e-6
 _SHINGLES_AT_ONCE = 1 << 16
 
 
+def texts_with_long_runs(holders: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
+    """The numbers of the texts in a batch for which `rare_probes` can find any."""
+    places = np.flatnonzero(holders)
+    owners = owners_of(places.searchsorted(bounds))
+    new = changes(owners) | (np.diff(places, prepend=0) > length // 2)
+    return np.unique(owners[places + 1 - np.maximum.accumulate(places * new) >= length])
+
+
 def rare_probes(
     text: np.ndarray, holders: np.ndarray, unsettled: np.ndarray, length: int, threshold: float
 ) -> np.ndarray:
@@ -57,6 +65,13 @@ def unsettled_shingles(bare: np.ndarray, count: int) -> np.ndarray:
     return totals[-count:] > totals[:count]
 
 
+def latest_starts(bare: np.ndarray, count: int, length: int) -> np.ndarray:
+    """For each last shingle of a passage with a `bare` word, the latest first one, or -1."""
+    places = np.arange(count)
+    unsettled = np.where(unsettled_shingles(bare, count), places, -1)
+    return np.minimum(np.maximum.accumulate(unsettled), places - length + 1).clip(min=-1)
+
+
 def further_passages(
     text: np.ndarray, bare: np.ndarray, sources: list[np.ndarray], length: int, threshold: float
 ) -> Iterator[tuple[int, Passage]]:
@@ -64,14 +79,8 @@ def further_passages(
     values, firsts, inverse = np.unique(text, return_index=True, return_inverse=True)
     gains = (1 - threshold) * changes(text)
     losses = -threshold * np.bincount(firsts, minlength=len(text))
-    places, bare = np.arange(len(text)), bare.copy()
-
-    def latest_starts() -> np.ndarray:
-        """For each last shingle of a passage, the latest first one; -1 if there is none."""
-        unsettled = np.where(unsettled_shingles(bare, len(text)), places, -1)
-        return np.minimum(np.maximum.accumulate(unsettled), places - length + 1).clip(min=-1)
-
-    latest, sizes = latest_starts(), np.array(list(map(len, sources)))
+    bare, sizes = bare.copy(), np.array(list(map(len, sources)))
+    latest = latest_starts(bare, len(text), length)
     for part in slices_by_size(sizes + len(text), _SHINGLES_AT_ONCE):
         theirs, owners = np.concatenate(sources[part]), owners_of(bounds_of(sizes[part]))
         ranks = np.searchsorted(values, theirs)
@@ -90,7 +99,7 @@ def further_passages(
                 words = bare[passage.start : passage.stop + len(bare) - len(text)]
                 if words.any():
                     words[:] = False
-                    latest = latest_starts()
+                    latest = latest_starts(bare, len(text), length)
                     yield part.start + row, passage
         if not bare.any():
             return

@@ -8,16 +8,16 @@
    repeat, the subsequences concerned are also matched one by one, by their exact content.
 5. The two excerpts of every candidate are compared, and only verified passages are reported.
 6. What is still uncovered around a crowded min-hash is compared with every other earlier holder
-   that it could nearly repeat. Its rarest shingles tell which those are.
+   that it could nearly repeat. Its rarest shingles tell which those are. They meet in tiles, where
+   most are ruled out in bulk. Only that test is quadratic in a group of near copies.
 
 Words are runs without ASCII white space, with A-Z in lower case. Earlier means a lower id.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from geovalue.llm.alignment import shared_passages
 from geovalue.llm.arrays import (
+    as_lists,
     bounds_of,
     changes,
     coverage,
@@ -40,15 +41,24 @@ from geovalue.llm.arrays import (
 )
 from geovalue.llm.compact_windows import compact_windows
 from geovalue.llm.frames import one_text_per_id, row_slices
-from geovalue.llm.probes import further_passages, rare_probes, unsettled_shingles
-from geovalue.llm.words import find_runs, shingle_sets, split_words, window_hashes, window_starts
-from geovalue.operators.skew import splittable_join, task_groups
-from geovalue.scratch import keep_only_result, materialize
+from geovalue.llm.holders import Holders, shared_shingles
+from geovalue.llm.probes import rare_probes, texts_with_long_runs, unsettled_shingles
+from geovalue.llm.source_index import SourceIndex
+from geovalue.llm.words import find_runs, split_words, window_hashes, window_starts
+from geovalue.operators.skew import Pieces, broadcast_if_few, splittable_join, task_groups
+from geovalue.scratch import keep_only_result, keeping_scope, materialize
 
 # An excerpt reaches at most this many shortest passages from the centre of a window.
 _EXCERPT_REACH = 2
-# The text that the pairs of one tile would add up to, if each came with its own copy.
-_TILE_BYTES = 1 << 25
+# The text whose shingles are counted together.
+_BLOCK_BYTES = 1 << 22
+# In a tile, this much text takes about the memory of one narrow row.
+_BYTES_PER_ROW = 8
+# Seekers cost more time than memory, so those that would fit one task go to up to this many.
+_BUSY_HUB_TASKS = 24
+_PLACE = ["doc_id", "extent"]
+_EXCERPT_BYTES = "(extent & 4294967295) - shiftright(extent, 32)"
+_PROBED_SCHEMA = "doc_id bigint, extent bigint, shared array<bigint>, probes array<bigint>"
 _WINDOW_SCHEMA = "signature bigint, doc_id bigint, starts bigint, extent bigint"
 _SIGNATURE_SCHEMA = "signature bigint, doc_id bigint, extent bigint"
 _SHARED_COLUMNS = ("starts", "extent", "source_doc_id", "source_extent", "holders")
@@ -99,6 +109,11 @@ def _shingles(texts: pa.Array, width: int) -> _Shingles:
     return _Shingles(hashes, starts, ends, bounds)
 
 
+def _arrow_schema(columns: str) -> pa.Schema:
+    kinds = {"bigint": pa.int64(), "double": pa.float64(), "array<bigint>": pa.list_(pa.int64())}
+    return pa.schema({name: kinds[kind] for name, kind in map(str.split, columns.split(","))})
+
+
 def _halves(intervals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ends of half-open intervals, which travel packed into one integer."""
     return intervals >> 32, intervals & 0xFFFFFFFF
@@ -159,6 +174,12 @@ def _with_earliest(windows: DataFrame) -> DataFrame:
     return windows.join(shared, F.expr("~signature = ~shared")).drop("shared")
 
 
+def _shared_windows(docs: DataFrame, repeats: Repeats) -> DataFrame:
+    """Each document's list of those `windows` whose signature another document has too."""
+    shared = _with_earliest(materialize(_min_hash_windows(docs, repeats)))
+    return shared.groupBy("doc_id").agg(F.collect_list(F.struct(*_SHARED_COLUMNS)).alias("windows"))
+
+
 class _SharedWindows:
     """The shared windows of a batch of documents, with their `starts` laid out on one axis."""
 
@@ -311,24 +332,6 @@ def _crowded_excerpts(suspects: DataFrame, repeats: Repeats) -> DataFrame:
     return excerpts.groupBy("text").agg(earliest).select("earliest.*", "text")
 
 
-def _signature_rows(rows: pa.RecordBatch, hashes: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
-    owners = rows.select(["doc_id", "extent"]).take(owners_of(bounds))
-    return owners.add_column(0, "signature", pa.array(hashes.view(np.int64)))
-
-
-def _shared_shingles(excerpts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Each excerpt's shingles that others have too, and whether it is a `later` holder."""
-
-    def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in row_slices(batches):
-            texts = pc.ascii_lower(rows["text"])
-            yield _signature_rows(rows, *shingle_sets(texts, repeats.shingle_words))
-
-    return _with_earliest(excerpts.mapInArrow(list_shingles, _SIGNATURE_SCHEMA)).selectExpr(
-        "signature", "doc_id", "extent", "holders", "source_doc_id < doc_id AS later"
-    )
-
-
 class _Excerpt(NamedTuple):
     """An excerpt's shingles, its words' bytes in the document, and which are in no passage."""
 
@@ -369,64 +372,118 @@ def _with_covered(excerpts: DataFrame, passages: DataFrame) -> DataFrame:
     return joined.withColumn("covered", F.expr(overlapping))
 
 
-def _near_candidates(excerpts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Pair each excerpt with all earlier ones that could be a source of its uncovered words."""
+def _probed_excerpts(excerpts: DataFrame, repeats: Repeats) -> DataFrame:
+    """Each excerpt's `shared` shingles, and `probes` for the sources of its uncovered words."""
+    width, length = repeats.shingle_words, repeats.length
 
-    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in row_slices(batches):
-            found = []
-            for own, shingles in zip(_read_excerpts(rows, repeats.shingle_words), rows["known"]):
-                known, counts = (column.to_numpy() for column in shingles.values.flatten())
-                places = np.minimum(known.searchsorted(own.hashes), len(known) - 1)
-                holders = np.where(known[places] == own.hashes, counts[places], 0)
+    def choose(rows: pa.RecordBatch, known: Holders) -> pa.RecordBatch:
+        shingles = _shingles(rows["text"], width)
+        hashes, bounds = shingles.hashes.view(np.int64), shingles.bounds
+        shared, holders = known.of(hashes, rows["doc_id"].to_numpy()[owners_of(bounds)])
+        numbers = texts_with_long_runs(holders, bounds, length)
+        probes = [hashes[:0]] * len(rows)
+        for n, own in zip(numbers, _read_excerpts(rows.take(numbers), width)):
+            if own.bare.any():
                 unsettled = unsettled_shingles(own.bare, len(own.hashes))
-                found.append(
-                    rare_probes(own.hashes, holders, unsettled, repeats.length, repeats.similarity)
-                )
-            yield _signature_rows(rows, np.concatenate(found), bounds_of(list(map(len, found))))
-
-    shared, place = materialize(_shared_shingles(excerpts, repeats)), ["doc_id", "extent"]
-    known = F.sort_array(F.collect_list(F.struct("signature", "holders"))).alias("known")
-    unfinished = excerpts.where("covered IS NULL OR NOT array_contains(covered, extent)")
-    later = unfinished.join(shared.where("later").groupBy(*place).agg(known), place)
-    probes = materialize(later.mapInArrow(choose, _SIGNATURE_SCHEMA))
-    sources = shared.selectExpr("signature", "doc_id AS source_doc_id", "extent AS source_extent")
-    pairs = splittable_join(probes, sources, ["signature"])
-    return pairs.where("source_doc_id < doc_id").drop("signature").distinct()
-
-
-def _verified_in_tiles(pairs: DataFrame, excerpts: DataFrame, repeats: Repeats) -> DataFrame:
-    """The passages that cover more words. An excerpt is sent once to a tile, not once per pair."""
-    names = [field.split()[0] for field in _PASSAGE_SCHEMA.split(",")]
-    schema = pa.schema(dict.fromkeys(names, pa.int64()) | {"similarity": pa.float64()})
-
-    def verify(tile: pa.Table, members: pa.Table) -> pa.Table:
-        known, found = {}, []
-        for rows in row_slices(members.to_batches()):
-            known |= {each[:2]: each for each in _read_excerpts(rows, repeats.shingle_words)}
-        lists = [("source_doc_id", "list"), ("source_extent", "list")]
-        grouped = tile.group_by(["doc_id", "extent"], use_threads=False).aggregate(lists)
-        for row in grouped.to_pylist():
-            own = known[row["doc_id"], row["extent"]]
-            keys = sorted(zip(row["source_doc_id_list"], row["source_extent_list"]))
-            sources = [known[key].hashes for key in keys]
-            for number, (start, stop, first, last, similarity) in further_passages(
-                own.hashes, own.bare, sources, repeats.length, repeats.similarity
-            ):
-                source, n_words = known[keys[number]], stop - start + repeats.shingle_words - 1
-                spans = *own.span(start, stop), *source.span(first, last)
-                found.append((own.doc_id, source.doc_id, *spans, n_words, similarity))
-        return pa.Table.from_pylist([dict(zip(names, row)) for row in found], schema)
-
-    sides = "", "source_"
-    size = " + ".join(f"({s}extent & 4294967295) - shiftright({s}extent, 32)" for s in sides)
-    count = math.isqrt((pairs.selectExpr(f"sum({size})").first()[0] or 0) // _TILE_BYTES) + 1
-    tile = f"pmod(xxhash64(doc_id), {count}) * {count} + pmod(hash(source_doc_id), {count}) AS tile"
-    both = ", ".join(f"struct({s}doc_id AS doc_id, {s}extent AS extent)" for s in sides)
-    members = pairs.selectExpr(tile, f"inline(array({both}))").distinct()
-    members = task_groups(members.join(excerpts, ["doc_id", "extent"]), ["tile"])
-    tiles = task_groups(pairs.selectExpr("*", tile), ["tile"])
-    return tiles.cogroup(members).applyInArrow(verify, _PASSAGE_SCHEMA)
+                counts = holders[bounds[n] : bounds[n + 1]]
+                probes[n] = rare_probes(own.hashes, counts, unsettled, length, repeats.similarity)
+        lists = {
+            "shared": as_lists(hashes[shared], bounds_of(shared)[bounds]),
+            "probes": as_lists(np.concatenate(probes), bounds_of(list(map(len, probes)))),
+        }
+        return pa.record_batch({name: rows[name] for name in _PLACE} | lists)
+
+    def choose_in_block(block: pa.Table, lists: pa.Table) -> pa.Table:
+        if not len(lists):
+            return _arrow_schema(_PROBED_SCHEMA).empty_table()
+        known, slices = Holders(lists), row_slices(block.to_batches())
+        return pa.Table.from_batches([choose(rows, known) for rows in slices])
+
+    count = (excerpts.selectExpr(f"sum({_EXCERPT_BYTES})").first()[0] or 0) // _BLOCK_BYTES + 1
+    blocks = excerpts.selectExpr("*", f"pmod(xxhash64(doc_id, extent), {count}) AS block")
+    shared = task_groups(shared_shingles(blocks, count, width), ["block"])
+    both = task_groups(blocks, ["block"]).cogroup(shared)
+    return both.applyInArrow(choose_in_block, _PROBED_SCHEMA)
+
+
+def _hub_members(probed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per `hub`, the excerpts with `probes` in it and those that hold one of these, both stored.
+
+    Each probe lies in one hub, so an excerpt meets all holders of its probes and no pairs are
+    listed. The hub is the most used probe that it occurs with, which keeps near copies together.
+    """
+    probes = probed.selectExpr(*_PLACE, "explode(probes) AS signature")
+    uses = splittable_join(probes, probes.groupBy("signature").count(), ["signature"])
+    favourite = F.max(F.struct("count", "signature")).over(Window.partitionBy(*_PLACE))
+    hubs = materialize(
+        uses.withColumn("favourite", favourite)
+        .groupBy("signature")
+        .agg(F.max("favourite").signature.alias("hub"), F.max("doc_id").alias("last_doc_id"))
+    )
+    hubs = broadcast_if_few(hubs)
+    seekers = splittable_join(probes, hubs, ["signature"]).groupBy("hub", *_PLACE)
+    held = probed.selectExpr(*_PLACE, "explode(shared) AS signature")
+    sources = splittable_join(held, hubs, ["signature"]).where("doc_id < last_doc_id")
+    return (
+        materialize(seekers.agg(F.collect_list("signature").alias("probes"))),
+        materialize(sources.select("hub", *_PLACE).distinct()),
+    )
+
+
+def _search_tile(tile: pa.Table, repeats: Repeats) -> Iterator[tuple]:
+    """The passages of a tile, each with its source's extent and the starts of the words it adds."""
+    tile = tile.sort_by([(name, "ascending") for name in _PLACE])
+    slices = row_slices(tile.to_batches())
+    members = [each for rows in slices for each in _read_excerpts(rows, repeats.shingle_words)]
+    sources = [each for each, probes in zip(members, tile["probes"]) if not probes.is_valid]
+    if len(sources) in (0, len(members)):
+        return
+    index = SourceIndex([each.hashes for each in sources], repeats.length, repeats.similarity)
+    source_ids = np.array([each.doc_id for each in sources])
+    for own, probes in zip(members, tile["probes"]):
+        if not probes.is_valid:
+            continue
+        numbers = index.holding(probes.values.to_numpy(), source_ids.searchsorted(own.doc_id))
+        for number, passage, words in index.further_passages(own.hashes, own.bare, numbers):
+            start, stop, first, last, similarity = passage
+            source, n_words = sources[number], stop - start + repeats.shingle_words - 1
+            spans = *own.span(start, stop), *source.span(first, last)
+            added = source.extent, own.starts[words]
+            yield own.doc_id, source.doc_id, *spans, n_words, similarity, *added
+
+
+def _remaining_passages(excerpts: DataFrame, repeats: Repeats) -> DataFrame:
+    """For each uncovered word of the stored excerpts, its passage with the earliest source.
+
+    A hub that outweighs a task is cut into tiles, each with some of its seekers and of its sources.
+    """
+    columns = f"{_PASSAGE_SCHEMA}, source_extent bigint, words array<bigint>"
+    schema = _arrow_schema(columns)
+
+    def search(tile: pa.Table) -> pa.Table:
+        found = [dict(zip(schema.names, row)) for row in _search_tile(tile, repeats)]
+        return pa.Table.from_pylist(found, schema)
+
+    seekers, sources = _hub_members(materialize(_probed_excerpts(excerpts, repeats)))
+    weight = f"({_EXCERPT_BYTES}) / {_BYTES_PER_ROW}"
+    down = Pieces.of(seekers, ["hub"], "down", f"{weight} * {_BUSY_HUB_TASKS}")
+    if down.counts is not None:
+        fewer = f"greatest(least(_pieces, {_BUSY_HUB_TASKS}), ceil(_pieces / {_BUSY_HUB_TASKS}))"
+        down = replace(down, counts=down.counts.withColumn("_pieces", F.expr(fewer)))
+    across = Pieces.of(sources, ["hub"], "across", weight)
+    members = across.copy(down.deal(seekers, _PLACE)).unionByName(
+        down.copy(across.deal(sources, _PLACE)), allowMissingColumns=True
+    )
+    tiles = task_groups(members.join(excerpts, _PLACE), ["hub", "down", "across"])
+    passage = F.struct(*_arrow_schema(_PASSAGE_SCHEMA).names).alias("passage")
+    return (
+        tiles.applyInArrow(search, columns)
+        .withColumn("word", F.explode("words"))
+        .groupBy("doc_id", "word")
+        .agg(F.min(F.struct("source_doc_id", "source_extent", passage)).alias("earliest"))
+        .select("earliest.passage.*")
+        .distinct()
+    )
 
 
 def find_repeated_passages(
@@ -443,16 +500,14 @@ def find_repeated_passages(
     ignored, as are other columns, and a repeated id counts once, with its greatest text.
     """
     docs = one_text_per_id(docs, id_column, text_column)
-    shared = _with_earliest(_min_hash_windows(docs, repeats))
-    windows = F.collect_list(F.struct(*_SHARED_COLUMNS)).alias("windows")
-    shared = materialize(shared.groupBy("doc_id").agg(windows))
-    voted = _pair_extents(_voted_candidates(shared, repeats))
-    suspects = materialize(_suspects(docs, shared, voted, repeats))
-    pairs = _pair_extents(voted.union(_exact_candidates(suspects, repeats)))
-    passages = materialize(_verified(_with_excerpts(pairs, suspects), repeats))
-    excerpts = materialize(_with_covered(_crowded_excerpts(suspects, repeats), passages))
-    pairs = keep_only_result(docs.sparkSession, lambda: _near_candidates(excerpts, repeats))
-    passages = passages.union(_verified_in_tiles(pairs, excerpts, repeats))
+    with keeping_scope(docs.sparkSession) as keep:
+        shared = keep_only_result(docs.sparkSession, lambda: _shared_windows(docs, repeats))
+        voted = _pair_extents(_voted_candidates(shared, repeats))
+        suspects = materialize(_suspects(docs, shared, voted, repeats))
+        pairs = _pair_extents(voted.union(_exact_candidates(suspects, repeats)))
+        passages = keep(_verified(_with_excerpts(pairs, suspects), repeats))
+        excerpts = keep(_with_covered(_crowded_excerpts(suspects, repeats), passages))
+    passages = passages.union(_remaining_passages(excerpts, repeats))
     order = "start_byte", F.desc("end_byte"), "source_doc_id", "source_start_byte"
     before = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     reached = passages.withColumn("reached", F.max("end_byte").over(before))

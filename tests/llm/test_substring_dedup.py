@@ -13,8 +13,10 @@ from geovalue.llm.alignment import shared_passages
 from geovalue.llm.arrays import bounds_of, mix
 from geovalue.llm.compact_windows import compact_windows
 from geovalue.llm.probes import further_passages, rare_probes
+from geovalue.llm.source_index import SourceIndex
 from geovalue.llm.substring_dedup import find_repeated_passages, remove_passages
 from geovalue.scratch import materialize
+from geovalue.session import MAX_GROUP_ROWS
 from tests.llm.support import (
     ODD_TEXTS,
     by_id,
@@ -24,6 +26,8 @@ from tests.llm.support import (
     text_of,
     with_clashing_columns,
 )
+from tests.support.fixtures import session_settings
+from tests.support.plans import traffic_of
 
 PASSAGE, HIDDEN, CHANGED = prose(1, 60), prose(2, 50), prose(3, 120)
 
@@ -157,6 +161,55 @@ def test_skipping_hopeless_sources_leaves_no_word_uncovered():
         assert left.tolist() == expected.tolist()
 
 
+def test_ruling_out_sources_in_bulk_changes_no_passage():
+    chance, total = np.random.default_rng(2), 0
+
+    def edited(text: np.ndarray, kinds: int) -> np.ndarray:
+        parts = np.split(text, np.sort(chance.integers(0, len(text), chance.integers(1, 14))))
+        if chance.random() < 0.2:
+            parts.insert(chance.integers(len(parts)), parts[chance.integers(len(parts))])
+        added = (mix(chance.integers(1, kinds, chance.integers(4), np.uint64)) for _ in parts)
+        return np.concatenate([np.append(a[chance.integers(3) :], b) for a, b in zip(parts, added)])
+
+    for kinds, threshold in [(4, 0.8), (60, 0.8), (400, 0.7), (10**9, 0.8), (10**9, 0.9)] * 40:
+        text = mix(chance.integers(1, kinds, 60, np.uint64))
+        sources, bare = [edited(text, kinds) for _ in range(20)], chance.random(64) < 0.3
+        expected = list(further_passages(text, bare, sources, 16, threshold))
+        found = SourceIndex(sources, 16, threshold).further_passages(text, bare, np.arange(20))
+        assert [each[:2] for each in found] == expected
+        total += len(expected)
+    assert total > 300
+
+
+def near_copies(count: int) -> list[str]:
+    """Made-up copies of one text, each with eight of its words replaced."""
+    chance, words = random.Random(3), prose(7, 120)
+    edits = [set(chance.sample(range(len(words)), 8)) for _ in range(count)]
+    return [
+        " ".join(f"edit{n}x{place}" if place in own else word for place, word in enumerate(words))
+        for n, own in enumerate(edits)
+    ]
+
+
+def test_the_rows_moved_grow_no_faster_than_a_group_of_near_copies(spark):
+    def traffic(count: int):
+        docs = documents(spark, near_copies(count))
+        return traffic_of(spark, lambda: find_repeated_passages(docs).collect())
+
+    small, large = traffic(100), traffic(400)
+    assert large.written_rows < 5 * small.written_rows
+    assert large.shuffled_rows < 5 * small.shuffled_rows
+
+
+def test_the_passages_do_not_depend_on_blocks_and_tiles(spark, monkeypatch):
+    docs = documents(spark, near_copies(80))
+    whole = sorted(find_repeated_passages(docs).collect())
+    monkeypatch.setattr("geovalue.llm.substring_dedup._BLOCK_BYTES", 5000)
+    with session_settings(spark, {MAX_GROUP_ROWS: 2000}):
+        assert sorted(find_repeated_passages(docs).collect()) == whole
+    assert len(whole) > 10
+
+
 def test_removal_keeps_the_first_occurrence_and_all_other_text(spark, passages):
     rows = by_id(remove_passages(documents(spark, TEXTS), passages))
     gone = [np.zeros(len(data), bool) for data in DATA]
