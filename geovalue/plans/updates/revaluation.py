@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geovalue.operators.coordinates import POSITION
-from geovalue.plans.comparables.geocoding import distinct_geocoded
+from geovalue.operators.skew import splittable_join
 from geovalue.plans.comparables.search import matching_sales
 from geovalue.plans.loading.postcodes import POSTCODE_TABLE
 from geovalue.plans.loading.sales import SALES_TABLE, append_sales
@@ -22,6 +23,8 @@ from geovalue.sources.schemas import LOCATION, SALE_FACTS
 from geovalue.sources.warehouse import Warehouse, fingerprint
 
 VALUATIONS_TABLE = "valuations"
+_BEFORE, _AFTER = 1, 2
+_DAY_AND_PLACE = ("property_type", "date_of_transfer", *POSITION)
 
 
 class Deliveries(NamedTuple):
@@ -32,22 +35,38 @@ class Deliveries(NamedTuple):
     postcode_lines: DataFrame
 
 
+def _presence(before: DataFrame, after: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """The distinct rows of both tables, with the bits of those that hold them as `name`."""
+    both = before.selectExpr(*columns, f"{_BEFORE} AS side").union(
+        after.selectExpr(*columns, f"{_AFTER} AS side")
+    )
+    return both.groupBy(*columns).agg(F.bit_or("side").alias(name))
+
+
+def compared_registers(before: Market, after: Market) -> DataFrame:
+    """The distinct geocoded sales of either market, with the `sides` that hold them.
+
+    Sales and listings are compared before they are joined, so whole sales are shuffled only once.
+    """
+    sales = _presence(before.sales, after.sales, SALE_FACTS, "sold")
+    listings = _presence(before.postcodes, after.postcodes, ("postcode", *LOCATION), "listed")
+    return (
+        splittable_join(sales, listings, ["postcode"])
+        .selectExpr(*_DAY_AND_PLACE, "price", "sold & listed AS sides")
+        .where("sides != 0")
+    )
+
+
 def changed_comparables(
-    before: DataFrame, after: DataFrame, requests: DataFrame, search: Search = Search()
+    compared: DataFrame, requests: DataFrame, search: Search = Search()
 ) -> DataFrame:
-    """The comparables `gained` and `lost` by each touched request, between two distinct registers.
+    """The comparables `gained` and `lost` by each touched request, from `compared_registers`.
 
-    The registers are compared first, so only the sales that differ meet the requests.
+    Only the sales that differ meet the requests.
     """
-    sale = (*SALE_FACTS, *LOCATION)
-    both = before.selectExpr(*sale, "-1 AS side").union(after.selectExpr(*sale, "1 AS side"))
-    differences = (
-        both.groupBy(*sale)
-        .agg(F.sum("side").alias("side"))
-        .where("side != 0")
-        .groupBy("property_type", "date_of_transfer", *POSITION)
-        .agg(F.expr("count_if(side > 0) AS gained"), F.expr("count_if(side < 0) AS lost"))
-    )
+    counts = f"count_if(sides = {_AFTER}) AS gained", f"count_if(sides = {_BEFORE}) AS lost"
+    changed = compared.where(F.col("sides").isin(_BEFORE, _AFTER))
+    differences = changed.groupBy(*_DAY_AND_PLACE).agg(*map(F.expr, counts))
     totals = (F.sum(name).alias(name) for name in ("gained", "lost"))
     return matching_sales(differences, requests, search).groupBy("request_id").agg(*totals)
 
@@ -81,12 +100,14 @@ def refresh_valuations(
     """
     spark, names = warehouse.spark, (sales_table, postcode_table, table)
 
-    def value(asked: DataFrame) -> DataFrame:
-        market = Market(warehouse.read(sales_table), warehouse.read(postcode_table), features)
+    def stored_market() -> Market:
+        return Market(warehouse.read(sales_table), warehouse.read(postcode_table), features)
+
+    def value(market: Market, asked: DataFrame) -> DataFrame:
         return full_fit(Study(market, asked, search), fit)
 
     with scratch_scope(spark):
-        warehouse.ensure(table, lambda: value(requests))
+        warehouse.ensure(table, lambda: value(stored_market(), requests))
     run = "_".join(map(fingerprint, deliveries))
     begun = dict(zip(names, _versions_at_start(warehouse, f"{table}_runs", run, names)))
     SalesLedger(warehouse, sales_table).merge(deliveries.messages)
@@ -95,13 +116,16 @@ def refresh_valuations(
         merge_release(warehouse, deliveries.postcode_lines, postcode_table)
 
     *old_tables, old = (warehouse.read(name, as_of) for name, as_of in begun.items())
-    registers = distinct_geocoded(*old_tables), distinct_geocoded(*map(warehouse.read, names[:2]))
+    market = stored_market()
     with scratch_scope(spark):
-        touched = materialize(changed_comparables(*registers, requests, search))
+        compared = compared_registers(Market(*old_tables, features), market)
+        compared = materialize(compared, compact=True)
+        market.distinct_sales = compared.where(f"sides != {_BEFORE}")
+        touched = materialize(changed_comparables(compared, requests, search))
         if warehouse.delivered(table, run) is None:
             settled = old.join(touched, "request_id", "anti")
             stale = materialize(requests.join(settled, "request_id", "anti"))
-            warehouse.upsert(table, value(stale), ["request_id"], run)
+            warehouse.upsert(table, value(market, stale), ["request_id"], run)
         report = (
             warehouse.read(table)
             .selectExpr("request_id", "n AS new_n", "predicted_price AS new_price")
