@@ -137,7 +137,7 @@ def price_bands(study: Study, coverage: float = 0.9, fit: Fit = Fit()) -> DataFr
 
     The width is null where the test fold is too small to promise the `coverage`.
     """
-    rows = forward_folds(study.labelled, fit)
+    rows = forward_folds(study.labelled, fit, study.search)
     models = materialize(
         validated_models(rows, fit).select("question_id", "n", "n_train", "coefficients")
     )
