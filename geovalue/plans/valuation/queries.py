@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from geovalue.plans.valuation import appraisal, diagnostics, predict, variants
-from geovalue.plans.valuation.folds import forward_folds, shuffled
+from geovalue.plans.valuation.folds import forward_draft, shuffled
 from geovalue.plans.valuation.study import FEATURES, Market, Study
 from geovalue.scratch import materialize
 from geovalue.settings import Search
@@ -60,7 +60,7 @@ def valuation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's error on its latest comparables after training on the earlier ones."""
     study = _study(spark, data_dir)
-    return predict.value_folds(study, forward_folds(study.labelled)).selectExpr(
+    return predict.value_draft(study, forward_draft(study)).selectExpr(
         "request_id", "n", "n_train", "n - n_train AS n_test", "rmse", "nrmse", "status"
     )
 
