@@ -12,12 +12,12 @@ from geovalue.functions.literals import double, string
 from geovalue.operators.ranking import rank_within
 from geovalue.operators.ridge import Moments, fit_ridge, prediction, solve_ridge, with_leverage
 from geovalue.operators.skew import as_lookup, splittable_join
-from geovalue.plans.valuation.folds import forward_folds
+from geovalue.plans.valuation.folds import forward_draft, forward_folds
 from geovalue.plans.valuation.predict import (
     PREDICTED_PRICE,
     TESTING,
     TRAINING,
-    fold_sums,
+    draft_sums,
     labelled_folds,
     validated_models,
     with_residuals,
@@ -58,8 +58,7 @@ def edge_undercount(study: Study) -> DataFrame:
 
 def _testable_sums(study: Study, fit: Fit) -> DataFrame:
     """Any number of models can be fitted and tested on these sums, with no second pass."""
-    rows = forward_folds(study.labelled, fit)
-    return fold_sums(rows).where("n > n_train")
+    return draft_sums(forward_draft(study, fit)).where("n > n_train")
 
 
 def alpha_search(
