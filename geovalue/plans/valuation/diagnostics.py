@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from geovalue.functions.literals import double, string
 from geovalue.operators.ranking import rank_within
 from geovalue.operators.ridge import Moments, fit_ridge, prediction, solve_ridge, with_leverage
-from geovalue.operators.skew import as_lookup, splittable_join
 from geovalue.plans.valuation.folds import forward_draft, forward_folds
 from geovalue.plans.valuation.predict import (
     PREDICTED_PRICE,
@@ -116,10 +115,10 @@ def leave_one_out(study: Study, fit: Fit = Fit()) -> DataFrame:
     """
     moments = Moments(FEATURES, "price")
     penalty = f"{double(fit.alpha)} * nullif(n - 1, 0) / n"
-    models = fit_ridge(study.labelled, ["question_id"], moments, penalty, F.count("*").alias("n"))
-    models = as_lookup(materialize(models.drop(moments.prefix, "n")))
+    size = F.count("*").alias("n")
+    models = fit_ridge(study.labelled_pass(), ["question_id"], moments, penalty, size)
     errors = (
-        with_leverage(splittable_join(study.labelled, models, ["question_id"], "left"), moments)
+        with_leverage(study.labelled_pass(models.drop(moments.prefix, "n")), moments)
         .selectExpr("question_id", f"(price - {prediction(FEATURES)}) / (1 - leverage) AS error")
         .groupBy("question_id")
         .agg(

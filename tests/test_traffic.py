@@ -63,7 +63,7 @@ def run_as_on_large_data(spark, name: str, folder: str, row_count: int) -> Traff
 def test_comparables_are_stored_once_and_never_shuffled(spark, busy_town, name, row_count):
     traffic = run_as_on_large_data(spark, name, busy_town, row_count)
     assert 0 < traffic.shuffled_rows < PAIRS / 2
-    stored = 0 if name == "predict_prices" else PAIRS
+    stored = PAIRS if name == "scored_comparables" else 0
     assert stored < traffic.written_rows < stored + PAIRS / 2
 
 
