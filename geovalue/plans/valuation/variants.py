@@ -14,12 +14,14 @@ from geovalue.operators.huber import Huber, fit_huber
 from geovalue.operators.ridge import Moments, fit_ridge
 from geovalue.plans.valuation.predict import PREDICTED_PRICE
 from geovalue.plans.valuation.study import FEATURES, Study
+from geovalue.scratch import materialize
 from geovalue.settings import Fit
 
 
 def _value(pooled: Study, rows: DataFrame, weight: str, fit: Fit, *extra: Column) -> DataFrame:
     moments, count = Moments(FEATURES, "price", weight), F.sum("sale_count").alias("n")
     models = fit_ridge(rows, ["question_id"], moments, fit.alpha, count, *extra)
+    models = materialize(models.drop(moments.prefix, "_triangle"))
     return pooled.answers(models).selectExpr("*", PREDICTED_PRICE)
 
 
@@ -34,7 +36,8 @@ def full_fit(study: Study, fit: Fit = Fit()) -> DataFrame:
 def distance_weighted(study: Study, half_weight_m: float = 1000.0, fit: Fit = Fit()) -> DataFrame:
     """Prices from a fit that weighs a comparable d metres away 1 / (1 + (d / half_weight_m)²)."""
     pooled, distance = replace(study, pooled=True), length("x - home_x", "y - home_y")
-    rows = with_metres(pooled.labelled, "request_latitude", "request_longitude", "home_x", "home_y")
+    rows = pooled.labelled_pass()
+    rows = with_metres(rows, "request_latitude", "request_longitude", "home_x", "home_y")
     rows = with_metres(rows).selectExpr(
         "*", f"sale_count / (1 + pow({distance} / {double(half_weight_m)}, 2)) AS weight"
     )
