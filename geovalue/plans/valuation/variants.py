@@ -28,7 +28,7 @@ def _value(pooled: Study, rows: DataFrame, weight: str, fit: Fit, *extra: Column
 def full_fit(study: Study, fit: Fit = Fit()) -> DataFrame:
     """Each request's `coefficients` and `predicted_price`, and the `latest_sale` used."""
     pooled, latest = replace(study, pooled=True), F.max("date_of_transfer").alias("latest_sale")
-    return _value(pooled, pooled.labelled, "sale_count", fit, latest).select(
+    return _value(pooled, pooled.labelled_pass(), "sale_count", fit, latest).select(
         "request_id", "n", "latest_sale", "coefficients", "predicted_price"
     )
 
