@@ -24,7 +24,7 @@ def _study(spark: SparkSession, data_dir: str, search: Search = Search()) -> Stu
 def labelled_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five features and the price of every comparable of every request."""
     study = _study(spark, data_dir)
-    return study.for_requests(study.labelled).select(*_COMPARABLE, *FEATURES, "price")
+    return study.for_requests(study.labelled_pass()).select(*_COMPARABLE, *FEATURES, "price")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
