@@ -45,7 +45,7 @@ def score_comparables(study: Study, fit: Fit = Fit()) -> DataFrame:
 def edge_undercount(study: Study) -> DataFrame:
     """Per request, the POIs that its comparables miss because only those in its box count."""
     pooled = replace(study, pooled=True, whole_map=True)
-    gaps = pooled.labelled.groupBy("question_id").agg(
+    gaps = pooled.labelled_pass().groupBy("question_id").agg(
         F.expr("sum(sale_count) AS n"),
         F.expr("sum(sale_count * boxed_count) AS boxed_total"),
         F.expr("sum(sale_count * full_count) AS full_total"),
